@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import array_literal
+
 # Training data names the classes with a capital; scored reviews carry them in lower case.
 CLASSES = ("Positive", "Neutral", "Negative")
 STORED_LABELS = tuple(name.lower() for name in CLASSES)
@@ -32,13 +34,12 @@ def training_label(stars: Column) -> Column:
 
 def class_name(index: Column, names: Sequence[str]) -> Column:
     """The name of the class numbered ``index``, or ``unknown`` if there is none."""
-    return F.coalesce(F.get(F.lit(list(names)), index.cast("int")), F.lit(UNSCORABLE))
+    return F.coalesce(F.get(array_literal(names, "string"), index.cast("int")), F.lit(UNSCORABLE))
 
 
 def class_number(name: Column, names: Sequence[str]) -> Column:
     """The position of ``name`` in ``names``, from 0."""
-    listed = F.lit(list(names)).cast("array<string>")
-    return (F.array_position(listed, name) - 1).cast("int")
+    return (F.array_position(array_literal(names, "string"), name) - 1).cast("int")
 
 
 def sentiment_counts(label: Column) -> list[Column]:

@@ -170,4 +170,4 @@ def stream_score_updates(
     tables = Tables(spark, data_dir)
     target = tables.started_store(store)
     apply_update_stream(tables.stream("score_updates"), target, every)
-    return target.read().select("review_id", *SCORE_STATE)
+    return target.read().select("review_id", *SCORE_STATE).fillna(0, subset="updates_seen")

@@ -11,7 +11,7 @@ from starsift.sources.folders import Batches, Folder
 from starsift.sources.json_lines import with_review_fields
 from starsift.sources.prediction_log import PredictionLog, entries_of_messages
 from starsift.sources.store import ReviewStore
-from starsift.streaming.runner import run_stream
+from starsift.streaming.runner import cached, run_stream
 
 QUARANTINED = "message_id bigint, reason string, payload string"
 
@@ -48,16 +48,16 @@ class Consumer:
         decoded = with_review_fields(first_deliveries(messages.select("message_id", "payload")), "payload")
         run_stream(decoded, self._consume, self.folder, every=every)
 
-    def _consume(self, decoded: DataFrame, number: int) -> None:
+    def _consume(self, batch: DataFrame, number: int) -> None:
         label = f"batch-{number}"
-        reviews = decoded.where("is_good")
-        self.store.insert(reviews.select(F.col("message_id").alias("review_id"), *REVIEW_COLUMNS), label)
-        self.quarantine.add(problems(decoded), number)
-        if self.scorer is None:
-            return
-        entries = entries_of_messages(self.scorer.score(reviews)).persist()
-        try:
+        with cached(batch) as decoded:
+            reviews = decoded.where("is_good")
+            self.store.insert(reviews.select(F.col("message_id").alias("review_id"), *REVIEW_COLUMNS), label)
+            self.quarantine.add(problems(decoded), number)
+            if self.scorer:
+                self._score(reviews, label)
+
+    def _score(self, reviews: DataFrame, label: str) -> None:
+        with cached(entries_of_messages(self.scorer.score(reviews))) as entries:
             self.store.set_scores(entries.select(F.col("origin_id").alias("review_id"), *SCORE_COLUMNS), label)
             self.log.append(entries, label)
-        finally:
-            entries.unpersist()

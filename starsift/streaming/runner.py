@@ -35,6 +35,16 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch at hand while it is written to several places."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def run_stream(
     stream: DataFrame, write: BatchWriter, output: Folder, mode: str = "append", every: str | None = None
 ) -> None:
@@ -44,18 +54,18 @@ def run_stream(
     which to go on. After a stop the last batch comes again under its old number, so ``write`` must be
     idempotent.
     """
+    progress = output / "_progress"
+    may_be_replay = progress.exists()
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        # State advances when the batch is computed. That has to happen exactly once and in full, whether
-        # the writer reads it twice or finds it already written.
-        batch.persist()
-        try:
+        nonlocal may_be_replay
+        if may_be_replay:
+            # State only advances when the batch is computed, and a writer skips what it has written.
             batch.write.format("noop").mode("append").save()
-            write(batch, number)
-        finally:
-            batch.unpersist()
+            may_be_replay = False
+        write(batch, number)
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output.path}/_progress")
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress.path)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _stream_defaults(stream.sparkSession):
         query = writer.foreachBatch(write_batch).start()

@@ -30,10 +30,10 @@ def count_up_to(count: Column) -> Column:
 
 
 def evaluated_once(value: Column) -> Column:
-    """``value`` as a generated column, for costly values that are filtered on afterwards.
+    """``value`` as a generated column, for costly values that are filtered on or exploded beside afterwards.
 
-    Catalyst copies a projected expression into each filter above it and pushes the copies down to the
-    scan. It never does so with the output of a generator.
+    Spark copies a projected expression into each filter above it, and computes it anew for each row that a
+    later ``explode`` makes. It does neither with the output of a generator.
     """
     return F.explode_outer(F.array(value))
 

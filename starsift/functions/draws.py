@@ -40,6 +40,12 @@ def choose(draw: Column, weights: Mapping[str, float]) -> Column:
     return F.coalesce(*[F.when(draw < bound / total, name) for name, bound in earlier], F.lit(last))
 
 
+def poisson_bounds(mean: float) -> list[float]:
+    """The chances of at most 0, 1, 2 and so on events, for as long as they differ noticeably from 1."""
+    most = int(mean + 8 * math.sqrt(mean) + 10)
+    return list(accumulate(math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)) for count in range(most)))
+
+
 def poisson(mean: float, purpose: str, seed: int, *key: Column) -> Column:
     """How often a row comes up when drawing with replacement, if it is expected ``mean`` times."""
     draw = uniform(purpose, seed, *key)
@@ -47,6 +53,4 @@ def poisson(mean: float, purpose: str, seed: int, *key: Column) -> Column:
         angle = uniform(f"{purpose} angle", seed, *key) * math.tau
         normal = F.sqrt(F.log1p(-draw) * -2) * F.cos(angle)
         return F.rint(normal * math.sqrt(mean) + mean).cast("int")
-    most = int(mean + 8 * math.sqrt(mean) + 10)
-    chances = (math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)) for count in range(most))
-    return F.size(F.filter(array_literal(accumulate(chances), "double"), lambda bound: bound <= draw))
+    return F.size(F.filter(array_literal(poisson_bounds(mean), "double"), lambda bound: bound <= draw))

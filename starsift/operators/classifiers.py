@@ -1,4 +1,4 @@
-"""Fitting sentiment classifiers with MLlib, and predicting with them."""
+"""Fitting sentiment classifiers, and predicting with them."""
 
 from __future__ import annotations
 
@@ -6,17 +6,8 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LinearSVC,
-    LogisticRegression,
-    NaiveBayes,
-    OneVsRest,
-    OneVsRestModel,
-    RandomForestClassifier,
-)
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes, OneVsRest, OneVsRestModel
 from pyspark.ml.feature import ElementwiseProduct, HashingTF, IndexToString, NGram
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,43 +17,47 @@ from starsift.functions.draws import SEED
 from starsift.functions.labels import CLASSES, class_number
 from starsift.operators.features import FeatureSet
 from starsift.operators.sampling import class_sizes, with_copies
+from starsift.operators.trees import Boosting, Forest, TreeModel
+
+Learner = Estimator | Forest | Boosting
 
 PENALTY = 0.1
 MAX_ITERATIONS = 100
 MAX_DEPTH = 5
 FOREST_TREES = 50
 BOOSTED_TREES = 10
-# A gradient step over fewer sparse rows than this takes less time than starting its task.
-MIN_ROWS_PER_GRADIENT_TASK = 40_000
+# Learners pass over their rows many times, and a pass over fewer than this is quicker than starting its task.
+MIN_ROWS_PER_TASK = 30_000
 
 
-def logistic_regression(penalty: float = PENALTY) -> Estimator:
+def logistic_regression(penalty: float = PENALTY) -> Learner:
     """The deployed learner: multinomial, on standardized features, with an L2 penalty."""
     return LogisticRegression(family="multinomial", regParam=penalty, maxIter=MAX_ITERATIONS)
 
 
-def naive_bayes() -> Estimator:
+def naive_bayes() -> Learner:
+    """The fastest learner, which needs a single pass."""
     return NaiveBayes(modelType="multinomial", smoothing=1.0)
 
 
-def decision_tree() -> Estimator:
-    return DecisionTreeClassifier(maxDepth=MAX_DEPTH, seed=SEED)
-
-
-def random_forest() -> Estimator:
-    return RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=MAX_DEPTH, seed=SEED)
+def decision_tree() -> Learner:
+    """One shallow tree over all rows and buckets."""
+    return Forest(trees=1, depth=MAX_DEPTH)
 
 
-def linear_svm() -> Estimator:
-    return _one_against_rest(LinearSVC(regParam=PENALTY, maxIter=MAX_ITERATIONS))
+def random_forest() -> Learner:
+    """Shallow trees on bootstrap samples, whose class shares are averaged."""
+    return Forest(FOREST_TREES, MAX_DEPTH)
 
 
-def boosted_trees() -> Estimator:
-    return _one_against_rest(GBTClassifier(maxIter=BOOSTED_TREES, maxDepth=MAX_DEPTH, seed=SEED))
+def linear_svm() -> Learner:
+    """A linear support vector classifier for each class against the rest."""
+    return OneVsRest(classifier=LinearSVC(regParam=PENALTY, maxIter=MAX_ITERATIONS), parallelism=len(CLASSES))
 
 
-def _one_against_rest(binary: Estimator) -> Estimator:
-    return OneVsRest(classifier=binary, parallelism=len(CLASSES))
+def boosted_trees() -> Learner:
+    """Gradient-boosted trees for each class against the rest."""
+    return Boosting(BOOSTED_TREES, MAX_DEPTH)
 
 
 @dataclass(frozen=True)
@@ -72,7 +67,7 @@ class SentimentModel:
     pipeline: PipelineModel
 
     @property
-    def classifier(self) -> Model:
+    def classifier(self) -> Transformer:
         return self.pipeline.stages[-2]
 
     @property
@@ -94,11 +89,17 @@ class SentimentModel:
         *features, classifier, naming = self.pipeline.stages
         if "lemmas" not in frame.columns:
             features = [stage for stage in features if not isinstance(stage, (NGram, HashingTF))]
-        vectors = PipelineModel(features).transform(frame)
-        if isinstance(classifier, OneVsRestModel):
-            return naming.transform(_greatest_margin(classifier, vectors)).select(*frame.columns, "predicted")
-        probability = F.array_max(vector_values(F.col("probability"))).alias("probability")
-        return naming.transform(classifier.transform(vectors)).select(*frame.columns, "predicted", probability)
+        named = naming.transform(_classify(classifier, PipelineModel(features).transform(frame)))
+        return named.select(*frame.columns, *[name for name in ("predicted", "probability") if name in named.columns])
+
+
+def _classify(classifier: Transformer, vectors: DataFrame) -> DataFrame:
+    """Add the index of the winning class as ``prediction``, and its ``probability`` if there is one."""
+    if isinstance(classifier, OneVsRestModel):
+        return _greatest_margin(classifier, vectors)
+    if isinstance(classifier, TreeModel):
+        return classifier.transform(vectors)
+    return classifier.transform(vectors).withColumn("probability", F.array_max(vector_values(F.col("probability"))))
 
 
 def _greatest_margin(ensemble: OneVsRestModel, vectors: DataFrame) -> DataFrame:
@@ -148,12 +149,16 @@ class TrainingSet:
         """Add the feature vector, as weighted for this set."""
         return self._weighting.transform(counted)
 
-    def fit(self, learner: Estimator) -> SentimentModel:
-        examples = self.examples.select(self.features.vector, "label", "weight")
-        inner = learner.getClassifier() if isinstance(learner, OneVsRest) else learner
-        if isinstance(inner, (LogisticRegression, LinearSVC)):
-            examples = examples.coalesce(math.ceil(self.rows / MIN_ROWS_PER_GRADIENT_TASK))
-        classifier = learner.copy().setFeaturesCol(self.features.vector).setWeightCol("weight").fit(examples)
+    def fit(self, learner: Learner) -> SentimentModel:
+        """Fit one of this module's learners, or any MLlib classifier that takes row weights."""
+        examples = self.examples.coalesce(math.ceil(self.rows / MIN_ROWS_PER_TASK))
+        if isinstance(learner, Estimator):
+            estimator = learner.copy().setFeaturesCol(self.features.vector).setWeightCol("weight")
+            classifier = estimator.fit(examples.select(self.features.vector, "label", "weight"))
+        elif len(self.features.inputs) == 1:
+            classifier = learner.fit(examples, self.features.spaces[0], len(self._classes))
+        else:
+            raise ValueError("Trees learn from the terms of one space, without further features")
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=self._classes)
         stages = [*self.features.hashing(), *self._weighting.stages, classifier, naming]
         return SentimentModel(PipelineModel(stages))

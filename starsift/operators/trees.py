@@ -1,0 +1,231 @@
+"""Decision trees, random forests and boosted trees on sparse term counts.
+
+MLlib's tree learners keep one integer per row and bucket, which turns a review of 200 bytes into 20 kB. Here
+a level of all trees is one aggregation over the terms that the reviews actually hold, and only the best
+split of each node is collected. Impurity, bagging and boosting follow MLlib's defaults.
+
+A split asks for a *fact*: whether a review has at least so many terms in some bucket. The idf scales all
+values of a bucket alike, so these are the splits that its TF-IDF values allow. Nodes count from 1 at the
+root, and node n sends a review to 2n + 1 if it has the fact, else to 2n.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml import Transformer
+from pyspark.ml.param import Param, Params
+from pyspark.ml.param.shared import HasInputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starsift.functions.arrays import argmax, vector_indices, vector_values
+from starsift.functions.draws import SEED, poisson_bounds, random_bits
+from starsift.operators.features import TermSpace
+from starsift.session import cached
+
+# The helpers below travel with the tasks, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A fact is a bucket followed by this many bits for the count, so a bucket offers 32 thresholds.
+COUNT_BITS = 5
+# Every review has the first of these facts, which makes its sums those of the whole node. None has the second.
+ALWAYS, NEVER = -1, -2
+# Smaller gains per unit of weight are rounding noise.
+MIN_GAIN = 1e-12
+
+# For a batch of reviews, what each tree is to learn: a weight per review, and targets by target and review.
+Lessons = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
+
+
+def _facts(counts: str) -> Column:
+    def of_bucket(bucket: Column, count: Column) -> Column:
+        first = F.shiftleft(bucket, COUNT_BITS)
+        return F.sequence(first, first + F.least(count.cast("int"), F.lit(2**COUNT_BITS)) - 1)
+
+    per_bucket = F.zip_with(vector_indices(F.col(counts)), vector_values(F.col(counts)), of_bucket)
+    return F.concat(F.flatten(per_bucket), F.array(F.lit(ALWAYS))).alias("facts")
+
+
+def _descend(facts: pa.Array, questions: np.ndarray, levels: int) -> np.ndarray:
+    """By tree and review, the node reached after ``levels`` questions, counted from 0 within its level."""
+    review, fact = facts.value_parent_indices().to_numpy(), facts.flatten().to_numpy()
+    asked = np.unique(questions)
+    is_asked = np.isin(fact, asked)
+    answers = np.zeros((len(asked), len(facts)), dtype=bool)
+    answers[asked.searchsorted(fact[is_asked]), review[is_asked]] = True
+
+    node = np.ones((len(questions), len(facts)), dtype=int)
+    for _ in range(levels):
+        question = np.take_along_axis(asked.searchsorted(questions), node, axis=1)
+        node = 2 * node + np.take_along_axis(answers, question, axis=0)
+    return node - 2**levels
+
+
+def _scores(facts: pa.Array, questions: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """By review and class, the sum of the leaves reached."""
+    reached = _descend(facts, questions, levels=leaves.shape[1].bit_length() - 1)
+    return leaves[np.arange(len(leaves))[:, np.newaxis], reached].sum(axis=0)
+
+
+def _partial_sums(
+    examples: DataFrame, lessons: Lessons, sums: list[str], questions: np.ndarray, level: int, choices: np.ndarray | None
+) -> DataFrame:
+    """Per batch, ``tree``, ``node`` and ``fact``: the ``sums`` of the weight and of each weighted target.
+
+    If ``choices`` lists some buckets by tree and node, facts about the others are left out.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            encoded = batch["facts"].flatten().dictionary_encode()
+            seen, owners = encoded.dictionary.to_numpy(), batch["facts"].value_parent_indices().to_numpy()
+            nodes = _descend(batch["facts"], questions, level)
+            for tree, (weights, targets) in enumerate(lessons(batch)):
+                review, cell = owners, nodes[tree][owners] * len(seen) + encoded.indices.to_numpy()
+                if choices is not None:
+                    is_open = [np.isin(seen >> COUNT_BITS, buckets) | (seen == ALWAYS) for buckets in choices[tree]]
+                    used = np.concatenate(is_open)[cell]
+                    review, cell = review[used], cell[used]
+                totals = np.array([np.bincount(cell, amount[review]) for amount in (weights, *(weights * targets))])
+                filled = np.flatnonzero(totals[0])
+                node, fact = np.divmod(filled, len(seen))
+                columns = [np.full_like(node, tree), node + 2**level, seen[fact], *np.take(totals, filled, axis=1)]
+                yield pa.record_batch(columns, ["tree", "node", "fact", *sums])
+
+    return examples.mapInArrow(add_up, "tree bigint, node bigint, fact int, " + " double, ".join(sums) + " double")
+
+
+def _best_splits(partial_sums: DataFrame, sums: list[str]) -> DataFrame:
+    """Per node, the ``fact`` that explains most of the targets' variance, and the sums without and with it."""
+
+    def best_split(node: tuple[pa.Scalar, ...], facts: pa.Table) -> pa.Table:
+        facts = facts.sort_by("fact")
+        yes = np.column_stack([facts[name] for name in sums])
+        whole, share = yes[0], yes[:, :1] / yes[0, 0]
+        surplus, spread = ((yes - share * whole) ** 2).sum(axis=1), yes[:, 0] * (whole[0] - yes[:, 0])
+        gains = np.divide(surplus, spread, out=np.zeros_like(spread), where=spread > 0)
+        # Comparing in single precision keeps the order of summing from deciding between equally good facts.
+        best = gains.astype(np.float32).argmax()
+        fact, chosen = (facts["fact"][best].as_py(), yes[best]) if gains[best] > MIN_GAIN else (NEVER, 0 * whole)
+        return pa.table([[part] for part in (*node, fact, whole - chosen, chosen)], ["tree", "node", "fact", "no", "yes"])
+
+    totals = partial_sums.groupBy("tree", "node", "fact").agg(*[F.sum(name).alias(name) for name in sums])
+    # A node has at most one row per possible fact, however many reviews there are.
+    split = "tree bigint, node bigint, fact bigint, no array<double>, yes array<double>"
+    return totals.groupBy("tree", "node").applyInArrow(best_split, split)
+
+
+def _grow(
+    examples: DataFrame, lessons: Lessons, trees: int, depth: int, targets: int, choices: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """By tree, the question of every inner node and the mean targets of every leaf.
+
+    A node that cannot be split asks for a fact that nobody has, which passes its reviews on to the next level.
+    """
+    names = ["weight", *(f"target_{index}" for index in range(targets))]
+    questions = np.full((trees, 2**depth), NEVER)
+    sums = np.zeros((trees, 2 ** (depth + 1), len(names)))
+    for level in range(depth):
+        on_level = None if choices is None else choices[:, 2**level : 2 ** (level + 1)]
+        partial_sums = _partial_sums(examples, lessons, names, questions, level, on_level)
+        for tree, node, fact, *children in _best_splits(partial_sums, names).collect():
+            questions[tree, node], sums[tree, 2 * node : 2 * node + 2] = fact, children
+    weights, totals = np.split(sums[:, 2**depth :], [1], axis=2)
+    return questions, np.divide(totals, weights, out=np.zeros_like(totals), where=weights > 0)
+
+
+class TreeModel(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Fitted trees as a pipeline stage. Their leaves add up to a score per class, and the greatest wins."""
+
+    questions = Param(Params._dummy(), "questions", "the fact that each tree asks for at each inner node")
+    leaves = Param(Params._dummy(), "leaves", "each tree's class scores at each leaf")
+    givesShares = Param(Params._dummy(), "givesShares", "whether the scores are class probabilities")
+
+    @classmethod
+    def of(cls, counts: str, questions: np.ndarray, leaves: np.ndarray, gives_shares: bool) -> TreeModel:
+        trees = {"questions": questions.tolist(), "leaves": leaves.tolist()}
+        return cls()._set(inputCol=counts, givesShares=gives_shares, **trees)
+
+    def _transform(self, frame: DataFrame) -> DataFrame:
+        questions, leaves = (np.array(self.getOrDefault(name)) for name in ("questions", "leaves"))
+
+        def class_scores(facts: pa.Array) -> pa.Array:
+            flat = pa.array(_scores(facts, questions, leaves).ravel())
+            return pa.FixedSizeListArray.from_arrays(flat, leaves.shape[2]).cast(pa.list_(pa.float64()))
+
+        outputs = {"prediction": argmax(F.col("_scores")).cast("double")}
+        if self.getOrDefault("givesShares"):
+            outputs["probability"] = F.least(F.array_max("_scores"), F.lit(1.0))
+        scores = F.arrow_udf(class_scores, "array<double>")(_facts(self.getInputCol()))
+        return frame.withColumn("_scores", scores).withColumns(outputs).drop("_scores")
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Trees split by Gini impurity. If there are several, each gets a bootstrap sample and random buckets."""
+
+    trees: int
+    depth: int
+    seed: int = SEED
+
+    def fit(self, examples: DataFrame, space: TermSpace, classes: int) -> TreeModel:
+        """Learn ``label`` from the term counts of ``space``, counting each ``row_id`` ``weight`` times."""
+        random = np.random.default_rng(self.seed)
+        # An odd multiplier per tree turns a review's random bits into that tree's own draw.
+        multipliers = random.integers(2**64, size=self.trees, dtype=np.uint64) | np.uint64(1)
+        bounds, is_bagged = np.array(poisson_bounds(1.0)), self.trees > 1
+
+        def lessons(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            label, weights, bits = (batch[name].to_numpy() for name in ("label", "weight", "bits"))
+            # Gini impurity is the summed variance of the class indicators.
+            indicators = np.equal.outer(np.arange(classes), label)
+            for multiplier in multipliers:
+                yield weights * (bounds.searchsorted(bits * multiplier / 2.0**64) if is_bagged else 1), indicators
+
+        choices = self._bucket_choices(random, space.buckets) if is_bagged else None
+        bits = random_bits("bootstrap", self.seed, F.col("row_id")).alias("bits")
+        with cached(examples.select("label", "weight", bits, _facts(space.counts))) as rows:
+            questions, shares = _grow(rows, lessons, self.trees, self.depth, classes, choices)
+        return TreeModel.of(space.counts, questions, shares / self.trees, gives_shares=True)
+
+    def _bucket_choices(self, random: np.random.Generator, buckets: int) -> np.ndarray:
+        """By tree and node, as many random buckets as the square root of their number."""
+        shape = (self.trees, 2**self.depth, math.ceil(math.sqrt(buckets)))
+        return np.reshape([random.choice(buckets, shape[2], replace=False) for _ in np.ndindex(shape[:2])], shape)
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """For each class against the rest, ``trees`` trees that descend the logistic loss. Classes share each pass."""
+
+    trees: int
+    depth: int
+    step: float = 0.1
+
+    def fit(self, examples: DataFrame, space: TermSpace, classes: int) -> TreeModel:
+        """Learn ``label`` from the term counts of ``space``, counting each row ``weight`` times."""
+        step = self.step
+        questions = np.empty((0, 2**self.depth), dtype=int)
+        leaves = np.empty((0, 2**self.depth, classes))
+
+        def lessons(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            label, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
+            for index, margin in enumerate(_scores(batch["facts"], questions, leaves).T):
+                side = np.where(label == index, 1.0, -1.0)
+                target = step * 4 * side / (1 + np.exp(2 * side * margin)) if len(questions) else side
+                yield weights, target[np.newaxis]
+
+        with cached(examples.select("label", "weight", _facts(space.counts))) as rows:
+            for _ in range(self.trees):
+                asked, values = _grow(rows, lessons, classes, self.depth, targets=1)
+                questions = np.concatenate([questions, asked])
+                leaves = np.concatenate([leaves, values * np.eye(classes)[:, np.newaxis]])
+        return TreeModel.of(space.counts, questions, leaves, gives_shares=False)

@@ -6,13 +6,12 @@ alone. It logs the metrics for validation and test, and returns a prediction for
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import CLASSES, UNRATED
 from starsift.operators import classifiers
-from starsift.operators.classifiers import TrainingSet
+from starsift.operators.classifiers import Learner, TrainingSet
 from starsift.operators.evaluation import metrics
 from starsift.operators.features import BIGRAM_FEATURES, COMBINED_FEATURES, FeatureSet
 from starsift.operators.sampling import with_split
@@ -21,7 +20,7 @@ from starsift.plans.features import hashed_reviews
 from starsift.sources.tables import Tables
 
 
-def _holdout(tables: Tables, learner: Estimator, features: FeatureSet = BIGRAM_FEATURES) -> DataFrame:
+def _holdout(tables: Tables, learner: Learner, features: FeatureSet = BIGRAM_FEATURES) -> DataFrame:
     rated = with_split(hashed_reviews(tables, features).where(F.col("sentiment") != UNRATED))
     is_train = F.col("split_name") == "train"
     predicted = TrainingSet.balanced(rated.where(is_train), features).fit(learner).predict(rated)

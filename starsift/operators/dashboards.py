@@ -104,9 +104,8 @@ def sort_positions(reviews: DataFrame) -> DataFrame:
         return F.struct(F.lit(order).alias("order"), text.alias("text"), number.alias("number"))
 
     keys = F.array(*[sort_key(order, column) for order, column in enumerate(SORT_ORDERS.values())])
-    numbered = number_rows(
-        reviews.select("review_id", F.inline(keys)), ["order", "text", "number", "review_id"], total="rows"
-    )
+    stacked = reviews.select("review_id", F.inline(keys))
+    numbered = number_rows(stacked, ["order", "text", "number", "review_id"], total="rows", drop=["text", "number"])
     position = F.col("place") - F.col("order") * F.expr(f"rows div {len(SORT_ORDERS)}")
     return numbered.groupBy("review_id").agg(
         *[F.max(F.when(F.col("order") == order, position)).alias(name) for order, name in enumerate(SORT_ORDERS)]

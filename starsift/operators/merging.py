@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import join_lookup
 from starsift.operators.ranking import number_rows
-from starsift.operators.scoring import Scorer
 from starsift.schema import SCORE_COLUMNS
+from starsift.session import materialize
 
 # What a change of scores sets: the scores, the update they came from, and how many updates there were.
 SCORE_STATE = (*SCORE_COLUMNS, "update_id", "updates_seen")
 MAX_ID = 2**63 - 1
 
 
-def overwrite_scores(reviews: DataFrame, scores: DataFrame, only_if: Column | None = None) -> DataFrame:
+def overwrite_scores(reviews: DataFrame, scores: DataFrame) -> DataFrame:
     """Set the columns of ``scores``, which has at most one row per review, on the reviews it lists.
 
-    ``only_if`` may compare a review's columns with those of the struct ``new``. Both sides of the join are
-    unique in the key, so it cannot be skewed.
+    Both sides of the join are unique in the key, so it cannot be skewed.
     """
     changed = [name for name in scores.columns if name != "review_id"]
     joined = reviews.join(scores.select("review_id", F.struct(*changed).alias("new")), "review_id", "left")
-    applies = F.col("new").isNotNull() if only_if is None else F.col("new").isNotNull() & only_if
-    merged = {name: F.when(applies, F.col("new")[name]).otherwise(F.col(name)) for name in changed}
+    merged = {name: F.when(F.col("new").isNotNull(), F.col("new")[name]).otherwise(F.col(name)) for name in changed}
     return joined.withColumns(merged).drop("new")
 
 
@@ -37,30 +35,26 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def apply_updates(reviews: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge score updates into the reviews. An update never overrides a later one that is already in."""
-    if "update_id" not in reviews.columns:
-        reviews = reviews.withColumn("update_id", F.lit(None).cast("bigint"))
-    is_later = F.col("update_id").isNull() | (F.col("new.update_id") > F.col("update_id"))
-    return overwrite_scores(reviews, latest_updates(updates).drop("updates_seen"), is_later)
+def judge_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The latest update of each review, with whether the review ``is_stored`` and the update ``is_news`` to it.
 
+    An update is no news if the same or a later one is in the store already.
+    """
+    applied = stored.select("review_id", F.struct("update_id").alias("applied"))
+    joined = latest_updates(updates.distinct()).join(applied, "review_id", "left")
+    is_stored = F.col("applied").isNotNull()
+    is_later = F.col("applied.update_id").isNull() | (F.col("update_id") > F.col("applied.update_id"))
+    return joined.withColumns({"is_stored": is_stored, "is_news": is_stored & is_later}).drop("applied")
 
-def backfill(reviews: DataFrame, scorer: Scorer) -> DataFrame:
-    """Score the reviews that have text but no prediction, and mark them as ``backfilled``.
 
-    The other rows pass through the same scan with their text masked, so there is no join.
-    """
-    due = F.col("predicted_sentiment").isNull() & F.col("review_text").isNotNull()
-    marked = reviews.withColumns(
-        {"backfilled": due, "_due_text": F.when(due, F.col("review_text")), "_old": F.struct(*SCORE_COLUMNS)}
-    )
-    kept = {name: F.when(F.col("backfilled"), F.col(name)).otherwise(F.col("_old")[name]) for name in SCORE_COLUMNS}
-    return scorer.score(marked, "_due_text").withColumns(kept).select(*reviews.columns, "backfilled")
+def unscored(reviews: DataFrame) -> DataFrame:
+    """The reviews that have text but no prediction."""
+    return reviews.where(F.col("predicted_sentiment").isNull() & F.col("review_text").isNotNull())
 
 
 def accepted_lines(decoded: DataFrame) -> DataFrame:
     """The lines of the files that have no bad line."""
-    refused = decoded.where(~F.col("is_good")).select("file_id").distinct()
+    refused = materialize(decoded.where(~F.col("is_good")).select("file_id").distinct())
     return join_lookup(decoded, refused, "file_id", "left_anti", F.col("line_id"))
 
 
@@ -70,26 +64,39 @@ def new_reviews(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     A ``given_id`` goes to its first line, unless it is taken. Lines without one get fresh ids in line order.
     """
     stored_ids = stored.select("review_id")
+    # Each task passes on only its own first line per id, so an id that most lines claim is no bottleneck.
+    claim = F.row_number().over(Window.partitionBy("review_id").orderBy("line_id"))
     claimed = (
         accepted.where(F.col("given_id").isNotNull())
-        .groupBy(F.col("given_id").alias("review_id"))
-        .agg(F.min_by(F.struct(*accepted.columns), "line_id").alias("line"))
-        .select("review_id", "line.*")
+        .withColumn("review_id", F.col("given_id"))
+        .withColumn("claim", claim)
+        .where(F.col("claim") == 1)
+        .drop("claim")
     )
-    anonymous = number_rows(accepted.where(F.col("given_id").isNull()), ["line_id"], "review_id")
-    taken = stored_ids.union(accepted.select("given_id"))
-    last_before = _free_ids_after(taken, anonymous.count())
-    numbered = anonymous.withColumn("review_id", F.col("review_id") + last_before)
-    return claimed.join(stored_ids, "review_id", "left_anti").unionByName(numbered)
+    return claimed.join(stored_ids, "review_id", "left_anti").unionByName(_with_fresh_ids(accepted, stored_ids))
+
+
+def _with_fresh_ids(accepted: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """The lines without a given id, numbered past every id in use.
+
+    Line ids are unique, so shifting them needs no shuffle. Only if that would overflow are the lines counted off.
+    """
+    anonymous = accepted.where(F.col("given_id").isNull())
+    taken = accepted.select(F.col("given_id").alias("review_id"), "line_id").unionByName(stored_ids, True)
+    highest, first_line, last_line = taken.agg(F.max("review_id"), F.min("line_id"), F.max("line_id")).fillna(0).first()
+    if max(highest, 0) + 1 + last_line - first_line <= MAX_ID:
+        return anonymous.withColumn("review_id", F.col("line_id") - first_line + (highest + 1))
+    counted = number_rows(anonymous, ["line_id"], "review_id")
+    return counted.withColumn("review_id", F.col("review_id") + _free_ids_after(taken, counted.count()))
 
 
 def _free_ids_after(taken: DataFrame, needed: int) -> int:
     """An id that is followed by ``needed`` free ones; the highest in use, if that leaves room."""
-    ceiling = MAX_ID
+    ceiling, stride = MAX_ID, 1
     while True:
         highest = taken.where(F.col("review_id") <= ceiling).agg(F.max("review_id")).first()[0]
         if highest is None:
             return min(0, ceiling - needed)
         if highest + needed <= ceiling:
             return highest
-        ceiling = highest - 1
+        ceiling, stride = highest - stride, stride * 16

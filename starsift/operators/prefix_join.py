@@ -15,14 +15,13 @@ into tiles. No pair within the budgets is lost on the way, and none comes up twi
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import array_literal, array_sum, evaluated_once
 from starsift.operators.joins import join_lookup
+from starsift.operators.sampling import union_all
 from starsift.session import materialize
 
 # Filing a vector once more costs about as much as this many comparisons.
@@ -145,7 +144,7 @@ def _settled_groups(profiles: DataFrame, comparisons_per_filing: float) -> DataF
         sized = materialize(sized)
         settled.append(sized.where(~F.col("crowded")))
         filed = _file_by_next_bucket(sized.where("crowded").drop("lefts", "rights", "crowded"))
-    return reduce(DataFrame.unionByName, settled)
+    return union_all(settled)
 
 
 def _tiled(groups: DataFrame, side: str, other: str) -> DataFrame:

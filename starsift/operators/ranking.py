@@ -24,14 +24,17 @@ def top(frame: DataFrame, order: Order, count: int, name: str = "place") -> Data
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 
 
-def number_rows(frame: DataFrame, order: Order, name: str = "place", total: str | None = None) -> DataFrame:
+def number_rows(
+    frame: DataFrame, order: Order, name: str = "place", total: str | None = None, drop: Sequence[str] = ()
+) -> DataFrame:
     """Number all rows from 1 in ``order``, and add their count as the column ``total`` if it is named.
 
     The order should end in a unique column; that also lets the sort split a hot value over many ranges.
-    Every range numbers its own rows, and is then shifted by the sizes of the ranges before it.
+    Every range numbers its own rows, and is then shifted by the sizes of the ranges before it. Columns that
+    only serve the order can be named in ``drop``, which spares writing them in between.
     """
     marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ordered = materialize(frame.orderBy(*order).withColumns(marks))
+    ordered = materialize(frame.orderBy(*order).withColumns(marks).drop(*drop))
     ranges = sorted(ordered.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
 
     shifts, rows_before = [0] * (ranges[-1][0] + 1 if ranges else 0), 0

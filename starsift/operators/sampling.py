@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +90,11 @@ def split(
     return {name: frame.where(assigned == name) for name in weights}
 
 
+def union_all(sets: Iterable[DataFrame]) -> DataFrame:
+    """Classes or splits as one set again, with all their repeats."""
+    return reduce(DataFrame.unionByName, sets)
+
+
 def with_split_copies(counted: DataFrame, key: str = "row_id", seed: int = SEED) -> DataFrame:
     """Split each row's ``copies`` one by one: ``train_copies``, ``validation_copies``, ``test_copies``."""
     drawn = F.transform(count_up_to(F.col("copies")), lambda copy: split_name(F.col(key), copy, seed=seed))

@@ -24,8 +24,8 @@ from starsift.sources.topics import open_topic
 def _csv_reviews(tables: Tables, source: str | None) -> DataFrame:
     if source:
         return csv_files.read_csv_files(tables.spark, source)
-    archive = tables.read("csv_files")
-    return csv_files.parse_csv_records(spread(csv_files.split_csv_records(archive), like=archive))
+    # A file is one row, so its records are dealt out evenly before the costly part begins.
+    return csv_files.parse_csv_records(csv_files.split_csv_records(tables.read("csv_files")).hint("rebalance"))
 
 
 def review_lines(tables: Tables, source: str | None) -> DataFrame:
@@ -91,7 +91,7 @@ def bulk_load_store(
     target = tables.started_store(store)
     lines = review_lines(tables, source)
     label = f"load-{fingerprint(lines)}"
-    if target.inserted(label) is None:
+    if not target.has_inserted(label):
         fields = [*REVIEW_COLUMNS, "given_id"]
         decoded = json_lines.with_review_fields(spread(lines), "line_text", fields)
         checked = materialize(decoded.select("line_id", "file_id", "is_good", *fields))
@@ -128,7 +128,7 @@ def extend_prediction_log(
     decoded = json_lines.with_review_fields(messages, "payload", ["reviewer_id", "asin", "review_text"])
 
     extended = prediction_log.PredictionLog(Folder.given_or_scratch(spark, output, "log"))
-    new_entries = prediction_log.entries_of_messages(scorer.score(decoded))
+    new_entries = prediction_log.entries_of_messages(scorer.score(decoded.select("*", prediction_log.omitted_ids())))
     extended.extend(prediction_log.entries_of_files(old_logs).unionByName(new_entries))
     return extended.read()
 

@@ -33,8 +33,10 @@ def nearest_rated_reviews(spark: SparkSession, data_dir: str, count: int = neigh
     )
 
 
-def knn_holdout(spark: SparkSession, data_dir: str, count: int = neighbors.NEIGHBORS) -> DataFrame:
-    """Classify the validation reviews by the median class of their nearest training reviews."""
+def knn_holdout(
+    spark: SparkSession, data_dir: str, count: int = neighbors.NEIGHBORS, majority: bool = False
+) -> DataFrame:
+    """Classify the validation reviews by the median, or the ``majority``, of their nearest training reviews."""
     vectors = _vectors(spark, data_dir)
     sizes = sampling.class_sizes(vectors)
     rated = sampling.with_split(vectors.where(F.col("sentiment") != UNRATED))
@@ -42,7 +44,7 @@ def knn_holdout(spark: SparkSession, data_dir: str, count: int = neighbors.NEIGH
     voters = rated.where(F.col("split_name") == "train").withColumn("vote", sampling.class_index(sizes))
     found = neighbors.nearest(rated.where(is_validation), voters, BIGRAMS.tfidf, count, carry=["vote"])
 
-    vote = neighbors.median_vote(F.col("neighbors.vote"))
+    vote = (neighbors.majority_vote if majority else neighbors.median_vote)(F.col("neighbors.vote"))
     predicted = rated.join(found, "row_id", "left").select(
         "row_id",
         "sentiment",

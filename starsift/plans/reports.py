@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,7 +135,7 @@ def approx_top_products(
 
 
 def approx_volume_statistics(
-    spark: SparkSession, data_dir: str, store: str | None = None, percents: tuple[int, ...] = (25, 50, 75, 90, 99)
+    spark: SparkSession, data_dir: str, store: str | None = None, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Approximate quantiles of reviews per product, text length and polarity."""
     return sketches.volume_quantiles(Tables(spark, data_dir).stored_reviews(store), percents)

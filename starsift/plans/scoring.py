@@ -15,6 +15,7 @@ from starsift.functions.labels import CLASSES, STORED_LABELS, UNRATED, class_nam
 from starsift.functions.text import tokenize
 from starsift.operators import classifiers, merging
 from starsift.operators.classifiers import SentimentModel, TrainingSet
+from starsift.operators.dashboards import label_counts
 from starsift.operators.features import BIGRAM_FEATURES
 from starsift.operators.preparation import with_lemmas
 from starsift.operators.scoring import guarded_scores
@@ -22,7 +23,7 @@ from starsift.plans.common import log, save_table, training_lemmas
 from starsift.plans.features import hashed_reviews
 from starsift.plans.training import save_and_reload
 from starsift.schema import SCORE_COLUMNS
-from starsift.session import spread
+from starsift.session import materialize, spread
 from starsift.sources.tables import Tables
 
 
@@ -68,13 +69,12 @@ def check_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_score_updates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge the pending score updates into the store; for each review the last one issued wins."""
     tables = Tables(spark, data_dir)
-    target, reviews = tables.store_to_change(store)
-    updates = tables.read("score_updates")
-    issued = updates.groupBy("review_id").agg(F.count_distinct("update_id").alias("updates"))
-    unmatched = issued.join(reviews, "review_id", "left_anti").agg(F.sum("updates")).first()[0]
+    target = tables.started_store(store)
+    judged = materialize(merging.judge_updates(tables.read("score_updates"), target.read()))
+    unmatched = judged.where(~F.col("is_stored")).agg(F.sum("updates_seen")).first()[0]
     log.info("Updates that match no review: %d", unmatched or 0)
-    merged = target.replace(merging.apply_updates(reviews, updates))
-    return merged.select("review_id", "asin", "review_text", *SCORE_COLUMNS, "update_id")
+    target.set_scores(judged.where("is_news").select("review_id", *merging.SCORE_STATE))
+    return target.read().select("review_id", "asin", "review_text", *SCORE_COLUMNS, "update_id")
 
 
 def backfill_unscored_reviews(
@@ -83,8 +83,12 @@ def backfill_unscored_reviews(
     """Score the stored reviews that a bulk load or a crash left unscored, and touch no other."""
     tables = Tables(spark, data_dir)
     scorer = tables.scorer(model)
-    target, reviews = tables.store_to_change(store)
-    return target.replace(merging.backfill(spread(reviews), scorer)).select("review_id", *SCORE_COLUMNS, "backfilled")
+    target = tables.started_store(store)
+    reviews = target.read()
+    due = spread(merging.unscored(reviews).select("review_id", "review_text"), like=reviews)
+    scores = target.set_scores(scorer.score(due).select("review_id", *SCORE_COLUMNS))
+    before = reviews.select("review_id", *SCORE_COLUMNS, F.lit(False).alias("backfilled"))
+    return merging.overwrite_scores(before, scores.withColumn("backfilled", F.lit(True)))
 
 
 def rescore_store_changes(
@@ -122,3 +126,10 @@ def retrain_and_score_store(
     scores = guarded_scores(F.col("review_text"), F.lower("predicted"), F.col("probability"))
     scored = reloaded.predict(training_lemmas(tables, spread(reviews))).withColumns(scores)
     return target.replace(scored.select(*reviews.columns, "probability")).select("review_id", *scores)
+
+
+def compact_store(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Fold the store's inserts and score changes into one snapshot, and return its count of each label."""
+    target = Tables(spark, data_dir).existing_store(store)
+    target.compact()
+    return label_counts(target.read())

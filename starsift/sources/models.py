@@ -29,7 +29,7 @@ def load_model(folder: Folder) -> SentimentModel:
     return SentimentModel(PipelineModel.load(path))
 
 
-def _for_serving(idf: np.ndarray, classifier: LogisticRegressionModel, classes: Sequence[str]) -> ServingModel:
+def _serving_weights(idf: np.ndarray, classifier: LogisticRegressionModel, classes: Sequence[str]) -> ServingModel:
     if not isinstance(classifier, LogisticRegressionModel) or classifier.numFeatures != BIGRAMS.buckets:
         raise ValueError(f"Only a logistic model over {BIGRAMS.buckets} bigram buckets can be served")
     if sorted(classes) != sorted(CLASSES) or classifier.numClasses != len(CLASSES):
@@ -39,13 +39,12 @@ def _for_serving(idf: np.ndarray, classifier: LogisticRegressionModel, classes:
     return ServingModel(idf, weights[order], intercepts[order])
 
 
-def load_serving_model(folder: Folder) -> ServingModel:
-    """The logistic model that a training job saved in ``folder``, ready for a scorer."""
-    model = load_model(folder)
-    return _for_serving(model.idf, model.classifier, model.classes)
+def for_serving(model: SentimentModel) -> ServingModel:
+    """The weights of a logistic model over bigrams, ready for a scorer."""
+    return _serving_weights(model.idf, model.classifier, model.classes)
 
 
 def import_mllib_model(idf_path: str, classifier_path: str, classes: Sequence[str] = CLASSES) -> ServingModel:
     """A serving model from a separately saved MLlib ``IDFModel`` and ``LogisticRegressionModel``."""
     idf = IDFModel.load(idf_path).idf.toArray()
-    return _for_serving(idf, LogisticRegressionModel.load(classifier_path), classes)
+    return _serving_weights(idf, LogisticRegressionModel.load(classifier_path), classes)

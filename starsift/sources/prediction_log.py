@@ -39,18 +39,23 @@ def entries_of_files(files: DataFrame) -> DataFrame:
     )
 
 
-def entries_of_messages(scored: DataFrame) -> DataFrame:
-    """An entry for each decoded and scored message with text. An id that it omits is logged as N/A."""
+def omitted_ids() -> Column:
+    """Which ids a decoded message leaves out altogether, as opposed to sending something that is no text."""
+    absent = [F.col("json")[field.source_name].isNull().alias(field.column) for field in ID_FIELDS]
+    return F.struct(*absent).alias("omitted")
 
-    def logged_id(name: str, source_name: str) -> Column:
-        return F.when(F.col("json")[source_name].isNull(), NOT_AVAILABLE).otherwise(F.col(name)).alias(name)
+
+def entries_of_messages(scored: DataFrame, message_id: str = "message_id") -> DataFrame:
+    """An entry for each scored message with text. Its :func:`omitted_ids` are logged as N/A."""
+
+    def logged_id(name: str) -> Column:
+        return F.when(F.col("omitted")[name], NOT_AVAILABLE).otherwise(F.col(name)).alias(name)
 
     return scored.where(F.col("review_text").isNotNull()).select(
         F.lit("message").alias("origin"),
-        F.col("message_id").alias("origin_id"),
+        F.col(message_id).alias("origin_id"),
         F.lit(1).alias("entry_no"),
-        *[logged_id(field.column, field.source_name) for field in ID_FIELDS],
-        *[field.column for field in ENTRY_FIELDS if field not in ID_FIELDS],
+        *[logged_id(field.column) if field in ID_FIELDS else field.column for field in ENTRY_FIELDS],
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,16 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.operators.merging import SCORE_STATE, overwrite_scores
-from starsift.schema import SCORES, TABLES
+from starsift.schema import SCORE_COLUMNS, SCORES, TABLES
 from starsift.sources.folders import Folder
 
-# Beside the review itself: which update set its scores, and which line of a bulk load it came from.
+# Beside the review itself: which update set its scores, and which file line or consumer run brought it in.
 UPDATE_TRAIL = "update_id bigint, updates_seen bigint"
-LOAD_TRAIL = "line_id bigint, given_id bigint"
-STORED_REVIEW = f"{TABLES['review_store']}, {UPDATE_TRAIL}, {LOAD_TRAIL}"
+ORIGIN_TRAIL = "line_id bigint, given_id bigint, stored_in_run int"
+STORED_REVIEW = f"{TABLES['review_store']}, {UPDATE_TRAIL}, {ORIGIN_TRAIL}"
 SCORE_CHANGE = f"review_id bigint, {SCORES}, {UPDATE_TRAIL}, written_in bigint"
 
-SNAPSHOT, INSERT, SCORE = "snapshot", "insert", "score"
+# The kinds of write: all reviews, new reviews, those again with their scores, and changed scores alone.
+SNAPSHOT, INSERT, SCORED, CHANGE = "snapshot", "insert", "scored", "change"
 
 
 class Part(NamedTuple):
@@ -39,70 +41,85 @@ class Part(NamedTuple):
 
 
 class ReviewStore:
-    """Reviews keyed by ``review_id``, read as the last snapshot plus the inserts and scores since.
+    """Reviews keyed by ``review_id``, read as the last snapshot plus what was written since.
 
-    An insert or a change of scores writes only the rows concerned, however large the store. Each carries a
-    label, and a label that was written before is skipped, which makes reruns and replayed batches harmless.
+    A write holds only the rows concerned, however large the store. A write under a label that was used before
+    is skipped, which makes reruns and replayed batches harmless. Each returns its rows as they are stored.
     """
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
     def exists(self) -> bool:
-        return bool(self._parts())
+        return bool(self._list())
 
     def replace(self, reviews: DataFrame) -> DataFrame:
-        """Make ``reviews`` the whole content, and return them as written.
-
-        They may be derived from the current content, which stays readable until the write is complete.
-        """
-        part = Part(self._next_number(), SNAPSHOT, "all")
-        self._write(part, reviews)
-        return self._read([part], reviews.schema)
+        """Make ``reviews`` the whole content. They may be derived from the old, which stays readable meanwhile."""
+        return self._write(reviews, SNAPSHOT)
 
     def insert(self, reviews: DataFrame, label: str) -> DataFrame:
-        """Add reviews whose ids are new, and return the rows that are stored under ``label``."""
-        if (stored := self.inserted(label)) is not None:
-            return stored
-        part = Part(self._next_number(), INSERT, label)
-        self._write(part, reviews)
-        return self._read([part], STORED_REVIEW)
-
-    def inserted(self, label: str) -> DataFrame | None:
-        """The reviews as they were inserted under ``label``, if that has happened."""
-        parts = self._parts(INSERT, label)
-        return self._read(parts, STORED_REVIEW) if parts else None
-
-    def set_scores(self, scores: DataFrame, label: str) -> None:
+        """Add reviews whose ids are new."""
+        return self._write(reviews, INSERT, label)
+
+    def has_inserted(self, label: str) -> bool:
+        return (INSERT, label) in self._written
+
+    def complete(self, scored: DataFrame, label: str) -> DataFrame:
+        """Put ``scored`` in the place of the same reviews as inserted under ``label``, so readers need no join."""
+        if (SCORED, label) in self._written or self._written[INSERT, label] in _live(list(self._written.values())):
+            return self._write(scored, SCORED, label)
+        # The store was compacted between the two writes.
+        self.set_scores(scored.select("review_id", *SCORE_COLUMNS), label)
+        return scored
+
+    def set_scores(self, scores: DataFrame, label: str | None = None) -> DataFrame:
         """Change the scores of the listed reviews, one row each. Ids that are not stored have no effect."""
-        if not self._parts(SCORE, label):
-            part = Part(self._next_number(), SCORE, label)
-            self._write(part, scores.withColumn("written_in", F.lit(part.number).cast("bigint")))
+        written_in = F.lit(self._next_number()).cast("bigint")
+        return self._write(scores.withColumn("written_in", written_in), CHANGE, label).drop("written_in")
 
     def read(self) -> DataFrame:
         """The current content. Later writes do not change the returned frame."""
-        parts = self._parts()
-        start = max((index for index, part in enumerate(parts) if part.kind == SNAPSHOT), default=0)
-        reviews = self._read([part for part in parts[start:] if part.kind != SCORE], STORED_REVIEW)
-        changes = [part for part in parts[start:] if part.kind == SCORE]
+        parts = _live(self._list())
+        reviews = self._read([part for part in parts if part.kind != CHANGE], STORED_REVIEW)
+        changes = [part for part in parts if part.kind == CHANGE]
         if not changes:
             return reviews
-        newest = [F.max_by(name, "written_in").alias(name) for name in SCORE_STATE]
-        return overwrite_scores(reviews, self._read(changes, SCORE_CHANGE).groupBy("review_id").agg(*newest))
+        scores = self._read(changes, SCORE_CHANGE)
+        if len(changes) > 1:
+            scores = scores.groupBy("review_id").agg(F.max_by(F.struct(*SCORE_STATE), "written_in").alias("newest"))
+            scores = scores.select("review_id", "newest.*")
+        return overwrite_scores(reviews, scores.drop("written_in"))
 
     def compact(self) -> None:
         """Fold everything into a new snapshot, so that reading needs no join and fewer files."""
         self.replace(self.read())
 
-    def _parts(self, kind: str = "*", label: str = "*") -> list[Part]:
-        return [Part.named(name) for name in self.folder.names(f"[0-9]*-{kind}-{label}")]
+    def _list(self) -> list[Part]:
+        return [Part.named(name) for name in self.folder.names("[0-9]*-*-*")]
+
+    @cached_property
+    def _written(self) -> dict[tuple[str, str], Part]:
+        """The parts in order, listed once: a store has one writer at a time."""
+        return {(part.kind, part.label): part for part in self._list()}
 
     def _next_number(self) -> int:
-        return max((part.number for part in self._parts()), default=0) + 1
+        return max((part.number for part in self._written.values()), default=0) + 1
 
-    def _write(self, part: Part, rows: DataFrame) -> None:
-        self.folder.publish(part.name, rows.write.parquet)
+    def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> DataFrame:
+        number = self._next_number()
+        key = (kind, label or f"write-{number}")
+        if key not in self._written:
+            self.folder.publish(Part(number, *key).name, rows.write.parquet)
+            self._written[key] = Part(number, *key)
+        return self._read([self._written[key]], rows.schema)
 
     def _read(self, parts: list[Part], schema: StructType | str) -> DataFrame:
         paths = [f"{self.folder.path}/{part.name}" for part in parts]
         return self.folder.spark.read.schema(schema).parquet(*paths)
+
+
+def _live(parts: list[Part]) -> list[Part]:
+    """The parts that nothing has taken the place of."""
+    start = max((index for index, part in enumerate(parts) if part.kind == SNAPSHOT), default=0)
+    completed = {part.label for part in parts if part.kind == SCORED}
+    return [part for part in parts[start:] if not (part.kind == INSERT and part.label in completed)]

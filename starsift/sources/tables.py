@@ -11,7 +11,7 @@ from starsift.operators.word_tables import WordTable
 from starsift.schema import TABLES
 from starsift.session import tasks_for_small_scan
 from starsift.sources.folders import Folder
-from starsift.sources.models import load_serving_model
+from starsift.sources.models import for_serving, load_model
 from starsift.sources.store import ReviewStore
 
 # A backlog is worked off in micro-batches of about this much Parquet, so that a stop loses little.
@@ -52,14 +52,21 @@ class Tables:
     def stream(self, name: str, whole_backlog: bool = False) -> DataFrame:
         return stream_parquet(Folder(self.spark, self._path(name)), TABLES[name], whole_backlog)
 
+    def add(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table that the folder does not have yet, and return it as read back."""
+        rows.write.parquet(self._path(name))
+        return self.read(name)
+
+    def existing_store(self, store: str) -> ReviewStore:
+        """The store at ``store``, which must have been written to."""
+        found = ReviewStore(Folder(self.spark, store))
+        if not found.exists():
+            raise FileNotFoundError(f"There is no review store at {store}")
+        return found
+
     def stored_reviews(self, store: str | None = None) -> DataFrame:
         """The reviews of the store at ``store``, or else the table ``review_store``."""
-        if not store:
-            return self.read("review_store")
-        managed = ReviewStore(Folder(self.spark, store))
-        if not managed.exists():
-            raise FileNotFoundError(f"There is no review store at {store}")
-        return managed.read()
+        return self.existing_store(store).read() if store else self.read("review_store")
 
     def store_to_change(self, store: str | None) -> tuple[ReviewStore, DataFrame]:
         """The store at ``store`` or in a scratch folder, and its reviews: ``review_store`` while it is new."""
@@ -100,7 +107,7 @@ class Tables:
 
         The latter was trained on lemmas, and so it is given lemmas.
         """
-        weights = load_serving_model(Folder(self.spark, model)) if model else self.serving_model()
+        weights = for_serving(load_model(Folder(self.spark, model))) if model else self.serving_model()
         return Scorer(
             weights,
             self.stop_words,

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.scoring import Scorer
-from starsift.schema import REVIEW_COLUMNS, SCORE_COLUMNS
+from starsift.schema import REVIEW_COLUMNS
+from starsift.session import cached
 from starsift.sources.folders import Batches, Folder
 from starsift.sources.json_lines import with_review_fields
-from starsift.sources.prediction_log import PredictionLog, entries_of_messages
+from starsift.sources.prediction_log import PredictionLog, entries_of_messages, omitted_ids
 from starsift.sources.store import ReviewStore
-from starsift.streaming.runner import cached, run_stream
+from starsift.streaming.runner import run_stream, runs_started
 
 QUARANTINED = "message_id bigint, reason string, payload string"
+BAD_JSON, NO_TEXT, EMPTY_TEXT = "bad_json", "no_text", "empty_text"
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
@@ -21,11 +23,10 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
-def problems(decoded: DataFrame) -> DataFrame:
-    """The messages that cannot be decoded or scored, with the ``reason`` and the untouched payload."""
+def _problem() -> Column:
+    """Why a decoded message cannot be stored or scored; null if it can."""
     text = F.col("review_text")
-    reason = F.when(~F.col("is_good"), "bad_json").when(text.isNull(), "no_text").when(text == "", "empty_text")
-    return decoded.select("message_id", reason.alias("reason"), "payload").dropna(subset="reason")
+    return F.when(~F.col("is_good"), BAD_JSON).when(text.isNull(), NO_TEXT).when(text == "", EMPTY_TEXT)
 
 
 class Consumer:
@@ -39,25 +40,34 @@ class Consumer:
     def __init__(self, folder: Folder, scorer: Scorer | None = None) -> None:
         self.folder = folder
         self.scorer = scorer
-        self.store = ReviewStore(folder / "store")
         self.quarantine = Batches(folder / "quarantine", QUARANTINED)
         self.log = PredictionLog(folder / "prediction_log")
 
+    @property
+    def store(self) -> ReviewStore:
+        return ReviewStore(self.folder / "store")
+
     def run(self, messages: DataFrame, every: str | None = None) -> None:
         """Consume the stream from where the last run stopped."""
+        store, this_run = self.store, F.lit(runs_started(self.folder) + 1).alias("stored_in_run")
         decoded = with_review_fields(first_deliveries(messages.select("message_id", "payload")), "payload")
-        run_stream(decoded, self._consume, self.folder, every=every)
-
-    def _consume(self, batch: DataFrame, number: int) -> None:
-        label = f"batch-{number}"
-        with cached(batch) as decoded:
-            reviews = decoded.where("is_good")
-            self.store.insert(reviews.select(F.col("message_id").alias("review_id"), *REVIEW_COLUMNS), label)
-            self.quarantine.add(problems(decoded), number)
+        reason = F.col("reason")
+        checked = decoded.withColumn("reason", _problem()).select(
+            "message_id",
+            "reason",
+            F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
+            *REVIEW_COLUMNS,
+            omitted_ids(),
+        )
+
+        def consume(batch: DataFrame, number: int) -> None:
+            label = f"batch-{number}"
+            with cached(batch):
+                reviews = batch.where(~reason.eqNullSafe(BAD_JSON)).drop("reason", "payload")
+                stored = store.insert(reviews.withColumnRenamed("message_id", "review_id").select("*", this_run), label)
+                self.quarantine.add(batch.where(reason.isNotNull()).select("message_id", "reason", "payload"), number)
             if self.scorer:
-                self._score(reviews, label)
+                scored = store.complete(self.scorer.score(stored).drop("probability"), label)
+                self.log.append(entries_of_messages(scored, "review_id"), label)
 
-    def _score(self, reviews: DataFrame, label: str) -> None:
-        with cached(entries_of_messages(self.scorer.score(reviews))) as entries:
-            self.store.set_scores(entries.select(F.col("origin_id").alias("review_id"), *SCORE_COLUMNS), label)
-            self.log.append(entries, label)
+        run_stream(checked, consume, self.folder, every=every)

@@ -35,14 +35,9 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch at hand while it is written to several places."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
+def runs_started(output: Folder) -> int:
+    """How many times a stream has been started on ``output``."""
+    return max((output / "_runs").numbers("run"), default=0)
 
 
 def run_stream(
@@ -54,8 +49,13 @@ def run_stream(
     which to go on. After a stop the last batch comes again under its old number, so ``write`` must be
     idempotent.
     """
-    progress = output / "_progress"
-    may_be_replay = progress.exists()
+    progress, earlier_runs = output / "_progress", runs_started(output)
+    if earlier_runs and not progress.exists():
+        # Batches would be numbered from 0 again, and be skipped as already written.
+        raise FileNotFoundError(f"The progress of earlier runs is missing from {progress.path}")
+    progress.create()
+    (output / "_runs" / f"run={earlier_runs + 1}").create()
+    may_be_replay = earlier_runs > 0
 
     def write_batch(batch: DataFrame, number: int) -> None:
         nonlocal may_be_replay

@@ -14,7 +14,9 @@ from tests.support import SmallTables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "3g",
+        # The inputs are too small for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         # No result may depend on the time zone, so the tests run in one with an offset and summer time.
         "spark.sql.session.timeZone": "America/New_York",

@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import join_lookup
-from starsift.operators.ranking import number_rows
+from starsift.operators.ranking import MAX_ID, number_rows, with_ids_after
 from starsift.schema import SCORE_COLUMNS
 from starsift.session import materialize
 
 # What a change of scores sets: the scores, the update they came from, and how many updates there were.
 SCORE_STATE = (*SCORE_COLUMNS, "update_id", "updates_seen")
-MAX_ID = 2**63 - 1
 
 
-def overwrite_scores(reviews: DataFrame, scores: DataFrame) -> DataFrame:
+def overwrite_scores(reviews: DataFrame, scores: DataFrame, only_if: Column | bool = True) -> DataFrame:
     """Set the columns of ``scores``, which has at most one row per review, on the reviews it lists.
 
-    Both sides of the join are unique in the key, so it cannot be skewed.
+    ``only_if`` may compare a review's columns with those of the struct ``new``. Both sides of the join are
+    unique in the key, so it cannot be skewed.
     """
     changed = [name for name in scores.columns if name != "review_id"]
     joined = reviews.join(scores.select("review_id", F.struct(*changed).alias("new")), "review_id", "left")
-    merged = {name: F.when(F.col("new").isNotNull(), F.col("new")[name]).otherwise(F.col(name)) for name in changed}
+    applies = F.col("new").isNotNull() & only_if
+    merged = {name: F.when(applies, F.col("new")[name]).otherwise(F.col(name)) for name in changed}
     return joined.withColumns(merged).drop("new")
 
 
@@ -35,18 +36,6 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def judge_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The latest update of each review, with whether the review ``is_stored`` and the update ``is_news`` to it.
-
-    An update is no news if the same or a later one is in the store already.
-    """
-    applied = stored.select("review_id", F.struct("update_id").alias("applied"))
-    joined = latest_updates(updates.distinct()).join(applied, "review_id", "left")
-    is_stored = F.col("applied").isNotNull()
-    is_later = F.col("applied.update_id").isNull() | (F.col("update_id") > F.col("applied.update_id"))
-    return joined.withColumns({"is_stored": is_stored, "is_news": is_stored & is_later}).drop("applied")
-
-
 def unscored(reviews: DataFrame) -> DataFrame:
     """The reviews that have text but no prediction."""
     return reviews.where(F.col("predicted_sentiment").isNull() & F.col("review_text").isNotNull())
@@ -77,21 +66,19 @@ def new_reviews(accepted: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _with_fresh_ids(accepted: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """The lines without a given id, numbered past every id in use.
-
-    Line ids are unique, so shifting them needs no shuffle. Only if that would overflow are the lines counted off.
-    """
+    """The lines without a given id, numbered past every id in use, or in a gap if there is no room after them."""
     anonymous = accepted.where(F.col("given_id").isNull())
     taken = accepted.select(F.col("given_id").alias("review_id"), "line_id").unionByName(stored_ids, True)
-    highest, first_line, last_line = taken.agg(F.max("review_id"), F.min("line_id"), F.max("line_id")).fillna(0).first()
-    if max(highest, 0) + 1 + last_line - first_line <= MAX_ID:
-        return anonymous.withColumn("review_id", F.col("line_id") - first_line + (highest + 1))
+    summary = taken.agg(F.max("review_id"), F.count("line_id"), F.min("line_id"), F.max("line_id"))
+    highest, lines, *line_range = summary.fillna(0).first()
+    if highest + lines <= MAX_ID:
+        return with_ids_after(anonymous, highest, "line_id", line_range, "review_id")
     counted = number_rows(anonymous, ["line_id"], "review_id")
-    return counted.withColumn("review_id", F.col("review_id") + _free_ids_after(taken, counted.count()))
+    return counted.withColumn("review_id", F.col("review_id") + _free_ids_after(taken, lines))
 
 
 def _free_ids_after(taken: DataFrame, needed: int) -> int:
-    """An id that is followed by ``needed`` free ones; the highest in use, if that leaves room."""
+    """An id that is followed by ``needed`` free ones, searched for downwards in growing strides."""
     ceiling, stride = MAX_ID, 1
     while True:
         highest = taken.where(F.col("review_id") <= ceiling).agg(F.max("review_id")).first()[0]

@@ -116,7 +116,7 @@ def _file_by_next_bucket(filed: DataFrame) -> DataFrame:
     return _with_choices(filed.withColumn("position", positions).withColumns(moved).drop("position"))
 
 
-def _settled_groups(profiles: DataFrame, comparisons_per_filing: float) -> DataFrame:
+def _settled_groups(profiles: DataFrame) -> DataFrame:
     """File the vectors into groups, splitting the crowded ones; each row knows its group's two sizes."""
     start = {"group": F.lit(0), "passed": F.array().cast("array<int>"), "shared_mass": F.lit(0.0), "next": F.lit(0)}
     filed = _file_by_next_bucket(_with_choices(profiles.withColumns(start)))
@@ -125,7 +125,7 @@ def _settled_groups(profiles: DataFrame, comparisons_per_filing: float) -> DataF
     settled = []
     for depth in range(1, MAX_SHARED_BUCKETS + 1):
         lefts, rights = F.count_if("is_left"), F.count_if("is_right")
-        worth_splitting = (F.min("choices") > 0) & (lefts / F.sum("choices") * rights > comparisons_per_filing)
+        worth_splitting = (F.min("choices") > 0) & (lefts / F.sum("choices") * rights > COMPARISONS_PER_FILING)
         groups = materialize(
             filed.groupBy("group")
             .agg(
@@ -179,12 +179,7 @@ def _distance() -> Column:
     return F.sqrt(F.rint(squared / PRECISION) * PRECISION)
 
 
-def prefix_join(
-    vectors: DataFrame,
-    max_distance: float,
-    each_pair_once: bool = False,
-    comparisons_per_filing: float = COMPARISONS_PER_FILING,
-) -> DataFrame:
+def prefix_join(vectors: DataFrame, max_distance: float, each_pair_once: bool = False) -> DataFrame:
     """The pairs closer than ``max_distance`` in which neither vector exceeds its budget.
 
     ``vectors`` should be materialized, and holds:
@@ -198,7 +193,7 @@ def prefix_join(
     Returns ``left_id``, ``left_payload``, ``right_payload`` and ``distance``. In a self-join,
     ``each_pair_once`` keeps only the pairs whose left id is the smaller.
     """
-    groups = _settled_groups(materialize(_profiles(vectors)), comparisons_per_filing)
+    groups = _settled_groups(materialize(_profiles(vectors)))
     length_gap = F.col("left.rest_length") - F.col("right.rest_length")
     at_least = F.col("left.passed_mass") + F.col("right.passed_mass") + length_gap * length_gap
     plausible = (

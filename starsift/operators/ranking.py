@@ -12,6 +12,7 @@ from starsift.session import materialize
 
 Order = Sequence[Column | str]
 
+MAX_ID = 2**63 - 1
 # The most rows that a slice lets a top-k read past.
 MAX_SKIPPED_ROWS = 1_000
 # Each step of a seek counts the rows in about 2 ** RANGE_BITS key ranges.
@@ -48,6 +49,17 @@ def number_rows(
     return ordered.withColumns(added).drop(*marks)
 
 
+def with_ids_after(frame: DataFrame, last_id: int, key: str, key_range: Sequence[int], name: str) -> DataFrame:
+    """Add ids above ``last_id``, in the order of a unique integer ``key`` that lies within ``key_range``.
+
+    Shifting the key needs no shuffle. Only keys too far apart for that are counted off one by one.
+    """
+    lowest, highest = key_range
+    if highest - lowest < (MAX_ID - max(last_id, 0)) // 2:
+        return frame.withColumn(name, F.col(key) - lowest + (last_id + 1))
+    return number_rows(frame, [key], name).withColumn(name, F.col(name) + last_id)
+
+
 def _seek(frame: DataFrame, key: str, skip: int) -> tuple[int, int] | None:
     """A key shortly before the row that follows the first ``skip``, and the rows still to skip from it.
 

@@ -30,6 +30,8 @@ FUNCTION_WORD = "function"
 # A word's ending counts as much as this many evident uses, and no preference as much as this many neighbours.
 ENDING_WEIGHT = 1.0
 INDIFFERENCE_WEIGHT = 10.0
+# No class counts as rarer than this, or a faint trace of it would make a context look very telling.
+MIN_CLASS_SHARE = 0.05
 # A supposed base form that is rarer than this, relative to the inflected one, is taken for a typing error.
 MIN_BASE_SHARE = 0.02
 
@@ -83,14 +85,14 @@ def _class_shares(pairs: DataFrame) -> DataFrame:
 def _neighbor_odds(pairs: DataFrame, shares: DataFrame) -> DataFrame:
     """Per word, how much likelier than usual each class is ``after`` it and ``ahead`` of it."""
     usual = shares.agg(*[F.try_divide(F.sum(F.col(name) * F.col("uses")), F.sum("uses")) for name in OPEN_CLASSES])
-    usual_shares = dict(zip(OPEN_CLASSES, usual.first()))
+    usual_shares = {name: max(share or 0, MIN_CLASS_SHARE) for name, share in zip(OPEN_CLASSES, usual.first())}
     forward = pairs.select(F.col("before").alias("context"), "word", "uses", F.lit("after").alias("side"))
     backward = pairs.select("word", "before", "uses", F.lit("ahead"))
     neighbors = join_lookup(forward.union(backward), shares.drop("uses"), "word", "inner", F.col("context"))
 
     def odds(side: str) -> Column:
         uses = F.when(F.col("side") == side, F.col("uses")).otherwise(0)
-        seen = [F.sum(uses * F.col(name) / F.lit(share)) for name, share in usual_shares.items()]
+        seen = [F.sum(uses * F.col(name) / share) for name, share in usual_shares.items()]
         return F.array(*[(each + INDIFFERENCE_WEIGHT) / (F.sum(uses) + INDIFFERENCE_WEIGHT) for each in seen])
 
     per_word = neighbors.groupBy(F.col("context").alias("word"))

@@ -23,7 +23,7 @@ from starsift.plans.common import log, save_table, training_lemmas
 from starsift.plans.features import hashed_reviews
 from starsift.plans.training import save_and_reload
 from starsift.schema import SCORE_COLUMNS
-from starsift.session import materialize, spread
+from starsift.session import spread
 from starsift.sources.tables import Tables
 
 
@@ -32,8 +32,9 @@ def score_reviews(
 ) -> DataFrame:
     """Score the body of every training review and write the result: sentiment, probability, polarity."""
     tables = Tables(spark, data_dir)
+    scorer = tables.scorer(model)
     reviews = spread(tables.read("training_reviews")).select("row_id", "review_text")
-    return save_table(tables.scorer(model).score(reviews).drop("review_text"), output, "scores")
+    return save_table(scorer.score(reviews).drop("review_text"), output, "scores")
 
 
 def prepare_serving_features(
@@ -70,10 +71,10 @@ def apply_score_updates(spark: SparkSession, data_dir: str, store: str | None =
     """Merge the pending score updates into the store; for each review the last one issued wins."""
     tables = Tables(spark, data_dir)
     target = tables.started_store(store)
-    judged = materialize(merging.judge_updates(tables.read("score_updates"), target.read()))
-    unmatched = judged.where(~F.col("is_stored")).agg(F.sum("updates_seen")).first()[0]
+    stored_ids = target.read().select("review_id")
+    winners = target.set_scores(merging.latest_updates(tables.read("score_updates").distinct()))
+    unmatched = winners.join(stored_ids, "review_id", "left_anti").agg(F.sum("updates_seen")).first()[0]
     log.info("Updates that match no review: %d", unmatched or 0)
-    target.set_scores(judged.where("is_news").select("review_id", *merging.SCORE_STATE))
     return target.read().select("review_id", "asin", "review_text", *SCORE_COLUMNS, "update_id")
 
 

@@ -16,7 +16,7 @@ from starsift.sources.folders import Folder
 # Beside the review itself: which update set its scores, and which file line or consumer run brought it in.
 UPDATE_TRAIL = "update_id bigint, updates_seen bigint"
 ORIGIN_TRAIL = "line_id bigint, given_id bigint, stored_in_run int"
-STORED_REVIEW = f"{TABLES['review_store']}, {UPDATE_TRAIL}, {ORIGIN_TRAIL}"
+STORED_REVIEW = f"{TABLES['review_store']}, {UPDATE_TRAIL}, {ORIGIN_TRAIL}, written_in bigint"
 SCORE_CHANGE = f"review_id bigint, {SCORES}, {UPDATE_TRAIL}, written_in bigint"
 
 # The kinds of write: all reviews, new reviews, those again with their scores, and changed scores alone.
@@ -73,22 +73,22 @@ class ReviewStore:
         return scored
 
     def set_scores(self, scores: DataFrame, label: str | None = None) -> DataFrame:
-        """Change the scores of the listed reviews, one row each. Ids that are not stored have no effect."""
-        written_in = F.lit(self._next_number()).cast("bigint")
-        return self._write(scores.withColumn("written_in", written_in), CHANGE, label).drop("written_in")
+        """Change the scores of the listed reviews, one row each.
+
+        A row has no effect if its review is not stored, or has its scores from a higher ``update_id``.
+        """
+        return self._write(scores, CHANGE, label)
 
     def read(self) -> DataFrame:
         """The current content. Later writes do not change the returned frame."""
         parts = _live(self._list())
         reviews = self._read([part for part in parts if part.kind != CHANGE], STORED_REVIEW)
-        changes = [part for part in parts if part.kind == CHANGE]
-        if not changes:
-            return reviews
-        scores = self._read(changes, SCORE_CHANGE)
-        if len(changes) > 1:
-            scores = scores.groupBy("review_id").agg(F.max_by(F.struct(*SCORE_STATE), "written_in").alias("newest"))
-            scores = scores.select("review_id", "newest.*")
-        return overwrite_scores(reviews, scores.drop("written_in"))
+        if changes := [part for part in parts if part.kind == CHANGE]:
+            scores = self._read(changes, SCORE_CHANGE)
+            was_stored = F.col("written_in") < F.col("new.written_in")
+            is_current = F.col("update_id").isNull() | (F.col("update_id") <= F.col("new.update_id"))
+            reviews = overwrite_scores(reviews, _winners(scores) if changes[1:] else scores, was_stored & is_current)
+        return reviews.drop("written_in")
 
     def compact(self) -> None:
         """Fold everything into a new snapshot, so that reading needs no join and fewer files."""
@@ -102,14 +102,12 @@ class ReviewStore:
         """The parts in order, listed once: a store has one writer at a time."""
         return {(part.kind, part.label): part for part in self._list()}
 
-    def _next_number(self) -> int:
-        return max((part.number for part in self._written.values()), default=0) + 1
-
     def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> DataFrame:
-        number = self._next_number()
+        number = max((part.number for part in self._written.values()), default=0) + 1
         key = (kind, label or f"write-{number}")
         if key not in self._written:
-            self.folder.publish(Part(number, *key).name, rows.write.parquet)
+            stamped = rows.withColumn("written_in", F.lit(number).cast("bigint"))
+            self.folder.publish(Part(number, *key).name, stamped.write.parquet)
             self._written[key] = Part(number, *key)
         return self._read([self._written[key]], rows.schema)
 
@@ -123,3 +121,9 @@ def _live(parts: list[Part]) -> list[Part]:
     start = max((index for index, part in enumerate(parts) if part.kind == SNAPSHOT), default=0)
     completed = {part.label for part in parts if part.kind == SCORED}
     return [part for part in parts[start:] if not (part.kind == INSERT and part.label in completed)]
+
+
+def _winners(changes: DataFrame) -> DataFrame:
+    """Of each review's changes, that from the highest update, or else that written last."""
+    winner = F.max_by(F.struct(*SCORE_STATE, "written_in"), F.struct("update_id", "written_in"))
+    return changes.groupBy("review_id").agg(winner.alias("winner")).select("review_id", "winner.*")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import zoneless_utc
 from starsift.functions.json import single_line
+from starsift.operators.ranking import with_ids_after
 from starsift.schema import TABLES
 from starsift.sources.folders import Folder, fingerprint
 from starsift.sources.json_lines import with_review_fields
@@ -41,11 +42,10 @@ class FolderTopic:
         """
 
         def write(path: str) -> None:
-            last_id = self.read().agg(F.max("message_id")).first()[0] or 0
-            first_line = lines.agg(F.min("line_id")).first()[0] or 0
-            position = F.col("line_id") - first_line + (last_id + 1)
-            stamped = {"message_id": position, "received_at": zoneless_utc(F.current_timestamp())}
-            lines_as_messages(lines).withColumns(stamped).write.parquet(path)
+            ids = self.read().select("message_id").unionByName(lines.select("line_id"), allowMissingColumns=True)
+            last_id, *line_range = ids.agg(F.max("message_id"), F.min("line_id"), F.max("line_id")).fillna(0).first()
+            messages = with_ids_after(lines_as_messages(lines), last_id, "line_id", line_range, "message_id")
+            messages.withColumn("received_at", zoneless_utc(F.current_timestamp())).write.parquet(path)
 
         delivery = self.folder.publish(f"lines-{fingerprint(lines)}", write)
         return self.folder.spark.read.schema("line_id bigint, payload string").parquet(delivery)

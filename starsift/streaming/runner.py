@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Settings belong to the whole session, so streams start one at a time.
+_STARTING = Lock()
 
 
 @contextmanager
@@ -67,7 +70,7 @@ def run_stream(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress.path)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _stream_defaults(stream.sparkSession):
+    with _STARTING, _stream_defaults(stream.sparkSession):
         query = writer.foreachBatch(write_batch).start()
     try:
         query.awaitTermination()

@@ -8,12 +8,14 @@ from pathlib import Path
 import pytest
 
 from starsift.session import get_session
+from tests import awkward, corpus
 from tests.support import SmallTables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "3g",
         # The inputs are too small for the optimizing compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -26,21 +28,39 @@ def spark():
     return session
 
 
-@pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+@pytest.fixture
+def setting(spark):
+    """Changes a session setting until the end of the test."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")
-def sample_dir(data_root) -> str:
+def sample_dir() -> str:
     """Generated tables with a few thousand reviews each."""
-    return str(data_root / "sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """Tables full of hard cases."""
+    return awkward.fill(SmallTables(tmp_path_factory.mktemp("awkward") / "tables"))
 
 
 @pytest.fixture(scope="session")
-def tiny_dir(data_root) -> str:
-    """Generated tables with a few hundred reviews each."""
-    return str(data_root / "sf0.001")
+def corpus_dir(tmp_path_factory) -> str:
+    """Tables with training reviews that a classifier can learn from, and other such reviews in the store."""
+    folder = SmallTables(tmp_path_factory.mktemp("corpus") / "tables")
+    folder.write("training_reviews", corpus.reviews())
+    folder.write("review_store", [{"review_id": row["row_id"], **row} for row in corpus.reviews(200, seed=2)])
+    return folder.path
 
 
 @pytest.fixture

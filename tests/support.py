@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starsift.schema import TABLES
 
@@ -26,7 +25,8 @@ def arrow_table(name: str, rows: Iterable[dict | Sequence]) -> pa.Table:
     """Rows of the named input table. Columns that a row leaves out are null."""
     fields = [column.split() for column in TABLES[name].split(", ")]
     schema = pa.schema([(column, ARROW_TYPES[sql_type]) for column, sql_type in fields])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 class SmallTables:
@@ -49,6 +49,20 @@ class SmallTables:
         pq.write_table(arrow_table(name, rows), f"{self.path}/{name}.parquet")
 
 
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    """Create a folder of text files by name, with their line ends untouched."""
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def applied(spark: SparkSession, function: Callable[[Column], Column], values: list) -> list:
+    """What a column function makes of each value."""
+    frame = spark.createDataFrame(pa.table({"value": values}))
+    return [row[0] for row in frame.select(function(frame["value"])).collect()]
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     """An input table, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -95,10 +109,8 @@ def _same(one, other) -> bool:
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Equal columns in equal order, and equal rows in any order, up to float rounding."""
-    ours, theirs = (
-        sorted(side if isinstance(side, list) else rows_of(side), key=lambda row: repr(_without_floats(row)))
-        for side in (actual, expected)
-    )
+    sides = (side if isinstance(side, list) else rows_of(side) for side in (actual, expected))
+    ours, theirs = (sorted(side, key=lambda row: (repr(_without_floats(row)), repr(row))) for side in sides)
     for one, other in zip(ours, theirs):
         assert _same(one, other), f"{one!r:.600} != {other!r:.600}"
     assert len(ours) == len(theirs)

@@ -6,8 +6,9 @@ from importlib import import_module
 
 import pytest
 
-from tests import awkward
-from tests.support import SmallTables, assert_same_rows, run_sql
+from starsift.plans.training import fit_naive_bayes_weights
+from starsift.session import run_side_by_side
+from tests.support import assert_same_rows, rows_of, run_sql
 
 AREAS = ("text", "sampling", "features", "training", "scoring", "ingest", "reports", "streams")
 
@@ -20,26 +21,13 @@ def _jobs_with_statements():
                 yield pytest.param(job, getattr(statements, name.upper()), id=name)
 
 
-JOBS = list(_jobs_with_statements())
+@pytest.mark.parametrize(("job", "statement"), list(_jobs_with_statements()))
+def test_on_generated_awkward_and_no_reviews(spark, sample_dir, awkward_dir, tables, job, statement):
+    # Without reviews there is no model to fit, and a training job says so.
+    inputs = [sample_dir, awkward_dir] if job is fit_naive_bayes_weights else [sample_dir, awkward_dir, tables.path]
 
+    outcomes = run_side_by_side(spark, lambda folder: (rows_of(job(spark, folder)), run_sql(folder, statement)), inputs)
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return awkward.fill(SmallTables(tmp_path_factory.mktemp("awkward") / "tables"))
-
-
-@pytest.mark.parametrize(("job", "statement"), JOBS)
-def test_on_generated_reviews(spark, sample_dir, job, statement):
-    expected = run_sql(sample_dir, statement)
-    assert expected
-    assert_same_rows(job(spark, sample_dir), expected)
-
-
-@pytest.mark.parametrize(("job", "statement"), JOBS)
-def test_on_awkward_reviews(spark, awkward_dir, job, statement):
-    assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, statement))
-
-
-@pytest.mark.parametrize(("job", "statement"), [job for job in JOBS if job.id != "fit_naive_bayes_weights"])
-def test_without_reviews(spark, tables, job, statement):
-    assert_same_rows(job(spark, tables.path), run_sql(tables.path, statement))
+    for actual, expected in outcomes:
+        assert_same_rows(actual, expected)
+    assert outcomes[0][0], "The generated reviews should give a result"

@@ -1,0 +1,67 @@
+"""The sparse tree learners grow the trees that MLlib's do."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
+from pyspark.ml.linalg import SparseVector
+
+from starsift.operators.features import TermSpace
+from starsift.operators.trees import Boosting, Forest, TreeModel
+
+SPACE = TermSpace("term", length=1, buckets=16)
+
+
+@pytest.fixture(scope="module")
+def examples(spark):
+    """Noisy classes that depend on how often, and not only whether, some buckets are hit."""
+    random = np.random.default_rng(4)
+    counts = random.poisson(0.5, size=(1_500, SPACE.buckets)) * (random.random((1_500, 1)) > 0.05)
+    leanings = counts[:, :3] + 2 * (counts[:, 3:6] > 1) + random.normal(0, 0.5, size=(1_500, 3))
+    rows = [
+        (key, float(leaning.argmax()), 1 + key % 3, SparseVector(len(row), row.nonzero()[0], row[row > 0]))
+        for key, (row, leaning) in enumerate(zip(counts, leanings))
+    ]
+    return spark.createDataFrame(rows, ["row_id", "label", "weight", SPACE.counts]).repartition(2).cache()
+
+
+def _outcomes(model, examples, column: str) -> np.ndarray:
+    return np.array([row[column] for row in sorted(model.transform(examples).collect())])
+
+
+def test_one_tree_equals_mllibs(examples):
+    ours = Forest(trees=1, depth=4).fit(examples, SPACE, classes=3)
+    theirs = DecisionTreeClassifier(maxDepth=4, featuresCol=SPACE.counts, weightCol="weight").fit(examples)
+    assert (_outcomes(ours, examples, "prediction") == _outcomes(theirs, examples, "prediction")).all()
+
+    # MLlib merges sibling leaves that predict the same class, so each of its leaves is a union of ours.
+    weights, shares = _outcomes(ours, examples, "weight"), _outcomes(ours, examples, "probability")
+    merged = _outcomes(theirs, examples, "probability").max(axis=1)
+    for share in set(merged):
+        assert np.average(shares[merged == share], weights=weights[merged == share]) == pytest.approx(share)
+
+
+def test_boosted_trees_equal_mllibs(examples):
+    learner = GBTClassifier(maxIter=4, maxDepth=2, featuresCol=SPACE.counts, weightCol="weight")
+    against_rest = [examples.withColumn("label", (examples.label == index).cast("double")) for index in range(3)]
+    margins = [_outcomes(learner.fit(rows), examples, "rawPrediction")[:, 1] for rows in against_rest]
+    ours = Boosting(trees=4, depth=2).fit(examples, SPACE, classes=3)
+    assert (_outcomes(ours, examples, "prediction") == np.argmax(margins, axis=0)).all()
+
+
+def test_a_forest_is_the_same_under_any_partitioning_and_after_saving(examples, tmp_path):
+    learner = Forest(trees=8, depth=3)
+    forest = learner.fit(examples, SPACE, classes=3)
+    learner.fit(examples.repartition(5), SPACE, classes=3).save(str(tmp_path / "forest"))
+    reloaded = TreeModel.load(str(tmp_path / "forest"))
+
+    assert (_outcomes(forest, examples, "probability") == _outcomes(reloaded, examples, "probability")).all()
+    assert len({tuple(questions) for questions in forest.getOrDefault("questions")}) == 8
+
+
+def test_rows_that_nothing_tells_apart_give_one_leaf(spark, examples):
+    empty = SparseVector(SPACE.buckets, {})
+    alike = spark.createDataFrame([(1, 0.0, 1, empty), (2, 2.0, 3, empty)], examples.columns)
+    tree = Forest(trees=1, depth=2).fit(alike, SPACE, classes=3)
+    assert tree.transform(examples).select("prediction", "probability").distinct().collect() == [(2.0, 0.75)]

@@ -72,4 +72,5 @@ def join_words(words: Column) -> Column:
 
 def without_punctuation_tokens(tokens: Column) -> Column:
     """The tokens that hold anything but Unicode punctuation. Symbols and emoji stay."""
-    return F.filter(tokens, lambda token: token.rlike(r"\P{P}"))
+    # Nearly every token starts with a plain letter, which is much cheaper to see than to match.
+    return F.filter(tokens, lambda token: token.between("a", "z") | token.rlike(r"\P{P}"))

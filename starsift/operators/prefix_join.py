@@ -9,31 +9,39 @@ filed together are compared: the prefix filter of Bayardo, Ma and Srikant, "Scal
 Similarity Search" (WWW 2007).
 
 With a fixed number of buckets those groups would grow with the table. A crowded group is therefore split
-by the second shared bucket, then the third, by the same argument. What is still large after that is cut
-into tiles. No pair within the budgets is lost on the way, and none comes up twice.
+by the second shared bucket, then the third, by the same argument. In the end large groups are cut, and small
+ones packed, into tiles of bounded size. No pair within the budgets is lost on the way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import array_literal, array_sum, evaluated_once
+from starsift.functions.arrays import array_literal, array_sum
 from starsift.operators.joins import join_lookup
 from starsift.operators.sampling import union_all
-from starsift.session import materialize
+from starsift.session import materialize, send_with_tasks
+
+send_with_tasks(__name__)
 
 # Filing a vector once more costs about as much as this many comparisons.
-COMPARISONS_PER_FILING = 100
+COMPARISONS_PER_FILING = 500
 MAX_SHARED_BUCKETS = 5
 TILE_SIDE = 1_000
-# Bucket sets are summarized in this many 64-bit words.
-SKETCH_WORDS = 4
-# A vector's head is its rarest buckets, up to this many budgets of mass.
-HEAD_BUDGETS = 3
-# Squared distances are rounded to this, so that float noise decides neither bounds nor ties.
-PRECISION = 1e-9
+# Groups smaller than this share a tile, since starting one costs more than comparing so few.
+MIN_TILE_VECTORS = 100
+PAIRS_PER_BATCH = 10_000
+# Squared distances are rounded to this many decimals, so that float noise decides neither bounds nor ties.
+DECIMALS = 9
+# A squared distance below this share of the two masses is what rounding leaves of equal vectors.
+NOISE_SHARE = 1e-14
 
 
 def mass(values: Column) -> Column:
@@ -50,56 +58,29 @@ def _rarity_order(vectors: DataFrame) -> Column:
     return array_literal(places.tolist(), "int")
 
 
-def _sketch(buckets: Column, prefix: str) -> dict[str, Column]:
-    """A bit set of the buckets, folded into a few words."""
-
-    def word(index: int) -> Column:
-        own = F.filter(buckets, lambda bucket: bucket % SKETCH_WORDS == index)
-        one = F.lit(1).cast("bigint")
-        return F.aggregate(
-            own,
-            one - one,
-            lambda bits, bucket: bits.bitwiseOR(F.call_function("shiftleft", one, F.hash(bucket))),
-        )
+def _rarest_first(vectors: DataFrame) -> DataFrame:
+    """The vectors with their buckets in rarity order, where ``mass_before[i]`` is the mass of the first i."""
+    places = _rarity_order(vectors)
 
-    return {f"{prefix}_{index}": word(index) for index in range(SKETCH_WORDS)}
+    def entry(bucket: Column, value: Column) -> Column:
+        return F.struct(F.get(places, bucket), bucket.alias("bucket"), value.alias("value"))
 
+    def extended(sums: Column, value: Column) -> Column:
+        return F.concat(sums, F.array(F.element_at(sums, -1) + value * value))
 
-def _profiles(vectors: DataFrame) -> DataFrame:
-    """The vectors with their buckets in rarity order, and what the join's quick tests need."""
-    places = _rarity_order(vectors)
-    entries = F.zip_with(
-        "buckets",
-        "values",
-        lambda bucket, value: F.struct(F.get(places, bucket), bucket.alias("bucket"), value.alias("value")),
-    )
-    # mass_before[i] is the mass of the first i buckets.
-    mass_before = F.aggregate(
-        "values", F.array(F.lit(0.0)), lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value * value)
-    )
-    head_size = F.size(F.filter("mass_before", lambda spent: spent <= F.col("budget") * HEAD_BUDGETS))
-    # How many buckets of its head a vector can afford to find missing, if they are the lightest.
-    lightest_first = F.sort_array(F.transform(F.slice("values", 1, F.size("head")), lambda value: value * value))
-    spare = F.aggregate(
-        lightest_first,
-        F.array(F.col("budget"), F.lit(0.0)),
-        lambda left, cost: F.array(left[0] - cost, left[1] + (left[0] >= cost).cast("double")),
-        lambda left: left[1].cast("int"),
-    )
     return (
-        vectors.withColumns({"entries": F.sort_array(entries), "budget": F.col("budget") + PRECISION})
+        vectors.withColumn("entries", F.sort_array(F.zip_with("buckets", "values", entry)))
         .withColumns({"buckets": F.col("entries.bucket"), "values": F.col("entries.value")})
-        .withColumn("mass_before", mass_before)
-        .withColumn("head", F.slice("buckets", 1, head_size))
-        .withColumns({"spare": spare, **_sketch(F.col("head"), "head"), **_sketch(F.col("buckets"), "all")})
-        .drop("entries", "head")
+        .withColumn("mass_before", F.aggregate("values", F.array(F.lit(0.0)), extended))
+        .drop("entries")
     )
 
 
 def _with_choices(filed: DataFrame) -> DataFrame:
     """Add the number of ``choices`` for the next shared bucket. Sharing no further one is the last choice."""
-    affordable = F.filter("mass_before", lambda spent: spent - F.col("shared_mass") <= F.col("budget"))
-    return filed.withColumn("choices", F.greatest(F.size(affordable) - F.col("next"), F.lit(0)))
+    limit = F.col("shared_mass") + F.col("budget") + 10.0**-DECIMALS
+    affordable = F.size(F.filter("mass_before", lambda spent: spent <= limit))
+    return filed.withColumn("choices", F.greatest(affordable - F.col("next"), F.lit(0)))
 
 
 def _file_by_next_bucket(filed: DataFrame) -> DataFrame:
@@ -108,7 +89,6 @@ def _file_by_next_bucket(filed: DataFrame) -> DataFrame:
     value = F.coalesce(F.get("values", position), F.lit(0.0))
     moved = {
         "group": F.xxhash64("group", F.coalesce(F.get("buckets", position), F.lit(-1))),
-        "passed": F.concat("passed", F.slice("buckets", F.col("next") + 1, position - F.col("next"))),
         "shared_mass": F.col("shared_mass") + value * value,
         "next": position + 1,
     }
@@ -116,104 +96,126 @@ def _file_by_next_bucket(filed: DataFrame) -> DataFrame:
     return _with_choices(filed.withColumn("position", positions).withColumns(moved).drop("position"))
 
 
-def _settled_groups(profiles: DataFrame) -> DataFrame:
-    """File the vectors into groups, splitting the crowded ones; each row knows its group's two sizes."""
-    start = {"group": F.lit(0), "passed": F.array().cast("array<int>"), "shared_mass": F.lit(0.0), "next": F.lit(0)}
-    filed = _file_by_next_bucket(_with_choices(profiles.withColumns(start)))
+def _group_sizes(filed: DataFrame, may_split: bool) -> DataFrame:
+    """The groups that hold a pair: their ``vectors``, ``lefts`` and ``rights``, and whether they are ``crowded``."""
+    lefts, rights = F.count_if("is_left"), F.count_if("is_right")
+    worth_splitting = (F.min("choices") > 0) & (F.try_divide(lefts, F.sum("choices")) * rights > COMPARISONS_PER_FILING)
+    sizes = filed.groupBy("group").agg(
+        F.count("*").alias("vectors"),
+        lefts.alias("lefts"),
+        rights.alias("rights"),
+        (worth_splitting & may_split).alias("crowded"),
+    )
+    return sizes.where((F.col("vectors") > 1) & (F.least("lefts", "rights") > 0))
+
+
+def _cut_and_pack(settled: DataFrame, in_small_groups: int) -> DataFrame:
+    """Put each vector in every ``tile`` that it has to be compared in, and say on which sides it stands there.
+
+    Each side of a group is cut into slices, and a tile holds one slice of either side.
+    """
+    is_left, is_right, own, other = map(F.col, ("is_left", "is_right", "own", "other"))
+
+    def slices(left_side: Column) -> Column:
+        return F.ceil(F.when(left_side, F.col("lefts")).otherwise(F.col("rights")) / TILE_SIDE)
+
+    # In a self-join two slices meet once, with the lower on the left.
+    as_left, as_right = is_left & (~is_right | (own <= other)), is_right & (~is_left | (own >= other))
+    tile = (
+        F.when(F.col("vectors") < MIN_TILE_VECTORS, F.pmod("group", F.lit(in_small_groups // MIN_TILE_VECTORS + 1)))
+        .when(as_left, F.xxhash64("group", own, other))
+        .otherwise(F.xxhash64("group", other, own))
+    )
+    return (
+        settled.withColumn("own", F.pmod(F.xxhash64("id"), slices(is_left)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), slices(~is_left) - 1)))
+        .withColumns({"tile": tile, "is_left": as_left, "is_right": as_right})
+        .select("tile", "is_left", "is_right", "id", "payload", "buckets", "values")
+    )
+
+
+def _tiles(vectors: DataFrame) -> DataFrame:
+    """File the vectors into groups, split the crowded ones until none is left, and turn them into tiles."""
+    start = {"group": F.lit(0), "shared_mass": F.lit(0.0), "next": F.lit(0)}
+    filed = _file_by_next_bucket(_with_choices(materialize(_rarest_first(vectors)).withColumns(start)))
     filed = filed.where(F.col("pairs_disjoint") | (F.col("next") <= F.size("buckets")))
 
-    settled = []
+    tiles = []
     for depth in range(1, MAX_SHARED_BUCKETS + 1):
-        lefts, rights = F.count_if("is_left"), F.count_if("is_right")
-        worth_splitting = (F.min("choices") > 0) & (lefts / F.sum("choices") * rights > COMPARISONS_PER_FILING)
-        groups = materialize(
-            filed.groupBy("group")
-            .agg(
-                F.count("*").alias("vectors"),
-                lefts.alias("lefts"),
-                rights.alias("rights"),
-                (worth_splitting & F.lit(depth < MAX_SHARED_BUCKETS)).alias("crowded"),
-            )
-            .where((F.col("vectors") > 1) & (F.least("lefts", "rights") > 0))
-            .drop("vectors")
-        )
+        groups = materialize(_group_sizes(filed, may_split=depth < MAX_SHARED_BUCKETS))
+        small = F.when(F.col("vectors") < MIN_TILE_VECTORS, F.col("vectors"))
+        any_crowded, in_small_groups = groups.agg(F.bool_or("crowded"), F.sum(small)).first()
         sized = join_lookup(filed, groups, "group", "inner", F.col("id"))
-        if groups.where("crowded").isEmpty():
-            settled.append(sized)
+        tiles.append(_cut_and_pack(sized.where(~F.col("crowded")), in_small_groups or 0))
+        if not any_crowded:
             break
-        sized = materialize(sized)
-        settled.append(sized.where(~F.col("crowded")))
-        filed = _file_by_next_bucket(sized.where("crowded").drop("lefts", "rights", "crowded"))
-    return union_all(settled)
-
-
-def _tiled(groups: DataFrame, side: str, other: str) -> DataFrame:
-    """One side of every group, cut into slices, each repeated for every slice of the other side."""
-    rest = F.element_at("mass_before", -1) - F.coalesce(F.get("mass_before", "next"), F.element_at("mass_before", -1))
-    columns = {
-        f"{side}_slice": F.pmod(F.xxhash64("id"), F.ceil(F.col(f"{side}s") / TILE_SIDE)),
-        "passed_mass": F.element_at("mass_before", -1) - rest - F.col("shared_mass"),
-        "rest_length": F.sqrt(rest),
-        "mass": F.element_at("mass_before", -1),
-    }
-    other_slices = F.explode(F.sequence(F.lit(0), F.ceil(F.col(f"{other}s") / TILE_SIDE) - 1))
-    return groups.where(f"is_{side}").withColumns(columns).withColumn(f"{other}_slice", other_slices).alias(side)
+        filed = _file_by_next_bucket(materialize(sized.where("crowded").select(*filed.columns)))
+    return union_all(tiles)
 
 
-def _head_is_covered(side: str, other: str) -> Column:
-    """False only if one vector's head certainly has more buckets that the other lacks than it can spare."""
-    missing = (
-        F.bit_count(F.col(f"{side}.head_{word}").bitwiseAND(F.bitwise_not(F.col(f"{other}.all_{word}"))))
-        for word in range(SKETCH_WORDS)
+def _side(tile: pa.Table, flag: str) -> pa.Table:
+    """The vectors on one side of a tile, once each and by rising id."""
+    side = tile.filter(tile[flag])
+    return side.take(np.unique(side["id"], return_index=True)[1])
+
+
+def _measure(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The dot products and the distances, by left and right vector."""
+    (left_buckets, left_values), (buckets, values) = (
+        [pc.list_flatten(side[name]).to_numpy() for name in ("buckets", "values")] for side in (left, right)
     )
-    return sum(missing) <= F.col(f"{side}.spare")
+    left_owners, owners = (pc.list_parent_indices(side["buckets"]).to_numpy() for side in (left, right))
+    # Only the buckets of the left side get a row of their own; all others share row 0, which is never read.
+    used = np.unique(left_buckets)
+    row_of = np.zeros(max(used.max(initial=0), buckets.max(initial=0)) + 1, dtype=int)
+    row_of[used] = np.arange(1, len(used) + 1)
+    dense = np.zeros((len(used) + 1, len(right)))
+    dense[row_of[buckets], owners] = values
 
+    rows, starts = row_of[left_buckets], left_owners.searchsorted(np.arange(len(left) + 1))
+    dots = np.array([left_values[start:end] @ dense[rows[start:end]] for start, end in pairwise(starts)])
+    masses = np.add.outer(np.bincount(left_owners, left_values**2, len(left)), np.bincount(owners, values**2, len(right)))
+    squared = masses - 2 * dots
+    return dots, np.sqrt(np.where(squared > masses * NOISE_SHARE, squared.round(DECIMALS), 0))
 
-def _distance() -> Column:
-    def product(bucket: Column, value: Column) -> Column:
-        partner = F.get("left.values", F.array_position("left.buckets", bucket).cast("int") - 1)
-        return F.coalesce(value * partner, F.lit(0.0))
 
-    dot = array_sum(F.zip_with("right.buckets", "right.values", product))
-    squared = F.greatest(F.col("left.mass") + F.col("right.mass") - 2 * dot, F.lit(0.0))
-    return F.sqrt(F.rint(squared / PRECISION) * PRECISION)
+def _is_among_closest(distances: np.ndarray, count: int) -> np.ndarray:
+    """Marks at least the ``count`` smallest of each row, and of any that tie for the last place only the first."""
+    last = np.sort(distances)[:, [min(count, distances.shape[1]) - 1]]
+    ties = distances == last
+    return (distances < last) | (ties & (ties.cumsum(axis=1) <= count))
 
 
-def prefix_join(vectors: DataFrame, max_distance: float, each_pair_once: bool = False) -> DataFrame:
-    """The pairs closer than ``max_distance`` in which neither vector exceeds its budget.
+def prefix_join(vectors: DataFrame, max_distance: float, closest: int | None = None) -> DataFrame:
+    """Pairs closer than ``max_distance``, among them all in which neither vector exceeds its budget.
 
-    ``vectors`` should be materialized, and holds:
+    ``vectors`` is read twice, and holds:
 
-    * ``id``, unique, and a ``payload`` to carry along;
-    * ``buckets`` and their non-zero ``values``;
+    * ``id``, unique within a side, and a ``payload`` to carry along;
+    * ``buckets`` and their positive ``values``;
     * ``budget``, the mass that the vector may have in buckets that its partner lacks;
-    * ``is_left`` and ``is_right``, the sides of the join that it is on;
-    * ``pairs_disjoint``, whether it may pair with a like vector that shares no bucket with it.
+    * ``is_left`` and ``is_right``: one of them, or in a self-join both;
+    * ``pairs_disjoint``, whether it has to meet the like vectors that share no bucket with it.
 
-    Returns ``left_id``, ``left_payload``, ``right_payload`` and ``distance``. In a self-join,
-    ``each_pair_once`` keeps only the pairs whose left id is the smaller.
+    Returns the ``id`` and ``payload`` of the ``left_`` and the ``right_`` vector, their ``distance``, and whether
+    they ``overlap``. A pair may come up several times, and in a self-join in either order. With ``closest``, each
+    tile leaves out pairs that cannot be among so many closest of their left vector, ties going to the lower id.
     """
-    groups = _settled_groups(materialize(_profiles(vectors)))
-    length_gap = F.col("left.rest_length") - F.col("right.rest_length")
-    at_least = F.col("left.passed_mass") + F.col("right.passed_mass") + length_gap * length_gap
-    plausible = (
-        (F.col("left.id") < F.col("right.id") if each_pair_once else F.lit(True))
-        & (at_least <= max_distance**2 + PRECISION)
-        & _head_is_covered("right", "left")
-        & _head_is_covered("left", "right")
-        # Two vectors that both passed over the same bucket also meet in that bucket's group.
-        & ~F.arrays_overlap("left.passed", "right.passed")
-    )
-    right = _tiled(groups, "right", "left").hint("merge")
-    return (
-        _tiled(groups, "left", "right")
-        .join(right, ["group", "left_slice", "right_slice"])
-        .where(plausible)
-        .select(
-            F.col("left.id").alias("left_id"),
-            F.col("left.payload").alias("left_payload"),
-            F.col("right.payload").alias("right_payload"),
-            evaluated_once(_distance()).alias("distance"),
-        )
-        .where(F.col("distance") < max_distance)
-    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        left, right = _side(tile, "is_left"), _side(tile, "is_right")
+        if not (len(left) and len(right)):
+            return
+        dots, distances = _measure(left, right)
+        wanted = np.argwhere((distances < max_distance) & (not closest or _is_among_closest(distances, closest)))
+        for start in range(0, len(wanted), PAIRS_PER_BATCH):
+            chosen = tuple(wanted[start : start + PAIRS_PER_BATCH].T)
+            pairs = {"distance": distances[chosen], "overlap": dots[chosen] > 0}
+            for name, side, rows in zip(("left", "right"), (left, right), chosen):
+                pairs.update({f"{name}_{column}": side[column].take(rows) for column in ("id", "payload")})
+            yield from pa.table(pairs).to_batches()
+
+    sides = [F.col(column).alias(f"{name}_{column}") for name in ("left", "right") for column in ("id", "payload")]
+    pair = vectors.select(F.lit(0.0).alias("distance"), F.lit(True).alias("overlap"), *sides).schema
+    return _tiles(vectors).groupBy("tile").applyInArrow(compare, pair)

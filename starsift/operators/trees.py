@@ -12,13 +12,11 @@ root, and node n sends a review to 2n + 1 if it has the fact, else to 2n.
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCol
@@ -29,10 +27,9 @@ from pyspark.sql import functions as F
 from starsift.functions.arrays import argmax, vector_indices, vector_values
 from starsift.functions.draws import SEED, poisson_bounds, random_bits
 from starsift.operators.features import TermSpace
-from starsift.session import cached
+from starsift.session import cached, send_with_tasks
 
-# The helpers below travel with the tasks, so executors do not need this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 # A fact is a bucket followed by this many bits for the count, so a bucket offers 32 thresholds.
 COUNT_BITS = 5

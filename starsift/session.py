@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -71,6 +72,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def send_with_tasks(module_name: str) -> None:
+    """Let a module's functions travel with the tasks that call them, so executors do not need this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def tasks_for_small_scan(spark: SparkSession, scan_bytes: int) -> int | None:
     """How many tasks should share a scan of this size; None if its own splits are enough."""
     cores = spark.sparkContext.defaultParallelism

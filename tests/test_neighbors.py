@@ -20,7 +20,8 @@ def any_scale(request, monkeypatch):
     """Also runs a test with limits so low that a few hundred rows take the paths meant for billions."""
     if request.param != "small groups":
         monkeypatch.setattr(prefix_join, "COMPARISONS_PER_FILING", 1)
-        monkeypatch.setattr(prefix_join, "TILE_SIDE", 4)
+        monkeypatch.setattr(prefix_join, "TILE_SIDE", 20)
+        monkeypatch.setattr(prefix_join, "MIN_TILE_VECTORS", 10)
         monkeypatch.setattr(neighbors, "ROWS_PER_LIST", 1)
 
 

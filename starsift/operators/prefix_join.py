@@ -174,7 +174,8 @@ def _measure(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
     rows, starts = row_of[left_buckets], left_owners.searchsorted(np.arange(len(left) + 1))
     dots = np.array([left_values[start:end] @ dense[rows[start:end]] for start, end in pairwise(starts)])
-    masses = np.add.outer(np.bincount(left_owners, left_values**2, len(left)), np.bincount(owners, values**2, len(right)))
+    left_masses = np.bincount(left_owners, left_values**2, len(left))
+    masses = np.add.outer(left_masses, np.bincount(owners, values**2, len(right)))
     squared = masses - 2 * dots
     return dots, np.sqrt(np.where(squared > masses * NOISE_SHARE, squared.round(DECIMALS), 0))
 

@@ -24,7 +24,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import argmax, vector_indices, vector_values
+from starsift.functions.arrays import argmax, array_sum, vector_indices, vector_values
 from starsift.functions.draws import SEED, poisson_bounds, random_bits
 from starsift.operators.features import TermSpace
 from starsift.session import cached, send_with_tasks
@@ -73,7 +73,7 @@ def _scores(facts: pa.Array, questions: np.ndarray, leaves: np.ndarray) -> np.nd
 
 
 def _partial_sums(
-    examples: DataFrame, lessons: Lessons, sums: list[str], questions: np.ndarray, level: int, choices: np.ndarray | None
+    rows: DataFrame, lessons: Lessons, sums: list[str], questions: np.ndarray, level: int, choices: np.ndarray | None
 ) -> DataFrame:
     """Per batch, ``tree``, ``node`` and ``fact``: the ``sums`` of the weight and of each weighted target.
 
@@ -97,7 +97,8 @@ def _partial_sums(
                 columns = [np.full_like(node, tree), node + 2**level, seen[fact], *np.take(totals, filled, axis=1)]
                 yield pa.record_batch(columns, ["tree", "node", "fact", *sums])
 
-    return examples.mapInArrow(add_up, "tree bigint, node bigint, fact int, " + " double, ".join(sums) + " double")
+    fields = ["tree bigint", "node bigint", "fact int", *(f"{name} double" for name in sums)]
+    return rows.mapInArrow(add_up, ", ".join(fields))
 
 
 def _best_splits(partial_sums: DataFrame, sums: list[str]) -> DataFrame:
@@ -112,7 +113,7 @@ def _best_splits(partial_sums: DataFrame, sums: list[str]) -> DataFrame:
         # Comparing in single precision keeps the order of summing from deciding between equally good facts.
         best = gains.astype(np.float32).argmax()
         fact, chosen = (facts["fact"][best].as_py(), yes[best]) if gains[best] > MIN_GAIN else (NEVER, 0 * whole)
-        return pa.table([[part] for part in (*node, fact, whole - chosen, chosen)], ["tree", "node", "fact", "no", "yes"])
+        return pa.table({"tree": node[:1], "node": node[1:], "fact": [fact], "no": [whole - chosen], "yes": [chosen]})
 
     totals = partial_sums.groupBy("tree", "node", "fact").agg(*[F.sum(name).alias(name) for name in sums])
     # A node has at most one row per possible fact, however many reviews there are.
@@ -160,7 +161,7 @@ class TreeModel(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWr
 
         outputs = {"prediction": argmax(F.col("_scores")).cast("double")}
         if self.getOrDefault("givesShares"):
-            outputs["probability"] = F.least(F.array_max("_scores"), F.lit(1.0))
+            outputs["probability"] = F.array_max("_scores") / array_sum(F.col("_scores"))
         scores = F.arrow_udf(class_scores, "array<double>")(_facts(self.getInputCol()))
         return frame.withColumn("_scores", scores).withColumns(outputs).drop("_scores")
 

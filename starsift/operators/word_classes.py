@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import argmax
 from starsift.functions.english import (
     BREAK,
     ENDINGS,
@@ -148,13 +147,12 @@ def with_word_classes(tokenized: DataFrame, tagger: WordTable) -> DataFrame:
     Function words, and words that the tagger has never seen, are their own base forms.
     """
 
-    def likeliest(entry: Column, position: Column) -> Column:
-        left, right = F.get("_entries", position - 1)["after"], F.get("_entries", position + 1)["ahead"]
-        odds = [
-            entry["own"][index] * F.coalesce(left[index], F.lit(1.0)) * F.coalesce(right[index], F.lit(1.0))
-            for index in range(len(OPEN_CLASSES))
-        ]
-        return F.when(entry["own"].isNotNull(), argmax(F.array(*odds)))
+    def likeliest(place: Column) -> Column:
+        def odds(index: int) -> Column:
+            left, right = (F.coalesce(place[side][index], F.lit(1.0)) for side in ("left", "right"))
+            return F.struct(place["own"][index] * left * right, F.lit(-index).alias("negated_index"))
+
+        return F.when(place["own"].isNotNull(), -F.greatest(*map(odds, range(len(OPEN_CLASSES))))["negated_index"])
 
     def named(index: Column) -> Column:
         return F.when(index.isNull(), FUNCTION_WORD).otherwise(class_name(index, OPEN_CLASSES))
@@ -162,9 +160,15 @@ def with_word_classes(tokenized: DataFrame, tagger: WordTable) -> DataFrame:
     def base_form(index: Column, position: Column) -> Column:
         return F.coalesce(F.col("_entries")[position]["bases"][index], F.col("tokens")[position])
 
+    length = F.size("tokens")
+    places = F.arrays_zip(
+        F.col("_entries.own").alias("own"),
+        F.slice(F.concat(F.array(F.lit(None)), "_entries.after"), 1, length).alias("left"),
+        F.slice("_entries.ahead", 2, length).alias("right"),
+    )
     return (
         tagger.lookup(tokenized, F.col("tokens"), "_entries")
-        .withColumn("_classes", F.transform("_entries", likeliest))
+        .withColumn("_classes", F.transform(places, likeliest))
         .withColumns({"word_classes": F.transform("_classes", named), "base_forms": F.transform("_classes", base_form)})
         .drop("_entries", "_classes")
     )

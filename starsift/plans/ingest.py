@@ -23,9 +23,9 @@ from starsift.sources.topics import open_topic
 
 def _csv_reviews(tables: Tables, source: str | None) -> DataFrame:
     if source:
-        return csv_files.read_csv_files(tables.spark, source)
-    # A file is one row, so its records are dealt out evenly before the costly part begins.
-    return csv_files.parse_csv_records(csv_files.split_csv_records(tables.read("csv_files")).hint("rebalance"))
+        # One task reads a whole file, and should not also have to prepare all its text.
+        return csv_files.read_csv_files(tables.spark, source).hint("rebalance")
+    return csv_files.parse_csv_texts(tables.read("csv_files"))
 
 
 def review_lines(tables: Tables, source: str | None) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,8 +26,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# A scan with less than this per core has too few Parquet row groups to occupy every core.
-SMALL_SCAN_BYTES_PER_CORE = 32 << 20
+# A large scan has enough Parquet row groups for every core, and a small one is quicker to shuffle than to inspect.
+LARGE_SCAN_BYTES_PER_CORE = 64 << 20
+SMALL_SCAN_BYTES_PER_CORE = 1 << 20
+MAX_IMBALANCE = 1.5
 # Below this, starting a task costs more than the text in it takes to process.
 MIN_TASK_BYTES = 64 << 10
 
@@ -77,23 +80,26 @@ def send_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def tasks_for_small_scan(spark: SparkSession, scan_bytes: int) -> int | None:
-    """How many tasks should share a scan of this size; None if its own splits are enough."""
-    cores = spark.sparkContext.defaultParallelism
-    if scan_bytes >= cores * SMALL_SCAN_BYTES_PER_CORE or scan_bytes < 2 * MIN_TASK_BYTES:
-        return None
-    return min(cores, scan_bytes // MIN_TASK_BYTES)
+def _is_evenly_split(scan: DataFrame, tasks: int) -> bool:
+    """Whether the scan's own splits already share its rows about as well as ``tasks`` equal parts would."""
+    sizes = [rows for _, rows in scan.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes, default=0) * tasks <= sum(sizes) * MAX_IMBALANCE
 
 
 def spread(frame: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Deal a small scan out over the cores ahead of heavy text work. A large one is not shuffled.
+    """Deal a scan that would leave cores idle out over them, ahead of heavy text work. No other is shuffled.
 
-    If ``frame`` is not itself a scan, ``like`` names the scan that it comes from.
+    If ``frame`` is not itself a batch scan, ``like`` names the scan that it comes from.
     """
     scan = frame if like is None else like
+    cores = scan.sparkSession.sparkContext.defaultParallelism
     scan_bytes = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = tasks_for_small_scan(frame.sparkSession, scan_bytes)
-    return frame.repartition(tasks) if tasks else frame
+    tasks = min(cores, scan_bytes // MIN_TASK_BYTES)
+    if tasks < 2 or scan_bytes >= cores * LARGE_SCAN_BYTES_PER_CORE:
+        return frame
+    if scan_bytes >= cores * SMALL_SCAN_BYTES_PER_CORE and _is_evenly_split(scan, tasks):
+        return frame
+    return frame.repartition(tasks)
 
 
 def run_side_by_side(

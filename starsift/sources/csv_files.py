@@ -13,9 +13,10 @@ TEXT_FIELDS = ", ".join(f"{name} string" for name in REVIEW_COLUMNS)
 DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 NUMBER_SYNTAX = {"double": r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z", "bigint": r"\A[+-]?\d+\z"}
 
-# A record runs to the next line feed outside quotes; a quote only opens at the start of a field.
+# A record follows any empty lines and runs to the next line feed outside quotes. A quote only opens at the
+# start of a field.
 FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\n]*+'
-RECORD = rf"{FIELD}(?:,{FIELD})*+\n?"
+RECORD = rf"\G(?:\r?\n)*+(?!\z)({FIELD}(?:,{FIELD})*+)"
 
 
 def _typed(text: Column, field: ReviewField) -> Column:
@@ -36,14 +37,13 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
     return number_rows(reviews, ["file_id", "_read_order"], "row_id").select("row_id", *REVIEW_COLUMNS)
 
 
-def split_csv_records(files: DataFrame) -> DataFrame:
-    """The ``record`` texts of whole files held in ``file_text``, without headers and empty lines."""
-    lines = F.regexp_extract_all("file_text", F.lit(RECORD), 0)
-    records = F.array_remove(F.transform(lines, lambda line: F.regexp_replace(line, r"\r?\n\z", "")), "")
-    return files.select("file_id", F.explode(F.filter(records, lambda _, index: index > 0)).alias("record"))
+def parse_csv_texts(files: DataFrame) -> DataFrame:
+    """The reviews in whole files held in ``file_text``. Missing and empty fields are null, surplus ones dropped.
 
-
-def parse_csv_records(records: DataFrame) -> DataFrame:
-    """Type each ``record``. Missing and empty fields are null, and surplus ones are dropped."""
-    parsed = records.select("file_id", F.from_csv("record", TEXT_FIELDS, DIALECT).alias("fields"))
+    A file's own task only finds where its records end. They are dealt out evenly before they are parsed.
+    """
+    found = F.posexplode(F.regexp_extract_all("file_text", F.lit(RECORD))).alias("position", "record")
+    records = files.select("file_id", found).where(F.col("position") > 0).hint("rebalance")
+    fields = F.from_csv(F.rtrim("record", F.lit("\r")), TEXT_FIELDS, DIALECT)
+    parsed = records.select("file_id", fields.alias("fields"))
     return parsed.select("file_id", *[_typed(F.col("fields")[field.column], field) for field in REVIEW_FIELDS])

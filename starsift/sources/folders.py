@@ -58,10 +58,6 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._handle())
 
-    def size(self) -> int:
-        """The bytes in all files at or below this location."""
-        return self._fs.getContentSummary(self._handle()).getLength()
-
     def names(self, pattern: str = "*") -> list[str]:
         """The names of the entries that match a glob, sorted."""
         matches = self._fs.globStatus(self._path_class(self._handle(), pattern)) or []

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.operators.scoring import ModelNotFoundError, Scorer, ServingModel
 from starsift.operators.word_tables import WordTable
 from starsift.schema import TABLES
-from starsift.session import tasks_for_small_scan
+from starsift.session import spread
 from starsift.sources.folders import Folder
 from starsift.sources.models import for_serving, load_model
 from starsift.sources.store import ReviewStore
@@ -29,11 +29,11 @@ def stream_parquet(location: Folder, schema: str, whole_backlog: bool = False) -
     reader = reader.option("maxFileAge", "36500d")
     if not whole_backlog:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    if not location.is_file():
+        return reader.parquet(location.path)
     # The file source takes a folder or a glob, so a single file is named by a glob that only it matches.
-    path = f"{location.path[:-1]}[{location.path[-1]}]" if location.is_file() else location.path
-    tasks = tasks_for_small_scan(spark, location.size()) if location.is_file() else None
-    stream = reader.parquet(path)
-    return stream.repartition(tasks) if tasks else stream
+    stream = reader.parquet(f"{location.path[:-1]}[{location.path[-1]}]")
+    return spread(stream, like=spark.read.schema(schema).parquet(location.path))
 
 
 class Tables:

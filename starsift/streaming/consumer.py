@@ -12,17 +12,13 @@ from starsift.sources.folders import Batches, Folder
 from starsift.sources.json_lines import with_review_fields
 from starsift.sources.prediction_log import PredictionLog, entries_of_messages, omitted_ids
 from starsift.sources.store import ReviewStore
+from starsift.streaming.repeats import first_deliveries
 from starsift.streaming.runner import run_stream, runs_started
 
 QUARANTINED = "message_id bigint, reason string, payload string"
 BAD_JSON, NO_TEXT, EMPTY_TEXT = "bad_json", "no_text", "empty_text"
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message once. No redelivery is too late to be recognized, at the price of one id in state."""
-    return messages.dropDuplicates(["message_id"])
-
-
 def _problem() -> Column:
     """Why a decoded message cannot be stored or scored; null if it can."""
     text = F.col("review_text")

@@ -21,7 +21,7 @@ from starsift.operators.ranking import top
 from starsift.operators.scoring import Scorer
 from starsift.sources.folders import Batches, Folder, Versions
 from starsift.sources.json_lines import decode_reviews
-from starsift.streaming.consumer import first_deliveries
+from starsift.streaming.repeats import first_deliveries, thin_repeats
 from starsift.streaming.runner import run_stream
 
 TOP_PRODUCTS = "place int, asin string, reviews bigint, first_message_id bigint"
@@ -136,7 +136,7 @@ def product_days(
     # The watermark starts at the epoch and drops what is not after it; a millisecond keeps second 0 in.
     event_time = F.timestamp_millis(written * 1000 + 1).alias("written_at")
     counted = (
-        _predictions(plausible, scorer, "asin", event_time)
+        thin_repeats(_predictions(plausible, scorer, "asin", event_time), "message_id")
         .withWatermark("written_at", f"{lateness} seconds")
         .dropDuplicates(["message_id", "written_at"])
         .groupBy("asin", F.window("written_at", f"{DAY} seconds").alias("review_date"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from starsift.operators.merging import latest_updates
 from starsift.sources.store import ReviewStore
+from starsift.streaming.repeats import first_deliveries
 from starsift.streaming.runner import run_stream
 
 
@@ -19,4 +20,4 @@ def apply_update_stream(updates: DataFrame, store: ReviewStore, every: str | Non
     def merge(winners: DataFrame, number: int) -> None:
         store.set_scores(winners, f"updates-{number}")
 
-    run_stream(latest_updates(updates.dropDuplicates(["update_id"])), merge, store.folder, "update", every)
+    run_stream(latest_updates(first_deliveries(updates, "update_id")), merge, store.folder, "update", every)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+from statistics import fmean
 
 import numpy as np
 
@@ -31,7 +32,7 @@ def distances(data_dir: str) -> dict[int, dict[int, float]]:
 
 def mean_recall(rows: list[dict]) -> float:
     """The share of each ``sentiment`` that is ``predicted`` rightly, averaged over the classes."""
-    return np.mean([np.mean([row["predicted"] == name for row in rows if row["sentiment"] == name]) for name in CLASSES])
+    return fmean(fmean(row["predicted"] == name for row in rows if row["sentiment"] == name) for name in CLASSES)
 
 
 def logistic_objective(features: np.ndarray, labels: np.ndarray, parameters: np.ndarray) -> tuple[float, np.ndarray]:

@@ -53,5 +53,6 @@ def test_a_period_is_pushed_down_to_the_files(spark, awkward_dir):
 
 
 def test_the_reviews_of_top_products_stay_where_they_are(spark, awkward_dir):
-    before_leaders, _, leaders = physical_plan(reports.top_product_reviews(spark, awkward_dir)).partition("BroadcastExchange")
+    plan = physical_plan(reports.top_product_reviews(spark, awkward_dir))
+    before_leaders, _, leaders = plan.partition("BroadcastExchange")
     assert "Exchange" not in before_leaders and "TakeOrderedAndProject(limit=3" in leaders

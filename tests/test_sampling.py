@@ -91,7 +91,9 @@ def test_the_sample_is_unchanged_but_for_its_ratings_and_can_be_published(spark,
     assert not any("overall" in json.loads(row.payload) for row in published)
 
 
-@pytest.mark.parametrize("job", [jobs.oversample_classes, jobs.split_reviews, jobs.shuffle_reviews, jobs.holdout_sample])
+@pytest.mark.parametrize(
+    "job", [jobs.oversample_classes, jobs.split_reviews, jobs.shuffle_reviews, jobs.holdout_sample]
+)
 def test_draws_follow_the_seed_and_not_the_row_order(spark, corpus_dir, tables, job):
     tables.write("training_reviews", reversed(corpus.reviews()))
     drawn = keyed(job(spark, corpus_dir), "row_id")

@@ -9,6 +9,7 @@ import pytest
 
 from starsift import cli, session
 from starsift.sources.folders import Folder
+from tests.support import physical_plan
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -26,9 +27,11 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
         session.shared_folder(spark)
 
 
-def test_only_scans_that_would_leave_cores_idle_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    assert [session.tasks_for_small_scan(spark, size) for size in (1 << 10, cores << 20, 1 << 40)] == [None, cores, None]
+@pytest.mark.parametrize(("rows", "files", "is_spread"), [(10, 1, False), (200_000, 1, True), (200_000, None, False)])
+def test_only_scans_that_would_leave_cores_idle_are_spread(spark, tmp_path, monkeypatch, rows, files, is_spread):
+    monkeypatch.setattr(session, "SMALL_SCAN_BYTES_PER_CORE", 0)
+    spark.range(rows, numPartitions=files).selectExpr("xxhash64(id) AS value").write.parquet(f"{tmp_path}/table")
+    assert ("Exchange" in physical_plan(session.spread(spark.read.parquet(f"{tmp_path}/table")))) == is_spread
 
 
 def test_every_job_has_a_command_with_help(capsys):

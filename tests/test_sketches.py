@@ -64,7 +64,8 @@ def test_the_vocabulary_size_is_close(spark, tables, reviews):
 
     rows = features.approx_vocabulary_size(spark, tables.path).collect()
 
-    assert [row[:3] for row in rows] == [("unigram", 10_000, len(terms["unigram"])), ("bigram", 5_000, len(terms["bigram"]))]
+    assert [row[:2] for row in rows] == [("unigram", 10_000), ("bigram", 5_000)]
     for row in rows:
+        assert row.occurrences == len(terms[row.term_kind])
         assert row.distinct_terms == pytest.approx(len(set(terms[row.term_kind])), rel=0.03)
         assert row.terms_per_bucket == row.distinct_terms / row.buckets

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.scoring import ModelNotFoundError
 from starsift.plans import scoring, streams
-from starsift.schema import SCORE_COLUMNS
+from starsift.schema import SCORE_COLUMNS, SCORES
 from starsift.sources.folders import Folder
 from starsift.sources.store import ReviewStore
 from starsift.sources.tables import Tables
@@ -22,7 +22,7 @@ def store(spark, tmp_path) -> ReviewStore:
 
 
 def _reviews(spark, *rows):
-    return spark.createDataFrame([(*row, 0.0) for row in rows], "review_id long, predicted_sentiment string, polarity double")
+    return spark.createDataFrame([(*row, 0.0) for row in rows], f"review_id long, {SCORES}")
 
 
 def _labels(store: ReviewStore) -> list[tuple]:
@@ -103,7 +103,8 @@ def test_reading_a_store_that_is_not_there_is_an_error(spark, tables, store):
 
 
 @pytest.mark.parametrize(
-    "job", [scoring.score_reviews, scoring.check_saved_model, scoring.backfill_unscored_reviews, streams.consume_score_store]
+    "job",
+    [scoring.score_reviews, scoring.check_saved_model, scoring.backfill_unscored_reviews, streams.consume_score_store],
 )
 def test_scoring_without_a_model_is_an_error(spark, tables, tmp_path, job):
     tables.write("serving_model", [])

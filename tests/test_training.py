@@ -164,8 +164,8 @@ def test_a_retrained_model_scores_the_store(spark, corpus_dir, tmp_path):
     stored = {row["row_id"]: row | scores[row["row_id"]] for row in corpus.reviews(200, seed=2)}
     usual = [row for row in stored.values() if "written_as" in row]
     assert fmean(row["predicted_sentiment"] == row["written_as"].lower() for row in usual) > 0.95
-    without_text = [row for row in stored.values() if not row["review_text"]]
-    assert [(row["predicted_sentiment"], row["probability"]) for row in without_text] == [(None, None), ("unknown", None)]
+    textless = [(row["predicted_sentiment"], row["probability"]) for row in stored.values() if not row["review_text"]]
+    assert textless == [(None, None), ("unknown", None)]
     written = Tables(spark, corpus_dir).stored_reviews(str(tmp_path)).select("review_id", "predicted_sentiment")
     assert dict(written.collect()) == {key: row["predicted_sentiment"] for key, row in stored.items()}
 

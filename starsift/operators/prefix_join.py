@@ -15,33 +15,22 @@ ones packed, into tiles of bounded size. No pair within the budgets is lost on t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import array_literal, array_sum
 from starsift.operators.joins import join_lookup
 from starsift.operators.sampling import union_all
-from starsift.session import materialize, send_with_tasks
-
-send_with_tasks(__name__)
+from starsift.operators.tiles import DECIMALS, close_pairs
+from starsift.session import materialize
 
 # Filing a vector once more costs about as much as this many comparisons.
-COMPARISONS_PER_FILING = 500
+COMPARISONS_PER_FILING = 5_000
 MAX_SHARED_BUCKETS = 5
-TILE_SIDE = 1_000
+TILE_SIDE = 5_000
 # Groups smaller than this share a tile, since starting one costs more than comparing so few.
-MIN_TILE_VECTORS = 100
-PAIRS_PER_BATCH = 10_000
-# Squared distances are rounded to this many decimals, so that float noise decides neither bounds nor ties.
-DECIMALS = 9
-# A squared distance below this share of the two masses is what rounding leaves of equal vectors.
-NOISE_SHARE = 1e-14
+MIN_TILE_VECTORS = 300
 
 
 def mass(values: Column) -> Column:
@@ -130,7 +119,7 @@ def _cut_and_pack(settled: DataFrame, in_small_groups: int) -> DataFrame:
         settled.withColumn("own", F.pmod(F.xxhash64("id"), slices(is_left)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), slices(~is_left) - 1)))
         .withColumns({"tile": tile, "is_left": as_left, "is_right": as_right})
-        .select("tile", "is_left", "is_right", "id", "payload", "buckets", "values")
+        .select("tile", "is_left", "is_right", "id", "payload", "reach", "buckets", "values")
     )
 
 
@@ -153,70 +142,20 @@ def _tiles(vectors: DataFrame) -> DataFrame:
     return union_all(tiles)
 
 
-def _side(tile: pa.Table, flag: str) -> pa.Table:
-    """The vectors on one side of a tile, once each and by rising id."""
-    side = tile.filter(tile[flag])
-    return side.take(np.unique(side["id"], return_index=True)[1])
-
-
-def _measure(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The dot products and the distances, by left and right vector."""
-    (left_buckets, left_values), (buckets, values) = (
-        [pc.list_flatten(side[name]).to_numpy() for name in ("buckets", "values")] for side in (left, right)
-    )
-    left_owners, owners = (pc.list_parent_indices(side["buckets"]).to_numpy() for side in (left, right))
-    # Only the buckets of the left side get a row of their own; all others share row 0, which is never read.
-    used = np.unique(left_buckets)
-    row_of = np.zeros(max(used.max(initial=0), buckets.max(initial=0)) + 1, dtype=int)
-    row_of[used] = np.arange(1, len(used) + 1)
-    dense = np.zeros((len(used) + 1, len(right)))
-    dense[row_of[buckets], owners] = values
-
-    rows, starts = row_of[left_buckets], left_owners.searchsorted(np.arange(len(left) + 1))
-    dots = np.array([left_values[start:end] @ dense[rows[start:end]] for start, end in pairwise(starts)])
-    left_masses = np.bincount(left_owners, left_values**2, len(left))
-    masses = np.add.outer(left_masses, np.bincount(owners, values**2, len(right)))
-    squared = masses - 2 * dots
-    return dots, np.sqrt(np.where(squared > masses * NOISE_SHARE, squared.round(DECIMALS), 0))
-
-
-def _is_among_closest(distances: np.ndarray, count: int) -> np.ndarray:
-    """Marks at least the ``count`` smallest of each row, and of any that tie for the last place only the first."""
-    last = np.sort(distances)[:, [min(count, distances.shape[1]) - 1]]
-    ties = distances == last
-    return (distances < last) | (ties & (ties.cumsum(axis=1) <= count))
-
-
-def prefix_join(vectors: DataFrame, max_distance: float, closest: int | None = None) -> DataFrame:
-    """Pairs closer than ``max_distance``, among them all in which neither vector exceeds its budget.
+def prefix_join(vectors: DataFrame, closest: int | None = None) -> DataFrame:
+    """Pairs of vectors within reach, among them all in which neither exceeds its budget.
 
     ``vectors`` is read twice, and holds:
 
     * ``id``, unique within a side, and a ``payload`` to carry along;
     * ``buckets`` and their positive ``values``;
-    * ``budget``, the mass that the vector may have in buckets that its partner lacks;
     * ``is_left`` and ``is_right``: one of them, or in a self-join both;
+    * ``reach``, the greatest squared distance at which a left vector wants a partner;
+    * ``budget``, the mass that the vector may have in buckets that its partner lacks;
     * ``pairs_disjoint``, whether it has to meet the like vectors that share no bucket with it.
 
     Returns the ``id`` and ``payload`` of the ``left_`` and the ``right_`` vector, their ``distance``, and whether
-    they ``overlap``. A pair may come up several times, and in a self-join in either order. With ``closest``, each
-    tile leaves out pairs that cannot be among so many closest of their left vector, ties going to the lower id.
+    they ``overlap``. A pair may come up several times, and in a self-join in either order. With ``closest``, pairs
+    that cannot be among so many closest of their left vector may be left out.
     """
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        left, right = _side(tile, "is_left"), _side(tile, "is_right")
-        if not (len(left) and len(right)):
-            return
-        dots, distances = _measure(left, right)
-        wanted = np.argwhere((distances < max_distance) & (not closest or _is_among_closest(distances, closest)))
-        for start in range(0, len(wanted), PAIRS_PER_BATCH):
-            chosen = tuple(wanted[start : start + PAIRS_PER_BATCH].T)
-            pairs = {"distance": distances[chosen], "overlap": dots[chosen] > 0}
-            for name, side, rows in zip(("left", "right"), (left, right), chosen):
-                pairs.update({f"{name}_{column}": side[column].take(rows) for column in ("id", "payload")})
-            yield from pa.table(pairs).to_batches()
-
-    sides = [F.col(column).alias(f"{name}_{column}") for name in ("left", "right") for column in ("id", "payload")]
-    pair = vectors.select(F.lit(0.0).alias("distance"), F.lit(True).alias("overlap"), *sides).schema
-    return _tiles(vectors).groupBy("tile").applyInArrow(compare, pair)
+    return close_pairs(_tiles(vectors), closest)

@@ -53,4 +53,5 @@ def poisson(mean: float, purpose: str, seed: int, *key: Column) -> Column:
         angle = uniform(f"{purpose} angle", seed, *key) * math.tau
         normal = F.sqrt(F.log1p(-draw) * -2) * F.cos(angle)
         return F.rint(normal * math.sqrt(mean) + mean).cast("int")
-    return F.size(F.filter(array_literal(poisson_bounds(mean), "double"), lambda bound: bound <= draw))
+    ranked = F.sort_array(F.array_append(array_literal(poisson_bounds(mean), "double"), draw))
+    return (F.array_position(ranked, draw) - 1).cast("int")

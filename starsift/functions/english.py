@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.text import WORD_WITH_DIGIT, lower_without_markup
+from starsift.functions.text import DELETE_WORDS_WITH_DIGITS, lower_without_markup
 
 NOUN, VERB, ADJECTIVE, ADVERB = OPEN_CLASSES = ("noun", "verb", "adjective", "adverb")
 # Stands for any punctuation that ends a clause.
@@ -41,6 +41,14 @@ INTENSIFIERS = {
 }
 FUNCTION_WORDS = [BREAK, *DETERMINERS, *SUBJECTS, *MODALS, *COPULAS, *LINKS, *NEGATIONS, *INTENSIFIERS]
 
+# Contractions and what takes their place, in the order in which they are undone.
+CONTRACTIONS = (
+    (r"['’](?:d|ll|m|re|s|ve)\b", ""),
+    (r"\bcan(?:not|['’]t)\b", "can not"),
+    (r"\bwon['’]t\b", "will not"),
+    (r"n['’]t\b", " not"),
+)
+
 # Endings that hint at the class of a word too rare to be judged by its uses.
 ENDINGS = ("ed", "er", "est", "ing", "ly", "s")
 
@@ -116,15 +124,12 @@ INFLECTIONS = [
 
 def clause_tokens(text: Column) -> Column:
     """The lower-case words of ``text`` with a :data:`BREAK` after each clause, and ``n't`` spelled out."""
-    rewritten = lower_without_markup(F.coalesce(text, F.lit("")))
-    for pattern, replacement in (
-        (rf"{WORD_WITH_DIGIT}|['’](?:d|ll|m|re|s|ve)\b", ""),
-        (r"\bcan(?:not|['’]t)\b", "can not"),
-        (r"\bwon['’]t\b", "will not"),
-        (r"n['’]t\b", " not"),
-        (r"[.,;:!?()\n]+", f" {BREAK} "),
-    ):
-        rewritten = F.regexp_replace(rewritten, pattern, replacement)
+    plain = F.regexp_replace(lower_without_markup(F.coalesce(text, F.lit(""))), DELETE_WORDS_WITH_DIGITS, "$1")
+    spelled_out = plain
+    for pattern, replacement in CONTRACTIONS:
+        spelled_out = F.regexp_replace(spelled_out, pattern, replacement)
+    is_contracted = plain.contains("'") | plain.contains("’") | plain.contains("cannot")
+    rewritten = F.regexp_replace(F.when(is_contracted, spelled_out).otherwise(plain), r"[.,;:!?()\n]+", f" {BREAK} ")
     return F.regexp_extract_all(rewritten, F.lit(r"\p{L}[\p{L}\p{M}]*+(?:-\p{L}++)?+|\."), 0)
 
 

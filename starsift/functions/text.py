@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import re
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MISSING_BODY = "Missing"
 
-# Unicode white space plus the four information separators, as the inside of a character class.
+# The insides of character classes. White space is Unicode's plus the four information separators. Characters
+# are listed one by one where speed matters, which Java compiles to a single table lookup.
 WHITE_SPACE = r"\p{Z}\t-\r\x1c-\x1f\x85"
+PUNCTUATION_AND_LINE_FEED = re.escape(string.punctuation) + r"\n"
+PLAIN_LETTERS_AND_SPACE = string.ascii_lowercase + " "
 
-# An opener that is never closed matches the second alternative and is put back as group 1. Consuming
-# it keeps a line full of openers from being searched once per opener.
-BRACKETED = r"\[[^\]\n]*+\]|(\[[^\]\n]*+)"
-TAG = r"<[^>\n]*+>+|(<[^>\n]*+)"
 LINK = rf"(?:https?://|www\.)[^{WHITE_SPACE}]+"
-ASCII_PUNCTUATION_OR_LINE_FEED = r"[\p{Punct}\n]"
-DIGIT = r"\p{Nd}"
 WORD_WITH_DIGIT = r"(?<![\p{L}\p{N}])[\p{L}\p{Nl}\p{No}]*+\p{Nd}[\p{L}\p{N}]*+"
 
+# Each of these deletes what it matches except for group 1. Taking a harmless stretch into that group is much
+# quicker than starting a new search at each of its characters, and keeps unclosed openers from costing n ** 2.
+DELETE_BRACKETED = r"\[[^\]\n]*+\]|(\[[^\]\n]*+|[^\[]+)"
+DELETE_TAGS = r"<[^>\n]*+>+|(<[^>\n]*+|[^<]+)"
+DELETE_PUNCTUATION = rf"([^{PUNCTUATION_AND_LINE_FEED}]*)[{PUNCTUATION_AND_LINE_FEED}]*"
+DELETE_WORDS_WITH_DIGITS = rf"( [{PLAIN_LETTERS_AND_SPACE}]*(?: |\z))|{WORD_WITH_DIGIT}"
+
 
 def combined_text(body: Column, summary: Column, separator: str = "") -> Column:
     """The text a review is trained on: its body, or a placeholder, followed by its summary."""
@@ -28,11 +35,11 @@ def combined_text(body: Column, summary: Column, separator: str = "") -> Column:
 def lower_without_markup(text: Column) -> Column:
     """``text`` in lower case without bracketed spans, links and tags, deleted in that order."""
     lowered = F.lower(text)
-    stripped = F.regexp_replace(lowered, BRACKETED, "$1")
+    stripped = F.regexp_replace(lowered, DELETE_BRACKETED, "$1")
     stripped = F.regexp_replace(stripped, LINK, "")
-    stripped = F.regexp_replace(stripped, TAG, "$1")
+    stripped = F.regexp_replace(stripped, DELETE_TAGS, "$1")
     # Most reviews have no markup, and a substring search costs a tenth of the three patterns.
-    has_markup = text.contains("[") | text.contains("<") | text.contains("://") | lowered.contains("www.")
+    has_markup = lowered.contains("www.") | lowered.contains("://") | lowered.contains("[") | lowered.contains("<")
     return F.when(has_markup, stripped).otherwise(lowered)
 
 
@@ -42,35 +49,11 @@ def clean_text(text: Column) -> Column:
     Nothing takes the place of what is deleted, so ``well-made`` becomes one word. Null and blank text
     give the empty string.
     """
-    bare = F.regexp_replace(lower_without_markup(text), ASCII_PUNCTUATION_OR_LINE_FEED, "")
-    return (
-        F.when(text.rlike(DIGIT), F.regexp_replace(bare, WORD_WITH_DIGIT, ""))
-        .when(text.rlike(f"[^{WHITE_SPACE}]"), bare)
-        .otherwise("")
-    )
-
-
-def split_at_white_space(text: Column) -> Column:
-    """The pieces of ``text`` between white space of any script; some may be empty."""
-    return F.when(text.rlike("[^ -~]"), F.split(text, f"[{WHITE_SPACE}]")).otherwise(F.split(text, " "))
-
-
-def split_words(text: Column) -> Column:
-    """The non-empty pieces of ``text`` between white space of any script."""
-    return F.array_remove(split_at_white_space(text), "")
+    written = F.when(text.rlike(f"[^{WHITE_SPACE}]"), text).otherwise("")
+    bare = F.regexp_replace(lower_without_markup(written), DELETE_PUNCTUATION, "$1")
+    return F.regexp_replace(bare, DELETE_WORDS_WITH_DIGITS, "$1")
 
 
 def tokenize(text: Column) -> Column:
     """Lower-case ``text`` and split it at each ASCII white space. Empty text is one empty token."""
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s")
-
-
-def join_words(words: Column) -> Column:
-    """The words as one text, with single spaces."""
-    return F.array_join(words, " ")
-
-
-def without_punctuation_tokens(tokens: Column) -> Column:
-    """The tokens that hold anything but Unicode punctuation. Symbols and emoji stay."""
-    # Nearly every token starts with a plain letter, which is much cheaper to see than to match.
-    return F.filter(tokens, lambda token: token.between("a", "z") | token.rlike(r"\P{P}"))

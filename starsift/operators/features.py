@@ -5,13 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import ElementwiseProduct, HashingTF, NGram, StandardScaler, VectorAssembler
-from pyspark.ml.linalg import DenseVector
+from pyspark.ml.linalg import DenseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import vector_indices, vector_values
+from starsift.operators.preparation import Measure, Prepared
 
 # A bucket that no term falls in and that every review is counted under.
 EVERY_REVIEW = -1
@@ -48,17 +50,25 @@ class TermSpace:
         """The column of weighted vectors."""
         return f"{self.name}_tfidf"
 
-    def hashing(self, words: str = "lemmas") -> list[Transformer]:
-        """The stages from an array of words to term counts. They need no fitting."""
-        terms = words if self.length == 1 else f"{self.name}s"
+    def term_counts(self) -> Measure:
+        """The term counts of each text as a sparse MLlib vector."""
+        length, buckets = self.length, self.buckets
+
+        def compute(text: Prepared) -> list[pa.Array]:
+            terms = text.lemmas.runs(length)
+            sparse, size = np.zeros(terms.texts, np.int8), np.full(terms.texts, buckets)
+            parts = [sparse, size, *terms.tallies(terms.hashed(buckets))]
+            return [pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names)]
+
+        return Measure({self.counts: VectorUDT()}, compute)
+
+    def hashing(self) -> list[Transformer]:
+        """MLlib's stages from ``lemmas`` to the same counts. With them a saved model works without this package."""
+        terms = "lemmas" if self.length == 1 else f"{self.name}s"
         counting = HashingTF(inputCol=terms, outputCol=self.counts, numFeatures=self.buckets)
         if self.length == 1:
             return [counting]
-        return [NGram(n=self.length, inputCol=words, outputCol=terms), counting]
-
-    def count(self, frame: DataFrame, words: str = "lemmas") -> DataFrame:
-        """Add the term counts."""
-        return PipelineModel(self.hashing(words)).transform(frame)
+        return [NGram(n=self.length, inputCol="lemmas", outputCol=terms), counting]
 
     def document_frequencies(self, counted: DataFrame, weight: str | None = None) -> DocumentFrequencies:
         """Count reviews per bucket in one pass, each ``weight`` times. Tasks send one row per bucket."""
@@ -99,10 +109,6 @@ class FeatureSet:
         """The stages from ``lemmas`` to the term counts of every space."""
         return [stage for space in self.spaces for stage in space.hashing()]
 
-    def count(self, frame: DataFrame) -> DataFrame:
-        """Add the term counts of every space."""
-        return PipelineModel(self.hashing()).transform(frame)
-
     def fit(self, counted: DataFrame, weight: str | None = None) -> PipelineModel:
         """Fit the stages from :attr:`inputs` to :attr:`vector`, counting each row ``weight`` times."""
         stages = [space.weighting(space.document_frequencies(counted, weight).idf) for space in self.spaces]

@@ -8,14 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.functions.arrays import array_sum
 from starsift.functions.english import BREAK, INTENSIFIERS, NEGATIONS
 from starsift.functions.labels import CLASSES
-from starsift.operators.word_classes import FUNCTION_WORD
-from starsift.operators.word_tables import WordTable
+from starsift.operators.word_batches import WordBatch
+from starsift.operators.word_classes import WORD_CLASSES, is_content_word, likeliest_classes
+from starsift.operators.word_tables import WordTable, with_word_columns
 from starsift.session import materialize
 
 NEGATED = "not "
@@ -30,19 +35,31 @@ PRIOR_REVIEWS = 20
 MIN_STRENGTH = 0.25
 
 
-def with_senses(tagged: DataFrame) -> DataFrame:
-    """Add ``senses``, such as ``not good/adjective``, for each of the ``tokens``; null for function words."""
+def with_senses(tokenized: DataFrame, tagger: WordTable) -> DataFrame:
+    """Add the ``senses`` of the content words among ``tokens``, such as ``not good/adjective``.
 
-    def sense(word: Column, position: Column) -> Column:
-        is_negated = F.lit(False)
-        for distance in range(NEGATION_REACH, 0, -1):
-            earlier = F.get("tokens", position - distance)
-            is_negated = earlier.isin(NEGATIONS) | (~earlier.isin(*CLAUSE_ENDS) & is_negated)
-        word_class = F.col("word_classes")[position]
-        name = F.concat(F.when(is_negated, NEGATED).otherwise(""), word, F.lit("/"), word_class)
-        return F.when(word_class != FUNCTION_WORD, name)
+    Beside them, ``degrees`` holds the factor by which the word before scales each.
+    """
+
+    def read_senses(tokens: WordBatch, entries: pa.Array) -> list[pa.Array]:
+        negates, ends_clause = (pc.is_in(tokens.distinct, pa.array(words)) for words in (NEGATIONS, CLAUSE_ENDS))
+        is_negated = False
+        for offset in range(-NEGATION_REACH, 0):
+            carried_on = is_negated & ~tokens.beside(ends_clause, offset, True)
+            is_negated = tokens.beside(negates, offset, False) | carried_on
+        factors = pa.array(INTENSIFIERS.values()).take(pc.index_in(tokens.distinct, pa.array(list(INTENSIFIERS))))
+        degrees = tokens.beside(factors.fill_null(1.0), -1, 1.0)
+
+        def sense(place: np.ndarray, variant: np.ndarray) -> pa.Array:
+            negation, word_class = pa.array(["", NEGATED]).take(variant % 2), pa.array(WORD_CLASSES).take(variant // 2)
+            return pc.binary_join_element_wise(negation, tokens.distinct.take(place), "/", word_class, "")
+
+        variants = 2 * likeliest_classes(tokens, entries) + is_negated
+        words, is_kept = tokens.where(is_content_word(entries)), tokens.per_use(is_content_word(entries))
+        return [words.varied(variants[is_kept], sense).lists(), words.lists(degrees[is_kept])]
 
-    return tagged.withColumn("senses", F.transform("tokens", sense))
+    added = StructType.fromDDL("senses array<string>, degrees array<double>")
+    return with_word_columns(tokenized, F.col("tokens"), [tagger], read_senses, added)
 
 
 def learn_lexicon(labelled: DataFrame, class_sizes: Mapping[str, int]) -> WordTable:
@@ -66,7 +83,7 @@ def learn_lexicon(labelled: DataFrame, class_sizes: Mapping[str, int]) -> WordTa
     plain = score(~is_negated, 0.0)
     both = F.create_map("plain", plain, F.concat(F.lit(NEGATED), "plain"), score(is_negated, plain * NEGATION_FACTOR))
     scores = (
-        labelled.select("sentiment", F.explode(F.array_distinct(F.array_compact("senses"))).alias("sense"))
+        labelled.select("sentiment", F.explode(F.array_distinct("senses")).alias("sense"))
         .withColumn("plain", F.substring_index("sense", " ", -1))
         .groupBy("plain")
         .agg(both.alias("both"))
@@ -77,15 +94,15 @@ def learn_lexicon(labelled: DataFrame, class_sizes: Mapping[str, int]) -> WordTa
 
 def with_opinions(frame: DataFrame, lexicon: WordTable) -> DataFrame:
     """Add ``opinions``, each listed ``sense`` with its ``score`` in context, and their mean as ``polarity``."""
-    factors = F.map_from_arrays(F.lit(list(INTENSIFIERS)), F.lit(list(INTENSIFIERS.values())))
 
-    def opinion(listed: Column, position: Column) -> Column:
-        scaled = listed * F.coalesce(factors[F.get("tokens", position - 1)], F.lit(1.0))
-        score = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), scaled))
-        return F.when(listed.isNotNull(), F.struct(F.col("senses")[position].alias("sense"), score.alias("score")))
+    def opinion(use: Column) -> Column:
+        score = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), use["listed"] * use["degrees"]))
+        return F.struct(use["senses"].alias("sense"), score.alias("score"))
 
+    listed = F.filter(F.arrays_zip("senses", "degrees", "listed"), lambda use: use["listed"].isNotNull())
     return (
-        lexicon.lookup(frame, F.col("senses"), "opinions")
-        .withColumn("opinions", F.array_compact(F.transform("opinions", opinion)))
+        lexicon.lookup(frame, F.col("senses"), "listed")
+        .withColumn("opinions", F.transform(listed, opinion))
         .withColumn("polarity", array_sum(F.col("opinions.score")) / F.greatest(F.size("opinions"), F.lit(1)))
+        .drop("listed")
     )

@@ -1,82 +1,146 @@
-"""Text preparation, shared by training and scoring: words, lemmas, polarity and lengths."""
+"""Text preparation, shared by training and scoring: words, lemmas, polarity and lengths.
+
+A job names the :class:`Measure` objects that it wants of each text, and a :class:`Preparer` adds them all
+in one step. Word lists that no measure asks for are never built, which is most of what preparation can cost.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import NGram
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from starsift.functions.arrays import array_sum, evaluated_once
+from starsift.functions.arrays import evaluated_once
 from starsift.functions.labels import CLASSES, training_label
-from starsift.functions.text import (
-    clean_text,
-    combined_text,
-    join_words,
-    split_words,
-    without_punctuation_tokens,
-)
-from starsift.operators.word_tables import WordTable
+from starsift.functions.text import combined_text
+from starsift.operators.word_batches import WordBatch
+from starsift.operators.word_tables import WordTable, with_word_columns
+from starsift.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 NEGATORS = ("not", "no", "never")
+
 # The fields that a review still carries, beside its text and rating, once it is prepared.
 REQUIRED_FIELDS = ("reviewer_id", "asin", "helpful", "review_time")
 
+WORD_LIST = ArrayType(StringType())
 
-def with_labels(reviews: DataFrame, separator: str = "") -> DataFrame:
-    """Add ``sentiment`` from the star rating, and ``combined_text`` from body and summary."""
-    text = combined_text(F.col("review_text"), F.col("summary"), separator)
-    return reviews.withColumns({"combined_text": text, "sentiment": training_label(F.col("overall"))})
 
+class Prepared(NamedTuple):
+    """A batch of texts after each step: all ``tokens``, the ``words`` that are no stop words, and their ``lemmas``."""
 
-def with_words(frame: DataFrame, text_column: str, stop_words: WordTable) -> DataFrame:
-    """Add ``cleaned_text``, its ``words`` without stop words, and those joined as ``processed_text``."""
-    cleaned = frame.withColumn("cleaned_text", clean_text(F.col(text_column)))
-    filtered = stop_words.drop_listed(cleaned, split_words(F.col("cleaned_text")), "words")
-    return filtered.withColumn("processed_text", join_words(F.col("words")))
+    tokens: WordBatch
+    words: WordBatch
+    lemmas: WordBatch
 
 
-def with_tokens(frame: DataFrame) -> DataFrame:
-    """Add ``tokens``, as tokenizing ``processed_text`` gives them: its words, or one empty token."""
-    return frame.withColumn("tokens", F.split("processed_text", " "))
+class Measure(NamedTuple):
+    """The ``columns`` that ``compute`` makes of a :class:`Prepared` batch and, if given, its values in ``table``."""
+
+    columns: Mapping[str, DataType]
+    compute: Callable[..., Sequence[pa.Array | np.ndarray]]
+    table: WordTable | None = None
+
+
+def _without_punctuation(words: WordBatch) -> WordBatch:
+    """The words that hold anything but Unicode punctuation. Symbols and emoji stay."""
+    return words.where(pc.match_substring_regex(words.distinct, r"\P{P}"))
+
+
+@dataclass(frozen=True)
+class Preparer:
+    """Drops stop words, then punctuation, and takes base forms. A step whose table is not given is left out."""
+
+    stop_words: WordTable | None = None
+    lemma_forms: WordTable | None = None
+
+    def add(self, frame: DataFrame, text: Column, *measures: Measure) -> DataFrame:
+        """Add the ``measures`` of ``text``, which is either cleaned text or an array of tokens."""
+        tables = [self.stop_words, self.lemma_forms, *(measure.table for measure in measures)]
+        is_given = [table is not None for table in tables]
+        computations = [measure.compute for measure in measures]
 
+        def prepare(tokens: WordBatch, *found: pa.Array) -> list[pa.Array]:
+            remaining = iter(found)
+            is_stop, base_forms, *own_values = (next(remaining) if given else None for given in is_given)
+            lemmas = words = tokens if is_stop is None else tokens.where(is_stop.is_null())
+            if base_forms is not None:
+                lemmas = _without_punctuation(words).respelled(pc.coalesce(base_forms, words.distinct))
+            prepared, columns = Prepared(tokens, words, lemmas), []
+            for compute, values in zip(computations, own_values):
+                columns += compute(prepared) if values is None else compute(prepared, values)
+            return columns
 
-def with_lemmas(frame: DataFrame, lemma_forms: WordTable, tokens: Column | None = None) -> DataFrame:
-    """Add ``lemmas``: the base forms of ``words`` or of ``tokens``, without those that are punctuation."""
-    kept = without_punctuation_tokens(F.col("words") if tokens is None else tokens)
-    return lemma_forms.lookup(frame, kept, "lemmas", keep_unlisted=True)
+        added = StructType([StructField(*column) for measure in measures for column in measure.columns.items()])
+        return with_word_columns(frame, text, [table for table in tables if table], prepare, added)
 
 
-def with_ngrams(frame: DataFrame, length: int, into: str, words: str = "lemmas") -> DataFrame:
-    """Add every run of ``length`` adjacent words, joined by spaces; none if the text is shorter."""
-    return NGram(n=length, inputCol=words, outputCol=into).transform(frame)
+def _processed_text(text: Prepared) -> list[pa.Array]:
+    return [pc.binary_join(text.words.lists(), " ")]
 
 
-def with_polarity(frame: DataFrame, polarity_words: WordTable) -> DataFrame:
-    """Add ``polarity``, the mean score of the listed ``words``, and the number of such ``matches``.
+def _text_stats(text: Prepared) -> list[np.ndarray]:
+    word_count = np.maximum(text.words.sums(), 1)
+    characters = text.words.sums(text.words.per_use(pc.utf8_length(text.words.distinct)))
+    return [characters.astype(np.int64) + word_count - 1, word_count]
+
+
+# The words as one text with single spaces, and how many stop words were dropped.
+PROCESSED_TEXT = Measure({"processed_text": StringType()}, _processed_text)
+REMOVED = Measure({"removed": IntegerType()}, lambda text: [text.tokens.sums() - text.words.sums()])
+
+# The length and the word count of the processed text. An empty text counts as one word.
+TEXT_STATS = Measure({"review_len": IntegerType(), "word_count": IntegerType()}, _text_stats)
+
+LEMMAS = Measure({"lemmas": WORD_LIST}, lambda text: [text.lemmas.lists()])
+LEMMA_COUNT = Measure({"lemma_count": IntegerType()}, lambda text: [text.lemmas.sums()])
+
+
+def lemma_runs(length: int, into: str) -> Measure:
+    """Every run of ``length`` adjacent lemmas, joined by spaces; none if the text is shorter."""
+    if length < 1:
+        raise ValueError(f"A term has at least one lemma, not {length}")
+    return Measure({into: WORD_LIST}, lambda text: [text.lemmas.runs(length).lists()])
+
+
+def word_polarity(polarity_words: WordTable) -> Measure:
+    """The number of listed words as ``matches``, and their mean score as ``polarity``.
 
     A score changes its sign directly after a negator. Without matches the polarity is 0.
     """
 
-    def signed(score: Column, position: Column) -> Column:
-        return score * F.when(F.get("words", position - 1).isin(*NEGATORS), -1.0).otherwise(1.0)
+    def compute(text: Prepared, scores: pa.Array) -> list[np.ndarray]:
+        words = text.words
+        is_negated = words.beside(pc.is_in(words.distinct, pa.array(NEGATORS)), -1, False)
+        signed = words.per_use(scores.fill_null(0.0)) * np.where(is_negated, -1.0, 1.0)
+        matches = words.where(scores.is_valid()).sums()
+        return [matches, words.sums(signed) / np.maximum(matches, 1)]
 
-    scored = polarity_words.lookup(frame, F.col("words"), "_scores")
-    matched = scored.withColumn("_scores", F.array_compact(F.transform("_scores", signed)))
-    matches = F.size("_scores")
-    polarity = array_sum(F.col("_scores")) / F.greatest(matches, F.lit(1))
-    return matched.withColumns({"matches": matches, "polarity": polarity}).drop("_scores")
+    return Measure({"matches": IntegerType(), "polarity": DoubleType()}, compute, polarity_words)
 
 
-def with_text_stats(frame: DataFrame) -> DataFrame:
-    """Add ``review_len`` and ``word_count`` of the processed text. An empty text counts as one word."""
-    return frame.withColumns(
-        {"review_len": F.length("processed_text"), "word_count": F.greatest(F.size("words"), F.lit(1))}
-    )
+def with_labels(reviews: DataFrame, separator: str = "") -> DataFrame:
+    """Add ``sentiment`` from the star rating, and ``combined_text`` from body and summary."""
+    text = combined_text(F.col("review_text"), F.col("summary"), separator)
+    return reviews.withColumns({"combined_text": text, "sentiment": training_label(F.col("overall"))})
+
+
+def with_tokens(frame: DataFrame) -> DataFrame:
+    """Add ``tokens``, as tokenizing ``processed_text`` gives them: its words, or one empty token."""
+    return frame.withColumn("tokens", F.split("processed_text", " "))
 
 
-def lemma_coverage(frame: DataFrame, lemma_count: Column) -> DataFrame:
-    """One row that tells how many reviews came out of preparation with something to learn from."""
-    return frame.select(lemma_count.alias("lemma_count")).agg(
+def lemma_coverage(frame: DataFrame) -> DataFrame:
+    """One row that tells, by their ``lemma_count``, how many reviews have something left to learn from."""
+    return frame.agg(
         F.count("*").alias("total_rows"),
         F.count("lemma_count").alias("non_null_rows"),
         F.count_if(F.col("lemma_count") > 0).alias("non_empty_rows"),
@@ -84,9 +148,8 @@ def lemma_coverage(frame: DataFrame, lemma_count: Column) -> DataFrame:
 
 
 def without_lemmas(frame: DataFrame) -> DataFrame:
-    """The rows none of whose ``tokens`` gives a lemma. No lemma table is needed to tell."""
-    fixed = frame.withColumn("tokens", evaluated_once(F.col("tokens")))
-    return fixed.where(F.size(without_punctuation_tokens(F.col("tokens"))) == 0)
+    """The rows whose ``lemma_count`` is 0."""
+    return frame.withColumn("lemma_count", evaluated_once(F.col("lemma_count"))).where(F.col("lemma_count") == 0)
 
 
 def complete_reviews(labelled: DataFrame) -> DataFrame:

@@ -48,13 +48,13 @@ def with_copies(
     """Add ``copies``: how often each row occurs once the classes are balanced.
 
     The largest class stays as it is and the others are drawn with replacement up to its size. Learners take
-    the number as a row weight, so training never pays for the copies themselves.
+    the number as a row weight, so training never pays for the copies themselves. Unrated rows get none.
     """
     drawn = [
         F.when(F.col("sentiment") == name, poisson(mean, "balance", seed, F.col(key)))
         for name, mean in _expected_copies(sizes).items()
     ]
-    return rated.withColumn("copies", F.coalesce(*drawn, F.lit(1)))
+    return rated.withColumn("copies", F.coalesce(*drawn, (F.col("sentiment") != UNRATED).cast("int")))
 
 
 def oversample(

@@ -6,15 +6,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
-from starsift.functions.arrays import argmax, array_sum, vector_indices, vector_values
+from starsift.functions.arrays import argmax
 from starsift.functions.labels import STORED_LABELS, UNSCORABLE, class_name
+from starsift.functions.text import clean_text
 from starsift.operators.features import BIGRAMS
-from starsift.operators.preparation import with_lemmas, with_polarity, with_words
+from starsift.operators.preparation import PROCESSED_TEXT, Measure, Prepared, Preparer, word_polarity
 from starsift.operators.word_tables import WordTable
 
 INTERCEPT_BUCKET = -1
@@ -56,33 +56,35 @@ class ServingModel:
         }
         return spark.createDataFrame(pa.table(columns))
 
-    def with_features(self, frame: DataFrame, words: str = "words") -> DataFrame:
-        """Add the ``buckets`` that the word pairs hit, ascending, and their ``tfidf`` by the saved idf."""
-        weighted = BIGRAMS.weighting(self.idf).transform(BIGRAMS.count(frame, words))
-        vector = F.col(BIGRAMS.tfidf)
-        return weighted.select(
-            *frame.columns, vector_indices(vector).alias("buckets"), vector_values(vector).alias("tfidf")
-        )
-
-    def with_probabilities(self, frame: DataFrame, words: str = "words") -> DataFrame:
-        """Add the ``probabilities`` of the three classes, and the likeliest one's index as ``prediction``."""
-        weighted = BIGRAMS.count(frame, words)
-        for name, weights in zip(WEIGHT_COLUMNS, self.weights):
-            per_pair = DenseVector(self.idf * weights)
-            stage = ElementwiseProduct(scalingVec=per_pair, inputCol=BIGRAMS.counts, outputCol=name)
-            weighted = stage.transform(weighted)
-        margins = [
-            array_sum(vector_values(F.col(name))) + float(intercept)
-            for name, intercept in zip(WEIGHT_COLUMNS, self.intercepts)
-        ]
-        # Subtracting the greatest margin keeps exp from overflowing on very long reviews.
-        odds = F.transform("_margins", lambda margin: F.exp(margin - F.array_max("_margins")))
-        return (
-            weighted.select(*frame.columns, F.array(*margins).alias("_margins"))
-            .withColumns({"prediction": argmax(F.col("_margins")), "_odds": odds})
-            .withColumn("probabilities", F.transform("_odds", lambda each: each / array_sum(F.col("_odds"))))
-            .drop("_margins", "_odds")
-        )
+    def features(self) -> Measure:
+        """The ``buckets`` that each text's word pairs hit, ascending, and their ``tfidf`` by the saved idf."""
+        idf, length = self.idf, BIGRAMS.length
+
+        def compute(text: Prepared) -> list[pa.Array]:
+            pairs = text.lemmas.runs(length)
+            buckets, counts = pairs.tallies(pairs.hashed(len(idf)))
+            return [buckets, pa.ListArray.from_arrays(buckets.offsets, idf[buckets.values] * counts.values.to_numpy())]
+
+        return Measure({"buckets": ArrayType(IntegerType()), "tfidf": ArrayType(DoubleType())}, compute)
+
+    def margins(self) -> Measure:
+        """Each text's ``margins``: per class its intercept, plus idf times weight for every word pair."""
+        per_pair, intercepts, length = self.weights * self.idf, self.intercepts, BIGRAMS.length
+
+        def compute(text: Prepared) -> list[pa.Array]:
+            pairs = text.lemmas.runs(length)
+            buckets = pairs.per_use(pairs.hashed(per_pair.shape[1]))
+            margins = np.column_stack([pairs.sums(weights[buckets]) for weights in per_pair]) + intercepts
+            return [pa.ListArray.from_arrays(np.arange(pairs.texts + 1) * len(intercepts), margins.ravel())]
+
+        return Measure({"margins": ArrayType(DoubleType())}, compute)
+
+
+def class_probabilities(margins: Column) -> list[Column]:
+    """The probability of each class, from its :meth:`ServingModel.margins`."""
+    # Subtracting the greatest margin keeps exp from overflowing on very long reviews.
+    odds = [F.exp(margins[index] - F.array_max(margins)) for index in range(len(STORED_LABELS))]
+    return [each / sum(odds) for each in odds]
 
 
 def guarded_scores(text: Column, label: Column, probability: Column) -> dict[str, Column]:
@@ -97,39 +99,34 @@ def guarded_scores(text: Column, label: Column, probability: Column) -> dict[str
 class Scorer:
     """The deployed model with its word lists, loaded once and applied to any number of frames.
 
-    Without ``polarity_words`` no polarity is computed. Give ``lemma_forms`` if the model was trained on
-    lemmas and should see the same.
+    The ``preparer`` has to treat text as it was treated in training. Without ``polarity_words`` no polarity is
+    computed.
     """
 
     model: ServingModel
-    stop_words: WordTable
+    preparer: Preparer
     polarity_words: WordTable | None = None
-    lemma_forms: WordTable | None = None
 
     def prepare(self, frame: DataFrame, text_column: str = "review_text") -> DataFrame:
         """Add ``cleaned_text``, ``processed_text``, ``polarity``, ``buckets`` and ``tfidf``."""
-        prepared = self.model.with_features(*self._words(frame, text_column))
+        prepared = self._measured(frame, text_column, PROCESSED_TEXT, self.model.features())
         added = ["cleaned_text", "processed_text", *self._polarity_column, "buckets", "tfidf"]
         return prepared.select(*frame.drop(*added).columns, *added)
 
     def score(self, frame: DataFrame, text_column: str = "review_text") -> DataFrame:
         """Set ``predicted_sentiment``, its ``probability`` and ``polarity``; all null for null text."""
-        text = F.col(text_column)
-        label = class_name(F.col("prediction"), STORED_LABELS)
-        scores = guarded_scores(text, label, F.array_max("probabilities"))
+        text, margins = F.col(text_column), F.col("margins")
+        label = class_name(argmax(margins), STORED_LABELS)
+        scores = guarded_scores(text, label, F.greatest(*class_probabilities(margins)))
         scores.update({name: F.when(text.isNotNull(), F.col(name)) for name in self._polarity_column})
-        scored = self.model.with_probabilities(*self._words(frame, text_column)).withColumns(scores)
+        scored = self._measured(frame, text_column, self.model.margins()).withColumns(scores)
         return scored.select(*frame.drop(*scores).columns, *scores)
 
     @property
     def _polarity_column(self) -> list[str]:
         return ["polarity"] if self.polarity_words else []
 
-    def _words(self, frame: DataFrame, text_column: str) -> tuple[DataFrame, str]:
-        """The prepared frame, and the name of the array in it that the model reads."""
-        prepared = with_words(frame, text_column, self.stop_words)
-        if self.polarity_words:
-            prepared = with_polarity(prepared, self.polarity_words)
-        if self.lemma_forms:
-            return with_lemmas(prepared, self.lemma_forms), "lemmas"
-        return prepared, "words"
+    def _measured(self, frame: DataFrame, text_column: str, *measures: Measure) -> DataFrame:
+        polarity = [word_polarity(self.polarity_words)] if self.polarity_words else []
+        cleaned = frame.withColumn("cleaned_text", clean_text(F.col(text_column)))
+        return self.preparer.add(cleaned, F.col("cleaned_text"), *measures, *polarity)

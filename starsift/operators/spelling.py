@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.preparation import WORD_LIST, Measure, Prepared
 from starsift.operators.ranking import number_rows
 from starsift.operators.word_tables import WordTable
 
 MIN_WORD_LENGTH = 2
 
 
-def with_misspellings(frame: DataFrame, dictionary: WordTable) -> DataFrame:
-    """Add the distinct unknown ``words`` of each row as ``misspelled``, sorted, and their count."""
-    unknown = dictionary.drop_listed(frame, F.col("words"), "misspelled")
-    long_enough = F.filter("misspelled", lambda word: F.length(word) >= MIN_WORD_LENGTH)
-    listed = unknown.withColumn("misspelled", F.sort_array(F.array_distinct(long_enough)))
-    return listed.withColumn("misspelled_count", F.size("misspelled"))
+def unknown_words(dictionary: WordTable) -> Measure:
+    """The ``unknown_words`` of each text that are long enough to be misspelled, in order and with repeats."""
+
+    def compute(text: Prepared, is_listed: pa.Array) -> list[pa.Array]:
+        is_long_enough = pc.greater_equal(pc.utf8_length(text.words.distinct), MIN_WORD_LENGTH)
+        return [text.words.where(pc.and_(is_listed.is_null(), is_long_enough)).lists()]
+
+    return Measure({"unknown_words": WORD_LIST}, compute, dictionary)
 
 
-def misspelling_totals(frame: DataFrame, dictionary: WordTable) -> DataFrame:
-    """Every unknown word with the number of ``reviews`` that hold it, ranked, and the sum of those numbers.
+def with_misspellings(checked: DataFrame) -> DataFrame:
+    """Add each row's distinct :func:`unknown_words` as ``misspelled``, sorted, and their count."""
+    listed = checked.withColumn("misspelled", F.sort_array(F.array_distinct("unknown_words")))
+    return listed.withColumn("misspelled_count", F.size("misspelled"))
+
 
-    Words are counted first, so the dictionary is consulted once per word and not once per use.
-    """
-    uses = frame.select(F.explode_outer(F.array_distinct("words")).alias("word"))
-    counted = uses.groupBy("word").agg(F.count("*").alias("reviews"))
-    unknown = counted.where(F.length("word") >= MIN_WORD_LENGTH).join(dictionary.entries, "word", "left_anti")
-    ranked = number_rows(unknown, [F.desc("reviews"), "word"])
+def misspelling_totals(checked: DataFrame) -> DataFrame:
+    """Each of the :func:`unknown_words` with the number of ``reviews`` that hold it, ranked, and their sum."""
+    uses = checked.select(F.explode(F.array_distinct("unknown_words")).alias("word"))
+    ranked = number_rows(uses.groupBy("word").agg(F.count("*").alias("reviews")), [F.desc("reviews"), "word"])
     overall = ranked.agg(F.sum("reviews")).scalar()
     return ranked.select("word", "reviews", overall.alias("all_misspellings"), "place")

@@ -4,50 +4,56 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from starsift.functions.labels import CLASSES
 from starsift.operators.features import TermSpace
-from starsift.operators.preparation import with_ngrams
+from starsift.operators.preparation import WORD_LIST, Measure, Prepared
 from starsift.operators.ranking import top
+from starsift.operators.word_batches import WordBatch
 
 # A HyperLogLog sketch of 2 ** 14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
-def term_uses(frame: DataFrame, terms: Column, *keep: str) -> DataFrame:
-    """One row per use of a ``term``, with ``is_first`` set on one use per review.
+def term_tallies(*lengths: int) -> Measure:
+    """Each text's distinct ``terms``, which are runs of so many lemmas, and the ``uses`` of each.
 
-    The flag lets one aggregation count both uses and reviews, without a distinct over the table.
+    With a row per text and term, one aggregation counts both uses and reviews, without a distinct over the table.
     """
 
-    def flagged(term: Column, position: Column) -> Column:
-        is_first = ~term.eqNullSafe(F.get("sorted_terms", position - 1))
-        return F.struct(term.alias("term"), is_first.alias("is_first"))
+    def compute(text: Prepared) -> list[pa.Array]:
+        terms = WordBatch.merged([text.lemmas.runs(length) for length in lengths])
+        places, uses = terms.tallies(np.arange(len(terms.distinct)))
+        return [pa.ListArray.from_arrays(places.offsets, terms.distinct.take(places.values)), uses]
 
-    ordered = frame.select(*keep, F.sort_array(terms).alias("sorted_terms"))
-    return ordered.select(*keep, F.inline(F.transform("sorted_terms", flagged)))
+    return Measure({"terms": WORD_LIST, "uses": ArrayType(IntegerType())}, compute)
 
 
-def frequent_terms(frame: DataFrame, terms: Column, min_reviews: int, size: int) -> DataFrame:
-    """The ``size`` most used terms among those in at least ``min_reviews`` reviews, indexed from 0."""
+def _term_rows(tallied: DataFrame, *keep: str) -> DataFrame:
+    return tallied.select(*keep, F.inline(F.arrays_zip("terms", "uses")).alias("term", "uses"))
+
+
+def frequent_terms(tallied: DataFrame, min_reviews: int, size: int) -> DataFrame:
+    """Of the :func:`term_tallies`, the ``size`` most used that ``min_reviews`` reviews hold, indexed from 0."""
     counted = (
-        term_uses(frame, terms)
-        .groupBy("term")
-        .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("doc_freq"))
+        _term_rows(tallied).groupBy("term").agg(F.sum("uses").alias("occurrences"), F.count("*").alias("doc_freq"))
     )
     chosen = top(counted.where(F.col("doc_freq") >= min_reviews), [F.desc("occurrences"), "term"], size)
     return chosen.select("term", (F.col("place") - 1).alias("term_index"), "occurrences", "doc_freq")
 
 
-def top_terms_by_class(labelled: DataFrame, terms: Column, reviews: int, count: int) -> DataFrame:
-    """The ``count`` terms of each class with the greatest summed TF-IDF, in a table of ``reviews`` rows."""
-    per_class = [F.count_if(F.col("sentiment") == name).alias(name) for name in CLASSES]
+def top_terms_by_class(tallied: DataFrame, reviews: int, count: int) -> DataFrame:
+    """Of the :func:`term_tallies` of ``reviews`` rows, the ``count`` per class with the greatest summed TF-IDF."""
+    per_class = [F.sum(F.when(F.col("sentiment") == name, F.col("uses"))).alias(name) for name in CLASSES]
     weighted = (
-        term_uses(labelled, terms, "sentiment")
+        _term_rows(tallied, "sentiment")
         .groupBy("term")
-        .agg(F.count_if("is_first").alias("doc_freq"), *per_class)
+        .agg(F.count("*").alias("doc_freq"), *per_class)
         .unpivot(["term", "doc_freq"], list(CLASSES), "sentiment", "occurrences")
         .where(F.col("occurrences") > 0)
         .withColumn("weight", F.col("occurrences") * F.log((reviews + 1) / (F.col("doc_freq") + 1)))
@@ -58,9 +64,7 @@ def top_terms_by_class(labelled: DataFrame, terms: Column, reviews: int, count:
 
 
 def bucket_load(frame: DataFrame, spaces: Sequence[TermSpace]) -> DataFrame:
-    """For each term space, how many different terms of the ``lemmas`` share a bucket, by a sketch."""
-    for space in spaces:
-        frame = with_ngrams(frame, space.length, space.name)
+    """How many different terms share a bucket, by a sketch. ``frame`` lists each space's terms under its name."""
     uses = frame.select(F.inline(F.arrays_zip(*[space.name for space in spaces])))
 
     def summary(space: TermSpace) -> Column:

@@ -7,8 +7,12 @@ depends on the class that wins: ``saw`` is ``see`` after ``I`` and stays ``saw``
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.functions.english import (
     BREAK,
@@ -17,15 +21,17 @@ from starsift.functions.english import (
     INFLECTIONS,
     IRREGULAR,
     OPEN_CLASSES,
-    clause_tokens,
     evident_class,
 )
-from starsift.functions.labels import class_name
 from starsift.operators.joins import join_lookup
-from starsift.operators.word_tables import WordTable
-from starsift.session import materialize
+from starsift.operators.word_batches import WordBatch
+from starsift.operators.word_tables import WordTable, with_word_columns
+from starsift.session import materialize, send_with_tasks
+
+send_with_tasks(__name__)
 
 FUNCTION_WORD = "function"
+WORD_CLASSES = (*OPEN_CLASSES, FUNCTION_WORD)
 # A word's ending counts as much as this many evident uses, and no preference as much as this many neighbours.
 ENDING_WEIGHT = 1.0
 INDIFFERENCE_WEIGHT = 10.0
@@ -35,12 +41,7 @@ MIN_CLASS_SHARE = 0.05
 MIN_BASE_SHARE = 0.02
 
 
-def with_clause_tokens(frame: DataFrame, text: Column, stop_words: WordTable) -> DataFrame:
-    """Add all ``tokens`` of the text, and ``is_stop``, which is true for stop words and otherwise null."""
-    return stop_words.lookup(frame.withColumn("tokens", clause_tokens(text)), F.col("tokens"), "is_stop")
-
-
-def _word_pairs(tokenized: DataFrame) -> DataFrame:
+def _word_pairs(tokenized: DataFrame, stop_words: WordTable) -> DataFrame:
     """The ``uses`` of each ``word`` after each word ``before``, and how many are evidently of each class."""
 
     def token(position: Column) -> Column:
@@ -50,7 +51,8 @@ def _word_pairs(tokenized: DataFrame) -> DataFrame:
         return F.get("is_stop", position).isNotNull() | token(position).isin(FUNCTION_WORDS)
 
     here, word = F.col("position"), F.col("word")
-    uses = tokenized.select("tokens", "is_stop", F.posexplode_outer("tokens").alias("position", "word")).select(
+    marked = stop_words.lookup(tokenized, F.col("tokens"), "is_stop")
+    uses = marked.select("tokens", "is_stop", F.posexplode_outer("tokens").alias("position", "word")).select(
         word,
         token(here - 1).alias("before"),
         (~is_closed(here)).alias("is_open"),
@@ -128,9 +130,9 @@ def _base_forms(words: DataFrame) -> DataFrame:
     )
 
 
-def train_tagger(tokenized: DataFrame) -> WordTable:
-    """Learn the tagger, a table with an entry per word, in one pass over :func:`with_clause_tokens`."""
-    pairs = materialize(_word_pairs(tokenized))
+def train_tagger(tokenized: DataFrame, stop_words: WordTable) -> WordTable:
+    """Learn the tagger, a table with an entry per word, in one pass over the clause ``tokens`` of each text."""
+    pairs = materialize(_word_pairs(tokenized, stop_words))
     shares = materialize(_class_shares(pairs))
     entries = (
         shares.select("word", F.array(*OPEN_CLASSES).alias("own"))
@@ -141,39 +143,40 @@ def train_tagger(tokenized: DataFrame) -> WordTable:
     return WordTable(materialize(entries), "word", "entry")
 
 
-def with_word_classes(tokenized: DataFrame, tagger: WordTable) -> DataFrame:
-    """Add ``word_classes`` and ``base_forms``, with one element for each of the ``tokens``.
+def _per_class(entries: pa.Array, field: str, if_missing: float | None) -> pa.Array:
+    """The tagger's lists of a value per open class, laid end to end."""
+    lists = pc.struct_field(entries, field)
+    return lists.fill_null(pa.scalar([if_missing] * len(OPEN_CLASSES), lists.type)).flatten()
 
-    Function words, and words that the tagger has never seen, are their own base forms.
-    """
 
-    def likeliest(place: Column) -> Column:
-        def odds(index: int) -> Column:
-            left, right = (F.coalesce(place[side][index], F.lit(1.0)) for side in ("left", "right"))
-            return F.struct(place["own"][index] * left * right, F.lit(-index).alias("negated_index"))
+def likeliest_classes(tokens: WordBatch, entries: pa.Array) -> np.ndarray:
+    """For each use its index in :data:`WORD_CLASSES`, given the tagger's entry for each distinct word."""
+    own, after, ahead = (
+        _per_class(entries, field, 1.0).to_numpy().reshape(-1, len(OPEN_CLASSES)) for field in ("own", "after", "ahead")
+    )
+    odds = tokens.per_use(own) * tokens.beside(after, -1, 1.0) * tokens.beside(ahead, 1, 1.0)
+    return np.where(tokens.per_use(is_content_word(entries)), odds.argmax(axis=1), WORD_CLASSES.index(FUNCTION_WORD))
 
-        return F.when(place["own"].isNotNull(), -F.greatest(*map(odds, range(len(OPEN_CLASSES))))["negated_index"])
 
-    def named(index: Column) -> Column:
-        return F.when(index.isNull(), FUNCTION_WORD).otherwise(class_name(index, OPEN_CLASSES))
+def is_content_word(entries: pa.Array) -> pa.Array:
+    """Whether the tagger knows each word as one of an open class."""
+    return pc.struct_field(entries, "own").is_valid()
 
-    def base_form(index: Column, position: Column) -> Column:
-        return F.coalesce(F.col("_entries")[position]["bases"][index], F.col("tokens")[position])
 
-    length = F.size("tokens")
-    places = F.arrays_zip(
-        F.col("_entries.own").alias("own"),
-        F.slice(F.concat(F.array(F.lit(None)), "_entries.after"), 1, length).alias("left"),
-        F.slice("_entries.ahead", 2, length).alias("right"),
-    )
-    return (
-        tagger.lookup(tokenized, F.col("tokens"), "_entries")
-        .withColumn("_classes", F.transform(places, likeliest))
-        .withColumns({"word_classes": F.transform("_classes", named), "base_forms": F.transform("_classes", base_form)})
-        .drop("_entries", "_classes")
-    )
+def with_word_classes(tokenized: DataFrame, tagger: WordTable, stop_words: WordTable) -> DataFrame:
+    """Drop stop words and clause breaks from ``tokens``, and add ``word_classes`` and ``lemmas`` for the rest.
+
+    Function words, and words that the tagger has never seen, are their own lemmas.
+    """
+
+    def tag(tokens: WordBatch, entries: pa.Array, is_stop: pa.Array) -> list[pa.Array]:
+        def base_form(place: np.ndarray, word_class: np.ndarray) -> pa.Array:
+            slot = pa.array(place * len(OPEN_CLASSES) + word_class, mask=word_class == len(OPEN_CLASSES))
+            return pc.coalesce(_per_class(entries, "bases", None).take(slot), tokens.distinct.take(place))
 
+        is_kept = pc.and_(is_stop.is_null(), pc.not_equal(tokens.distinct, BREAK))
+        kept, classes = tokens.where(is_kept), likeliest_classes(tokens, entries)[tokens.per_use(is_kept)]
+        return [kept.lists(), kept.lists(pa.array(WORD_CLASSES).take(classes)), kept.varied(classes, base_form).lists()]
 
-def without_stop_words(per_token: str) -> Column:
-    """The elements of an array beside ``tokens`` that belong to neither a stop word nor a clause break."""
-    return F.filter(per_token, lambda _, at: F.col("is_stop")[at].isNull() & (F.col("tokens")[at] != BREAK))
+    added = StructType.fromDDL("tokens array<string>, word_classes array<string>, lemmas array<string>")
+    return with_word_columns(tokenized, F.col("tokens"), [tagger, stop_words], tag, added)

@@ -1,8 +1,13 @@
-"""Looking up each word of a text in a table: stop words, lemmas, polarity scores, spellings."""
+"""Looking up each word of a text in tables: stop words, lemmas, polarity scores, spellings.
+
+Spark has no hash lookup for the elements of an array, since it scans a map from its start, and joining the
+exploded words would shuffle every one of them. Tables that are measured to be small therefore go to the
+texts, and are probed once per Arrow batch. This needs no shuffle and works on streams.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 import pyarrow as pa
@@ -10,22 +15,20 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from starsift.operators.joins import MAX_BROADCAST_BYTES, salted_join
+from starsift.operators.word_batches import WordBatch
 from starsift.session import materialize
 
-MAX_INLINE_WORDS = 500
 MAX_BROADCAST_WORDS = 1_000_000
 
+# Gets a batch of words and, from each table, the value of every distinct word or null. Returns a column per field.
+WordFunction = Callable[..., Sequence[pa.Array]]
 
-class WordTable:
-    """A list of words, or a table from unique words to values, applied to arrays of words.
 
-    The way it is applied follows its measured size. A short list becomes an ``IN`` set. A table that fits
-    in a broadcast is probed by one Arrow hash lookup per batch, because Spark scans its maps linearly.
-    Neither shuffles, and both work on streams. Anything larger is joined to the exploded words.
-    """
+class WordTable:
+    """A list of words, or a table from unique words to values. A listed word's value is true."""
 
     def __init__(
         self, table: DataFrame, word: str, value: str | None = None, max_words: int = MAX_BROADCAST_WORDS
@@ -34,55 +37,50 @@ class WordTable:
         self.entries = table.select(F.col(word).alias("word"), listed.alias("value")).dropna()
         self._max_words = max_words
 
-    def lookup(self, frame: DataFrame, words: Column, into: str, keep_unlisted: bool = False) -> DataFrame:
-        """Add the array ``into`` with each word's value: null if unlisted, or else the word itself."""
-        if self._local is None:
-            return self._lookup_by_join(frame, words, into, keep_unlisted)
-        return frame.withColumn(into, self._probe(keep_unlisted)(words))
-
-    def drop_listed(self, frame: DataFrame, words: Column, into: str) -> DataFrame:
-        """Add the array ``into`` with the words that are not listed, in order and with repeats."""
-        if self._local is not None and self._local.num_rows <= MAX_INLINE_WORDS:
-            listed = self._local["word"].unique().to_pylist()
-            return frame.withColumn(into, F.filter(words, lambda word: ~word.isin(listed)))
-        marked = self.lookup(frame.withColumn(into, words), F.col(into), "_listed")
-        unlisted = F.zip_with(into, "_listed", lambda word, value: F.when(value.isNull(), word))
-        return marked.withColumn(into, F.array_compact(unlisted)).drop("_listed")
-
     @cached_property
-    def _local(self) -> pa.Table | None:
-        """All entries, or None if there are too many to broadcast."""
+    def broadcast(self) -> Broadcast | None:
+        """All entries on their way to the tasks, or None if there are too many for that."""
         entries = self.entries.limit(self._max_words + 1).toArrow()
-        fits = entries.num_rows <= self._max_words and entries.nbytes <= MAX_BROADCAST_BYTES
-        return entries if fits else None
-
-    @cached_property
-    def _broadcast(self) -> Broadcast:
-        columns = [column.combine_chunks() for column in self._local.columns]
-        return self.entries.sparkSession.sparkContext.broadcast(columns)
-
-    def _probe(self, keep_unlisted: bool) -> Callable[[Column], Column]:
-        shared = self._broadcast
-
-        def look_up_words(texts: pa.Array) -> pa.Array:
-            listed, values = shared.value
-            found = values.take(pc.index_in(texts.values, listed))
-            return type(texts).from_arrays(
-                texts.offsets, pc.coalesce(found, texts.values) if keep_unlisted else found
-            )
-
-        return F.arrow_udf(look_up_words, ArrayType(self.entries.schema["value"].dataType))
-
-    def _lookup_by_join(self, frame: DataFrame, words: Column, into: str, keep_unlisted: bool) -> DataFrame:
-        # The checkpoint fixes the generated row numbers, which both sides of the last join rely on.
-        rows = materialize(frame.withColumns({"_row": F.monotonically_increasing_id(), "_words": words}))
-        occurrences = rows.select("_row", F.posexplode("_words").alias("position", "word"))
-        found = salted_join(occurrences, self.entries.distinct(), "word", "left", F.col("_row"))
-        value = F.coalesce("value", "word") if keep_unlisted else F.col("value")
-        in_order = F.sort_array(F.collect_list(F.struct("position", value.alias("value"))))
-        regrouped = found.groupBy("_row").agg(in_order["value"].alias("_values"))
-        return (
-            rows.join(regrouped.hint("merge"), "_row", "left")
-            .withColumn(into, F.coalesce("_values", F.array()))
-            .drop("_row", "_words", "_values")
-        )
+        if entries.num_rows > self._max_words or entries.nbytes > MAX_BROADCAST_BYTES:
+            return None
+        return self.entries.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in entries.columns])
+
+    def lookup(self, frame: DataFrame, words: Column, into: str) -> DataFrame:
+        """Add the array ``into`` with the value of each of the ``words``; null where one is not listed."""
+        added = StructType().add(into, ArrayType(self.entries.schema["value"].dataType))
+
+        def values_in_order(batch: WordBatch, values: pa.Array) -> list[pa.Array]:
+            return [batch.lists(values.take(batch.uses))]
+
+        return with_word_columns(frame, words, [self], values_in_order, added)
+
+
+def with_word_columns(
+    frame: DataFrame, words: Column, tables: Sequence[WordTable], compute: WordFunction, added: StructType
+) -> DataFrame:
+    """Add the columns that ``compute`` makes of each row's ``words``: an array, or text to split at white space."""
+    broadcasts = [table.broadcast for table in tables]
+    large = {f"_entries_{index}": table for index, table in enumerate(tables) if table.broadcast is None}
+    for name, table in large.items():
+        frame = _with_own_entries(frame, words, table, name)
+
+    def look_up_words(*columns: pa.Array) -> pa.Array:
+        batch, attached = WordBatch.of(columns[0]), iter(columns[1:])
+        entries = [shared.value if shared else next(attached).flatten().flatten() for shared in broadcasts]
+        found = [values.take(pc.index_in(batch.distinct, listed)) for listed, values in entries]
+        return pa.StructArray.from_arrays(compute(batch, *found), added.names)
+
+    computed = frame.withColumn("_added", F.arrow_udf(look_up_words, added)(words, *large))
+    return computed.withColumns({name: F.col("_added")[name] for name in added.names}).drop("_added", *large)
+
+
+def _with_own_entries(frame: DataFrame, words: Column, table: WordTable, into: str) -> DataFrame:
+    """The way for a table that is too large to broadcast: a join gives each row the entries of its own words."""
+    listing = StructType().add("_words", ArrayType(StringType()))
+    listed = with_word_columns(frame, words, [], lambda batch: [batch.lists()], listing)
+    # The checkpoint fixes the generated row numbers, which both sides of the last join rely on.
+    rows = materialize(listed.withColumn("_row", F.monotonically_increasing_id()))
+    used = rows.select("_row", F.explode(F.array_distinct("_words")).alias("word"))
+    found = salted_join(used, table.entries.distinct(), "word", "inner", F.col("_row"))
+    per_row = found.groupBy("_row").agg(F.collect_list(F.struct("word", "value")).alias(into))
+    return rows.join(per_row.hint("merge"), "_row", "left").drop("_row", "_words")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starsift.operators.preparation import with_labels, with_lemmas, with_words
+from starsift.functions.text import clean_text
+from starsift.operators.preparation import Measure, Preparer, with_labels
 from starsift.session import spread
 from starsift.sources.folders import Folder, Versions
 from starsift.sources.tables import Tables
@@ -25,13 +27,18 @@ def save_table(frame: DataFrame, output: str | None, purpose: str) -> DataFrame:
     return Versions(Folder.given_or_scratch(frame.sparkSession, output, purpose)).replace_table(frame)
 
 
-def training_words(tables: Tables, reviews: DataFrame | None = None) -> DataFrame:
-    """The training table, or other ``reviews``, labelled and with the words of body and summary."""
-    if reviews is None:
-        reviews = spread(tables.read("training_reviews"))
-    return with_words(with_labels(reviews), "combined_text", tables.stop_words)
+def training_reviews(tables: Tables) -> DataFrame:
+    """The training table, ready for heavy work on its text."""
+    return spread(tables.read("training_reviews"))
 
 
-def training_lemmas(tables: Tables, reviews: DataFrame | None = None) -> DataFrame:
-    """:func:`training_words` with their lemmas."""
-    return with_lemmas(training_words(tables, reviews), tables.lemma_forms)
+def training_words(tables: Tables, *measures: Measure) -> DataFrame:
+    """The training table, labelled and with ``measures`` of the words of body and summary."""
+    labelled = with_labels(training_reviews(tables))
+    return Preparer(tables.stop_words).add(labelled, clean_text(F.col("combined_text")), *measures)
+
+
+def training_lemmas(tables: Tables, *measures: Measure, reviews: DataFrame | None = None) -> DataFrame:
+    """Like :func:`training_words`, but lemmatized as well, and of other ``reviews`` if they are given."""
+    labelled = with_labels(training_reviews(tables) if reviews is None else reviews)
+    return Preparer(tables.stop_words, tables.lemma_forms).add(labelled, clean_text(F.col("combined_text")), *measures)

@@ -5,32 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.english import clause_tokens
 from starsift.operators import opinions, word_classes
 from starsift.operators.preparation import with_labels
 from starsift.operators.sampling import class_sizes
-from starsift.session import materialize, spread
+from starsift.plans.common import training_reviews
+from starsift.session import materialize
 from starsift.sources.tables import Tables
 
 
-def _tagged_reviews(tables: Tables) -> DataFrame:
+def _tokenized_reviews(tables: Tables) -> DataFrame:
     # The summary is a clause of its own.
-    labelled = with_labels(spread(tables.read("training_reviews")), separator="\n")
-    tokenized = word_classes.with_clause_tokens(labelled, F.col("combined_text"), tables.stop_words)
-    tokenized = materialize(tokenized.select("row_id", "sentiment", "tokens", "is_stop"))
-    return word_classes.with_word_classes(tokenized, word_classes.train_tagger(tokenized))
+    labelled = with_labels(training_reviews(tables), separator="\n")
+    return materialize(labelled.select("row_id", "sentiment", clause_tokens(F.col("combined_text")).alias("tokens")))
 
 
 def contextual_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's words but for stop words, with the word class and base form that their context suggests."""
-    kept = map(word_classes.without_stop_words, ("tokens", "word_classes", "base_forms"))
-    tagged = _tagged_reviews(Tables(spark, data_dir))
-    return tagged.select("row_id", *kept).toDF("row_id", "tokens", "word_classes", "lemmas")
+    tables = Tables(spark, data_dir)
+    reviews = _tokenized_reviews(tables)
+    tagger = word_classes.train_tagger(reviews, tables.stop_words)
+    tagged = word_classes.with_word_classes(reviews, tagger, tables.stop_words)
+    return tagged.select("row_id", "tokens", "word_classes", "lemmas")
 
 
 def contextual_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's polarity by word sense, words of degree and negation, and the opinions that it rests on."""
     tables = Tables(spark, data_dir)
-    reviews = opinions.with_senses(_tagged_reviews(tables))
-    reviews = materialize(reviews.select("row_id", "sentiment", "tokens", "senses"))
+    tokenized = _tokenized_reviews(tables)
+    reviews = opinions.with_senses(tokenized, word_classes.train_tagger(tokenized, tables.stop_words))
+    reviews = materialize(reviews.drop("tokens"))
     lexicon = opinions.learn_lexicon(reviews, class_sizes(with_labels(tables.read("training_reviews"))))
     return opinions.with_opinions(reviews, lexicon).select("row_id", "polarity", "opinions")

@@ -19,7 +19,7 @@ from starsift.operators.features import (
     vector_entries,
     with_scaled,
 )
-from starsift.operators.preparation import with_labels, with_ngrams, with_polarity, with_text_stats
+from starsift.operators.preparation import LEMMA_COUNT, TEXT_STATS, lemma_runs, with_labels, word_polarity
 from starsift.plans.common import save_table, training_lemmas
 from starsift.session import materialize
 from starsift.sources.exports import export_csv, export_json, with_plain_vector
@@ -34,23 +34,24 @@ def hashed_reviews(
 
     The text is prepared once, here. Fitting, predicting and measuring all read these narrow rows.
     """
-    prepared = with_text_stats(training_lemmas(tables, reviews)).withColumn("lemma_count", F.array_size("lemmas"))
     columns = ["row_id", "sentiment", *features.inputs, *keep]
+    measures = [space.term_counts() for space in features.spaces]
+    measures += [measure for measure in (TEXT_STATS, LEMMA_COUNT) if measure.columns.keys() & columns]
     if "polarity" in columns:
-        prepared = with_polarity(prepared, tables.polarity_words)
-    return materialize(features.count(prepared).select(*columns))
+        measures.append(word_polarity(tables.polarity_words))
+    return materialize(training_lemmas(tables, *measures, reviews=reviews).select(*columns))
 
 
 def hashed_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each review's lemma pairs fall in each of 5,000 hash buckets."""
-    counted = BIGRAMS.count(training_lemmas(Tables(spark, data_dir)))
+    counted = training_lemmas(Tables(spark, data_dir), BIGRAMS.term_counts())
     entries = vector_entries(counted, ["row_id"], "bucket", term_count=BIGRAMS.counts)
     return entries.withColumn("term_count", F.col("term_count").cast("int"))
 
 
 def fit_bigram_idf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the inverse document frequency of every bigram bucket."""
-    fitted = BIGRAMS.document_frequencies(BIGRAMS.count(training_lemmas(Tables(spark, data_dir))))
+    fitted = BIGRAMS.document_frequencies(training_lemmas(Tables(spark, data_dir), BIGRAMS.term_counts()))
     buckets = np.arange(BIGRAMS.buckets, dtype=np.int32)
     weights = pa.table({"bucket": buckets, "doc_freq": fitted.per_bucket, "idf": fitted.idf})
     return save_table(spark.createDataFrame(weights), output, "idf")
@@ -82,21 +83,23 @@ def combined_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_frequent_terms(spark: SparkSession, data_dir: str, min_reviews: int = 5, size: int = 5_000) -> DataFrame:
     """A vocabulary of the most used lemmas and lemma pairs."""
-    paired = with_ngrams(training_lemmas(Tables(spark, data_dir)), 2, "bigrams")
-    return vocabulary.frequent_terms(paired, F.concat("lemmas", "bigrams"), min_reviews, size)
+    tallied = training_lemmas(Tables(spark, data_dir), vocabulary.term_tallies(UNIGRAMS.length, BIGRAMS.length))
+    return vocabulary.frequent_terms(tallied, min_reviews, size)
 
 
 def top_bigrams_by_class(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
     """The lemma pairs that weigh most in each class, as readable terms."""
     tables = Tables(spark, data_dir)
-    paired = with_ngrams(training_lemmas(tables), 2, "bigrams")
-    leaders = vocabulary.top_terms_by_class(paired, F.col("bigrams"), tables.read("training_reviews").count(), count)
+    tallied = training_lemmas(tables, vocabulary.term_tallies(BIGRAMS.length))
+    leaders = vocabulary.top_terms_by_class(tallied, tables.read("training_reviews").count(), count)
     return leaders.select("sentiment", "place", F.col("term").alias("bigram"), "occurrences", "doc_freq", "weight")
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct lemmas and pairs share a hash bucket, to tell if there are enough buckets."""
-    return vocabulary.bucket_load(training_lemmas(Tables(spark, data_dir)), [UNIGRAMS, BIGRAMS])
+    spaces = [UNIGRAMS, BIGRAMS]
+    terms = [lemma_runs(space.length, space.name) for space in spaces]
+    return vocabulary.bucket_load(training_lemmas(Tables(spark, data_dir), *terms), spaces)
 
 
 def export_training_splits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.json import field_count
 from starsift.operators import merging
+from starsift.operators.preparation import LEMMAS, PROCESSED_TEXT
 from starsift.plans.common import log, report, save_table, training_lemmas
 from starsift.schema import REVIEW_COLUMNS
 from starsift.session import materialize, spread
@@ -45,7 +46,7 @@ def csv_to_labelled_table(
 ) -> DataFrame:
     """Turn CSV review files into the labelled, cleaned and lemmatized table that training starts from."""
     tables = Tables(spark, data_dir)
-    prepared = training_lemmas(tables, _csv_reviews(tables, source))
+    prepared = training_lemmas(tables, PROCESSED_TEXT, LEMMAS, reviews=_csv_reviews(tables, source))
     columns = ["file_id", "reviewer_id", "asin", "sentiment", "processed_text", "lemmas"]
     labelled = save_table(prepared.select(*columns), output, "labelled")
     empty = F.count_if(F.size("lemmas") == 0).alias("without_lemmas")

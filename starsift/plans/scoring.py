@@ -11,15 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import argmax
 from starsift.functions.labels import CLASSES, STORED_LABELS, UNRATED, class_name, rating_class
 from starsift.functions.text import tokenize
 from starsift.operators import classifiers, merging
 from starsift.operators.classifiers import SentimentModel, TrainingSet
 from starsift.operators.dashboards import label_counts
-from starsift.operators.features import BIGRAM_FEATURES
-from starsift.operators.preparation import with_lemmas
-from starsift.operators.scoring import guarded_scores
-from starsift.plans.common import log, save_table, training_lemmas
+from starsift.operators.features import BIGRAM_FEATURES, BIGRAMS
+from starsift.operators.preparation import Preparer
+from starsift.operators.scoring import class_probabilities, guarded_scores
+from starsift.plans.common import log, save_table, training_lemmas, training_reviews
 from starsift.plans.features import hashed_reviews
 from starsift.plans.training import save_and_reload
 from starsift.schema import SCORE_COLUMNS
@@ -33,7 +34,7 @@ def score_reviews(
     """Score the body of every training review and write the result: sentiment, probability, polarity."""
     tables = Tables(spark, data_dir)
     scorer = tables.scorer(model)
-    reviews = spread(tables.read("training_reviews")).select("row_id", "review_text")
+    reviews = training_reviews(tables).select("row_id", "review_text")
     return save_table(scorer.score(reviews).drop("review_text"), output, "scores")
 
 
@@ -56,14 +57,15 @@ def prepare_serving_features(
 def check_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's class probabilities for uncleaned text, beside the label that the stars give."""
     tables = Tables(spark, data_dir)
-    model = tables.serving_model()
-    reviews = with_lemmas(spread(tables.read("training_reviews")), tables.lemma_forms, tokenize(F.col("review_text")))
-    return model.with_probabilities(reviews, "lemmas").select(
+    margins = tables.serving_model().margins()
+    preparer = Preparer(lemma_forms=tables.lemma_forms)
+    prediction, probabilities = argmax(F.col("margins")), class_probabilities(F.col("margins"))
+    return preparer.add(training_reviews(tables), tokenize(F.col("review_text")), margins).select(
         "row_id",
         rating_class(F.col("overall")).alias("expected_label"),
-        "prediction",
-        class_name(F.col("prediction"), CLASSES).alias("sentiment"),
-        *[F.col("probabilities")[index].alias(f"p_{label}") for index, label in enumerate(STORED_LABELS)],
+        prediction.alias("prediction"),
+        class_name(prediction, CLASSES).alias("sentiment"),
+        *[probability.alias(f"p_{label}") for label, probability in zip(STORED_LABELS, probabilities)],
     )
 
 
@@ -125,7 +127,8 @@ def retrain_and_score_store(
 
     target, reviews = tables.store_to_change(store)
     scores = guarded_scores(F.col("review_text"), F.lower("predicted"), F.col("probability"))
-    scored = reloaded.predict(training_lemmas(tables, spread(reviews))).withColumns(scores)
+    counted = training_lemmas(tables, BIGRAMS.term_counts(), reviews=spread(reviews))
+    scored = reloaded.predict(counted).withColumns(scores)
     return target.replace(scored.select(*reviews.columns, "probability")).select("review_id", *scores)
 
 

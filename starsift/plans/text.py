@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import date_parts
-from starsift.functions.text import clean_text, split_words
+from starsift.functions.text import clean_text
 from starsift.operators import preparation, spelling
-from starsift.plans.common import training_lemmas, training_words
-from starsift.session import spread
+from starsift.operators.preparation import LEMMA_COUNT, LEMMAS, PROCESSED_TEXT, REMOVED, TEXT_STATS, Preparer
+from starsift.plans.common import training_lemmas, training_reviews, training_words
 from starsift.sources.tables import Tables
 
 
@@ -21,21 +21,21 @@ def label_reviews(spark: SparkSession, data_dir: str, separator: str = "") -> Da
 
 def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each body in lower case, without markup, punctuation, line feeds and words with digits."""
-    reviews = spread(Tables(spark, data_dir).read("training_reviews"))
+    reviews = training_reviews(Tables(spark, data_dir))
     return reviews.select("row_id", clean_text(F.col("review_text")).alias("cleaned_text"))
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned body without its stop words, and how many of them it had."""
     tables = Tables(spark, data_dir)
-    reviews = preparation.with_words(spread(tables.read("training_reviews")), "review_text", tables.stop_words)
-    removed = F.size(split_words(F.col("cleaned_text"))) - F.size("words")
-    return reviews.select("row_id", "processed_text", removed.alias("removed"))
+    cleaned = clean_text(F.col("review_text"))
+    reviews = Preparer(tables.stop_words).add(training_reviews(tables), cleaned, PROCESSED_TEXT, REMOVED)
+    return reviews.select("row_id", "processed_text", "removed")
 
 
 def lemmatize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's tokens and their base forms, with the length of both lists."""
-    return preparation.with_tokens(training_lemmas(Tables(spark, data_dir))).select(
+    return preparation.with_tokens(training_lemmas(Tables(spark, data_dir), PROCESSED_TEXT, LEMMAS)).select(
         "row_id",
         "tokens",
         "lemmas",
@@ -46,21 +46,20 @@ def lemmatize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_bigrams(spark: SparkSession, data_dir: str, length: int = 2) -> DataFrame:
     """Each review's runs of adjacent lemmas, which are the terms that the classifier sees."""
-    lemmas = training_lemmas(Tables(spark, data_dir))
-    return preparation.with_ngrams(lemmas, length, "bigrams").select("row_id", "bigrams")
+    paired = training_lemmas(Tables(spark, data_dir), preparation.lemma_runs(length, "bigrams"))
+    return paired.select("row_id", "bigrams")
 
 
 def review_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's mean word polarity, with simple negation, and the number of words it rests on."""
     tables = Tables(spark, data_dir)
-    scored = preparation.with_polarity(training_words(tables), tables.polarity_words)
+    scored = training_words(tables, preparation.word_polarity(tables.polarity_words))
     return scored.select("row_id", "matches", "polarity")
 
 
 def review_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length and the word count of each prepared text."""
-    words = training_words(Tables(spark, data_dir))
-    return preparation.with_text_stats(words).select("row_id", "review_len", "word_count")
+    return training_words(Tables(spark, data_dir), TEXT_STATS).select("row_id", "review_len", "word_count")
 
 
 def review_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,31 +71,31 @@ def review_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def misspelled_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each review that are neither in the dictionary nor in the domain vocabulary."""
     tables = Tables(spark, data_dir)
-    checked = spelling.with_misspellings(training_words(tables), tables.dictionary)
+    checked = spelling.with_misspellings(training_words(tables, spelling.unknown_words(tables.dictionary)))
     return checked.select("row_id", "misspelled", "misspelled_count")
 
 
 def misspelling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown words ranked by the reviews that hold them, to show what the domain vocabulary lacks."""
     tables = Tables(spark, data_dir)
-    return spelling.misspelling_totals(training_words(tables), tables.dictionary)
+    return spelling.misspelling_totals(training_words(tables, spelling.unknown_words(tables.dictionary)))
 
 
 def lemma_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """A check on text preparation: how many reviews still have lemmas after it."""
-    return preparation.lemma_coverage(training_lemmas(Tables(spark, data_dir)), F.array_size("lemmas"))
+    return preparation.lemma_coverage(training_lemmas(Tables(spark, data_dir), LEMMA_COUNT))
 
 
 def empty_lemma_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews of which text preparation leaves nothing, with their raw text."""
-    tokenized = preparation.with_tokens(training_words(Tables(spark, data_dir)))
-    empty = preparation.without_lemmas(tokenized)
+    prepared = training_lemmas(Tables(spark, data_dir), PROCESSED_TEXT, LEMMA_COUNT)
+    empty = preparation.with_tokens(preparation.without_lemmas(prepared))
     return empty.select("row_id", "reviewer_id", "review_text", "summary", "tokens")
 
 
 def complete_reviews_by_class(spark: SparkSession, data_dir: str, sentiment: str | None = None) -> DataFrame:
     """The prepared rated reviews that lack no value: of all classes, or of the one named in ``sentiment``."""
-    prepared = training_words(Tables(spark, data_dir))
+    prepared = training_words(Tables(spark, data_dir), PROCESSED_TEXT)
     if sentiment:
         complete = preparation.complete_reviews_per_class(prepared)[sentiment]
     else:
@@ -107,7 +106,7 @@ def complete_reviews_by_class(spark: SparkSession, data_dir: str, sentiment: str
 def class_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, text length and polarity of the training data by year and class."""
     tables = Tables(spark, data_dir)
-    measured = preparation.with_text_stats(preparation.with_polarity(training_words(tables), tables.polarity_words))
+    measured = training_words(tables, TEXT_STATS, preparation.word_polarity(tables.polarity_words))
     means = [F.avg(name).alias(f"mean_{name}") for name in ("review_len", "word_count", "polarity")]
     dated = measured.withColumns(date_parts(F.col("review_time")))
     return dated.groupBy("date_year", "sentiment").agg(F.count("*").alias("reviews"), *means)

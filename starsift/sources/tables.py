@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.operators.preparation import Preparer
 from starsift.operators.scoring import ModelNotFoundError, Scorer, ServingModel
 from starsift.operators.word_tables import WordTable
 from starsift.schema import TABLES
@@ -108,9 +109,5 @@ class Tables:
         The latter was trained on lemmas, and so it is given lemmas.
         """
         weights = for_serving(load_model(Folder(self.spark, model))) if model else self.serving_model()
-        return Scorer(
-            weights,
-            self.stop_words,
-            polarity_words=self.polarity_words if polarity else None,
-            lemma_forms=self.lemma_forms if model else None,
-        )
+        preparer = Preparer(self.stop_words, self.lemma_forms if model else None)
+        return Scorer(weights, preparer, self.polarity_words if polarity else None)

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import random
 import string
 import time
 import unicodedata
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import date_parts
 from starsift.functions.display import polarity_text
 from starsift.functions.labels import STORED_LABELS, class_name, training_label
-from starsift.functions.text import clean_text, split_words
-from starsift.operators.features import BIGRAMS, vector_entries
+from starsift.functions.text import clean_text
+from starsift.operators.features import BIGRAMS, UNIGRAMS, TermSpace, vector_entries
+from starsift.operators.preparation import LEMMAS, Preparer, lemma_runs, word_polarity
+from starsift.operators.vocabulary import term_tallies
+from starsift.operators.word_batches import WordBatch
 from starsift.operators.word_tables import WordTable
 from tests.support import applied
 
@@ -68,7 +74,12 @@ def test_cleaning_and_splitting_agree_with_a_plain_scan(spark, chance):
     texts = ["".join(chance.choices(PIECES, k=chance.randrange(25))) for _ in range(400)]
     expected = [_cleaned_by_scanning(text) for text in texts]
     assert applied(spark, clean_text, texts) == expected
-    assert applied(spark, split_words, expected) == [text.split() for text in expected]
+    assert WordBatch.of(pa.array(expected)).lists().to_pylist() == [text.split() for text in expected]
+
+
+def test_texts_are_split_at_all_white_space_and_nothing_else():
+    texts = [f"a{chr(code)}b" for code in range(0x3100)]
+    assert WordBatch.of(pa.array(texts)).lists().to_pylist() == [text.split() for text in texts]
 
 
 def test_long_texts_of_unclosed_markup_are_cleaned_whole_and_quickly(spark):
@@ -100,23 +111,51 @@ def test_polarity_is_shown_with_two_decimals(spark):
 
 def test_word_pairs_fall_in_the_buckets_that_saved_models_expect(spark):
     texts = spark.createDataFrame([(["great", "cable"],), (["not", "good"],), (["alone"],)], "lemmas array<string>")
-    entries = vector_entries(BIGRAMS.count(texts), [], "bucket", uses=BIGRAMS.counts)
+    counted = Preparer().add(texts, F.col("lemmas"), BIGRAMS.term_counts())
+    entries = vector_entries(counted, [], "bucket", uses=BIGRAMS.counts)
     assert sorted(entries.collect()) == [(133, 1.0), (4426, 1.0)]
 
 
-@pytest.mark.parametrize(
-    ("padding", "max_words"), [(0, 5_000), (1_000, 5_000), (1_000, 10)], ids=["inline", "broadcast", "joined"]
-)
-def test_word_tables_of_every_size_give_the_same_answers(spark, padding, max_words):
-    entries = [("was", "be"), ("cables", "cable"), *((f"word{index}", "word") for index in range(padding))]
-    table = WordTable(spark.createDataFrame(entries, "token string, lemma string"), "token", "lemma", max_words)
-    texts = [["was", "new", "was", "new"], [], ["", "cables"], ["was"] * 500, []]
-    frame = spark.createDataFrame(list(enumerate(texts)), "id int, words array<string>")
+@pytest.mark.parametrize("space", [UNIGRAMS, BIGRAMS, TermSpace("trigram", 3, 7)], ids=lambda space: space.name)
+def test_term_counts_equal_those_of_mllib(spark, setting, space):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    chance = random.Random(1)
+    words = ["".join(chance.choices("abéЖ語👍", k=length)) for length in (*range(12), 3_000)]
+    texts = [(chance.choices(words, k=chance.randrange(9)),) for _ in range(200)]
+    frame = spark.createDataFrame([*[([],)] * 40, *texts], "lemmas array<string>").coalesce(2)
+
+    ours = Preparer().add(frame, F.col("lemmas"), space.term_counts())
+    theirs = PipelineModel(space.hashing()).transform(frame)
+
+    assert ours.select(space.counts).collect() == theirs.select(space.counts).collect()
+
+
+def test_terms_never_span_two_texts_and_are_told_apart_by_spelling_alone(spark):
+    frame = spark.createDataFrame([(["a", "b", "a b"],), (["c"],), (None,)], "words array<string>").coalesce(1)
+    rows = Preparer().add(frame, F.col("words"), lemma_runs(2, "pairs"), term_tallies(1, 2)).collect()
+
+    assert [row.pairs for row in rows] == [["a b", "b a b"], [], []]
+    assert [dict(zip(row.terms, row.uses)) for row in rows] == [{"a": 1, "b": 1, "a b": 2, "b a b": 1}, {"c": 1}, {}]
+
+
+@pytest.mark.parametrize("max_words", [100, 2, 0], ids=["broadcast", "mixed", "joined"])
+def test_word_tables_of_every_size_give_the_same_answers(spark, max_words):
+    def table(rows: list[tuple], *columns: str) -> WordTable:
+        return WordTable(spark.createDataFrame(rows, columns).coalesce(1), *columns, max_words=max_words)
+
+    stop_words = table([("the",), ("the",)], "word")
+    lemma_forms = table([("was", "be"), ("cables", "cable"), ("be", "the")], "token", "lemma")
+    scores = table([("good", 0.5), ("plain", 0.0), ("bad", -1.0)], "token", "score")
+    texts = ["the cables was not", "good … plain", "", "not the good", None, "was " * 500]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1)
 
-    frame = table.lookup(frame, F.col("words"), "lemmas", keep_unlisted=True)
-    frame = table.drop_listed(frame, F.col("words"), "unlisted")
+    prepared = Preparer(stop_words, lemma_forms).add(frame, F.col("text"), LEMMAS, word_polarity(scores))
 
-    assert [row[2:] for row in sorted(frame.collect())] == [
-        ([dict(entries).get(word, word) for word in text], [word for word in text if word not in dict(entries)])
-        for text in texts
+    assert [row[2:] for row in sorted(prepared.collect())] == [
+        (["cable", "be", "not"], 0, 0.0),
+        (["good", "plain"], 2, 0.25),
+        ([], 0, 0.0),
+        (["not", "good"], 1, -0.5),
+        ([], 0, 0.0),
+        (["be"] * 500, 0, 0.0),
     ]

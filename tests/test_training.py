@@ -9,6 +9,7 @@ from statistics import fmean
 import numpy as np
 import pyarrow.csv
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IDF
@@ -17,6 +18,8 @@ from starsift.operators import classifiers, selection
 from starsift.operators.classifiers import TrainingSet
 from starsift.operators.evaluation import METRICS, metrics
 from starsift.operators.features import BIGRAM_FEATURES, BIGRAMS
+from starsift.operators.preparation import Preparer
+from starsift.operators.scoring import class_probabilities
 from starsift.plans import features, features_sql, holdout, scoring, training
 from starsift.sources.folders import Folder
 from starsift.sources.models import load_model
@@ -187,8 +190,8 @@ def test_a_new_serving_table_scores_unseen_reviews(spark, corpus_dir, tables):
 
 def test_imported_mllib_models_give_the_same_probabilities(spark, tmp_path):
     texts = [(["great", "cable"], 0.0), (["plain", "cable", "great"], 1.0), (["not", "good", "not", "good"], 2.0)]
-    frame = spark.createDataFrame(texts, "words array<string>, label double").coalesce(1)
-    counted = BIGRAMS.count(frame, "words")
+    frame = spark.createDataFrame(texts, "lemmas array<string>, label double").coalesce(1)
+    counted = PipelineModel(BIGRAMS.hashing()).transform(frame)
     idf = IDF(inputCol=BIGRAMS.counts, outputCol="features").fit(counted)
     classifier = LogisticRegression(regParam=0.1).fit(idf.transform(counted))
     idf.save(f"{tmp_path}/idf")
@@ -196,9 +199,10 @@ def test_imported_mllib_models_give_the_same_probabilities(spark, tmp_path):
 
     training.import_serving_model(spark, str(tmp_path), f"{tmp_path}/idf", f"{tmp_path}/classifier")
 
-    ours = Tables(spark, str(tmp_path)).serving_model().with_probabilities(frame).collect()
+    measured = Preparer().add(frame, frame["lemmas"], Tables(spark, str(tmp_path)).serving_model().margins())
+    ours = measured.select(*class_probabilities(measured["margins"])).collect()
     theirs = classifier.transform(idf.transform(counted)).collect()
-    assert np.allclose([row.probabilities for row in ours], [row.probability for row in theirs])
+    assert np.allclose(ours, [row.probability for row in theirs])
 
 
 def test_exported_splits_hold_every_copy_with_its_vector_and_no_text(spark, corpus_dir, tmp_path):

@@ -24,6 +24,11 @@ def argmax(values: Column) -> Column:
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
 
 
+def count_below(values: Column, bound: Column) -> Column:
+    """How many of ``values`` lie below ``bound``. Unlike ``filter``, which is interpreted, this is compiled."""
+    return (F.array_position(F.sort_array(F.array_append(values, bound)), bound) - 1).cast("int")
+
+
 def count_up_to(count: Column) -> Column:
     """The numbers from 1 to ``count``; none if it is 0."""
     return F.slice(F.sequence(F.lit(0), count), 2, count)
@@ -45,5 +50,5 @@ def vector_values(vector: Column) -> Column:
 
 def vector_indices(vector: Column) -> Column:
     """The ascending indices that belong to :func:`vector_values`."""
-    dense_indices = F.transform(vector_values(vector), lambda _, index: index)
+    dense_indices = F.sequence(F.lit(0), F.size(vector_values(vector)) - 1)
     return F.coalesce(F.unwrap_udt(vector)["indices"], dense_indices)

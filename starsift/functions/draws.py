@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import array_literal
+from starsift.functions.arrays import array_literal, count_below
 
 SEED = 42
 DOUBLE_BITS = 53
@@ -53,5 +53,4 @@ def poisson(mean: float, purpose: str, seed: int, *key: Column) -> Column:
         angle = uniform(f"{purpose} angle", seed, *key) * math.tau
         normal = F.sqrt(F.log1p(-draw) * -2) * F.cos(angle)
         return F.rint(normal * math.sqrt(mean) + mean).cast("int")
-    ranked = F.sort_array(F.array_append(array_literal(poisson_bounds(mean), "double"), draw))
-    return (F.array_position(ranked, draw) - 1).cast("int")
+    return count_below(array_literal(poisson_bounds(mean), "double"), draw)

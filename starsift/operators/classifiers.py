@@ -26,8 +26,10 @@ MAX_ITERATIONS = 100
 MAX_DEPTH = 5
 FOREST_TREES = 50
 BOOSTED_TREES = 10
-# Learners pass over their rows many times, and a pass over fewer than this is quicker than starting its task.
-MIN_ROWS_PER_TASK = 30_000
+# Learners pass over their rows many times. Starting a task costs as much as so many rows of one such pass.
+LINEAR_ROWS_PER_TASK_START = 15_000
+TREE_ROWS_PER_TASK_START = 2_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 def logistic_regression(penalty: float = PENALTY) -> Learner:
@@ -151,14 +153,20 @@ class TrainingSet:
 
     def fit(self, learner: Learner) -> SentimentModel:
         """Fit one of this module's learners, or any MLlib classifier that takes row weights."""
-        examples = self.examples.coalesce(math.ceil(self.rows / MIN_ROWS_PER_TASK))
         if isinstance(learner, Estimator):
             estimator = learner.copy().setFeaturesCol(self.features.vector).setWeightCol("weight")
+            examples = self._in_few_tasks(LINEAR_ROWS_PER_TASK_START)
             classifier = estimator.fit(examples.select(self.features.vector, "label", "weight"))
         elif len(self.features.inputs) == 1:
+            examples = self._in_few_tasks(TREE_ROWS_PER_TASK_START)
             classifier = learner.fit(examples, self.features.spaces[0], len(self._classes))
         else:
             raise ValueError("Trees learn from the terms of one space, without further features")
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=self._classes)
         stages = [*self.features.hashing(), *self._weighting.stages, classifier, naming]
         return SentimentModel(PipelineModel(stages))
+
+    def _in_few_tasks(self, rows_per_task_start: int) -> DataFrame:
+        """The examples in so many tasks that starting all takes as long as running one, which is quickest."""
+        tasks = max(math.sqrt(self.rows / rows_per_task_start), self.rows / MAX_ROWS_PER_TASK)
+        return self.examples.coalesce(math.ceil(tasks))

@@ -5,13 +5,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import display
 from starsift.functions.labels import sentiment_counts
 from starsift.operators.products import named_product_counts
 from starsift.operators.ranking import number_rows, slice_rows, top
+from starsift.session import run_side_by_side
 
 # The positions that the dashboard can sort by, and the column behind each.
 SORT_ORDERS = {
@@ -91,25 +94,18 @@ def paginate(reviews: DataFrame, per_page: int) -> DataFrame:
 def sort_positions(reviews: DataFrame) -> DataFrame:
     """Every review's position in each of the dashboard's sort orders; nulls first, ties by arrival.
 
-    The orders are laid end to end and numbered by one range sort, so each value is shuffled once.
+    Each order is a range sort of its own column and the id. The sorts run side by side.
     """
 
-    def sort_key(order: int, column: str) -> Column:
-        text, number = F.lit(None).cast("string"), F.lit(None).cast("double")
-        if column == "polarity":
-            # Adding zero turns -0.0 into 0.0.
-            number = F.col(column) + 0.0
-        else:
-            text = F.col(column)
-        return F.struct(F.lit(order).alias("order"), text.alias("text"), number.alias("number"))
-
-    keys = F.array(*[sort_key(order, column) for order, column in enumerate(SORT_ORDERS.values())])
-    stacked = reviews.select("review_id", F.inline(keys))
-    numbered = number_rows(stacked, ["order", "text", "number", "review_id"], total="rows", drop=["text", "number"])
-    position = F.col("place") - F.col("order") * F.expr(f"rows div {len(SORT_ORDERS)}")
-    return numbered.groupBy("review_id").agg(
-        *[F.max(F.when(F.col("order") == order, position)).alias(name) for order, name in enumerate(SORT_ORDERS)]
-    )
+    def positions(name: str) -> DataFrame:
+        column = SORT_ORDERS[name]
+        # Adding zero turns -0.0 into 0.0.
+        key = F.col(column) + 0.0 if column == "polarity" else F.col(column)
+        return number_rows(reviews.select("review_id", key.alias("key")), ["key", "review_id"], name, drop=["key"])
+
+    per_order = run_side_by_side(reviews.sparkSession, positions, SORT_ORDERS, at_once=len(SORT_ORDERS))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), per_order)
+    return stacked.groupBy("review_id").agg(*[F.max(name).alias(name) for name in SORT_ORDERS])
 
 
 def feed(reviews: DataFrame, polls: int, visible: int) -> DataFrame:

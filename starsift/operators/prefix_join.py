@@ -16,18 +16,22 @@ ones packed, into tiles of bounded size. No pair within the budgets is lost on t
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import array_literal, array_sum
+from starsift.functions.arrays import count_below
 from starsift.operators.joins import join_lookup
 from starsift.operators.sampling import union_all
-from starsift.operators.tiles import DECIMALS, close_pairs
+from starsift.operators.tiles import close_pairs
 from starsift.session import materialize
 
 # Filing a vector once more costs about as much as this many comparisons.
 COMPARISONS_PER_FILING = 5_000
 MAX_SHARED_BUCKETS = 5
+
+# Budgets are stretched by this much, so that rounding can add a filing but never lose one.
+BUDGET_MARGIN = 1e-4
 TILE_SIDE = 5_000
 # Groups smaller than this share a tile, since starting one costs more than comparing so few.
 MIN_TILE_VECTORS = 300
@@ -35,40 +39,38 @@ MIN_TILE_VECTORS = 300
 
 def mass(values: Column) -> Column:
     """The squared length of a vector with these values."""
-    return array_sum(F.transform(values, lambda value: value * value))
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
 
 
-def _rarity_order(vectors: DataFrame) -> Column:
-    """An array that gives each bucket's place from rare to common. It has one element per bucket."""
+def _rarity_order(vectors: DataFrame) -> np.ndarray:
+    """Each bucket's place from rare to common."""
     counts = vectors.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().toArrow()
     buckets = counts["bucket"].to_numpy()
     places = np.zeros(buckets.max(initial=0) + 1, dtype=int)
     places[buckets[np.lexsort((buckets, counts["count"].to_numpy()))]] = np.arange(len(buckets))
-    return array_literal(places.tolist(), "int")
+    return places
 
 
 def _rarest_first(vectors: DataFrame) -> DataFrame:
-    """The vectors with their buckets in rarity order, where ``mass_before[i]`` is the mass of the first i."""
-    places = _rarity_order(vectors)
-
-    def entry(bucket: Column, value: Column) -> Column:
-        return F.struct(F.get(places, bucket), bucket.alias("bucket"), value.alias("value"))
+    """The vectors with their buckets in rarity order, and in ``running_mass`` the mass up to each of them."""
+    places, names = _rarity_order(vectors), ["buckets", "values", "running_mass"]
 
-    def extended(sums: Column, value: Column) -> Column:
-        return F.concat(sums, F.array(F.element_at(sums, -1) + value * value))
+    def reorder(bucket_lists: pa.Array, value_lists: pa.Array) -> pa.Array:
+        lengths = bucket_lists.value_lengths().to_numpy()
+        starts, owners = np.append(0, lengths.cumsum()), np.repeat(np.arange(len(lengths)), lengths)
+        buckets, values = bucket_lists.flatten().to_numpy(), value_lists.flatten().to_numpy()
+        order = np.argsort(owners * len(places) + places[buckets])
+        overall = np.append(0, np.cumsum(values[order] ** 2, dtype=np.longdouble))
+        columns = [buckets[order], values[order], (overall[1:] - overall[starts[owners]]).astype(float)]
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(starts, column) for column in columns], names)
 
-    return (
-        vectors.withColumn("entries", F.sort_array(F.zip_with("buckets", "values", entry)))
-        .withColumns({"buckets": F.col("entries.bucket"), "values": F.col("entries.value")})
-        .withColumn("mass_before", F.aggregate("values", F.array(F.lit(0.0)), extended))
-        .drop("entries")
-    )
+    reordered = F.arrow_udf(reorder, "buckets array<int>, values array<double>, running_mass array<double>")
+    return vectors.select(*vectors.drop(*names).columns, F.inline(F.array(reordered("buckets", "values"))))
 
 
 def _with_choices(filed: DataFrame) -> DataFrame:
     """Add the number of ``choices`` for the next shared bucket. Sharing no further one is the last choice."""
-    limit = F.col("shared_mass") + F.col("budget") + 10.0**-DECIMALS
-    affordable = F.size(F.filter("mass_before", lambda spent: spent <= limit))
+    affordable = 1 + count_below(F.col("running_mass"), F.col("shared_mass") + F.col("budget") + BUDGET_MARGIN)
     return filed.withColumn("choices", F.greatest(affordable - F.col("next"), F.lit(0)))
 
 

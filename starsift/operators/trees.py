@@ -38,6 +38,9 @@ ALWAYS, NEVER = -1, -2
 # Smaller gains per unit of weight are rounding noise.
 MIN_GAIN = 1e-12
 
+# A task adds up so many facts at once. The more they are, the fewer partial sums it has to pass on.
+FACTS_PER_BATCH = 2_000_000
+
 # For a batch of reviews, what each tree is to learn: a weight per review, and targets by target and review.
 Lessons = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
 
@@ -47,23 +50,38 @@ def _facts(counts: str) -> Column:
         first = F.shiftleft(bucket, COUNT_BITS)
         return F.sequence(first, first + F.least(count.cast("int"), F.lit(2**COUNT_BITS)) - 1)
 
-    per_bucket = F.zip_with(vector_indices(F.col(counts)), vector_values(F.col(counts)), of_bucket)
-    return F.concat(F.flatten(per_bucket), F.array(F.lit(ALWAYS))).alias("facts")
+    buckets, uses = vector_indices(F.col(counts)), vector_values(F.col(counts))
+    # Most reviews repeat no term, and so have one fact per bucket.
+    facts = F.when(F.array_max(uses) > 1, F.flatten(F.zip_with(buckets, uses, of_bucket))).otherwise(
+        F.transform(buckets, lambda bucket: F.shiftleft(bucket, COUNT_BITS))
+    )
+    return F.array_append(facts, ALWAYS).alias("facts")
+
+
+def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(len(each["facts"].values) for each in waiting) >= FACTS_PER_BATCH:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def _descend(facts: pa.Array, questions: np.ndarray, levels: int) -> np.ndarray:
     """By tree and review, the node reached after ``levels`` questions, counted from 0 within its level."""
     review, fact = facts.value_parent_indices().to_numpy(), facts.flatten().to_numpy()
     asked = np.unique(questions)
-    is_asked = np.isin(fact, asked)
+    is_asked = np.isin(fact, asked, kind="table")
     answers = np.zeros((len(asked), len(facts)), dtype=bool)
     answers[asked.searchsorted(fact[is_asked]), review[is_asked]] = True
 
-    node = np.ones((len(questions), len(facts)), dtype=int)
-    for _ in range(levels):
-        question = np.take_along_axis(asked.searchsorted(questions), node, axis=1)
-        node = 2 * node + np.take_along_axis(answers, question, axis=0)
-    return node - 2**levels
+    reviews, nodes = np.arange(len(facts)), np.ones((len(questions), len(facts)), dtype=int)
+    for node, answer_rows in zip(nodes, asked.searchsorted(questions) * len(facts)):
+        for _ in range(levels):
+            node += node + answers.take(answer_rows[node] + reviews)
+    return nodes - 2**levels
 
 
 def _scores(facts: pa.Array, questions: np.ndarray, leaves: np.ndarray) -> np.ndarray:
@@ -81,7 +99,7 @@ def _partial_sums(
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _enlarged(batches):
             encoded = batch["facts"].flatten().dictionary_encode()
             seen, owners = encoded.dictionary.to_numpy(), batch["facts"].value_parent_indices().to_numpy()
             nodes = _descend(batch["facts"], questions, level)

@@ -19,6 +19,9 @@ send_with_tasks(__name__)
 
 HASH_SEED = 42
 
+# Unicode white space but for the plain space, plus the four information separators.
+OTHER_WHITE_SPACE = r"[^\P{Z} ]|[\t-\r\x1c-\x1f\x85]"
+
 
 @dataclass(frozen=True)
 class WordBatch:
@@ -33,7 +36,7 @@ class WordBatch:
     def of(cls, texts: pa.Array) -> WordBatch:
         """The batch of lists of words, or of the non-empty pieces of texts between white space of any script."""
         if texts.type in (pa.string(), pa.large_string()):
-            pieces = cls.of(pc.utf8_split_whitespace(texts))
+            pieces = cls.of(pc.split_pattern(pc.replace_substring_regex(texts, OTHER_WHITE_SPACE, " "), " "))
             return pieces.where(pc.not_equal(pieces.distinct, ""))
         encoded = texts.flatten().dictionary_encode(null_encoding="encode")
         distinct = encoded.dictionary.cast(pa.string())

@@ -26,7 +26,7 @@ def _csv_reviews(tables: Tables, source: str | None) -> DataFrame:
     if source:
         # One task reads a whole file, and should not also have to prepare all its text.
         return csv_files.read_csv_files(tables.spark, source).hint("rebalance")
-    return csv_files.parse_csv_texts(tables.read("csv_files"))
+    return csv_files.parse_csv_texts(spread(tables.read("csv_files")))
 
 
 def review_lines(tables: Tables, source: str | None) -> DataFrame:
@@ -130,7 +130,7 @@ def extend_prediction_log(
 
     extended = prediction_log.PredictionLog(Folder.given_or_scratch(spark, output, "log"))
     new_entries = prediction_log.entries_of_messages(scorer.score(decoded.select("*", prediction_log.omitted_ids())))
-    extended.extend(prediction_log.entries_of_files(old_logs).unionByName(new_entries))
+    extended.extend(prediction_log.entries_of_files(spread(old_logs)).unionByName(new_entries))
     return extended.read()
 
 

@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -33,6 +34,8 @@ MAX_IMBALANCE = 1.5
 # Below this, starting a task costs more than the text in it takes to process.
 MIN_TASK_BYTES = 64 << 10
 
+_CHOOSING_FOLDER = Lock()
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``."""
@@ -49,13 +52,14 @@ def shared_folder(spark: SparkSession) -> str:
     then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="starsift-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="starsift-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

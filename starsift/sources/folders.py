@@ -84,15 +84,19 @@ class Versions:
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
+        self._last_written = 0
 
     def current(self) -> str | None:
         """The path of the version that counts, if any was written."""
-        numbers = self.folder.numbers("version")
-        return f"{self.folder.path}/version={numbers[-1]}" if numbers else None
+        number = self._highest()
+        return f"{self.folder.path}/version={number}" if number else None
 
     def replace(self, write: Writer) -> str:
         """Write the next version and return its path. Until it is complete, the old one counts."""
-        return self.folder.publish(f"version={max(self.folder.numbers('version'), default=0) + 1}", write)
+        number = self._highest() + 1
+        path = self.folder.publish(f"version={number}", write)
+        self._last_written = number
+        return path
 
     def replace_table(self, frame: DataFrame) -> DataFrame:
         """Write ``frame`` as the next version, in Parquet, and return it as read back."""
@@ -103,6 +107,12 @@ class Versions:
         current = self.current()
         return self.folder.spark.read.schema(schema).parquet(*([current] if current else []))
 
+    def _highest(self) -> int:
+        # A stream replaces its result after every batch, and should not list all earlier versions each time.
+        if self._last_written and not (self.folder / f"version={self._last_written + 1}").exists():
+            return self._last_written
+        return max(self.folder.numbers("version"), default=0)
+
 
 class Batches:
     """A table that grows by numbered batches. Writing a number again changes nothing."""

@@ -12,7 +12,7 @@ from starsift.functions.json import parse_object, typed
 from starsift.operators.joins import join_lookup
 from starsift.operators.ranking import number_rows
 from starsift.schema import REVIEW_COLUMNS, REVIEW_FIELDS, ReviewField
-from starsift.session import materialize
+from starsift.session import materialize, spread
 
 GIVEN_ID = ReviewField("given_id", "_id", "bigint")
 FIELDS = {field.column: field for field in (*REVIEW_FIELDS, GIVEN_ID)}
@@ -64,7 +64,7 @@ def validate_files(lines: DataFrame) -> DataFrame:
     bad = ~F.col("is_good")
     without_text = F.col("is_good") & (F.coalesce("review_text", F.lit("")) == "")
     files = materialize(
-        with_review_fields(lines, "line_text", ["review_text"])
+        with_review_fields(spread(lines), "line_text", ["review_text"])
         .groupBy("file_id")
         .agg(
             F.count("*").alias("line_count"),

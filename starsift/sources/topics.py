@@ -12,6 +12,7 @@ from starsift.functions.dates import zoneless_utc
 from starsift.functions.json import single_line
 from starsift.operators.ranking import with_ids_after
 from starsift.schema import TABLES
+from starsift.session import spread
 from starsift.sources.folders import Folder, fingerprint
 from starsift.sources.json_lines import with_review_fields
 from starsift.sources.tables import stream_parquet
@@ -24,7 +25,7 @@ MESSAGE = TABLES["review_messages"]
 
 def lines_as_messages(lines: DataFrame) -> DataFrame:
     """The ``payload`` for each good line, with its ``line_id``. Every field passes through as it is."""
-    good = with_review_fields(lines, "line_text", columns=[]).where("is_good")
+    good = with_review_fields(spread(lines), "line_text", columns=[]).where("is_good")
     return good.select("line_id", single_line(F.col("line_text")).alias("payload"))
 
 

@@ -90,16 +90,16 @@ def latest_reviews(
 ) -> DataFrame:
     """The ``count`` reviews published last, newest first. Only they are scored, and no state is kept."""
     fields = ["asin", "reviewer_id", "review_text", "unix_review_time"]
-    reviews = decode_reviews(messages.select("message_id", "payload"), "payload", fields)
 
     def with_newcomers(shown: DataFrame, batch: DataFrame) -> DataFrame:
-        contenders = batch.unionByName(shown.select(*batch.columns))
-        newest_ids = contenders.select("message_id").distinct().orderBy(F.desc("message_id")).limit(count)
-        newest = contenders.join(F.broadcast(newest_ids), "message_id", "left_semi").distinct()
-        ranked = top(newest, [F.desc("message_id")], count, "slot")
+        good_ids = decode_reviews(batch, "payload", columns=[]).distinct()
+        newest_ids = [row.message_id for row in good_ids.orderBy(F.desc("message_id")).take(count)]
+        newcomers = decode_reviews(batch.where(F.col("message_id").isin(newest_ids)).distinct(), "payload", fields)
+        contenders = newcomers.union(shown.select(*newcomers.columns)).distinct()
+        ranked = top(contenders, [F.desc("message_id")], count, "slot")
         return scorer.score(ranked).select(*ranked.columns, "predicted_sentiment")
 
-    return _revise(reviews, "append", with_newcomers, LATEST_REVIEWS, folder, every)
+    return _revise(messages.select("message_id", "payload"), "append", with_newcomers, LATEST_REVIEWS, folder, every)
 
 
 def product_windows(

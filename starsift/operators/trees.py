@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCol
@@ -41,6 +42,12 @@ MIN_GAIN = 1e-12
 # A task adds up so many facts at once. The more they are, the fewer partial sums it has to pass on.
 FACTS_PER_BATCH = 2_000_000
 
+# No group adds up the partial sums of more tasks than this. Those of more are added up in stages.
+TASKS_PER_GROUP = 16
+
+# For the reviews at a node that have each of some facts: their weight, then each weighted target, fact after fact.
+PARTIAL_SUMS = "tree bigint, node bigint, facts array<int>, sums array<double>"
+
 # For a batch of reviews, what each tree is to learn: a weight per review, and targets by target and review.
 Lessons = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
 
@@ -91,9 +98,9 @@ def _scores(facts: pa.Array, questions: np.ndarray, leaves: np.ndarray) -> np.nd
 
 
 def _partial_sums(
-    rows: DataFrame, lessons: Lessons, sums: list[str], questions: np.ndarray, level: int, choices: np.ndarray | None
+    rows: DataFrame, lessons: Lessons, questions: np.ndarray, level: int, choices: np.ndarray | None
 ) -> DataFrame:
-    """Per batch, ``tree``, ``node`` and ``fact``: the ``sums`` of the weight and of each weighted target.
+    """The :data:`PARTIAL_SUMS` of each batch for each node of the ``level``, and the ``task`` that made them.
 
     If ``choices`` lists some buckets by tree and node, facts about the others are left out.
     """
@@ -112,31 +119,46 @@ def _partial_sums(
                 totals = np.array([np.bincount(cell, amount[review]) for amount in (weights, *(weights * targets))])
                 filled = np.flatnonzero(totals[0])
                 node, fact = np.divmod(filled, len(seen))
-                columns = [np.full_like(node, tree), node + 2**level, seen[fact], *np.take(totals, filled, axis=1)]
-                yield pa.record_batch(columns, ["tree", "node", "fact", *sums])
+                present, starts = np.unique(node, return_index=True)
+                offsets = np.append(starts, len(filled))
+                facts = pa.ListArray.from_arrays(offsets, seen[fact])
+                sums = pa.ListArray.from_arrays(offsets * len(totals), totals.T[filled].ravel())
+                columns = [np.full_like(present, tree), present + 2**level, facts, sums]
+                yield pa.record_batch(columns, ["tree", "node", "facts", "sums"])
+
+    return rows.mapInArrow(add_up, PARTIAL_SUMS).withColumn("task", F.spark_partition_id().cast("bigint"))
 
-    fields = ["tree bigint", "node bigint", "fact int", *(f"{name} double" for name in sums)]
-    return rows.mapInArrow(add_up, ", ".join(fields))
 
+def _added_up(partial_sums: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The facts of one node, ascending, and a row of sums for each."""
+    facts, places = np.unique(pc.list_flatten(partial_sums["facts"]), return_inverse=True)
+    sums = pc.list_flatten(partial_sums["sums"]).to_numpy().reshape(len(places), -1)
+    return facts, np.column_stack([np.bincount(places, column) for column in sums.T])
 
-def _best_splits(partial_sums: DataFrame, sums: list[str]) -> DataFrame:
+
+def _best_splits(partial_sums: DataFrame, tasks: int) -> DataFrame:
     """Per node, the ``fact`` that explains most of the targets' variance, and the sums without and with it."""
 
-    def best_split(node: tuple[pa.Scalar, ...], facts: pa.Table) -> pa.Table:
-        facts = facts.sort_by("fact")
-        yes = np.column_stack([facts[name] for name in sums])
+    def merge(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        facts, sums = _added_up(group)
+        return pa.table({"tree": key[:1], "node": key[1:2], "facts": [facts], "sums": [sums.ravel()], "task": key[2:]})
+
+    def best_split(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        facts, yes = _added_up(group)
         whole, share = yes[0], yes[:, :1] / yes[0, 0]
         surplus, spread = ((yes - share * whole) ** 2).sum(axis=1), yes[:, 0] * (whole[0] - yes[:, 0])
         gains = np.divide(surplus, spread, out=np.zeros_like(spread), where=spread > 0)
         # Comparing in single precision keeps the order of summing from deciding between equally good facts.
         best = gains.astype(np.float32).argmax()
-        fact, chosen = (facts["fact"][best].as_py(), yes[best]) if gains[best] > MIN_GAIN else (NEVER, 0 * whole)
-        return pa.table({"tree": node[:1], "node": node[1:], "fact": [fact], "no": [whole - chosen], "yes": [chosen]})
+        fact, chosen = (int(facts[best]), yes[best]) if gains[best] > MIN_GAIN else (NEVER, 0 * whole)
+        return pa.table({"tree": key[:1], "node": key[1:], "fact": [fact], "no": [whole - chosen], "yes": [chosen]})
 
-    totals = partial_sums.groupBy("tree", "node", "fact").agg(*[F.sum(name).alias(name) for name in sums])
-    # A node has at most one row per possible fact, however many reviews there are.
+    while tasks > TASKS_PER_GROUP:
+        regrouped = partial_sums.withColumn("task", F.floor(F.col("task") / TASKS_PER_GROUP))
+        partial_sums = regrouped.groupBy("tree", "node", "task").applyInArrow(merge, f"{PARTIAL_SUMS}, task bigint")
+        tasks = math.ceil(tasks / TASKS_PER_GROUP)
     split = "tree bigint, node bigint, fact bigint, no array<double>, yes array<double>"
-    return totals.groupBy("tree", "node").applyInArrow(best_split, split)
+    return partial_sums.groupBy("tree", "node").applyInArrow(best_split, split)
 
 
 def _grow(
@@ -146,13 +168,13 @@ def _grow(
 
     A node that cannot be split asks for a fact that nobody has, which passes its reviews on to the next level.
     """
-    names = ["weight", *(f"target_{index}" for index in range(targets))]
+    tasks = examples.rdd.getNumPartitions()
     questions = np.full((trees, 2**depth), NEVER)
-    sums = np.zeros((trees, 2 ** (depth + 1), len(names)))
+    sums = np.zeros((trees, 2 ** (depth + 1), 1 + targets))
     for level in range(depth):
         on_level = None if choices is None else choices[:, 2**level : 2 ** (level + 1)]
-        partial_sums = _partial_sums(examples, lessons, names, questions, level, on_level)
-        for tree, node, fact, *children in _best_splits(partial_sums, names).collect():
+        partial_sums = _partial_sums(examples, lessons, questions, level, on_level)
+        for tree, node, fact, *children in _best_splits(partial_sums, tasks).collect():
             questions[tree, node], sums[tree, 2 * node : 2 * node + 2] = fact, children
     weights, totals = np.split(sums[:, 2**depth :], [1], axis=2)
     return questions, np.divide(totals, weights, out=np.zeros_like(totals), where=weights > 0)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.ml.linalg import SparseVector
 
+from starsift.operators import trees
 from starsift.operators.features import TermSpace
 from starsift.operators.trees import Boosting, Forest, TreeModel
 
@@ -60,6 +61,17 @@ def test_a_forest_is_the_same_under_any_partitioning_and_after_saving(examples,
     assert len({tuple(questions) for questions in forest.getOrDefault("questions")}) == 8
 
 
+def test_the_sums_of_many_tasks_are_added_up_in_stages(examples, monkeypatch):
+    learner = Forest(trees=2, depth=2)
+    at_once = learner.fit(examples, SPACE, classes=3)
+    monkeypatch.setattr(trees, "TASKS_PER_GROUP", 2)
+    monkeypatch.setattr(trees, "FACTS_PER_BATCH", 1)
+
+    in_stages = learner.fit(examples.repartition(7), SPACE, classes=3)
+
+    assert all(in_stages.getOrDefault(name) == at_once.getOrDefault(name) for name in ("questions", "leaves"))
+
+
 def test_rows_that_nothing_tells_apart_give_one_leaf(spark, examples):
     empty = SparseVector(SPACE.buckets, {})
     alike = spark.createDataFrame([(1, 0.0, 1, empty), (2, 2.0, 3, empty)], examples.columns)

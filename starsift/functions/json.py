@@ -1,19 +1,18 @@
 """Strict JSON decoding with Spark's own parser.
 
-Left to itself, ``from_json`` accepts single quotes, ignores whatever follows the first value, and turns
-numbers into strings. Three measures prevent this: the lenient options are off; the text is parsed as the
-first element of an array that must go on to a closing marker; and fields are read as variants, which
-keep their JSON type.
+Left to itself, ``from_json`` accepts single quotes, ignores whatever follows the first value, reads on after an
+error inside a field, and turns numbers into strings. Here the lenient options are off, the text has to fill the
+gap between two markers exactly, errors are asked for, and fields are read as variants, which keep their JSON type.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 MARKER = "_end"
 
 # The variant types that each SQL type is read from.
@@ -24,13 +23,25 @@ def _object_type(names: Iterable[str]) -> str:
     return "struct<" + ", ".join(f"`{name}`: variant" for name in (*names, MARKER)) + ">"
 
 
+def _parse(text: Column, sql_type: str, marker: Column, is_whole: Callable[[Column, Column], Column]) -> Column:
+    """``text`` as a value of ``sql_type``; null unless ``is_whole`` accepts its frame and the parser's error."""
+    framed = F.concat(F.lit('{"frame":['), marker, F.lit(","), text, F.lit(","), marker, F.lit("]}"))
+    parsed = F.from_json(framed, f"frame array<{sql_type}>, error string", STRICT)
+
+    def checked(result: Column) -> Column:
+        return F.when(is_whole(result["frame"], result["error"]), F.get(result["frame"], 1))
+
+    return F.transform(F.array(parsed), checked)[0]
+
+
 def _marker(text: Column) -> Column:
     """An object that ``text`` cannot itself contain, since it holds the text's hash."""
     return F.concat(F.lit(f'{{"{MARKER}":'), F.xxhash64(text).cast("string"), F.lit("}"))
 
 
-def _is_marker(parsed: Column, text: Column) -> Column:
-    return F.try_variant_get(parsed[MARKER], "$", "bigint") == F.xxhash64(text)
+def _are_markers(before: Column, after: Column, text: Column) -> Column:
+    first, second = (marker[MARKER].try_cast("bigint") for marker in (before, after))
+    return (first == second) & (second == F.xxhash64(text))
 
 
 def parse_object(text: Column, names: Iterable[str]) -> Column:
@@ -38,25 +49,25 @@ def parse_object(text: Column, names: Iterable[str]) -> Column:
 
     An absent field is SQL null and a JSON ``null`` is not. Of repeated names the last counts.
     """
-    framed = F.concat(F.lit("["), text, F.lit(","), _marker(text), F.lit("]"))
-    parsed = F.from_json(framed, f"array<{_object_type(names)}>", STRICT)
 
-    def checked(pair: Column) -> Column:
-        return F.when(_is_marker(F.get(pair, 1), text), F.get(pair, 0))
+    def is_whole(frame: Column, error: Column) -> Column:
+        # The only error in well-formed text is a name repeated within a field, which a variant cannot hold.
+        is_well_formed = error.isNull() | F.json_object_keys(text).isNotNull()
+        return _are_markers(F.get(frame, 0), F.get(frame, 2), text) & is_well_formed
 
-    return F.transform(F.array(parsed), checked)[0]
+    return _parse(text, _object_type(names), _marker(text), is_whole)
 
 
 def parse_object_array(text: Column, names: Iterable[str]) -> Column:
     """Like :func:`parse_object` for each element; null unless ``text`` is exactly one array of objects."""
-    framed = F.concat(F.lit("["), text, F.lit(",["), _marker(text), F.lit("]]"))
-    parsed = F.from_json(framed, f"array<array<{_object_type(names)}>>", STRICT)
 
-    def checked(pair: Column) -> Column:
-        objects, closing = F.get(pair, 0), F.get(F.get(pair, 1), 0)
-        return F.when(_is_marker(closing, text) & F.forall(objects, lambda item: item.isNotNull()), objects)
+    def is_whole(frame: Column, error: Column) -> Column:
+        before, objects, after = (F.get(frame, place) for place in range(3))
+        is_well_formed = error.isNull() | F.json_array_length(text).isNotNull()
+        only_objects = F.forall(objects, lambda item: item.isNotNull())
+        return _are_markers(F.get(before, 0), F.get(after, 0), text) & is_well_formed & only_objects
 
-    return F.transform(F.array(parsed), checked)[0]
+    return _parse(text, f"array<{_object_type(names)}>", F.concat(F.lit("["), _marker(text), F.lit("]")), is_whole)
 
 
 def typed(field: Column, sql_type: str) -> Column:

@@ -13,7 +13,7 @@ from starsift.functions.json import field_count
 from starsift.operators import merging
 from starsift.operators.preparation import LEMMAS, PROCESSED_TEXT
 from starsift.plans.common import log, report, save_table, training_lemmas
-from starsift.schema import REVIEW_COLUMNS
+from starsift.schema import REVIEW_COLUMNS, SCORE_COLUMNS
 from starsift.session import materialize, spread
 from starsift.sources import csv_files, json_lines, prediction_log
 from starsift.sources.exports import export_json, for_export
@@ -81,19 +81,24 @@ def publish_review_lines(
 
 
 def bulk_load_store(
-    spark: SparkSession, data_dir: str, source: str | None = None, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+    store: str | None = None,
+    keep_scores: bool = False,
 ) -> DataFrame:
-    """Insert JSON-lines files into the store, unscored, and return the store with each review's origin.
+    """Insert JSON-lines files into the store, and return the store with each review's origin.
 
     A file with a bad line is refused as a whole, and ids that are already stored are skipped. The load is
     one write, named after its input, so running it again after a stop or a success adds nothing twice.
+    Reviews arrive unscored, unless ``keep_scores`` takes over the scores in the export of another store.
     """
     tables = Tables(spark, data_dir)
     target = tables.started_store(store)
     lines = review_lines(tables, source)
     label = f"load-{fingerprint(lines)}"
     if not target.has_inserted(label):
-        fields = [*REVIEW_COLUMNS, "given_id"]
+        fields = [*REVIEW_COLUMNS, *(SCORE_COLUMNS if keep_scores else ()), "given_id"]
         decoded = json_lines.with_review_fields(spread(lines), "line_text", fields)
         checked = materialize(decoded.select("line_id", "file_id", "is_good", *fields))
         accepted = merging.accepted_lines(checked).select("line_id", *fields)

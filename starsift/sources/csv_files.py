@@ -10,7 +10,7 @@ from starsift.schema import REVIEW_COLUMNS, REVIEW_FIELDS, ReviewField
 
 # Fields are parsed as text and typed afterwards, so that one bad number never costs a record its others.
 TEXT_FIELDS = ", ".join(f"{name} string" for name in REVIEW_COLUMNS)
-DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "PERMISSIVE"}
 NUMBER_SYNTAX = {"double": r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z", "bigint": r"\A[+-]?\d+\z"}
 
 # A record follows any empty lines and runs to the next line feed outside quotes. A quote only opens at the

@@ -11,11 +11,11 @@ from starsift.functions.arrays import evaluated_once
 from starsift.functions.json import parse_object, typed
 from starsift.operators.joins import join_lookup
 from starsift.operators.ranking import number_rows
-from starsift.schema import REVIEW_COLUMNS, REVIEW_FIELDS, ReviewField
+from starsift.schema import REVIEW_COLUMNS, REVIEW_FIELDS, SCORE_FIELDS, ReviewField
 from starsift.session import materialize, spread
 
 GIVEN_ID = ReviewField("given_id", "_id", "bigint")
-FIELDS = {field.column: field for field in (*REVIEW_FIELDS, GIVEN_ID)}
+FIELDS = {field.column: field for field in (*REVIEW_FIELDS, *SCORE_FIELDS, GIVEN_ID)}
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:

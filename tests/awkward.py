@@ -61,6 +61,9 @@ BAD_JSON = [
     '{"extra": [1,], "asin": "A"}',
     '{"extra": "raw\ttab"}',
     '{"reviewText": "bad \\q escape"}',
+    '{"reviewText": "unclosed \\q, "overall": 4}',
+    '{"asin": "unclosed\t, "overall": 4}',
+    '{}], "frame": [{}, {"asin": "A"}',
 ]
 GOOD_JSON = [
     "{}",
@@ -70,6 +73,7 @@ GOOD_JSON = [
     '{"reviewText": 5, "overall": 4e0, "unixReviewTime": "7"}',
     '{"reviewText": "\\u00e9\\ud83d\\udc4d \\"q\\"\\n", "unixReviewTime": 9223372036854775808}',
     '{"reviewText": null, "summary": true, "_end": 1}',
+    '{"reviewText": {"twice": 1, "twice": 2}, "asin": "A"}',
 ]
 CSV_HEADER = "reviewerID,asin,reviewerName,helpful,reviewText,overall,summary,unixReviewTime,reviewTime"
 CSV_RECORDS = [
@@ -77,6 +81,7 @@ CSV_RECORDS = [
     "r2,B",
     "",
     'r3,"",,,,five,,yesterday,x,surplus,"more"',
+    'r5,C,"a \x00 in quotes"',
     '#r4,C,,,a 12" cable 👍,3,,12.5,',
     "r2,B",
 ]
@@ -131,5 +136,6 @@ def fill(tables: SmallTables) -> str:
     tables.write("csv_files", enumerate(files))
     entry = {"reviewerID": "N/A", "asin": None, "reviewText": "x", "predicted_sentiment": "neutral", "polarity": 1}
     log = json.dumps([entry, entry, {"asin": 5, "polarity": "0.5"}], indent=2)
-    tables.write("log_files", enumerate([log, log[:-9], "", "[]", log + "x", "[{}, 5]", "[{}, null]", "{}"]))
+    damaged = [log[:-9], "", log + "x", "[{}, 5]", "[{}, null]", "{}", '[{"asin": "unclosed \\q}]']
+    tables.write("log_files", enumerate([log, "[]", *damaged]))
     return tables.path

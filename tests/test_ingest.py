@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import logging
+import random
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -43,6 +47,42 @@ def test_a_file_read_in_many_splits_keeps_its_line_order(spark, tables, tmp_path
     assert sorted((row.line_id, row.unix_review_time) for row in rows) == [(n, n) for n in range(1, 900)]
 
 
+def _object_or_none(text: str) -> dict | None:
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def test_randomly_damaged_lines_are_judged_as_the_standard_library_judges_them(spark, tables):
+    chance = random.Random(1)
+    intact = json.dumps({"asin": 'A"b', "extra": {"list": [1, 2.5, None]}, "overall": 4.0, "summary": True})
+
+    def damaged(text: str) -> str:
+        start = chance.randrange(len(text))
+        return text[:start] + chance.choice('",{}[]: \\0-e.\t') + text[start + chance.randrange(3) :]
+
+    lines = [damaged(intact) for _ in range(5_000)]
+    lines += map(damaged, lines[:])
+    tables.write("review_lines", [(number, 0, line) for number, line in enumerate(lines)])
+
+    good = {number for number, line in enumerate(lines) if _object_or_none(line) is not None}
+    assert keyed(ingest.read_review_lines(spark, tables.path), "line_id").keys() == good
+
+
+def test_random_csv_fields_come_back_as_they_were_written(spark, tables):
+    chance = random.Random(1)
+    marks = ['"', ",", "\n", "\r\n", " ", "\\", "a", "é", "#", "\0"]
+    records = [["".join(chance.choices(marks, k=chance.randrange(5))) for _ in range(5)] for _ in range(1_000)]
+    file = io.StringIO()
+    csv.writer(file).writerows([["header"], *records])
+    tables.write("csv_files", [(1, file.getvalue())])
+
+    read = Counter(row[1:6] for row in ingest.read_review_csv(spark, tables.path).collect())
+    assert read == Counter(tuple(field or None for field in record) for record in records)
+
+
 def test_of_repeated_names_the_last_counts(spark, tables):
     lines = ['{"asin": "A", "asin": "B"}', '{"asin": "A", "asin": 5}', '{"helpful": {"x": 1, "x": 2}, "asin": "C"}']
     tables.write("review_lines", [(index, 1, line) for index, line in enumerate(lines)])
@@ -148,6 +188,25 @@ def test_the_log_is_read_from_files_and_never_repeats_an_entry(spark, awkward_di
     assert_same_rows(extended.drop("origin_id"), ingest.extend_prediction_log(spark, awkward_dir).drop("origin_id"))
 
 
+def test_an_export_loads_into_another_store_with_its_scores(spark, tables, tmp_path):
+    reviews = [
+        {"review_id": 7, "review_text": 'two\n"lines"', "predicted_sentiment": "negative", "polarity": -0.5},
+        {"review_id": 9, "review_text": None, "predicted_sentiment": None, "polarity": None},
+    ]
+    tables.write("review_store", reviews)
+    ingest.export_store_json(spark, tables.path, output=f"{tmp_path}/export")
+    tables.write("review_store", [])
+
+    store = f"{tmp_path}/store"
+    ingest.bulk_load_store(spark, tables.path, f"{tmp_path}/export/version=1", store, keep_scores=True)
+
+    page = reports.offline_dashboard(spark, tables.path, store, page=1).orderBy("slot")
+    assert page.select("review_text", "predicted_sentiment", "polarity").collect() == [
+        ('two\n"lines"', "negative", -0.5),
+        (None, None, None),
+    ]
+
+
 def test_an_export_uses_source_names_and_replaces_the_last(spark, tables, tmp_path):
     output = tmp_path / "export"
     for review_id in (1, 2):

@@ -57,15 +57,12 @@ def _facts(counts: str) -> Column:
         first = F.shiftleft(bucket, COUNT_BITS)
         return F.sequence(first, first + F.least(count.cast("int"), F.lit(2**COUNT_BITS)) - 1)
 
-    buckets, uses = vector_indices(F.col(counts)), vector_values(F.col(counts))
-    # Most reviews repeat no term, and so have one fact per bucket.
-    facts = F.when(F.array_max(uses) > 1, F.flatten(F.zip_with(buckets, uses, of_bucket))).otherwise(
-        F.transform(buckets, lambda bucket: F.shiftleft(bucket, COUNT_BITS))
-    )
-    return F.array_append(facts, ALWAYS).alias("facts")
+    per_bucket = F.zip_with(vector_indices(F.col(counts)), vector_values(F.col(counts)), of_bucket)
+    return F.array_append(F.flatten(per_bucket), ALWAYS).alias("facts")
 
 
 def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about :data:`FACTS_PER_BATCH` facts."""
     waiting = []
     for batch in batches:
         waiting.append(batch)
@@ -97,33 +94,48 @@ def _scores(facts: pa.Array, questions: np.ndarray, leaves: np.ndarray) -> np.nd
     return leaves[np.arange(len(leaves))[:, np.newaxis], reached].sum(axis=0)
 
 
-def _partial_sums(
-    rows: DataFrame, lessons: Lessons, questions: np.ndarray, level: int, choices: np.ndarray | None
-) -> DataFrame:
-    """The :data:`PARTIAL_SUMS` of each batch for each node of the ``level``, and the ``task`` that made them.
-
-    If ``choices`` lists some buckets by tree and node, facts about the others are left out.
+def _holders(facts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The distinct facts of a batch, and for each the list of reviews that have it."""
+    pairs = pa.table({"fact": facts.flatten(), "review": facts.value_parent_indices()})
+    grouped = pairs.group_by("fact", use_threads=False).aggregate([("review", "list")])
+    return grouped["fact"].to_numpy(), grouped["review_list"].combine_chunks()
+
+
+def _sums_by_node(
+    facts: np.ndarray, holders: pa.Array, nodes: np.ndarray, amounts: np.ndarray, is_open: np.ndarray
+) -> list[np.ndarray | pa.Array]:
+    """The nodes of one tree, each with its open facts and the sums of the ``amounts`` of the reviews that have them."""
+    is_needed = is_open.any(axis=0)
+    facts, holders, is_open = facts[is_needed], holders.filter(is_needed), is_open[:, is_needed].ravel()
+    reviews = holders.flatten().to_numpy()
+    cells = nodes[reviews] * len(facts) + holders.value_parent_indices().to_numpy()
+    totals = np.array([np.bincount(cells, amount[reviews], len(is_open)) for amount in amounts])
+    filled = np.flatnonzero(is_open & (totals[0] > 0))
+    present, starts = np.unique(filled // len(facts), return_index=True)
+    offsets = np.append(starts, len(filled))
+    return [
+        present,
+        pa.ListArray.from_arrays(offsets, facts[filled % len(facts)]),
+        pa.ListArray.from_arrays(offsets * len(totals), totals.T[filled].ravel()),
+    ]
+
+
+def _partial_sums(rows: DataFrame, lessons: Lessons, questions: np.ndarray, choices: np.ndarray) -> DataFrame:
+    """The :data:`PARTIAL_SUMS` of each batch for the nodes of one level, and the ``task`` that made them.
+
+    By tree and node of that level, ``choices`` has a bit set for each bucket that the node may ask about.
     """
+    width = choices.shape[1]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _enlarged(batches):
-            encoded = batch["facts"].flatten().dictionary_encode()
-            seen, owners = encoded.dictionary.to_numpy(), batch["facts"].value_parent_indices().to_numpy()
-            nodes = _descend(batch["facts"], questions, level)
+            facts, holders = _holders(batch["facts"])
+            nodes = _descend(batch["facts"], questions, levels=width.bit_length() - 1)
             for tree, (weights, targets) in enumerate(lessons(batch)):
-                review, cell = owners, nodes[tree][owners] * len(seen) + encoded.indices.to_numpy()
-                if choices is not None:
-                    is_open = [np.isin(seen >> COUNT_BITS, buckets) | (seen == ALWAYS) for buckets in choices[tree]]
-                    used = np.concatenate(is_open)[cell]
-                    review, cell = review[used], cell[used]
-                totals = np.array([np.bincount(cell, amount[review]) for amount in (weights, *(weights * targets))])
-                filled = np.flatnonzero(totals[0])
-                node, fact = np.divmod(filled, len(seen))
-                present, starts = np.unique(node, return_index=True)
-                offsets = np.append(starts, len(filled))
-                facts = pa.ListArray.from_arrays(offsets, seen[fact])
-                sums = pa.ListArray.from_arrays(offsets * len(totals), totals.T[filled].ravel())
-                columns = [np.full_like(present, tree), present + 2**level, facts, sums]
+                is_open = np.unpackbits(choices[tree], axis=1).view(bool)[:, facts >> COUNT_BITS] | (facts == ALWAYS)
+                amounts = np.vstack([weights, weights * targets]).astype(float)
+                node, *lists = _sums_by_node(facts, holders, nodes[tree], amounts, is_open)
+                columns = [np.full_like(node, tree), node + width, *lists]
                 yield pa.record_batch(columns, ["tree", "node", "facts", "sums"])
 
     return rows.mapInArrow(add_up, PARTIAL_SUMS).withColumn("task", F.spark_partition_id().cast("bigint"))
@@ -161,22 +173,21 @@ def _best_splits(partial_sums: DataFrame, tasks: int) -> DataFrame:
     return partial_sums.groupBy("tree", "node").applyInArrow(best_split, split)
 
 
-def _grow(
-    examples: DataFrame, lessons: Lessons, trees: int, depth: int, targets: int, choices: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
+def _grow(examples: DataFrame, lessons: Lessons, targets: int, choices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By tree, the question of every inner node and the mean targets of every leaf.
 
-    A node that cannot be split asks for a fact that nobody has, which passes its reviews on to the next level.
+    ``choices`` tells by tree, inner node and bucket whether the node may ask about the bucket. A node that cannot
+    be split asks for a fact that nobody has, which passes its reviews on to the next level.
     """
-    tasks = examples.rdd.getNumPartitions()
-    questions = np.full((trees, 2**depth), NEVER)
-    sums = np.zeros((trees, 2 ** (depth + 1), 1 + targets))
-    for level in range(depth):
-        on_level = None if choices is None else choices[:, 2**level : 2 ** (level + 1)]
-        partial_sums = _partial_sums(examples, lessons, questions, level, on_level)
+    (trees, leaves, _), tasks = choices.shape, examples.rdd.getNumPartitions()
+    questions = np.full((trees, leaves), NEVER)
+    sums = np.zeros((trees, 2 * leaves, 1 + targets))
+    for level in range(leaves.bit_length() - 1):
+        on_level = np.packbits(choices[:, 2**level : 2 ** (level + 1)], axis=2)
+        partial_sums = _partial_sums(examples, lessons, questions, on_level)
         for tree, node, fact, *children in _best_splits(partial_sums, tasks).collect():
             questions[tree, node], sums[tree, 2 * node : 2 * node + 2] = fact, children
-    weights, totals = np.split(sums[:, 2**depth :], [1], axis=2)
+    weights, totals = np.split(sums[:, leaves:], [1], axis=2)
     return questions, np.divide(totals, weights, out=np.zeros_like(totals), where=weights > 0)
 
 
@@ -228,16 +239,18 @@ class Forest:
             for multiplier in multipliers:
                 yield weights * (bounds.searchsorted(bits * multiplier / 2.0**64) if is_bagged else 1), indicators
 
-        choices = self._bucket_choices(random, space.buckets) if is_bagged else None
+        choices = self._bucket_choices(random, space.buckets)
         bits = random_bits("bootstrap", self.seed, F.col("row_id")).alias("bits")
         with cached(examples.select("label", "weight", bits, _facts(space.counts))) as rows:
-            questions, shares = _grow(rows, lessons, self.trees, self.depth, classes, choices)
+            questions, shares = _grow(rows, lessons, classes, choices)
         return TreeModel.of(space.counts, questions, shares / self.trees, gives_shares=True)
 
     def _bucket_choices(self, random: np.random.Generator, buckets: int) -> np.ndarray:
-        """By tree and node, as many random buckets as the square root of their number."""
-        shape = (self.trees, 2**self.depth, math.ceil(math.sqrt(buckets)))
-        return np.reshape([random.choice(buckets, shape[2], replace=False) for _ in np.ndindex(shape[:2])], shape)
+        """All buckets for a lone tree; else, for each node, as many random ones as the root of their number."""
+        choices = np.full((self.trees, 2**self.depth, buckets), self.trees == 1)
+        for is_chosen in choices.reshape(-1, buckets):
+            is_chosen[random.choice(buckets, math.ceil(math.sqrt(buckets)), replace=False)] = True
+        return choices
 
 
 @dataclass(frozen=True)
@@ -253,6 +266,7 @@ class Boosting:
         step = self.step
         questions = np.empty((0, 2**self.depth), dtype=int)
         leaves = np.empty((0, 2**self.depth, classes))
+        every_bucket = np.full((classes, 2**self.depth, space.buckets), True)
 
         def lessons(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             label, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
@@ -263,7 +277,7 @@ class Boosting:
 
         with cached(examples.select("label", "weight", _facts(space.counts))) as rows:
             for _ in range(self.trees):
-                asked, values = _grow(rows, lessons, classes, self.depth, targets=1)
+                asked, values = _grow(rows, lessons, targets=1, choices=every_bucket)
                 questions = np.concatenate([questions, asked])
                 leaves = np.concatenate([leaves, values * np.eye(classes)[:, np.newaxis]])
         return TreeModel.of(space.counts, questions, leaves, gives_shares=False)

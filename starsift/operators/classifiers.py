@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import argmax, vector_values
-from starsift.functions.draws import SEED
 from starsift.functions.labels import CLASSES, class_number
 from starsift.operators.features import FeatureSet
 from starsift.operators.sampling import class_sizes, with_copies

@@ -76,6 +76,8 @@ def with_word_columns(
 
 def _with_own_entries(frame: DataFrame, words: Column, table: WordTable, into: str) -> DataFrame:
     """The way for a table that is too large to broadcast: a join gives each row the entries of its own words."""
+    if frame.isStreaming:
+        raise ValueError("This word table is too large to broadcast, so apply it to a stream within foreachBatch")
     listing = StructType().add("_words", ArrayType(StringType()))
     listed = with_word_columns(frame, words, [], lambda batch: [batch.lists()], listing)
     # The checkpoint fixes the generated row numbers, which both sides of the last join rely on.

@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         # No result may depend on the time zone, so the tests run in one with an offset and summer time.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = get_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = get_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -24,6 +24,7 @@ from starsift.operators.preparation import LEMMAS, Preparer, lemma_runs, word_po
 from starsift.operators.vocabulary import term_tallies
 from starsift.operators.word_batches import WordBatch
 from starsift.operators.word_tables import WordTable
+from starsift.sources.tables import Tables
 from tests.support import applied
 
 PIECES = [*"aZé ßЖ_-.'’[]<>\n\r\t\x1c\x85\xa0 　​7٣²½́👍", "www.", "http://", "HTTPS://", "ab"]
@@ -159,3 +160,10 @@ def test_word_tables_of_every_size_give_the_same_answers(spark, max_words):
         ([], 0, 0.0),
         (["be"] * 500, 0, 0.0),
     ]
+
+
+def test_a_stream_says_when_a_word_table_is_too_large_for_it(spark, tables):
+    folder = Tables(spark, tables.path)
+    too_large = WordTable(folder.read("stop_words"), "word", max_words=1)
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        Preparer(too_large).add(folder.stream("review_messages"), F.col("payload"), LEMMAS)

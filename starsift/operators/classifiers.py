@@ -167,5 +167,5 @@ class TrainingSet:
 
     def _in_few_tasks(self, rows_per_task_start: int) -> DataFrame:
         """The examples in so many tasks that starting all takes as long as running one, which is quickest."""
-        tasks = max(math.sqrt(self.rows / rows_per_task_start), self.rows / MAX_ROWS_PER_TASK)
-        return self.examples.coalesce(math.ceil(tasks))
+        tasks = max(math.isqrt(self.rows // rows_per_task_start), math.ceil(self.rows / MAX_ROWS_PER_TASK))
+        return self.examples.coalesce(tasks)

@@ -25,7 +25,11 @@ OTHER_WHITE_SPACE = r"[^\P{Z} ]|[\t-\r\x1c-\x1f\x85]"
 
 @dataclass(frozen=True)
 class WordBatch:
-    """Every use of a word in text order: ``owners`` tells its text, and ``uses`` its place among ``distinct``."""
+    """Every use of a word in text order: ``owners`` tells its text, and ``uses`` its place among ``distinct``.
+
+    The three texts ``"so so good"``, ``""`` and ``"good"`` have the distinct words ``so`` and ``good``, the uses
+    0, 0, 1, 1 and the owners 0, 0, 0, 2.
+    """
 
     texts: int
     owners: np.ndarray
@@ -38,7 +42,7 @@ class WordBatch:
         if texts.type in (pa.string(), pa.large_string()):
             pieces = cls.of(pc.split_pattern(pc.replace_substring_regex(texts, OTHER_WHITE_SPACE, " "), " "))
             return pieces.where(pc.not_equal(pieces.distinct, ""))
-        encoded = texts.flatten().dictionary_encode(null_encoding="encode")
+        encoded = texts.flatten().fill_null("").dictionary_encode()
         distinct = encoded.dictionary.cast(pa.string())
         owners = np.repeat(np.arange(len(texts)), texts.value_lengths().fill_null(0))
         return cls(len(texts), owners, encoded.indices.to_numpy().astype(np.int64), distinct)

@@ -6,6 +6,7 @@ from importlib import import_module
 
 import pytest
 
+from starsift.plans import features, features_sql, scoring, scoring_sql, text, text_sql
 from starsift.plans.training import fit_naive_bayes_weights
 from starsift.session import run_side_by_side
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -31,3 +32,18 @@ def test_on_generated_awkward_and_no_reviews(spark, sample_dir, awkward_dir, tab
     for actual, expected in outcomes:
         assert_same_rows(actual, expected)
     assert outcomes[0][0], "The generated reviews should give a result"
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        pytest.param(text.misspelled_words, text_sql.MISSPELLED_WORDS, id="spelling"),
+        pytest.param(text.class_text_profile, text_sql.CLASS_TEXT_PROFILE, id="lengths"),
+        pytest.param(features.select_frequent_terms, features_sql.SELECT_FREQUENT_TERMS, id="terms"),
+        pytest.param(scoring.prepare_serving_features, scoring_sql.PREPARE_SERVING_FEATURES, id="features"),
+        pytest.param(scoring.score_reviews, scoring_sql.SCORE_REVIEWS, id="scores"),
+    ],
+)
+def test_each_text_can_be_prepared_in_a_batch_of_its_own(spark, awkward_dir, setting, job, statement):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, statement))

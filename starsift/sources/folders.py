@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,16 @@ class Folder:
         folder._fs.deleteOnExit(folder._handle())
         return folder
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, purpose: str) -> Iterator[Folder]:
+        """A new folder inside the shared one. It lasts until the end of the block."""
+        folder = cls.scratch(spark, purpose)
+        try:
+            yield folder
+        finally:
+            folder._fs.delete(folder._handle(), True)
+
     @classmethod
     def given_or_scratch(cls, spark: SparkSession, path: str | None, purpose: str) -> Folder:
         """The folder at ``path``, or a scratch folder if the caller named none."""

@@ -31,8 +31,10 @@ STRETCH_BYTES = 2 << 10
 MAX_LANGUAGES = 500
 # The runner-up must be larger by this share, and so by at least a byte, for a guess to be accepted.
 MIN_MARGIN = 0.02
-LEVEL = 5
+LEVEL, MIN_MATCH = 5, 4
 
+# A few words are stored as they are, in any language. Filler that is sure to compress makes their matches count.
+_FILLER = bytes(48)
 _KEEP_LETTERS = bytes(value if value >= 0x80 or chr(value).isalpha() else ord(" ") for value in range(256))
 _PASSAGES = pa.schema({"lang": pa.string(), "draw": pa.int64(), "passage": pa.binary()})
 _GUESS = pa.struct({"best_lang": pa.string(), "margin": pa.float64(), "confidence": pa.float64()})
@@ -64,10 +66,10 @@ class _Judge:
     """The compressors of one worker."""
 
     def __init__(self, dictionaries: dict[str, bytes]) -> None:
-        self._languages = sorted(dictionaries)
+        self._languages = list(dictionaries)
         largest = max(map(len, dictionaries.values()), default=0)
         settings = zstandard.ZstdCompressionParameters.from_level(
-            LEVEL, source_size=STRETCH_BYTES, dict_size=largest, format=zstandard.FORMAT_ZSTD1_MAGICLESS
+            LEVEL, source_size=STRETCH_BYTES, dict_size=largest, min_match=MIN_MATCH
         )
         self._compressors = []
         for language in self._languages:
@@ -76,7 +78,7 @@ class _Judge:
             self._compressors.append(zstandard.ZstdCompressor(dict_data=content, compression_params=settings))
 
     def guess(self, text: str) -> tuple[str, float, float]:
-        stretches = _stretches(text, STRETCH_BYTES)
+        stretches = [stretch + _FILLER for stretch in _stretches(text, STRETCH_BYTES)]
         if not stretches or not self._languages:
             return UNDETERMINED, 0.0, 0.0
         sizes = [sum(map(len, map(compressor.compress, stretches))) for compressor in self._compressors]
@@ -88,7 +90,7 @@ class _Judge:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A raw-content dictionary for each language."""
+    """A raw-content dictionary for each language, the most common language first."""
 
     dictionaries: dict[str, bytes]
 
@@ -107,15 +109,18 @@ class LanguageModel:
         drawn = labelled.mapInArrow(lambda rows: _draw_passages(rows, count), "lang string, draw long, passage binary")
         ranked = drawn.distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         in_order = F.sort_array(F.collect_list(F.struct("draw", "passage")))["passage"]
-        samples = ranked.where(F.col("rank") <= count).groupBy("lang").agg(in_order).take(max_languages + 1)
+        # The more passages a language has, the closer together lie its least hashes.
+        rarity = F.max("draw") / F.count("*")
+        samples = ranked.where(F.col("rank") <= count).groupBy("lang").agg(rarity, in_order).take(max_languages + 1)
         if len(samples) > max_languages:
             raise ValueError(f"The column lang holds more than {max_languages} languages")
-        return cls({language: b"".join(passages) for language, passages in samples})
+        samples.sort(key=lambda sample: (sample[1], sample[0]))
+        return cls({language: b"".join(passages) for language, _, passages in samples})
 
     def identify(self, documents: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
         """Add ``best_lang``, its ``margin`` and ``confidence``, and the ``language`` that is accepted.
 
-        ``best_lang`` compresses the text best; the first by name among equals. ``margin`` is the share it saves
+        ``best_lang`` compresses the text best; the most common among equals. ``margin`` is the share it saves
         over the runner-up, and for ``confidence`` each byte saved doubles the odds. ``language`` is ``und`` if
         the margin is below ``min_margin``. Both are ``und``, with zeros, if the text has no letter or the model
         no language.

@@ -2,12 +2,13 @@
 
 A few words make a long text toxic, so averaging over all words would drown them. The classifier instead looks
 for terms, which are words and their beginnings, that labelled toxic documents hold far more often than clean
-ones. A sparse logistic regression then keeps those that explain the labels.
+ones. It is a noisy OR: each cue, a term occurring so often, has its own chance of making a text toxic.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -15,8 +16,6 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,16 +31,18 @@ send_with_tasks(__name__)
 MAX_EXAMPLES = 30_000
 MAX_TERMS = 2_000
 PREFIX_LETTERS = range(3, 9)
-MIN_TOXIC_EXAMPLES = 2
-# The L1 penalty, in nats of training loss per unit of weight. It does not shrink with the number of examples, so
-# a term always has to explain about as many of them to get a weight.
-PENALTY = 0.3
-MAX_ITERATIONS = 60
+# The least log likelihood ratio of a term. Where a tenth of all texts is toxic, three toxic examples reach it.
+MIN_SURPRISE = 6.0
+# A term that clean texts use now and then may still tell when it comes up this often.
+OCCURRENCES = (1, 2, 3, 5)
+# Every cue counts as seen in this many more clean texts, so that rare cues fade where common ones explain the label.
+PRIOR_CLEAN_EXAMPLES = 0.5
+ITERATIONS = 20
 NEAR_COPY_WORDS = 5
 
 _KEEP_LETTERS = bytes(value if value >= 0x80 or chr(value).isalpha() else ord(" ") for value in range(256))
 _TERM_COUNTS = pa.schema({"term": pa.string(), "examples": pa.int64(), "toxic": pa.int64()})
-_VERDICT = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string())})
+_VERDICT = pa.struct({"score": pa.float64(), "term": pa.string()})
 
 
 def _spaced(text: str) -> str:
@@ -60,16 +61,16 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([[*examples], [*examples.values()], [toxic[term] for term in examples]], _TERM_COUNTS)
 
 
-def _term_finder(terms: Sequence[str]) -> Callable[[str], list[str]]:
-    """A function that lists the ``terms`` in a text. One that occurs again is also listed with a ``+``."""
+def _cue_finder(terms: Sequence[str]) -> Callable[[str], list[int]]:
+    """A function that lists the cues in a text. They are numbered by term, and within that by ``OCCURRENCES``."""
     automaton = ahocorasick.Automaton()
-    for term in terms:
-        automaton.add_word(term, term)
+    for index, term in enumerate(terms):
+        automaton.add_word(term, index * len(OCCURRENCES))
     automaton.make_automaton()
 
-    def find(text: str) -> list[str]:
-        found = Counter(term for _, term in automaton.iter(_spaced(text))) if terms else {}
-        return [*found, *(f"{term}+" for term, count in found.items() if count > 1)]
+    def find(text: str) -> list[int]:
+        found = Counter(first for _, first in automaton.iter(_spaced(text))) if terms else {}
+        return [first + level for first, count in found.items() for level in range(bisect_right(OCCURRENCES, count))]
 
     return find
 
@@ -105,32 +106,46 @@ def _telling_terms(examples: DataFrame, toxic_share: float, count: int) -> list[
     totals = counted.groupBy("term").agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
     toxic, clean, share = F.col("toxic"), F.col("examples") - F.col("toxic"), F.col("toxic") / F.col("examples")
     surprise = toxic * F.log(share / toxic_share) + F.coalesce(clean * F.log((1 - share) / (1 - toxic_share)), F.lit(0))
-    telling = totals.where((toxic >= MIN_TOXIC_EXAMPLES) & (share > min(2 * toxic_share, (1 + toxic_share) / 2)))
+    telling = totals.where((surprise >= MIN_SURPRISE) & (share > min(2 * toxic_share, (1 + toxic_share) / 2)))
     return [row["term"] for row in telling.orderBy(surprise.desc(), "term").take(count)]
 
 
-def _fit_weights(examples: DataFrame, terms: list[str], size: int, folder: Folder) -> tuple[dict[str, float], float]:
-    finder = once_per_worker(examples.sparkSession, lambda: _term_finder(terms))
+def _fit_chances(examples: DataFrame, terms: list[str], size: int) -> tuple[np.ndarray, float]:
+    """The chance that each cue, and that none at all, makes a text toxic, by expectation maximization.
 
-    @F.arrow_udf("array<string>")
+    Clean examples only add to the counts of their cues, so just the cues of the toxic ones are collected.
+    """
+    finder = once_per_worker(examples.sparkSession, lambda: _cue_finder(terms))
+
+    @F.arrow_udf("array<int>")
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([finder()(text.as_py()) for text in texts], pa.list_(pa.string()))
+        return pa.array([finder()(text.as_py()) for text in texts], pa.list_(pa.int32()))
+
+    toxic = examples.where(F.col("label") == 1).select(find("text")).toArrow()[0].combine_chunks()
+    clean = examples.where(F.col("label") == 0).select(F.explode(find("text")).alias("cue")).groupBy("cue").count()
+    cues, owners = toxic.flatten().to_numpy(), toxic.value_parent_indices().to_numpy()
+    in_toxic = np.bincount(cues, minlength=len(terms) * len(OCCURRENCES))
+    in_all = in_toxic + PRIOR_CLEAN_EXAMPLES
+    for cue, count in clean.collect():
+        in_all[cue] += count
 
-    vocabulary = [*terms, *(f"{term}+" for term in terms)]
-    found = staged(examples.select("label", find("text").alias("terms")).hint("rebalance"), folder)
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(found)
-    lasso = LogisticRegression(regParam=PENALTY / size, elasticNetParam=1, standardization=False, maxIter=MAX_ITERATIONS)
-    model = lasso.fit(vectors)
-    return {term: float(weight) for term, weight in zip(vocabulary, model.coefficients) if weight}, model.intercept
+    chances, background = in_toxic / in_all, len(toxic) / size / 10
+    for _ in range(ITERATIONS):
+        scores = 1 - (1 - background) * np.exp(np.bincount(owners, np.log1p(-chances)[cues], len(toxic)))
+        chances = chances * np.bincount(cues, 1 / scores[owners], len(chances)) / in_all
+        background = (background * np.sum(1 / scores) + 1) / (size + 2)
+    # The order in which the examples arrive shows only in the last digits.
+    return chances.round(9), round(float(background), 9)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model that restores texts, and the ``weights`` of the terms that are then looked for."""
+    """The character model that restores texts, the ``terms`` then looked for, and the ``chances`` of their cues."""
 
     costs: np.ndarray
-    weights: dict[str, float]
-    intercept: float
+    terms: list[str]
+    chances: np.ndarray
+    background: float
 
     @classmethod
     def fit(
@@ -148,29 +163,30 @@ class ToxicityModel:
             size, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
             terms = _telling_terms(examples, toxic / size, max_terms) if 0 < toxic < size else []
             if not terms:
-                return cls(costs, {}, math.log((toxic + 1) / (size - toxic + 1)))
-            return cls(costs, *_fit_weights(examples, terms, size, folder))
+                return cls(costs, [], np.zeros(0), (toxic + 1) / (size + 2))
+            return cls(costs, terms, *_fit_chances(examples, terms, size))
 
     def restore(self, documents: DataFrame) -> DataFrame:
         """Add the ``restored`` text, which is what gets scored."""
         return documents.withColumn("restored", _restored(documents.sparkSession, self.costs))
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add the ``score`` of each whole text, from 0 to 1, and the ``terms`` that raised it.
+        """Add the ``score`` of each whole text, from 0 to 1, and the ``term`` that raised it most.
 
-        Only ``text`` is read. A null or empty one scores like any other that holds no term.
+        Only ``text`` is read. A null or empty one scores like any other that holds no term, and ``term`` is null.
         """
-        costs, weights, intercept = self.costs, self.weights, self.intercept
-        terms = sorted({term.removesuffix("+") for term in weights})
-        tools = once_per_worker(documents.sparkSession, lambda: (Restorer(costs).restore, _term_finder(terms)))
+        costs, terms, chances, background = self.costs, self.terms, self.chances, self.background
+        tools = once_per_worker(documents.sparkSession, lambda: (Restorer(costs).restore, _cue_finder(terms)))
 
-        def verdict(text: str) -> tuple[float, list[str]]:
+        def verdict(text: str) -> tuple[float, str | None]:
             restore, find = tools()
-            found = {term: weights.get(term, 0.0) for term in find(restore(text))}
-            raising = {term.strip(" +") for term, weight in found.items() if weight > 0}
-            return (1 + math.tanh(math.fsum([intercept, *found.values()]) / 2)) / 2, sorted(raising)
+            cues = find(restore(text))
+            if not cues:
+                return background, None
+            term = terms[max(cues, key=lambda cue: (chances[cue], cue)) // len(OCCURRENCES)]
+            return 1 - (1 - background) * math.prod(1 - chances[cues]), term.strip()
 
-        @F.arrow_udf("score double, terms array<string>")
+        @F.arrow_udf("score double, term string")
         def judge(texts: pa.Array) -> pa.Array:
             return pa.array([verdict(text.as_py()) for text in texts], _VERDICT)
 

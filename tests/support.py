@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starsift.schema import TABLES
@@ -118,3 +119,16 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def dying_once(frame: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of every task that reads them dies after passing half of them on."""
+
+    def die_once(batches):
+        for batch in batches:
+            if TaskContext.get().attemptNumber() == 0:
+                yield batch.slice(0, batch.num_rows // 2)
+                raise OSError("staged loss of a task")
+            yield batch
+
+    return frame.mapInArrow(die_once, frame.schema)

@@ -3,29 +3,15 @@
 from __future__ import annotations
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from starsift.plans import features, ingest, reports, sampling, scoring
 from starsift.sources.tables import Tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, dying_once, rows_of
 
 REVIEW_TABLES = ("training_reviews", "review_store", "review_lines")
 
 
-def _dying_once(frame: DataFrame) -> DataFrame:
-    """The same rows, but the first attempt of every task that reads them dies after passing half of them on."""
-
-    def die_once(batches):
-        for batch in batches:
-            if TaskContext.get().attemptNumber() == 0:
-                yield batch.slice(0, batch.num_rows // 2)
-                raise OSError("staged loss of a task")
-            yield batch
-
-    return frame.mapInArrow(die_once, frame.schema)
-
-
 @pytest.mark.parametrize(
     "job",
     [
@@ -42,7 +28,7 @@ def test_no_row_is_lost_repeated_or_drawn_anew(spark, awkward_dir, monkeypatch,
     read = Tables.read
 
     def read_unreliably(tables: Tables, name: str) -> DataFrame:
-        return _dying_once(read(tables, name)) if name in REVIEW_TABLES else read(tables, name)
+        return dying_once(read(tables, name)) if name in REVIEW_TABLES else read(tables, name)
 
     monkeypatch.setattr(Tables, "read", read_unreliably)
 

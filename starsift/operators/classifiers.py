@@ -2,63 +2,69 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes, OneVsRest, OneVsRestModel
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    GBTClassifier,
+    LinearSVC,
+    LogisticRegression,
+    NaiveBayes,
+    OneVsRest,
+    OneVsRestModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import ElementwiseProduct, HashingTF, IndexToString, NGram
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import argmax, vector_values
+from starsift.functions.draws import SEED
 from starsift.functions.labels import CLASSES, class_number
 from starsift.operators.features import FeatureSet
-from starsift.operators.sampling import class_sizes, with_copies
-from starsift.operators.trees import Boosting, Forest, TreeModel
-
-Learner = Estimator | Forest | Boosting
+from starsift.operators.sampling import class_sizes, sample, with_copies
 
 PENALTY = 0.1
 MAX_ITERATIONS = 100
 MAX_DEPTH = 5
 FOREST_TREES = 50
 BOOSTED_TREES = 10
-# Learners pass over their rows many times. Starting a task costs as much as so many rows of one such pass.
-LINEAR_ROWS_PER_TASK_START = 15_000
-TREE_ROWS_PER_TASK_START = 2_000
-MAX_ROWS_PER_TASK = 1_000_000
+# MLlib's tree learners keep four bytes per bucket for every row they fit on, 20 kB in all, and trees this shallow
+# learn nothing more from further rows. So by default they fit on a sample of this size, and predict every row.
+MAX_TREE_EXAMPLES = 250_000
 
 
-def logistic_regression(penalty: float = PENALTY) -> Learner:
+def logistic_regression(penalty: float = PENALTY) -> Estimator:
     """The deployed learner: multinomial, on standardized features, with an L2 penalty."""
     return LogisticRegression(family="multinomial", regParam=penalty, maxIter=MAX_ITERATIONS)
 
 
-def naive_bayes() -> Learner:
+def naive_bayes() -> Estimator:
     """The fastest learner, which needs a single pass."""
     return NaiveBayes(modelType="multinomial", smoothing=1.0)
 
 
-def decision_tree() -> Learner:
-    """One shallow tree over all rows and buckets."""
-    return Forest(trees=1, depth=MAX_DEPTH)
+def decision_tree() -> Estimator:
+    """One shallow tree over all buckets, split by Gini impurity."""
+    return DecisionTreeClassifier(maxDepth=MAX_DEPTH, seed=SEED)
 
 
-def random_forest() -> Learner:
+def random_forest() -> Estimator:
     """Shallow trees on bootstrap samples, whose class shares are averaged."""
-    return Forest(FOREST_TREES, MAX_DEPTH)
+    return RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=MAX_DEPTH, seed=SEED)
 
 
-def linear_svm() -> Learner:
+def linear_svm() -> Estimator:
     """A linear support vector classifier for each class against the rest."""
     return OneVsRest(classifier=LinearSVC(regParam=PENALTY, maxIter=MAX_ITERATIONS), parallelism=len(CLASSES))
 
 
-def boosted_trees() -> Learner:
+def boosted_trees() -> Estimator:
     """Gradient-boosted trees for each class against the rest."""
-    return Boosting(BOOSTED_TREES, MAX_DEPTH)
+    boosting = GBTClassifier(maxIter=BOOSTED_TREES, maxDepth=MAX_DEPTH, seed=SEED)
+    return OneVsRest(classifier=boosting, parallelism=len(CLASSES))
 
 
 @dataclass(frozen=True)
@@ -98,8 +104,6 @@ def _classify(classifier: Transformer, vectors: DataFrame) -> DataFrame:
     """Add the index of the winning class as ``prediction``, and its ``probability`` if there is one."""
     if isinstance(classifier, OneVsRestModel):
         return _greatest_margin(classifier, vectors)
-    if isinstance(classifier, TreeModel):
-        return classifier.transform(vectors)
     return classifier.transform(vectors).withColumn("probability", F.array_max(vector_values(F.col("probability"))))
 
 
@@ -150,22 +154,15 @@ class TrainingSet:
         """Add the feature vector, as weighted for this set."""
         return self._weighting.transform(counted)
 
-    def fit(self, learner: Learner) -> SentimentModel:
-        """Fit one of this module's learners, or any MLlib classifier that takes row weights."""
-        if isinstance(learner, Estimator):
-            estimator = learner.copy().setFeaturesCol(self.features.vector).setWeightCol("weight")
-            examples = self._in_few_tasks(LINEAR_ROWS_PER_TASK_START)
-            classifier = estimator.fit(examples.select(self.features.vector, "label", "weight"))
-        elif len(self.features.inputs) == 1:
-            examples = self._in_few_tasks(TREE_ROWS_PER_TASK_START)
-            classifier = learner.fit(examples, self.features.spaces[0], len(self._classes))
-        else:
-            raise ValueError("Trees learn from the terms of one space, without further features")
+    def fit(self, learner: Estimator, max_examples: int | None = None) -> SentimentModel:
+        """Fit one of this module's learners, or any MLlib classifier that takes row weights.
+
+        It runs on the partitions that the rows already have. With ``max_examples``, it sees a repeatable sample of
+        about that many rows if there are more.
+        """
+        examples = sample(self.examples, max_examples / self.rows) if max_examples else self.examples
+        estimator = learner.copy().setFeaturesCol(self.features.vector).setWeightCol("weight")
+        classifier = estimator.fit(examples.select(self.features.vector, "label", "weight"))
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=self._classes)
         stages = [*self.features.hashing(), *self._weighting.stages, classifier, naming]
         return SentimentModel(PipelineModel(stages))
-
-    def _in_few_tasks(self, rows_per_task_start: int) -> DataFrame:
-        """The examples in so many tasks that starting all takes as long as running one, which is quickest."""
-        tasks = max(math.isqrt(self.rows // rows_per_task_start), math.ceil(self.rows / MAX_ROWS_PER_TASK))
-        return self.examples.coalesce(tasks)

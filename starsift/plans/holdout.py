@@ -2,16 +2,18 @@
 
 Each splits the rated reviews first, then balances the train set and fits everything, idf included, on it
 alone. It logs the metrics for validation and test, and returns a prediction for every rated review.
+Trees fit on at most about ``max_examples`` of the train rows.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import CLASSES, UNRATED
 from starsift.operators import classifiers
-from starsift.operators.classifiers import Learner, TrainingSet
+from starsift.operators.classifiers import MAX_TREE_EXAMPLES, TrainingSet
 from starsift.operators.evaluation import metrics
 from starsift.operators.features import BIGRAM_FEATURES, COMBINED_FEATURES, FeatureSet
 from starsift.operators.sampling import with_split
@@ -20,10 +22,12 @@ from starsift.plans.features import hashed_reviews
 from starsift.sources.tables import Tables
 
 
-def _holdout(tables: Tables, learner: Learner, features: FeatureSet = BIGRAM_FEATURES) -> DataFrame:
+def _holdout(
+    tables: Tables, learner: Estimator, features: FeatureSet = BIGRAM_FEATURES, max_examples: int | None = None
+) -> DataFrame:
     rated = with_split(hashed_reviews(tables, features).where(F.col("sentiment") != UNRATED))
     is_train = F.col("split_name") == "train"
-    predicted = TrainingSet.balanced(rated.where(is_train), features).fit(learner).predict(rated)
+    predicted = TrainingSet.balanced(rated.where(is_train), features).fit(learner, max_examples).predict(rated)
     report("Held out", metrics(predicted.where(~is_train), "sentiment", "predicted", CLASSES, by=["split_name"]))
     return predicted.drop(*features.inputs)
 
@@ -38,14 +42,14 @@ def naive_bayes_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout(Tables(spark, data_dir), classifiers.naive_bayes())
 
 
-def decision_tree_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_tree_holdout(spark: SparkSession, data_dir: str, max_examples: int = MAX_TREE_EXAMPLES) -> DataFrame:
     """Held-out predictions of one shallow decision tree."""
-    return _holdout(Tables(spark, data_dir), classifiers.decision_tree())
+    return _holdout(Tables(spark, data_dir), classifiers.decision_tree(), max_examples=max_examples)
 
 
-def random_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest_holdout(spark: SparkSession, data_dir: str, max_examples: int = MAX_TREE_EXAMPLES) -> DataFrame:
     """Held-out predictions of a random forest."""
-    return _holdout(Tables(spark, data_dir), classifiers.random_forest())
+    return _holdout(Tables(spark, data_dir), classifiers.random_forest(), max_examples=max_examples)
 
 
 def linear_svm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +57,9 @@ def linear_svm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout(Tables(spark, data_dir), classifiers.linear_svm())
 
 
-def boosted_trees_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_trees_holdout(spark: SparkSession, data_dir: str, max_examples: int = MAX_TREE_EXAMPLES) -> DataFrame:
     """Held-out predictions of gradient-boosted trees, one ensemble per class against the rest."""
-    return _holdout(Tables(spark, data_dir), classifiers.boosted_trees())
+    return _holdout(Tables(spark, data_dir), classifiers.boosted_trees(), max_examples=max_examples)
 
 
 def combined_features_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,21 @@ def test_every_learner_recognizes_held_out_reviews(spark, corpus_dir, caplog, jo
     assert caplog.text.count("weighted_f1") == 2
 
 
+def test_a_tree_tells_high_term_counts_apart_and_predicts_rows_outside_its_sample(spark, tables):
+    lengths = [*[(5.0, 41), (3.0, 61), (1.0, 81)] * 100, *[(5.0, 0)] * 9]
+    rows = [{"row_id": key, "overall": stars, "review_text": "good " * n} for key, (stars, n) in enumerate(lengths)]
+    tables.write("training_reviews", rows)
+    predictions = holdout.decision_tree_holdout(spark, tables.path, max_examples=100).collect()
+    assert len(predictions) == len(rows)
+    assert fmean(row.predicted == row.sentiment for row in predictions) > 0.95
+
+
+def test_a_learner_gets_the_rows_in_the_partitions_they_have(spark, corpus_dir):
+    rated = features.hashed_reviews(Tables(spark, corpus_dir), BIGRAM_FEATURES).where("sentiment != 'Unknown'")
+    fitted = TrainingSet.balanced(rated.repartition(3), BIGRAM_FEATURES).fit(LogisticRegression(maxIter=1))
+    assert fitted.classifier.summary.predictions.rdd.getNumPartitions() == 3
+
+
 def test_held_out_reviews_have_no_influence(spark, corpus_dir, tables):
     before = keyed(holdout.naive_bayes_holdout(spark, corpus_dir), "row_id")
     held_out = {key for key, row in before.items() if row["split_name"] != "train"}

@@ -17,8 +17,8 @@ from starsift.functions.arrays import array_literal, count_below
 
 SEED = 42
 DOUBLE_BITS = 53
-# From this mean on, a Poisson distribution is as good as normal and its table would grow long.
-NORMAL_FROM_MEAN = 1_000
+# Counts further than this many standard deviations from a Poisson mean are too rare for a double to draw.
+POISSON_REACH = 8
 
 
 def random_bits(purpose: str, seed: int, *key: Column) -> Column:
@@ -40,17 +40,9 @@ def choose(draw: Column, weights: Mapping[str, float]) -> Column:
     return F.coalesce(*[F.when(draw < bound / total, name) for name, bound in earlier], F.lit(last))
 
 
-def poisson_bounds(mean: float) -> list[float]:
-    """The chances of at most 0, 1, 2 and so on events, for as long as they differ noticeably from 1."""
-    most = int(mean + 8 * math.sqrt(mean) + 10)
-    return list(accumulate(math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)) for count in range(most)))
-
-
 def poisson(mean: float, purpose: str, seed: int, *key: Column) -> Column:
     """How often a row comes up when drawing with replacement, if it is expected ``mean`` times."""
-    draw = uniform(purpose, seed, *key)
-    if mean >= NORMAL_FROM_MEAN:
-        angle = uniform(f"{purpose} angle", seed, *key) * math.tau
-        normal = F.sqrt(F.log1p(-draw) * -2) * F.cos(angle)
-        return F.rint(normal * math.sqrt(mean) + mean).cast("int")
-    return count_below(array_literal(poisson_bounds(mean), "double"), draw)
+    reach = POISSON_REACH * math.sqrt(mean) + 10
+    counts = range(max(int(mean - reach), 0), int(mean + reach))
+    bounds = accumulate(math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)) for count in counts)
+    return count_below(array_literal(bounds, "double"), uniform(purpose, seed, *key)) + counts.start

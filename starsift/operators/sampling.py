@@ -95,11 +95,23 @@ def union_all(sets: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, sets)
 
 
-def with_split_copies(counted: DataFrame, key: str = "row_id", seed: int = SEED) -> DataFrame:
-    """Split each row's ``copies`` one by one: ``train_copies``, ``validation_copies``, ``test_copies``."""
-    drawn = F.transform(count_up_to(F.col("copies")), lambda copy: split_name(F.col(key), copy, seed=seed))
-    per_set = {f"{name}_copies": F.size("_sets") - F.size(F.array_remove("_sets", name)) for name in SPLITS}
-    return counted.withColumn("_sets", drawn).withColumns(per_set).drop("_sets")
+def with_split_copies(rated: DataFrame, sizes: Mapping[str, int], key: str = "row_id", seed: int = SEED) -> DataFrame:
+    """Balance the classes and split the copies: ``train_copies``, ``validation_copies``, ``test_copies``, ``copies``.
+
+    Dealing a Poisson number of copies out at random gives each set an independent Poisson number, so these are
+    drawn directly. A row costs the same however many copies it has.
+    """
+
+    def copies_in(name: str, share: float) -> Column:
+        drawn = [
+            F.when(F.col("sentiment") == smaller, poisson(mean * share, f"balance {name}", seed, F.col(key)))
+            for smaller, mean in _expected_copies(sizes).items()
+        ]
+        is_here = (F.col("sentiment") != UNRATED) & (split_name(F.col(key), seed=seed) == name)
+        return F.coalesce(*drawn, is_here.cast("int"))
+
+    per_set = {f"{name}_copies": copies_in(name, share) for name, share in SPLITS.items()}
+    return rated.withColumns(per_set).withColumn("copies", sum(map(F.col, per_set)))
 
 
 def with_fold(frame: DataFrame, folds: int, key: str = "row_id", seed: int = SEED) -> DataFrame:

@@ -59,6 +59,12 @@ def test_the_many_copies_of_a_rare_class_are_made_by_several_tasks(spark):
     assert tasks > 1
 
 
+def test_a_billion_copies_are_split_without_being_listed(spark):
+    rare = spark.createDataFrame([(1, "Negative")], "row_id long, sentiment string")
+    (row,) = sampling.with_split_copies(rare, {"Positive": 10**9, "Negative": 1}).collect()
+    assert row[2:] == pytest.approx((8e8, 1e8, 1e8, 1e9), rel=1e-3)
+
+
 def test_the_split_is_fair_to_every_class_and_stretch_of_ids(spark, corpus_dir):
     rows = corpus.reviews()
     assigned = dict(jobs.split_reviews(spark, corpus_dir).collect())

@@ -128,8 +128,14 @@ def _cut_and_pack(settled: DataFrame, in_small_groups: int) -> DataFrame:
 def _tiles(vectors: DataFrame) -> DataFrame:
     """File the vectors into groups, split the crowded ones until none is left, and turn them into tiles."""
     start = {"group": F.lit(0), "shared_mass": F.lit(0.0), "next": F.lit(0)}
-    filed = _file_by_next_bucket(_with_choices(materialize(_rarest_first(vectors)).withColumns(start)))
+    ordered = _with_choices(materialize(_rarest_first(vectors)).withColumns(start))
+    filed = _file_by_next_bucket(ordered.drop("also_under"))
     filed = filed.where(F.col("pairs_disjoint") | (F.col("next") <= F.size("buckets")))
+    if "also_under" in vectors.columns:
+        # These groups are apart from the others, and without choices they are never split by a further bucket.
+        unsplit = {"group": F.xxhash64(F.lit(1), "also_under"), "choices": F.lit(0)}
+        named = ordered.withColumn("also_under", F.explode("also_under")).withColumns(unsplit)
+        filed = filed.unionByName(named.drop("also_under"))
 
     tiles = []
     for depth in range(1, MAX_SHARED_BUCKETS + 1):
@@ -154,7 +160,8 @@ def prefix_join(vectors: DataFrame, closest: int | None = None) -> DataFrame:
     * ``is_left`` and ``is_right``: one of them, or in a self-join both;
     * ``reach``, the greatest squared distance at which a left vector wants a partner;
     * ``budget``, the mass that the vector may have in buckets that its partner lacks;
-    * ``pairs_disjoint``, whether it has to meet the like vectors that share no bucket with it.
+    * ``pairs_disjoint``, whether it has to meet the like vectors that share no bucket with it;
+    * optionally ``also_under``, buckets in which it meets all vectors that name them too, whatever the budgets.
 
     Returns the ``id`` and ``payload`` of the ``left_`` and the ``right_`` vector, their ``distance``, and whether
     they ``overlap``. A pair may come up several times, and in a self-join in either order. With ``closest``, pairs

@@ -23,8 +23,13 @@ def similar_review_pairs(spark: SparkSession, data_dir: str, threshold: float =
     return neighbors.similar_pairs(_vectors(spark, data_dir), BIGRAMS.tfidf, threshold)
 
 
+def first_review_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every review the first one with the same terms. Unlike the pairs of copies, this grows linearly."""
+    return neighbors.first_copies(hashed_reviews(Tables(spark, data_dir), BIGRAM_FEATURES), BIGRAMS.counts)
+
+
 def nearest_rated_reviews(spark: SparkSession, data_dir: str, count: int = neighbors.NEIGHBORS) -> DataFrame:
-    """For every review without a rating, the closest ones that have one, found approximately."""
+    """For every review without a rating, the closest ones that have one."""
     vectors = _vectors(spark, data_dir)
     unrated = F.col("sentiment") == UNRATED
     found = neighbors.nearest(vectors.where(unrated), vectors.where(~unrated), BIGRAMS.tfidf, count)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import pytest
@@ -64,7 +65,35 @@ def test_unrated_reviews_get_their_nearest_rated_ones(spark, corpus_dir, any_sca
         found[row.row_id].append(row.neighbor_id)
         assert row.place == len(found[row.row_id])
         assert row.distance == pytest.approx(distances(corpus_dir)[row.row_id][row.neighbor_id], abs=1e-6)
-    assert _share_of_true_neighbors(found, rated, corpus_dir) > 0.95
+    assert _share_of_true_neighbors(found, rated, corpus_dir) == 1
+
+
+def test_long_and_repetitive_reviews_get_all_their_true_neighbors(spark, tables):
+    chance = random.Random(1)
+
+    def words(count: int) -> list[str]:
+        return ["".join(chance.choices("bcdfgklmnp", k=7)) for _ in range(count)]
+
+    # Made-up words: families that share most of a long text, and queries that repeat a small part of five others.
+    reviews = [([], 5.0)] * 6
+    for shared in (words(40) for _ in range(25)):
+        reviews += [(shared + words(10), stars) for stars in (None, 5.0, 5.0, 3.0, 1.0, 1.0)]
+    for phrase in (words(3) for _ in range(15)):
+        reviews += [(phrase * 9, None), *((phrase + words(20), 5.0) for _ in range(5))]
+    rows = [{"row_id": key, "review_text": " ".join(text), "overall": n} for key, (text, n) in enumerate(reviews)]
+    tables.write("training_reviews", rows)
+
+    found = {row["row_id"]: [] for row in rows if not row["overall"]}
+    for row in sorted(jobs.nearest_rated_reviews(spark, tables.path).collect()):
+        found[row.row_id].append(row.neighbor_id)
+    assert _share_of_true_neighbors(found, [row["row_id"] for row in rows if row["overall"]], tables.path) == 1
+
+
+def test_copies_name_their_first_even_if_they_are_a_third_of_all_rows(spark, tables):
+    texts = ["Great cable!", "", "bad strap"] * 5_000 + ["plain pedal"]
+    tables.write("training_reviews", [{"row_id": key, "review_text": text} for key, text in enumerate(texts)])
+    expected = [(key, key, 1) if text in ("", "plain pedal") else (key, key % 3, 5_000) for key, text in enumerate(texts)]
+    assert sorted(jobs.first_review_copies(spark, tables.path).collect()) == expected
 
 
 def test_validation_reviews_take_the_median_class_of_their_neighbors(spark, corpus_dir):
@@ -77,7 +106,7 @@ def test_validation_reviews_take_the_median_class_of_their_neighbors(spark, corp
         votes = sorted((rows[neighbor]["sentiment"] for neighbor in chosen), key=index_of.get)
         assert rows[key]["predicted"] == (votes[len(votes) // 2] if votes else None)
     train = [key for key, row in rows.items() if row["split_name"] == "train"]
-    assert _share_of_true_neighbors(found, train, corpus_dir) > 0.95
+    assert _share_of_true_neighbors(found, train, corpus_dir) == 1
 
 
 @pytest.mark.parametrize("job", [jobs.similar_review_pairs, jobs.nearest_rated_reviews])

@@ -12,7 +12,14 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+from starsift.functions.json_documents import within_parser_limits
+
+STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+    "maxStringLen": str(2**31 - 1),
+}
 MARKER = "_end"
 
 # The variant types that each SQL type is read from.
@@ -48,6 +55,7 @@ def parse_object(text: Column, names: Iterable[str]) -> Column:
     """The named fields of ``text`` as a struct of variants; null unless it is exactly one JSON object.
 
     An absent field is SQL null and a JSON ``null`` is not. Of repeated names the last counts.
+    ``text`` should be a column that holds the result of :func:`within_parser_limits`.
     """
 
     def is_whole(frame: Column, error: Column) -> Column:
@@ -82,4 +90,4 @@ def single_line(valid_json: Column) -> Column:
 
 def field_count(json_object: Column) -> Column:
     """The number of distinct top-level names."""
-    return F.size(F.array_distinct(F.json_object_keys(json_object)))
+    return F.size(F.array_distinct(F.json_object_keys(within_parser_limits(json_object))))

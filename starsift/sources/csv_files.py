@@ -17,6 +17,7 @@ NUMBER_SYNTAX = {"double": r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z", "bigint
 # start of a field.
 FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\n]*+'
 RECORD = rf"\G(?:\r?\n)*+(?!\z)({FIELD}(?:,{FIELD})*+)"
+QUOTED = r'\A"((?:[^"]++|"")*+)(?:"[ \t]*+)?\z'
 
 
 def _typed(text: Column, field: ReviewField) -> Column:
@@ -37,13 +38,20 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
     return number_rows(reviews, ["file_id", "_read_order"], "row_id").select("row_id", *REVIEW_COLUMNS)
 
 
+def _unquoted(field: Column) -> Column:
+    """What stands between the quotes of a quoted field. One with text after its closing quote stays as it is."""
+    inside = F.replace(F.regexp_extract(field, QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(QUOTED), inside).otherwise(field)
+
+
 def parse_csv_texts(files: DataFrame) -> DataFrame:
     """The reviews in whole files held in ``file_text``. Missing and empty fields are null, surplus ones dropped.
 
     A file's own task only finds where its records end. They are dealt out evenly before they are parsed.
+    ``from_csv`` is of no use here: it takes U+FFFF for the end of its input, and garbles the records that follow.
     """
     found = F.posexplode(F.regexp_extract_all("file_text", F.lit(RECORD))).alias("position", "record")
     records = files.select("file_id", found).where(F.col("position") > 0).hint("rebalance")
-    fields = F.from_csv(F.rtrim("record", F.lit("\r")), TEXT_FIELDS, DIALECT)
-    parsed = records.select("file_id", fields.alias("fields"))
-    return parsed.select("file_id", *[_typed(F.col("fields")[field.column], field) for field in REVIEW_FIELDS])
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.rtrim("record", F.lit("\r"))), F.lit(f",({FIELD})"))
+    parsed = records.select("file_id", F.transform(F.slice(fields, 1, len(REVIEW_FIELDS)), _unquoted).alias("fields"))
+    return parsed.select("file_id", *[_typed(F.get("fields", place), field) for place, field in enumerate(REVIEW_FIELDS)])

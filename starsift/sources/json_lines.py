@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import evaluated_once
 from starsift.functions.json import parse_object, typed
+from starsift.functions.json_documents import within_parser_limits
 from starsift.operators.joins import join_lookup
 from starsift.operators.ranking import number_rows
 from starsift.schema import REVIEW_COLUMNS, REVIEW_FIELDS, SCORE_FIELDS, ReviewField
@@ -41,11 +42,11 @@ def with_review_fields(frame: DataFrame, text_column: str, columns: Sequence[str
     another JSON type is null; ``json`` holds the untyped fields for callers that must tell which it was.
     """
     fields = [FIELDS[name] for name in columns]
-    parsed = parse_object(F.col(text_column), [field.source_name for field in fields])
+    names = [field.source_name for field in fields]
+    readable = frame.withColumn("_readable", within_parser_limits(F.col(text_column), names))
+    parsed = readable.withColumn("json", evaluated_once(parse_object(F.col("_readable"), names))).drop("_readable")
     values = {field.column: typed(F.col("json")[field.source_name], field.sql_type) for field in fields}
-    return frame.withColumn("json", evaluated_once(parsed)).withColumns(
-        {"is_good": F.col("json").isNotNull(), **values}
-    )
+    return parsed.withColumns({"is_good": F.col("json").isNotNull(), **values})
 
 
 def decode_reviews(

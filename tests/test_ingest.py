@@ -13,6 +13,7 @@ from pathlib import Path
 
 import pytest
 
+from starsift.functions.json_documents import members
 from starsift.operators.ranking import MAX_ID
 from starsift.plans import ingest, reports
 from starsift.sources.topics import KafkaTopic, from_kafka_records, open_topic
@@ -69,11 +70,26 @@ def test_randomly_damaged_lines_are_judged_as_the_standard_library_judges_them(s
 
     good = {number for number, line in enumerate(lines) if _object_or_none(line) is not None}
     assert keyed(ingest.read_review_lines(spark, tables.path), "line_id").keys() == good
+    for line in lines:
+        found = members(line)
+        assert (found and {name: json.loads(value) for name, value in found.items()}) == _object_or_none(line)
+
+
+def test_lines_beyond_the_limits_of_the_parser_are_judged_as_strictly(spark, tables):
+    deep = "[" * 50_000 + "]" * 50_000
+    extremes = ['"x": ' + "9" * 1_001, f'"x": {deep}', f'"{"x" * 50_001}": 1', f'"overall": 4.{"0" * 2_000}']
+    good = [f'{{{member}, "asin": "A"}}' for member in extremes]
+    bad = [*(f'{{{member}, "asin": "A",}}' for member in extremes), f'{{"x": [{deep}}}']
+    tables.write("review_lines", [(number, 0, line) for number, line in enumerate(good + bad)])
+
+    decoded = ingest.read_review_lines(spark, tables.path).select("line_id", "asin", "overall")
+    assert sorted(decoded.collect()) == [(0, "A", None), (1, "A", None), (2, "A", None), (3, "A", 4.0)]
+    assert [row.field_count for row in ingest.publish_review_lines(spark, tables.path).collect()] == [2] * 4
 
 
 def test_random_csv_fields_come_back_as_they_were_written(spark, tables):
     chance = random.Random(1)
-    marks = ['"', ",", "\n", "\r\n", " ", "\\", "a", "é", "#", "\0"]
+    marks = ['"', ",", "\n", "\r\n", " ", "\\", "a", "é", "#", "\0", "\uffff"]
     records = [["".join(chance.choices(marks, k=chance.randrange(5))) for _ in range(5)] for _ in range(1_000)]
     file = io.StringIO()
     csv.writer(file).writerows([["header"], *records])
@@ -85,9 +101,10 @@ def test_random_csv_fields_come_back_as_they_were_written(spark, tables):
 
 def test_of_repeated_names_the_last_counts(spark, tables):
     lines = ['{"asin": "A", "asin": "B"}', '{"asin": "A", "asin": 5}', '{"helpful": {"x": 1, "x": 2}, "asin": "C"}']
+    lines += ['{"asin": "A", "asin": {"a": 1, "a": 2}}', '{"asin": "A", "\\u0061sin": [1, {"a": 1, "a": 2}]}']
     tables.write("review_lines", [(index, 1, line) for index, line in enumerate(lines)])
     decoded = ingest.read_review_lines(spark, tables.path).select("line_id", "asin", "helpful")
-    assert sorted(decoded.collect()) == [(0, "B", None), (1, None, None), (2, "C", None)]
+    assert sorted(decoded.collect()) == [(0, "B", None), (1, None, None), (2, "C", None), (3, None, None), (4, None, None)]
 
 
 def test_strict_reading_fails_on_a_bad_line(spark, tables):

@@ -43,7 +43,8 @@ REMEMBERED_WORDS = 1 << 17
 
 _LETTER, _SIGN = r"[^\W\d_]", f"[{re.escape(''.join(LEETSPEAK))}]"
 _PART = f"(?:{_LETTER}|{_SIGN})"
-_TOKEN = re.compile(rf"(?![!*|]){_PART}+(?<![!*|])")
+# Marks that emphasize a word or end a sentence are no part of it.
+_TOKEN = re.compile(rf"(?![*|]|!!){_PART}+(?<![!*|])")
 _DISGUISE = re.compile(rf"{_SIGN}{_LETTER}|{_LETTER}{_SIGN}|({_LETTER})\1\1|(?:({_LETTER})\2){{3}}")
 _SPACED = re.compile(rf"(?<![\w@$])[\w@$](?:[{re.escape(SEPARATORS)}][\w@$!](?![\w@$])){{2,}}")
 

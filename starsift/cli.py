@@ -22,12 +22,13 @@ from starsift.plans import (
     streams,
     text,
     training,
+    upkeep,
 )
 from starsift.session import get_session
 
 Job = Callable[..., DataFrame]
 
-AREAS = (ingest, text, context, sampling, features, neighbors, training, holdout, scoring, reports, streams)
+AREAS = (ingest, text, context, sampling, features, neighbors, training, holdout, scoring, reports, streams, upkeep)
 
 
 def jobs() -> dict[str, Job]:

@@ -28,6 +28,12 @@ def epoch_seconds(utc_time: Column) -> Column:
     return days * DAY + F.hour(utc_time) * HOUR + F.minute(utc_time) * 60 + F.second(utc_time)
 
 
+def epoch_micros(utc_time: Column) -> Column:
+    """Epoch microseconds of a zoneless timestamp that means UTC."""
+    fraction = F.date_part(F.lit("SECONDS"), utc_time) % 1
+    return epoch_seconds(utc_time) * 1_000_000 + (fraction * 1_000_000).cast("bigint")
+
+
 def zoneless_utc(instant: Column) -> Column:
     """An instant as the zoneless timestamp that a clock in UTC shows."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -2,24 +2,14 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starsift.functions.text import DELETE_WORDS_WITH_DIGITS, lower_without_markup
 
-NOUN, VERB, ADJECTIVE, ADVERB = OPEN_CLASSES = ("noun", "verb", "adjective", "adverb")
 # Stands for any punctuation that ends a clause.
 BREAK = "."
 
-# Closed word classes.
-DETERMINERS = "a an another any each every her his its my no our some the their these those your".split()
-SUBJECTS = "he i she they we you".split()
-MODALS = "can could may might must shall should will would".split()
-COPULAS = "am are be been is was were".split()
-LINKS = "about after and as at before but by for from in it of on or than that this to when whenever with".split()
-PLAIN_ADVERBS = "again already also always away back ever just often only soon still".split()
 NEGATIONS = "hardly neither never no nor not nothing without".split()
 
 # Words of degree, and the factor by which each scales the next word.
@@ -39,7 +29,6 @@ INTENSIFIERS = {
     "somewhat": 0.7,
     "slightly": 0.5,
 }
-FUNCTION_WORDS = [BREAK, *DETERMINERS, *SUBJECTS, *MODALS, *COPULAS, *LINKS, *NEGATIONS, *INTENSIFIERS]
 
 # Contractions and what takes their place, in the order in which they are undone.
 CONTRACTIONS = (
@@ -49,78 +38,6 @@ CONTRACTIONS = (
     (r"n['’]t\b", " not"),
 )
 
-# Endings that hint at the class of a word too rare to be judged by its uses.
-ENDINGS = ("ed", "er", "est", "ing", "ly", "s")
-
-# Common irregular forms and their base forms.
-IRREGULAR = {
-    NOUN: {"children": "child", "feet": "foot", "men": "man", "mice": "mouse", "teeth": "tooth", "women": "woman"},
-    VERB: {
-        "bought": "buy",
-        "broke": "break",
-        "broken": "break",
-        "came": "come",
-        "fell": "fall",
-        "felt": "feel",
-        "found": "find",
-        "gave": "give",
-        "got": "get",
-        "had": "have",
-        "has": "have",
-        "held": "hold",
-        "kept": "keep",
-        "left": "leave",
-        "made": "make",
-        "paid": "pay",
-        "said": "say",
-        "saw": "see",
-        "sent": "send",
-        "thought": "think",
-        "took": "take",
-        "went": "go",
-    },
-    ADJECTIVE: {"best": "good", "better": "good", "worse": "bad", "worst": "bad"},
-}
-
-
-class Inflection(NamedTuple):
-    """One way to undo an ending. Unless it is ``safe``, the result has to occur in the reviews to count."""
-
-    word_class: str
-    pattern: str
-    replacement: str
-    safe: bool = True
-
-
-def _s_forms(word_class: str) -> list[Inflection]:
-    return [
-        Inflection(word_class, "(..)ies$", "$1y"),
-        Inflection(word_class, "(ch|sh|ss|x|zz)es$", "$1"),
-        Inflection(word_class, "(..[^su])s$", "$1"),
-    ]
-
-
-def _vowel_forms(word_class: str, endings: str, safe: bool) -> list[Inflection]:
-    """Endings that start with a vowel, before which a base form may change its last letter."""
-    silent_e = "[cuv]|dg|[^s]s|[^z]z|[^aeilour]l|^[^aeiou]*[aeiou][^aeiouwxy]"
-    return [
-        Inflection(word_class, f"(..)i(?:{endings})$", "$1y", safe),
-        Inflection(word_class, f"(..([bdgmnprt]))\\2(?:{endings})$", "$1", safe),
-        Inflection(word_class, f"({silent_e})(?<=..)(?:{endings})$", "$1e", safe),
-        Inflection(word_class, f"([aeiou][^aeiou]{{1,4}}|.y)(?:{endings})$", "$1", safe),
-        Inflection(word_class, f"(..)(?:{endings})$", "$1e", safe=False),
-    ]
-
-
-# In order of preference.
-INFLECTIONS = [
-    *_s_forms(NOUN),
-    Inflection(NOUN, "ves$", "f", safe=False),
-    *_s_forms(VERB),
-    *_vowel_forms(VERB, "ed|ing", safe=True),
-    *_vowel_forms(ADJECTIVE, "er|est", safe=False),
-]
-
 
 def clause_tokens(text: Column) -> Column:
     """The lower-case words of ``text`` with a :data:`BREAK` after each clause, and ``n't`` spelled out."""
@@ -131,18 +48,3 @@ def clause_tokens(text: Column) -> Column:
     is_contracted = plain.contains("'") | plain.contains("’") | plain.contains("cannot")
     rewritten = F.regexp_replace(F.when(is_contracted, spelled_out).otherwise(plain), r"[.,;:!?()\n]+", f" {BREAK} ")
     return F.regexp_extract_all(rewritten, F.lit(r"\p{L}[\p{L}\p{M}]*+(?:-\p{L}++)?+|\."), 0)
-
-
-def evident_class(before: Column, word: Column, after: Column, ends_phrase: Column) -> Column:
-    """The class of a content word whose neighbours leave little doubt about it; else null."""
-    is_participle = word.endswith("ed") | word.endswith("ing")
-    return (
-        F.when(before.isin(DETERMINERS) & ends_phrase, NOUN)
-        .when(word.isin(PLAIN_ADVERBS) | (word.endswith("ly") & ~ends_phrase), ADVERB)
-        .when(before.isin(*SUBJECTS, *MODALS, "never"), VERB)
-        .when(word.isin(*IRREGULAR[VERB]) & ~before.isin(DETERMINERS), VERB)
-        .when((before == "it") & (word.endswith("s") | word.endswith("ed")), VERB)
-        .when(is_participle & (after.isin(DETERMINERS) | (before == "been")), VERB)
-        .when(before.isin(*COPULAS, *INTENSIFIERS) & ends_phrase & ~is_participle, ADJECTIVE)
-        .when(word.isin(*IRREGULAR[ADJECTIVE]) | (word.endswith("er") & (after == "than")), ADJECTIVE)
-    )

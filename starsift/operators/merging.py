@@ -5,25 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import join_lookup
-from starsift.operators.ranking import MAX_ID, number_rows, with_ids_after
 from starsift.schema import SCORE_COLUMNS
-from starsift.session import materialize
 
 # What a change of scores sets: the scores, the update they came from, and how many updates there were.
 SCORE_STATE = (*SCORE_COLUMNS, "update_id", "updates_seen")
 
 
-def overwrite_scores(reviews: DataFrame, scores: DataFrame, only_if: Column | bool = True) -> DataFrame:
+def overwrite_scores(reviews: DataFrame, scores: DataFrame) -> DataFrame:
     """Set the columns of ``scores``, which has at most one row per review, on the reviews it lists.
 
-    ``only_if`` may compare a review's columns with those of the struct ``new``. Both sides of the join are
-    unique in the key, so it cannot be skewed.
+    Both sides of the join are unique in the key, so it cannot be skewed.
     """
     changed = [name for name in scores.columns if name != "review_id"]
     joined = reviews.join(scores.select("review_id", F.struct(*changed).alias("new")), "review_id", "left")
-    applies = F.col("new").isNotNull() & only_if
-    merged = {name: F.when(applies, F.col("new")[name]).otherwise(F.col(name)) for name in changed}
+    merged = {name: F.when(F.col("new").isNotNull(), F.col("new")[name]).otherwise(F.col(name)) for name in changed}
     return joined.withColumns(merged).drop("new")
 
 
@@ -41,49 +36,10 @@ def unscored(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("predicted_sentiment").isNull() & F.col("review_text").isNotNull())
 
 
-def accepted_lines(decoded: DataFrame) -> DataFrame:
-    """The lines of the files that have no bad line."""
-    refused = materialize(decoded.where(~F.col("is_good")).select("file_id").distinct())
-    return join_lookup(decoded, refused, "file_id", "left_anti", F.col("line_id"))
-
-
-def new_reviews(accepted: DataFrame, stored: DataFrame) -> DataFrame:
-    """The lines to insert, each with a ``review_id`` that the store does not hold.
-
-    A ``given_id`` goes to its first line, unless it is taken. Lines without one get fresh ids in line order.
-    """
-    stored_ids = stored.select("review_id")
+def new_reviews(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines to insert: all without a ``given_id``, and the first with each one that is not yet stored."""
     # Each task passes on only its own first line per id, so an id that most lines claim is no bottleneck.
     claim = F.row_number().over(Window.partitionBy("review_id").orderBy("line_id"))
-    claimed = (
-        accepted.where(F.col("given_id").isNotNull())
-        .withColumn("review_id", F.col("given_id"))
-        .withColumn("claim", claim)
-        .where(F.col("claim") == 1)
-        .drop("claim")
-    )
-    return claimed.join(stored_ids, "review_id", "left_anti").unionByName(_with_fresh_ids(accepted, stored_ids))
-
-
-def _with_fresh_ids(accepted: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """The lines without a given id, numbered past every id in use, or in a gap if there is no room after them."""
-    anonymous = accepted.where(F.col("given_id").isNull())
-    taken = accepted.select(F.col("given_id").alias("review_id"), "line_id").unionByName(stored_ids, True)
-    summary = taken.agg(F.max("review_id"), F.count("line_id"), F.min("line_id"), F.max("line_id"))
-    highest, lines, *line_range = summary.fillna(0).first()
-    if highest + lines <= MAX_ID:
-        return with_ids_after(anonymous, highest, "line_id", line_range, "review_id")
-    counted = number_rows(anonymous, ["line_id"], "review_id")
-    return counted.withColumn("review_id", F.col("review_id") + _free_ids_after(taken, lines))
-
-
-def _free_ids_after(taken: DataFrame, needed: int) -> int:
-    """An id that is followed by ``needed`` free ones, searched for downwards in growing strides."""
-    ceiling, stride = MAX_ID, 1
-    while True:
-        highest = taken.where(F.col("review_id") <= ceiling).agg(F.max("review_id")).first()[0]
-        if highest is None:
-            return min(0, ceiling - needed)
-        if highest + needed <= ceiling:
-            return highest
-        ceiling, stride = highest - stride, stride * 16
+    claimed = lines.where(F.col("given_id").isNotNull()).withColumn("claim", claim).where("claim = 1").drop("claim")
+    granted = claimed.join(stored.select("review_id"), "review_id", "left_anti")
+    return granted.unionByName(lines.where(F.col("given_id").isNull()))

@@ -6,22 +6,26 @@ preposition is nothing of the kind, and ``not bad`` need not be the opposite of
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from starsift.functions.arrays import array_sum
-from starsift.functions.english import BREAK, INTENSIFIERS, NEGATIONS
+from starsift.functions.english import BREAK, INTENSIFIERS, NEGATIONS, clause_tokens
 from starsift.functions.labels import CLASSES
-from starsift.operators.word_batches import WordBatch
-from starsift.operators.word_classes import WORD_CLASSES, is_content_word, likeliest_classes
-from starsift.operators.word_tables import WordTable, with_word_columns
-from starsift.session import materialize
+from starsift.functions.text import combined_text
+from starsift.operators.preparation import WORD_LIST, Measure, Prepared, Preparer
+from starsift.operators.sampling import class_sizes
+from starsift.operators.word_classes import OPEN_CLASSES, WORD_CLASSES
+from starsift.operators.word_tables import WordTable
+from starsift.session import materialize, send_with_tasks
+
+send_with_tasks(__name__)
 
 NEGATED = "not "
 # A negation reaches this many words ahead, but not past the end of its clause.
@@ -35,40 +39,49 @@ PRIOR_REVIEWS = 20
 MIN_STRENGTH = 0.25
 
 
-def with_senses(tokenized: DataFrame, tagger: WordTable) -> DataFrame:
-    """Add the ``senses`` of the content words among ``tokens``, such as ``not good/adjective``.
+def _read_senses(text: Prepared) -> list[pa.Array]:
+    tokens = text.tokens
+    negates, ends_clause = (pc.is_in(tokens.distinct, pa.array(words)) for words in (NEGATIONS, CLAUSE_ENDS))
+    is_negated = False
+    for offset in range(-NEGATION_REACH, 0):
+        carried_on = is_negated & ~tokens.beside(ends_clause, offset, True)
+        is_negated = tokens.beside(negates, offset, False) | carried_on
+    factors = pa.array(INTENSIFIERS.values()).take(pc.index_in(tokens.distinct, pa.array(list(INTENSIFIERS))))
+    degrees = tokens.beside(factors.fill_null(1.0), -1, 1.0)
 
-    Beside them, ``degrees`` holds the factor by which the word before scales each.
-    """
+    def sense(place: np.ndarray, variant: np.ndarray) -> pa.Array:
+        negation, word_class = pa.array(["", NEGATED]).take(variant % 2), pa.array(WORD_CLASSES).take(variant // 2)
+        return pc.binary_join_element_wise(negation, tokens.distinct.take(place), "/", word_class, "")
 
-    def read_senses(tokens: WordBatch, entries: pa.Array) -> list[pa.Array]:
-        negates, ends_clause = (pc.is_in(tokens.distinct, pa.array(words)) for words in (NEGATIONS, CLAUSE_ENDS))
-        is_negated = False
-        for offset in range(-NEGATION_REACH, 0):
-            carried_on = is_negated & ~tokens.beside(ends_clause, offset, True)
-            is_negated = tokens.beside(negates, offset, False) | carried_on
-        factors = pa.array(INTENSIFIERS.values()).take(pc.index_in(tokens.distinct, pa.array(list(INTENSIFIERS))))
-        degrees = tokens.beside(factors.fill_null(1.0), -1, 1.0)
+    # The tagger has passed over stop words and clause breaks.
+    classes = np.full(len(tokens.uses), len(OPEN_CLASSES))
+    classes[np.isin(tokens.uses, text.words.where(pc.not_equal(tokens.distinct, BREAK)).uses)] = text.classes
+    is_kept = (classes < len(OPEN_CLASSES)) & ~tokens.per_use(pc.or_(negates, factors.is_valid()))
+    words = replace(tokens, owners=tokens.owners[is_kept], uses=tokens.uses[is_kept])
+    return [words.varied((2 * classes + is_negated)[is_kept], sense).lists(), words.lists(degrees[is_kept])]
 
-        def sense(place: np.ndarray, variant: np.ndarray) -> pa.Array:
-            negation, word_class = pa.array(["", NEGATED]).take(variant % 2), pa.array(WORD_CLASSES).take(variant // 2)
-            return pc.binary_join_element_wise(negation, tokens.distinct.take(place), "/", word_class, "")
 
-        variants = 2 * likeliest_classes(tokens, entries) + is_negated
-        words, is_kept = tokens.where(is_content_word(entries)), tokens.per_use(is_content_word(entries))
-        return [words.varied(variants[is_kept], sense).lists(), words.lists(degrees[is_kept])]
+def with_senses(
+    reviews: DataFrame, preparer: Preparer, body: Column | str = "review_text", summary: Column | str = "summary"
+) -> DataFrame:
+    """Add the ``senses`` of the content words of body and summary, such as ``not good/ADJ``.
 
-    added = StructType.fromDDL("senses array<string>, degrees array<double>")
-    return with_word_columns(tokenized, F.col("tokens"), [tagger], read_senses, added)
+    Beside them, ``degrees`` holds the factor by which the word before scales each. The preparer needs a tagger.
+    """
+    # The summary is a clause of its own.
+    tokens = clause_tokens(combined_text(body, summary, "\n"))
+    senses = Measure({"senses": WORD_LIST, "degrees": ArrayType(DoubleType())}, _read_senses)
+    return preparer.add(reviews, tokens, senses)
 
 
-def learn_lexicon(labelled: DataFrame, class_sizes: Mapping[str, int]) -> WordTable:
+def learn_lexicon(labelled: DataFrame) -> WordTable:
     """The senses that express an opinion, each with a score from -1 to 1.
 
     The score tells how far the reviews that use a sense lean to the positive or the negative ``sentiment``,
     with the classes weighted as if they were equally large.
     """
-    sizes = {name: class_sizes.get(name, 0) for name in CLASSES}
+    found = class_sizes(labelled)
+    sizes = {name: found.get(name, 0) for name in CLASSES}
     positive, neutral, negative = (
         F.when(F.col("sentiment") == name, sum(sizes.values()) / len(sizes) / max(size, 1)).otherwise(0.0)
         for name, size in sizes.items()

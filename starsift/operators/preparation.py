@@ -13,14 +13,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from starsift.functions.arrays import evaluated_once
 from starsift.functions.labels import CLASSES, training_label
-from starsift.functions.text import combined_text
+from starsift.functions.text import WHITE_SPACE, combined_text
 from starsift.operators.word_batches import WordBatch
+from starsift.operators.word_classes import WORD_CLASSES, Tagger
 from starsift.operators.word_tables import WordTable, with_word_columns
 from starsift.session import send_with_tasks
 
@@ -35,11 +37,15 @@ WORD_LIST = ArrayType(StringType())
 
 
 class Prepared(NamedTuple):
-    """A batch of texts after each step: all ``tokens``, the ``words`` that are no stop words, and their ``lemmas``."""
+    """A batch of texts after each step: all ``tokens``, the ``words`` that are no stop words, and their ``lemmas``.
+
+    A tagger also leaves the index of each lemma's class in ``classes``.
+    """
 
     tokens: WordBatch
     words: WordBatch
     lemmas: WordBatch
+    classes: np.ndarray | None = None
 
 
 class Measure(NamedTuple):
@@ -57,14 +63,23 @@ def _without_punctuation(words: WordBatch) -> WordBatch:
 
 @dataclass(frozen=True)
 class Preparer:
-    """Drops stop words, then punctuation, and takes base forms. A step whose table is not given is left out."""
+    """Drops stop words, then punctuation, and takes base forms: from ``lemma_forms``, or in context by a ``tagger``.
+
+    A step whose table is not given is left out.
+    """
 
     stop_words: WordTable | None = None
     lemma_forms: WordTable | None = None
+    tagger: Tagger | None = None
+
+    @property
+    def tables(self) -> list[WordTable | None]:
+        """The table of each of the two steps that need one."""
+        return [self.stop_words, self.tagger.words if self.tagger else self.lemma_forms]
 
     def add(self, frame: DataFrame, text: Column, *measures: Measure) -> DataFrame:
         """Add the ``measures`` of ``text``, which is either cleaned text or an array of tokens."""
-        tables = [self.stop_words, self.lemma_forms, *(measure.table for measure in measures)]
+        tables, tag = [*self.tables, *(measure.table for measure in measures)], self.tagger and self.tagger.reader()
         is_given = [table is not None for table in tables]
         computations = [measure.compute for measure in measures]
 
@@ -72,9 +87,12 @@ class Preparer:
             remaining = iter(found)
             is_stop, base_forms, *own_values = (next(remaining) if given else None for given in is_given)
             lemmas = words = tokens if is_stop is None else tokens.where(is_stop.is_null())
-            if base_forms is not None:
+            classes = None
+            if tag:
+                classes, lemmas = tag(_without_punctuation(words), base_forms)
+            elif base_forms is not None:
                 lemmas = _without_punctuation(words).respelled(pc.coalesce(base_forms, words.distinct))
-            prepared, columns = Prepared(tokens, words, lemmas), []
+            prepared, columns = Prepared(tokens, words, lemmas, classes), []
             for compute, values in zip(computations, own_values):
                 columns += compute(prepared) if values is None else compute(prepared, values)
             return columns
@@ -87,6 +105,10 @@ def _processed_text(text: Prepared) -> list[pa.Array]:
     return [pc.binary_join(text.words.lists(), " ")]
 
 
+def _tagged_words(text: Prepared) -> list[pa.Array]:
+    return [_without_punctuation(text.words).lists(), text.lemmas.lists(pa.array(WORD_CLASSES).take(text.classes))]
+
+
 def _text_stats(text: Prepared) -> list[np.ndarray]:
     word_count = np.maximum(text.words.sums(), 1)
     characters = text.words.sums(text.words.per_use(pc.utf8_length(text.words.distinct)))
@@ -103,6 +125,26 @@ TEXT_STATS = Measure({"review_len": IntegerType(), "word_count": IntegerType()},
 LEMMAS = Measure({"lemmas": WORD_LIST}, lambda text: [text.lemmas.lists()])
 LEMMA_COUNT = Measure({"lemma_count": IntegerType()}, lambda text: [text.lemmas.sums()])
 
+# The words that a tagger has lemmatized, and the class it found for each.
+TAGGED_WORDS = Measure({"tokens": WORD_LIST, "word_classes": WORD_LIST}, _tagged_words)
+
+
+def without_stop_words(frame: DataFrame, text: Column, stop_words: WordTable) -> DataFrame:
+    """Add the columns of :data:`PROCESSED_TEXT`, :data:`REMOVED` and :data:`TEXT_STATS`, which need no Python."""
+    if stop_words.broadcast is None:
+        return Preparer(stop_words).add(frame, text, PROCESSED_TEXT, REMOVED, TEXT_STATS)
+    listed = stop_words.broadcast.value[0].to_pylist()
+    split = frame.withColumn("_tokens", F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0))
+    remover = StopWordsRemover(inputCol="_tokens", outputCol="_words", stopWords=listed, caseSensitive=True)
+    processed = F.array_join("_words", " ")
+    measured = {
+        "processed_text": processed,
+        "removed": F.size("_tokens") - F.size("_words"),
+        "review_len": F.length(processed),
+        "word_count": F.greatest(F.size("_words"), F.lit(1)),
+    }
+    return remover.transform(split).withColumns(measured).drop("_tokens", "_words")
+
 
 def lemma_runs(length: int, into: str) -> Measure:
     """Every run of ``length`` adjacent lemmas, joined by spaces; none if the text is shorter."""

@@ -1,7 +1,8 @@
-"""Scoring reviews with the deployed model. The same code serves tables and streams."""
+"""Scoring reviews with a saved model. The same code serves tables and streams."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from starsift.functions.arrays import argmax
-from starsift.functions.labels import STORED_LABELS, UNSCORABLE, class_name
-from starsift.functions.text import clean_text
+from starsift.functions.labels import CLASSES, STORED_LABELS, UNSCORABLE, class_name
+from starsift.functions.text import clean_text, combined_text
+from starsift.operators import opinions
 from starsift.operators.features import BIGRAMS
 from starsift.operators.preparation import PROCESSED_TEXT, Measure, Prepared, Preparer, word_polarity
 from starsift.operators.word_tables import WordTable
@@ -27,11 +29,12 @@ class ModelNotFoundError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class ServingModel:
-    """A linear classifier over hashed word pairs: an idf per bucket, and weights per class and bucket."""
+    """A linear classifier over hashed runs of ``length`` words: an idf per bucket, weights per class and bucket."""
 
     idf: np.ndarray
     weights: np.ndarray
     intercepts: np.ndarray
+    length: int = BIGRAMS.length
 
     @classmethod
     def from_table(cls, table: DataFrame) -> ServingModel:
@@ -57,25 +60,25 @@ class ServingModel:
         return spark.createDataFrame(pa.table(columns))
 
     def features(self) -> Measure:
-        """The ``buckets`` that each text's word pairs hit, ascending, and their ``tfidf`` by the saved idf."""
-        idf, length = self.idf, BIGRAMS.length
+        """The ``buckets`` that each text's terms hit, ascending, and their ``tfidf`` by the saved idf."""
+        idf, length = self.idf, self.length
 
         def compute(text: Prepared) -> list[pa.Array]:
-            pairs = text.lemmas.runs(length)
-            buckets, counts = pairs.tallies(pairs.hashed(len(idf)))
+            terms = text.lemmas.runs(length)
+            buckets, counts = terms.tallies(terms.hashed(len(idf)))
             return [buckets, pa.ListArray.from_arrays(buckets.offsets, idf[buckets.values] * counts.values.to_numpy())]
 
         return Measure({"buckets": ArrayType(IntegerType()), "tfidf": ArrayType(DoubleType())}, compute)
 
     def margins(self) -> Measure:
-        """Each text's ``margins``: per class its intercept, plus idf times weight for every word pair."""
-        per_pair, intercepts, length = self.weights * self.idf, self.intercepts, BIGRAMS.length
+        """Each text's ``margins``: per class its intercept, plus idf times weight for every term."""
+        per_term, intercepts, length = self.weights * self.idf, self.intercepts, self.length
 
         def compute(text: Prepared) -> list[pa.Array]:
-            pairs = text.lemmas.runs(length)
-            buckets = pairs.per_use(pairs.hashed(per_pair.shape[1]))
-            margins = np.column_stack([pairs.sums(weights[buckets]) for weights in per_pair]) + intercepts
-            return [pa.ListArray.from_arrays(np.arange(pairs.texts + 1) * len(intercepts), margins.ravel())]
+            terms = text.lemmas.runs(length)
+            buckets = terms.per_use(terms.hashed(per_term.shape[1]))
+            margins = np.column_stack([terms.sums(weights[buckets]) for weights in per_term]) + intercepts
+            return [pa.ListArray.from_arrays(np.arange(terms.texts + 1) * len(intercepts), margins.ravel())]
 
         return Measure({"margins": ArrayType(DoubleType())}, compute)
 
@@ -87,6 +90,12 @@ def class_probabilities(margins: Column) -> list[Column]:
     return [each / sum(odds) for each in odds]
 
 
+def class_verdict(margins: Column) -> list[Column]:
+    """The likeliest class as ``sentiment``, then ``p_positive``, ``p_neutral`` and ``p_negative``."""
+    chances = [chance.alias(f"p_{label}") for label, chance in zip(STORED_LABELS, class_probabilities(margins))]
+    return [class_name(argmax(margins), CLASSES).alias("sentiment"), *chances]
+
+
 def guarded_scores(text: Column, label: Column, probability: Column) -> dict[str, Column]:
     """A model's answer where there is text. Empty text is ``unknown``, and null text stays unscored."""
     return {
@@ -97,36 +106,63 @@ def guarded_scores(text: Column, label: Column, probability: Column) -> dict[str
 
 @dataclass(frozen=True)
 class Scorer:
-    """The deployed model with its word lists, loaded once and applied to any number of frames.
+    """A model with its word lists, loaded once and applied to any number of frames.
 
-    The ``preparer`` has to treat text as it was treated in training. Without ``polarity_words`` no polarity is
-    computed.
+    The ``preparer`` treats text as it was treated in training, which may have been with its ``summary``. Polarity
+    comes from the senses in a ``lexicon``, or else from ``polarity_words``; without either there is none.
     """
 
     model: ServingModel
     preparer: Preparer
     polarity_words: WordTable | None = None
+    reads_summary: bool = False
+    lexicon: WordTable | None = None
+
+    @property
+    def text_columns(self) -> list[str]:
+        """The columns of a review that its scores depend on."""
+        return ["review_text", "summary"] if self.reads_summary else ["review_text"]
+
+    @property
+    def needs_joins(self) -> bool:
+        """Whether a word table is too large to broadcast, so that a stream has to be scored batch by batch."""
+        tables = (*self.preparer.tables, self.polarity_words, self.lexicon)
+        return any(table and not table.broadcast for table in tables)
 
     def prepare(self, frame: DataFrame, text_column: str = "review_text") -> DataFrame:
         """Add ``cleaned_text``, ``processed_text``, ``polarity``, ``buckets`` and ``tfidf``."""
-        prepared = self._measured(frame, text_column, PROCESSED_TEXT, self.model.features())
+        prepared = self.measure(frame, PROCESSED_TEXT, self.model.features(), text_column=text_column)
         added = ["cleaned_text", "processed_text", *self._polarity_column, "buckets", "tfidf"]
         return prepared.select(*frame.drop(*added).columns, *added)
 
-    def score(self, frame: DataFrame, text_column: str = "review_text") -> DataFrame:
-        """Set ``predicted_sentiment``, its ``probability`` and ``polarity``; all null for null text."""
+    def score(self, frame: DataFrame, text_column: str = "review_text", measures: Sequence[Measure] = ()) -> DataFrame:
+        """Set ``predicted_sentiment``, its ``probability``, ``polarity`` and any ``measures``; all null for null text.
+
+        A review whose text is empty is taken for empty whatever its summary.
+        """
         text, margins = F.col(text_column), F.col("margins")
         label = class_name(argmax(margins), STORED_LABELS)
         scores = guarded_scores(text, label, F.greatest(*class_probabilities(margins)))
-        scores.update({name: F.when(text.isNotNull(), F.col(name)) for name in self._polarity_column})
-        scored = self._measured(frame, text_column, self.model.margins()).withColumns(scores)
-        return scored.select(*frame.drop(*scores).columns, *scores)
+        measured = [*self._polarity_column, *(name for measure in measures for name in measure.columns)]
+        scores.update({name: F.when(text.isNotNull(), F.col(name)) for name in measured})
+        scored = self._measured(frame, text, F.when(text != "", self._summary(frame)), self.model.margins(), *measures)
+        return scored.withColumns(scores).select(*frame.drop(*scores).columns, *scores)
+
+    def measure(self, frame: DataFrame, *measures: Measure, text_column: str = "review_text") -> DataFrame:
+        """Add ``cleaned_text``, ``polarity`` and the ``measures`` of each text, prepared as in training."""
+        return self._measured(frame, F.col(text_column), self._summary(frame), *measures)
 
     @property
     def _polarity_column(self) -> list[str]:
-        return ["polarity"] if self.polarity_words else []
-
-    def _measured(self, frame: DataFrame, text_column: str, *measures: Measure) -> DataFrame:
-        polarity = [word_polarity(self.polarity_words)] if self.polarity_words else []
-        cleaned = frame.withColumn("cleaned_text", clean_text(F.col(text_column)))
-        return self.preparer.add(cleaned, F.col("cleaned_text"), *measures, *polarity)
+        return ["polarity"] if self.polarity_words or self.lexicon else []
+
+    def _summary(self, frame: DataFrame) -> Column:
+        return F.col("summary") if "summary" in frame.columns else F.lit(None).cast("string")
+
+    def _measured(self, frame: DataFrame, body: Column, summary: Column, *measures: Measure) -> DataFrame:
+        if self.lexicon:
+            frame = opinions.with_opinions(opinions.with_senses(frame, self.preparer, body, summary), self.lexicon)
+        elif self.polarity_words:
+            measures = (*measures, word_polarity(self.polarity_words))
+        cleaned = clean_text(combined_text(body, summary) if self.reads_summary else body)
+        return self.preparer.add(frame.withColumn("cleaned_text", cleaned), F.col("cleaned_text"), *measures)

@@ -18,6 +18,8 @@ from starsift.session import send_with_tasks
 send_with_tasks(__name__)
 
 HASH_SEED = 42
+# All words are hashed in step for this many four-byte blocks. The rare longer ones are then finished one by one.
+BLOCKS_IN_STEP = 32
 
 # Unicode white space but for the plain space, plus the four information separators.
 OTHER_WHITE_SPACE = r"[^\P{Z} ]|[\t-\r\x1c-\x1f\x85]"
@@ -134,9 +136,14 @@ def murmur3(words: pa.Array, seed: int) -> np.ndarray:
     blocks = rotated(blocks * 0xCC9E2D51, 15) * 0x1B873593
 
     state, unfinished = np.full(len(words), seed, np.uint32), np.arange(len(words))
-    for step in range(whole_blocks.max(initial=0)):
+    for step in range(min(whole_blocks.max(initial=0), BLOCKS_IN_STEP)):
         unfinished = unfinished[whole_blocks[unfinished] > step]
         state[unfinished] = rotated(state[unfinished] ^ blocks[first_block[unfinished] + step], 13) * 5 + 0xE6546B64
+    for word in np.flatnonzero(whole_blocks > BLOCKS_IN_STEP):
+        own = int(state[word])
+        for block in blocks[first_block[word] + BLOCKS_IN_STEP : last_block[word]].tolist():
+            own = (rotated(own ^ block, 13) * 5 + 0xE6546B64) & 0xFFFFFFFF
+        state[word] = own
     state ^= blocks[last_block] ^ lengths.astype(np.uint32)
     for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
         state = (state ^ state >> shift) * factor

@@ -1,182 +1,159 @@
-"""A part-of-speech tagger and lemmatizer that is trained on the reviews themselves, without annotations.
+"""A part-of-speech tagger and lemmatizer that is learned from annotated reviews.
 
-Uses whose class is evident teach each word its classes. The classes of a word's neighbours then teach what
-tends to stand before and after it. Tagging multiplies the three, as naive Bayes does, and a word's base form
-depends on the class that wins: ``saw`` is ``see`` after ``I`` and stays ``saw`` after ``the``.
+The annotations teach each word its classes, and which classes tend to stand before and after it. Tagging
+multiplies the three, as naive Bayes does, and a word's base form depends on the class that wins: ``saw`` is ``see``
+as a verb and stays ``saw`` as a noun. A word that was never annotated is treated like others with its ending.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from starsift.functions.english import (
-    BREAK,
-    ENDINGS,
-    FUNCTION_WORDS,
-    INFLECTIONS,
-    IRREGULAR,
-    OPEN_CLASSES,
-    evident_class,
-)
-from starsift.operators.joins import join_lookup
+
 from starsift.operators.word_batches import WordBatch
-from starsift.operators.word_tables import WordTable, with_word_columns
+from starsift.operators.word_tables import WordTable
 from starsift.session import materialize, send_with_tasks
 
 send_with_tasks(__name__)
 
-FUNCTION_WORD = "function"
-WORD_CLASSES = (*OPEN_CLASSES, FUNCTION_WORD)
-# A word's ending counts as much as this many evident uses, and no preference as much as this many neighbours.
-ENDING_WEIGHT = 1.0
-INDIFFERENCE_WEIGHT = 10.0
-# No class counts as rarer than this, or a faint trace of it would make a context look very telling.
-MIN_CLASS_SHARE = 0.05
-# A supposed base form that is rarer than this, relative to the inflected one, is taken for a typing error.
-MIN_BASE_SHARE = 0.02
-
-
-def _word_pairs(tokenized: DataFrame, stop_words: WordTable) -> DataFrame:
-    """The ``uses`` of each ``word`` after each word ``before``, and how many are evidently of each class."""
-
-    def token(position: Column) -> Column:
-        return F.coalesce(F.get("tokens", position), F.lit(BREAK))
-
-    def is_closed(position: Column) -> Column:
-        return F.get("is_stop", position).isNotNull() | token(position).isin(FUNCTION_WORDS)
-
-    here, word = F.col("position"), F.col("word")
-    marked = stop_words.lookup(tokenized, F.col("tokens"), "is_stop")
-    uses = marked.select("tokens", "is_stop", F.posexplode_outer("tokens").alias("position", "word")).select(
-        word,
-        token(here - 1).alias("before"),
-        (~is_closed(here)).alias("is_open"),
-        evident_class(token(here - 1), word, token(here + 1), is_closed(here + 1)).alias("evident"),
+OPEN_CLASSES = ("NOUN", "VERB", "ADJ", "ADV")
+WORD_CLASSES = (*OPEN_CLASSES, "PROPN", "AUX", "NUM", "FUNC")
+# A class that has less than this share of a word's uses is taken for a slip of the annotators.
+MIN_OWN_SHARE = 0.02
+# Having no preference among the classes of its neighbours counts as much as this many of them.
+INDIFFERENCE_WEIGHT = 3.0
+LONGEST_ENDING = 5
+MIN_WORDS_PER_ENDING = 3
+MAX_ENDINGS = 20_000
+
+# Gets a batch of words and the tagger's entry for each distinct one. Returns each use's class, and the lemmas.
+Reader = Callable[[WordBatch, pa.Array], tuple[np.ndarray, WordBatch]]
+
+
+def _counts(annotated: DataFrame) -> DataFrame:
+    """How often each ``word`` has a ``word_class`` and ``lemma`` as its own, or that class after or ahead of it."""
+    tokens = F.col("words.token")
+    before, following = F.concat(F.array(F.lit(None)), tokens), F.slice(tokens, 2, F.size(tokens))
+    uses = annotated.select(F.inline(F.arrays_zip("words", before.alias("before"), following.alias("next"))))
+    uses = uses.select("words.*", "before", "next")
+
+    def seen(word: str, role: str) -> Column:
+        lemma = F.col("lemma") if role == "own" else F.lit("")
+        return F.struct(F.col(word).alias("word"), F.lit(role).alias("role"), "word_class", lemma.alias("lemma"))
+
+    roles = F.array(seen("token", "own"), seen("before", "after"), seen("next", "ahead"))
+    sightings = uses.where(F.col("word_class").isin(*WORD_CLASSES)).select(F.inline(roles)).dropna()
+    return sightings.groupBy(*sightings.columns).count()
+
+
+def _word_entries(counts: DataFrame) -> DataFrame:
+    """Per word and class: ``own`` uses, ``bases``, and the odds of the class ``after`` and ``ahead`` of it."""
+    usual = dict(counts.where(F.col("role") == "own").groupBy("word_class").sum("count").collect())
+
+    def is_use(role: str, *classes: str) -> Column:
+        return (F.col("role") == role) & F.col("word_class").isin(*classes or WORD_CLASSES)
+
+    def uses(*kind: str) -> Column:
+        return F.sum(F.when(is_use(*kind), F.col("count")).otherwise(0.0))
+
+    def odds(role: str, name: str) -> Column:
+        share = usual.get(name, 1) / max(sum(usual.values()), 1)
+        return (uses(role, name) / share + INDIFFERENCE_WEIGHT) / (uses(role) + INDIFFERENCE_WEIGHT)
+
+    def base(*classes: str) -> Column:
+        return F.max_by("lemma", F.when(is_use("own", *classes), F.struct("count", "lemma")))
+
+    per_class = {
+        "own": lambda name: F.when(uses("own", name) >= uses("own") * MIN_OWN_SHARE, uses("own", name)).otherwise(0.0),
+        "after": lambda name: odds("after", name),
+        "ahead": lambda name: odds("ahead", name),
+        "bases": base,
+    }
+    entry = F.struct(*[F.array(*map(value, WORD_CLASSES)).alias(field) for field, value in per_class.items()])
+    return counts.groupBy("word").agg(entry.alias("entry"))
+
+
+def _ending_rules(counts: DataFrame) -> DataFrame:
+    """For the commonest endings, what most of their words have: a class, and letters to ``strip`` and ``append``."""
+    word, lemma = F.col("word"), F.col("lemma")
+    usual = F.max(F.struct("count", "word_class", "lemma")).alias("usual")
+    words = counts.where(F.col("role") == "own").groupBy("word").agg(usual).select("word", "usual.*")
+
+    lengths = F.sequence(F.lit(0), F.lit(LONGEST_ENDING))
+    strip = F.array_min(F.filter(lengths, lambda length: lemma.startswith(F.left(word, F.length(word) - length))))
+    rule = F.struct(
+        (F.array_position(F.lit(list(WORD_CLASSES)), F.col("word_class")) - 1).alias("word_class"),
+        "strip",
+        F.substr(lemma, F.length(word) - F.col("strip") + 1).alias("append"),
     )
-    evident = [F.count_if(F.col("evident") == name).alias(name) for name in OPEN_CLASSES]
-    return uses.dropna(subset="word").groupBy("before", "word", "is_open").agg(F.count("*").alias("uses"), *evident)
-
-
-def _class_shares(pairs: DataFrame) -> DataFrame:
-    """Each content word with its ``uses`` and, in a column per class, the share of them in that class."""
-    ending = F.regexp_extract("word", f"(?:{'|'.join(ENDINGS)})$", 0).alias("ending")
-    sums = [F.sum(name).alias(name) for name in ("uses", *OPEN_CLASSES)]
-    words = pairs.where("is_open").groupBy("word").agg(*sums).select("*", ending)
-    evident = sum(F.col(name) for name in OPEN_CLASSES)
-
-    # Every word has one vote on its ending, since rare words resemble each other more than the common ones.
-    def typical(name: str) -> Column:
-        votes = F.coalesce(F.sum(F.try_divide(name, evident)), F.lit(0.0))
-        return ((votes + 1 / len(OPEN_CLASSES)) / (F.count_if(evident > 0) + 1)).alias(name)
-
-    endings = words.groupBy("ending").agg(F.struct(*map(typical, OPEN_CLASSES)).alias("typical"))
-    shares = [
-        ((F.col(name) + F.col("typical")[name] * ENDING_WEIGHT) / (evident + ENDING_WEIGHT)).alias(name)
-        for name in OPEN_CLASSES
-    ]
-    # There is one row for each of ENDINGS and one for all other words.
-    return words.join(F.broadcast(endings), "ending").select("word", "uses", *shares)
-
-
-def _neighbor_odds(pairs: DataFrame, shares: DataFrame) -> DataFrame:
-    """Per word, how much likelier than usual each class is ``after`` it and ``ahead`` of it."""
-    usual = shares.agg(*[F.try_divide(F.sum(F.col(name) * F.col("uses")), F.sum("uses")) for name in OPEN_CLASSES])
-    usual_shares = {name: max(share or 0, MIN_CLASS_SHARE) for name, share in zip(OPEN_CLASSES, usual.first())}
-    forward = pairs.select(F.col("before").alias("context"), "word", "uses", F.lit("after").alias("side"))
-    backward = pairs.select("word", "before", "uses", F.lit("ahead"))
-    neighbors = join_lookup(forward.union(backward), shares.drop("uses"), "word", "inner", F.col("context"))
-
-    def odds(side: str) -> Column:
-        uses = F.when(F.col("side") == side, F.col("uses")).otherwise(0)
-        seen = [F.sum(uses * F.col(name) / share) for name, share in usual_shares.items()]
-        return F.array(*[(each + INDIFFERENCE_WEIGHT) / (F.sum(uses) + INDIFFERENCE_WEIGHT) for each in seen])
-
-    per_word = neighbors.groupBy(F.col("context").alias("word"))
-    return per_word.agg(odds("after").alias("after"), odds("ahead").alias("ahead"))
-
-
-def _base_forms(words: DataFrame) -> DataFrame:
-    """Per word, its ``bases`` by class: the irregular one, the candidate in most use, or else a safe guess."""
-    word = F.col("word")
-
-    def candidate(word_class: str, base: Column, safe: bool, is_irregular: bool) -> Column:
-        facts = {"word_class": word_class, "base": base, "safe": safe, "is_irregular": is_irregular}
-        return F.struct(*[F.lit(value).alias(name) for name, value in facts.items()])
-
-    candidates = [
-        candidate(word_class, F.map_from_arrays(F.lit(list(forms)), F.lit(list(forms.values())))[word], True, True)
-        for word_class, forms in IRREGULAR.items()
-    ] + [
-        candidate(word_class, F.when(word.rlike(pattern), F.regexp_replace(word, pattern, base)), safe, False)
-        for word_class, pattern, base, safe in INFLECTIONS
-    ]
-    proposed = words.select("word", "uses", F.posexplode(F.array(*candidates)).alias("rank", "candidate"))
-    attested = words.select(word.alias("base"), F.col("uses").alias("base_uses"))
-    evidence = F.when(F.col("base_uses") >= F.col("uses") * MIN_BASE_SHARE, F.col("base_uses")).otherwise(0)
-    merit = F.struct("is_irregular", evidence, -F.col("rank"))
-    best = [F.max_by("base", F.when(F.col("word_class") == name, merit)) for name in OPEN_CLASSES]
-    return (
-        proposed.select("word", "uses", "rank", "candidate.*")
-        .dropna(subset="base")
-        .join(attested, "base", "left")
-        .where(F.col("safe") | (evidence > 0))
-        .groupBy("word")
-        .agg(F.array(*best).alias("bases"))
-    )
-
-
-def train_tagger(tokenized: DataFrame, stop_words: WordTable) -> WordTable:
-    """Learn the tagger, a table with an entry per word, in one pass over the clause ``tokens`` of each text."""
-    pairs = materialize(_word_pairs(tokenized, stop_words))
-    shares = materialize(_class_shares(pairs))
-    entries = (
-        shares.select("word", F.array(*OPEN_CLASSES).alias("own"))
-        .join(_base_forms(shares), "word", "left")
-        .join(_neighbor_odds(pairs, shares), "word", "full")
-        .select("word", F.struct("own", "after", "ahead", "bases").alias("entry"))
+    votes = (
+        words.withColumn("strip", strip)
+        .withColumn("length", F.explode(lengths))
+        .where(F.col("length").between(F.greatest("strip", F.lit(1)), F.length(word) - 2))
+        .groupBy(F.right(word, F.col("length")).alias("ending"), rule.alias("rule"))
+        .count()
     )
-    return WordTable(materialize(entries), "word", "entry")
+    endings = votes.groupBy("ending").agg(F.max(F.struct("count", "rule")).alias("best")).select("ending", "best.*")
+    return endings.where(F.col("count") >= MIN_WORDS_PER_ENDING).orderBy(F.desc("count"), "ending").limit(MAX_ENDINGS)
 
 
 def _per_class(entries: pa.Array, field: str, if_missing: float | None) -> pa.Array:
-    """The tagger's lists of a value per open class, laid end to end."""
+    """The tagger's lists of a value per class, laid end to end."""
     lists = pc.struct_field(entries, field)
-    return lists.fill_null(pa.scalar([if_missing] * len(OPEN_CLASSES), lists.type)).flatten()
-
+    return lists.fill_null(pa.scalar([if_missing] * len(WORD_CLASSES), lists.type)).flatten()
 
-def likeliest_classes(tokens: WordBatch, entries: pa.Array) -> np.ndarray:
-    """For each use its index in :data:`WORD_CLASSES`, given the tagger's entry for each distinct word."""
-    own, after, ahead = (
-        _per_class(entries, field, 1.0).to_numpy().reshape(-1, len(OPEN_CLASSES)) for field in ("own", "after", "ahead")
-    )
-    odds = tokens.per_use(own) * tokens.beside(after, -1, 1.0) * tokens.beside(ahead, 1, 1.0)
-    return np.where(tokens.per_use(is_content_word(entries)), odds.argmax(axis=1), WORD_CLASSES.index(FUNCTION_WORD))
 
+def _guess(words: pa.Array, endings: pa.Array, rules: pa.Array) -> tuple[list[int], list[str]]:
+    """The class and the lemma that the longest known ending of each word suggests."""
+    places = [pc.index_in(pc.utf8_slice_codeunits(words, -size), endings) for size in range(LONGEST_ENDING, 0, -1)]
+    classes, lemmas = [], []
+    for word, rule in zip(words.to_pylist(), rules.take(pc.coalesce(*places)).to_pylist()):
+        applies = rule and len(word) > rule["strip"] + 1
+        classes.append(rule["word_class"] if applies else 0)
+        lemmas.append(word[: len(word) - rule["strip"]] + rule["append"] if applies else word)
+    return classes, lemmas
 
-def is_content_word(entries: pa.Array) -> pa.Array:
-    """Whether the tagger knows each word as one of an open class."""
-    return pc.struct_field(entries, "own").is_valid()
 
-
-def with_word_classes(tokenized: DataFrame, tagger: WordTable, stop_words: WordTable) -> DataFrame:
-    """Drop stop words and clause breaks from ``tokens``, and add ``word_classes`` and ``lemmas`` for the rest.
-
-    Function words, and words that the tagger has never seen, are their own lemmas.
-    """
-
-    def tag(tokens: WordBatch, entries: pa.Array, is_stop: pa.Array) -> list[pa.Array]:
-        def base_form(place: np.ndarray, word_class: np.ndarray) -> pa.Array:
-            slot = pa.array(place * len(OPEN_CLASSES) + word_class, mask=word_class == len(OPEN_CLASSES))
-            return pc.coalesce(_per_class(entries, "bases", None).take(slot), tokens.distinct.take(place))
-
-        is_kept = pc.and_(is_stop.is_null(), pc.not_equal(tokens.distinct, BREAK))
-        kept, classes = tokens.where(is_kept), likeliest_classes(tokens, entries)[tokens.per_use(is_kept)]
-        return [kept.lists(), kept.lists(pa.array(WORD_CLASSES).take(classes)), kept.varied(classes, base_form).lists()]
-
-    added = StructType.fromDDL("tokens array<string>, word_classes array<string>, lemmas array<string>")
-    return with_word_columns(tokenized, F.col("tokens"), [tagger, stop_words], tag, added)
+def _tag(words: WordBatch, entries: pa.Array, endings: pa.Array, rules: pa.Array) -> tuple[np.ndarray, WordBatch]:
+    own, after, ahead = (
+        np.array(_per_class(entries, field, if_missing)).reshape(-1, len(WORD_CLASSES))
+        for field, if_missing in (("own", 0.0), ("after", 1.0), ("ahead", 1.0))
+    )
+    is_new = ~own.any(axis=1)
+    guessed_classes, guessed_lemmas = _guess(words.distinct.filter(is_new), endings, rules)
+    own[is_new, guessed_classes] = 1.0
+    guesses = pc.replace_with_mask(words.distinct, is_new, pa.array(guessed_lemmas, pa.string()))
+
+    def base_form(place: np.ndarray, word_class: np.ndarray) -> pa.Array:
+        annotated = _per_class(entries, "bases", None).take(place * len(WORD_CLASSES) + word_class)
+        return pc.coalesce(annotated, guesses.take(place))
+
+    classes = (words.per_use(own) * words.beside(after, -1, 1.0) * words.beside(ahead, 1, 1.0)).argmax(axis=1)
+    varied = words.varied(classes, base_form)
+    return classes, varied.respelled(varied.distinct)
+
+
+@dataclass(frozen=True)
+class Tagger:
+    """A table with an entry per annotated word, and one with a rule for each of a bounded number of endings."""
+
+    words: WordTable
+    endings: WordTable
+
+    @classmethod
+    def learn(cls, annotated: DataFrame) -> Tagger:
+        """Learn from ``words``: lists of ``token``, ``word_class`` and ``lemma``. Incomplete ones teach nothing."""
+        counts = materialize(_counts(annotated))
+        words, endings = materialize(_word_entries(counts)), materialize(_ending_rules(counts))
+        return cls(WordTable(words, "word", "entry"), WordTable(endings, "ending", "rule"))
+
+    def reader(self) -> Reader:
+        """The function by which a task tags a batch. Classes are given as their index in :data:`WORD_CLASSES`."""
+        endings = self.endings.broadcast
+        return lambda words, entries: _tag(words, entries, *endings.value)

@@ -40,10 +40,13 @@ class WordTable:
     @cached_property
     def broadcast(self) -> Broadcast | None:
         """All entries on their way to the tasks, or None if there are too many for that."""
-        entries = self.entries.limit(self._max_words + 1).toArrow()
-        if entries.num_rows > self._max_words or entries.nbytes > MAX_BROADCAST_BYTES:
-            return None
-        return self.entries.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in entries.columns])
+        # Removing repeats takes a shuffle, which a table that is small with them can do without.
+        for table in (self.entries, self.entries.distinct()):
+            entries = table.limit(self._max_words + 1).toArrow()
+            if entries.num_rows <= self._max_words and entries.nbytes <= MAX_BROADCAST_BYTES:
+                columns = [column.combine_chunks() for column in entries.columns]
+                return table.sparkSession.sparkContext.broadcast(columns)
+        return None
 
     def lookup(self, frame: DataFrame, words: Column, into: str) -> DataFrame:
         """Add the array ``into`` with the value of each of the ``words``; null where one is not listed."""

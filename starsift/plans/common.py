@@ -41,4 +41,4 @@ def training_words(tables: Tables, *measures: Measure) -> DataFrame:
 def training_lemmas(tables: Tables, *measures: Measure, reviews: DataFrame | None = None) -> DataFrame:
     """Like :func:`training_words`, but lemmatized as well, and of other ``reviews`` if they are given."""
     labelled = with_labels(training_reviews(tables) if reviews is None else reviews)
-    return Preparer(tables.stop_words, tables.lemma_forms).add(labelled, clean_text(F.col("combined_text")), *measures)
+    return tables.preparer.add(labelled, clean_text(F.col("combined_text")), *measures)

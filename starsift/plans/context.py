@@ -1,39 +1,75 @@
-"""Jobs that read words in their context, with models that they first learn from the training reviews."""
+"""Jobs that read words in their context: lemmas as ``annotated_reviews`` teach them, opinions as the ratings do."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.english import clause_tokens
-from starsift.operators import opinions, word_classes
-from starsift.operators.preparation import with_labels
-from starsift.operators.sampling import class_sizes
+from starsift.functions.labels import UNRATED
+from starsift.functions.text import clean_text
+from starsift.operators import classifiers, opinions, sampling
+from starsift.operators.classifiers import TrainingSet
+from starsift.operators.features import BIGRAM_FEATURES, BIGRAMS
+from starsift.operators.preparation import LEMMAS, TAGGED_WORDS, Preparer, with_labels
+from starsift.operators.word_classes import Tagger
 from starsift.plans.common import training_reviews
-from starsift.session import materialize
+from starsift.plans.scoring import check_same_labels
+from starsift.session import materialize, run_side_by_side, spread
+from starsift.sources.folders import Folder
+from starsift.sources.models import load_scorer, save_model
 from starsift.sources.tables import Tables
 
 
-def _tokenized_reviews(tables: Tables) -> DataFrame:
-    # The summary is a clause of its own.
-    labelled = with_labels(training_reviews(tables), separator="\n")
-    return materialize(labelled.select("row_id", "sentiment", clause_tokens(F.col("combined_text")).alias("tokens")))
+def _preparer(tables: Tables) -> Preparer:
+    return Preparer(tables.stop_words, tagger=Tagger.learn(tables.read("annotated_reviews")))
+
+
+def _senses(labelled: DataFrame, preparer: Preparer) -> DataFrame:
+    return materialize(opinions.with_senses(labelled, preparer).select("row_id", "sentiment", "senses", "degrees"))
 
 
 def contextual_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's words but for stop words, with the word class and base form that their context suggests."""
     tables = Tables(spark, data_dir)
-    reviews = _tokenized_reviews(tables)
-    tagger = word_classes.train_tagger(reviews, tables.stop_words)
-    tagged = word_classes.with_word_classes(reviews, tagger, tables.stop_words)
+    labelled = with_labels(training_reviews(tables))
+    tagged = _preparer(tables).add(labelled, clean_text(F.col("combined_text")), TAGGED_WORDS, LEMMAS)
     return tagged.select("row_id", "tokens", "word_classes", "lemmas")
 
 
-def contextual_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's polarity by word sense, words of degree and negation, and the opinions that it rests on."""
+def contextual_polarity(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
+    """Each review's polarity by word sense, words of degree and negation, and the opinions that it rests on.
+
+    The reviews of each fold are scored by a lexicon learned from the others, so none is told its own rating.
+    """
     tables = Tables(spark, data_dir)
-    tokenized = _tokenized_reviews(tables)
-    reviews = opinions.with_senses(tokenized, word_classes.train_tagger(tokenized, tables.stop_words))
-    reviews = materialize(reviews.drop("tokens"))
-    lexicon = opinions.learn_lexicon(reviews, class_sizes(with_labels(tables.read("training_reviews"))))
-    return opinions.with_opinions(reviews, lexicon).select("row_id", "polarity", "opinions")
+    reviews = sampling.with_fold(_senses(with_labels(training_reviews(tables)), _preparer(tables)), folds)
+
+    def score_fold(fold: int) -> DataFrame:
+        is_own = F.col("fold") == fold
+        return opinions.with_opinions(reviews.where(is_own), opinions.learn_lexicon(reviews.where(~is_own)))
+
+    scored = sampling.union_all(run_side_by_side(spark, score_fold, range(1, folds + 1)))
+    return scored.select("row_id", "polarity", "opinions")
+
+
+def contextual_train_and_score(
+    spark: SparkSession, data_dir: str, model: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Train on context-aware lemmas, save all that was learned at ``model``, and score the store from that save.
+
+    Every job that takes a ``model`` accepts this save, and then gives polarities by its lexicon.
+    """
+    tables = Tables(spark, data_dir)
+    preparer, rated = _preparer(tables), with_labels(training_reviews(tables)).where(F.col("sentiment") != UNRATED)
+    counted = preparer.add(rated, clean_text(F.col("combined_text")), BIGRAMS.term_counts())
+    counted = materialize(counted.select("row_id", "sentiment", BIGRAMS.counts))
+    fitted = TrainingSet.balanced(counted, BIGRAM_FEATURES).fit(classifiers.logistic_regression())
+
+    folder = Folder.given_or_scratch(spark, model, "model")
+    save_model(fitted, folder, preparer, opinions.learn_lexicon(_senses(rated, preparer)))
+    scorer = load_scorer(folder)
+    check_same_labels(scorer, rated, fitted.predict(counted))
+
+    target, reviews = tables.store_to_change(store)
+    scored = scorer.score(spread(reviews), measures=[LEMMAS])
+    return target.replace(scored).select("review_id", "lemmas", "predicted_sentiment", "probability", "polarity")

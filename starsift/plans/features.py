@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from starsift.operators.features import (
     vector_entries,
     with_scaled,
 )
-from starsift.operators.preparation import LEMMA_COUNT, TEXT_STATS, lemma_runs, with_labels, word_polarity
+from starsift.operators.preparation import LEMMA_COUNT, LEMMAS, TEXT_STATS, lemma_runs, with_labels, word_polarity
 from starsift.plans.common import save_table, training_lemmas
 from starsift.session import materialize
 from starsift.sources.exports import export_csv, export_json, with_plain_vector
@@ -44,7 +45,7 @@ def hashed_reviews(
 
 def hashed_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each review's lemma pairs fall in each of 5,000 hash buckets."""
-    counted = training_lemmas(Tables(spark, data_dir), BIGRAMS.term_counts())
+    counted = PipelineModel(BIGRAMS.hashing()).transform(training_lemmas(Tables(spark, data_dir), LEMMAS))
     entries = vector_entries(counted, ["row_id"], "bucket", term_count=BIGRAMS.counts)
     return entries.withColumn("term_count", F.col("term_count").cast("int"))
 

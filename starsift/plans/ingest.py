@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from starsift.functions.json import field_count
 from starsift.operators import merging
+from starsift.operators.joins import join_lookup
 from starsift.operators.preparation import LEMMAS, PROCESSED_TEXT
 from starsift.plans.common import log, report, save_table, training_lemmas
 from starsift.schema import REVIEW_COLUMNS, SCORE_COLUMNS
 from starsift.session import materialize, spread
 from starsift.sources import csv_files, json_lines, prediction_log
 from starsift.sources.exports import export_json, for_export
-from starsift.sources.folders import Folder, fingerprint
+from starsift.sources.folders import Folder
+from starsift.sources.store import ReviewStore, origin
 from starsift.sources.tables import Tables
 from starsift.sources.topics import open_topic
 
@@ -80,6 +82,25 @@ def publish_review_lines(
     return decoded.select("line_id", "payload", field_count(F.col("payload")).alias("field_count"), *shown)
 
 
+def load_lines(lines: DataFrame, target: ReviewStore, keep_scores: bool = False) -> None:
+    """Insert the reviews of the files that have no bad line and were not loaded before, in one write."""
+    stored = target.read()
+    fields = [*REVIEW_COLUMNS, *(SCORE_COLUMNS if keep_scores else ()), "given_id"]
+    decoded = json_lines.with_review_fields(json_lines.of_new_files(lines, stored), "line_text", fields)
+    document = json_lines.untold_document("line_text", fields)
+    checked = materialize(decoded.select("source_file", "line_id", "is_good", *fields, document))
+
+    files = materialize(checked.groupBy("source_file").agg(F.count("*").alias("lines"), F.every("is_good").alias("ok")))
+    totals = dict(files.groupBy("ok").sum("lines").collect())
+    offered, refused, inserted = totals.get(True, 0), totals.get(False, 0), 0
+    if offered:
+        broken = files.where("NOT ok").select("source_file")
+        accepted = join_lookup(checked, broken, "source_file", "left_anti", F.col("line_id")).drop("is_good")
+        numbered = target.with_fresh_ids(accepted.withColumn("review_id", F.col("given_id")), "line_id")
+        inserted = target.insert(merging.new_reviews(numbered, stored)).count()
+    log.info("Inserted %d lines, skipped %d, refused %d", inserted, offered - inserted, refused)
+
+
 def bulk_load_store(
     spark: SparkSession,
     data_dir: str,
@@ -89,30 +110,16 @@ def bulk_load_store(
 ) -> DataFrame:
     """Insert JSON-lines files into the store, and return the store with each review's origin.
 
-    A file with a bad line is refused as a whole, and ids that are already stored are skipped. The load is
-    one write, named after its input, so running it again after a stop or a success adds nothing twice.
+    A file with a bad line is refused as a whole, and ids that are already stored are skipped. So are files that
+    were loaded before, so the job can be run again after a stop, or whenever files are added to ``source``.
     Reviews arrive unscored, unless ``keep_scores`` takes over the scores in the export of another store.
     """
     tables = Tables(spark, data_dir)
     target = tables.started_store(store)
-    lines = review_lines(tables, source)
-    label = f"load-{fingerprint(lines)}"
-    if not target.has_inserted(label):
-        fields = [*REVIEW_COLUMNS, *(SCORE_COLUMNS if keep_scores else ()), "given_id"]
-        decoded = json_lines.with_review_fields(spread(lines), "line_text", fields)
-        checked = materialize(decoded.select("line_id", "file_id", "is_good", *fields))
-        accepted = merging.accepted_lines(checked).select("line_id", *fields)
-        inserted = target.insert(merging.new_reviews(accepted, target.read()), label).count()
-        offered = accepted.count()
-        log.info("Inserted %d lines, skipped %d, refused %d", inserted, offered - inserted, lines.count() - offered)
-    else:
-        log.info("These files are loaded already")
-
-    from_file = F.col("line_id").isNotNull()
+    load_lines(review_lines(tables, source), target, keep_scores)
     return target.read().select(
-        F.when(from_file, "file").otherwise("store").alias("origin"),
-        F.coalesce("line_id", "review_id").alias("origin_id"),
-        F.when(from_file, F.col("given_id")).otherwise(F.col("review_id")).alias("given_id"),
+        *origin(),
+        F.when(F.col("line_id").isNotNull(), F.col("given_id")).otherwise(F.col("review_id")).alias("given_id"),
         "review_id",
         "reviewer_id",
         "asin",
@@ -123,15 +130,15 @@ def bulk_load_store(
 
 
 def extend_prediction_log(
-    spark: SparkSession, data_dir: str, source: str | None = None, output: str | None = None
+    spark: SparkSession, data_dir: str, source: str | None = None, output: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Write one log of the entries of the old logs and of a prediction for every message with text."""
     tables = Tables(spark, data_dir)
-    scorer = tables.scorer()
+    scorer = tables.scorer(model)
     old_logs = prediction_log.read_log_files(spark, source) if source else tables.read("log_files")
     archive = tables.read("review_messages")
     messages = spread(archive.select("message_id", "payload").distinct(), like=archive)
-    decoded = json_lines.with_review_fields(messages, "payload", ["reviewer_id", "asin", "review_text"])
+    decoded = json_lines.with_review_fields(messages, "payload", ["reviewer_id", "asin", *scorer.text_columns])
 
     extended = prediction_log.PredictionLog(Folder.given_or_scratch(spark, output, "log"))
     new_entries = prediction_log.entries_of_messages(scorer.score(decoded.select("*", prediction_log.omitted_ids())))

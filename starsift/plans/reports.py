@@ -63,7 +63,7 @@ def recent_product_sentiment(
     spark: SparkSession, data_dir: str, store: str | None = None, clock: int = DEFAULT_CLOCK, hours: int = 24
 ) -> DataFrame:
     """Review and sentiment counts per product for the hours up to ``clock``, ranked by volume."""
-    reviews = Tables(spark, data_dir).stored_reviews(store)
+    reviews = Tables(spark, data_dir).stored_reviews(store, (clock - hours * HOUR, clock))
     return products.product_ranking(products.written_in_last(reviews, clock, hours * HOUR))
 
 
@@ -71,7 +71,8 @@ def product_sentiment_shift(
     spark: SparkSession, data_dir: str, store: str | None = None, clock: int = DEFAULT_CLOCK, days: int = 90
 ) -> DataFrame:
     """Which products got better or worse: their negative share in the latest period and the one before."""
-    return products.sentiment_shift(Tables(spark, data_dir).stored_reviews(store), clock, days * DAY)
+    reviews = Tables(spark, data_dir).stored_reviews(store, (clock - 2 * days * DAY, clock))
+    return products.sentiment_shift(reviews, clock, days * DAY)
 
 
 def product_sentiment_histogram(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

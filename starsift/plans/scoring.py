@@ -7,35 +7,62 @@ Those that change the store work on the one at ``store``. If there is none yet,
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import argmax
-from starsift.functions.labels import CLASSES, STORED_LABELS, UNRATED, class_name, rating_class
+from starsift.functions.labels import CLASSES, UNRATED, class_number, rating_class
 from starsift.functions.text import tokenize
 from starsift.operators import classifiers, merging
-from starsift.operators.classifiers import SentimentModel, TrainingSet
-from starsift.operators.dashboards import label_counts
+from starsift.operators.classifiers import TrainingSet
 from starsift.operators.features import BIGRAM_FEATURES, BIGRAMS
 from starsift.operators.preparation import Preparer
-from starsift.operators.scoring import class_probabilities, guarded_scores
-from starsift.plans.common import log, save_table, training_lemmas, training_reviews
+from starsift.operators.sampling import union_all
+from starsift.operators.scoring import Scorer, class_verdict
+from starsift.plans.common import log, save_table, training_reviews
 from starsift.plans.features import hashed_reviews
-from starsift.plans.training import save_and_reload
+from starsift.plans.training import every_rated_review_once, train_unigram_model
 from starsift.schema import SCORE_COLUMNS
-from starsift.session import spread
+from starsift.session import run_side_by_side, spread
+from starsift.sources.folders import Folder
+from starsift.sources.models import load_scorer, save_model
+from starsift.sources.store import ReviewStore
 from starsift.sources.tables import Tables
 
+# Margins that are closer than this may swap places through rounding alone.
+TIED_MARGINS = 1e-6
+
+
+def _listed(spark: SparkSession, texts: Sequence[str], key: str) -> DataFrame:
+    """Sentences as unrated reviews, numbered from 0."""
+    rows = [(number, text, None, None) for number, text in enumerate(texts)]
+    return spark.createDataFrame(rows, f"{key} bigint, review_text string, summary string, overall double")
+
+
+def _texts_or_store(tables: Tables, texts: Sequence[str], store: str | None) -> DataFrame:
+    reviews = _listed(tables.spark, texts, "review_id") if texts else spread(tables.stored_reviews(store))
+    return reviews.select("review_id", "review_text", "summary")
+
+
+def check_same_labels(scorer: Scorer, reviews: DataFrame, predicted: DataFrame) -> None:
+    """Fail unless, from the raw ``reviews``, a reloaded model arrives at what its training job has ``predicted``."""
+    served = scorer.measure(reviews, scorer.model.margins()).select("row_id", "margins")
+    shortfall = F.array_max("margins") - F.get("margins", class_number(F.col("predicted"), CLASSES))
+    both = served.join(predicted.select("row_id", "predicted"), "row_id")
+    if differing := both.agg(F.count_if(shortfall > TIED_MARGINS)).first()[0]:
+        raise RuntimeError(f"The reloaded model predicts differently for {differing} training reviews")
+
 
 def score_reviews(
     spark: SparkSession, data_dir: str, model: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Score the body of every training review and write the result: sentiment, probability, polarity."""
+    """Score every training review and write the result: sentiment, probability, polarity."""
     tables = Tables(spark, data_dir)
     scorer = tables.scorer(model)
-    reviews = training_reviews(tables).select("row_id", "review_text")
-    return save_table(scorer.score(reviews).drop("review_text"), output, "scores")
+    reviews = training_reviews(tables).select("row_id", *scorer.text_columns)
+    return save_table(scorer.score(reviews).drop(*scorer.text_columns), output, "scores")
 
 
 def prepare_serving_features(
@@ -44,54 +71,104 @@ def prepare_serving_features(
     store: str | None = None,
     texts: Sequence[str] = (),
     polarity: bool = True,
+    model: str | None = None,
 ) -> DataFrame:
-    """What the deployed model sees of each stored review, or of each of ``texts`` if any are given."""
+    """What the deployed model, or ``model``, sees of each stored review, or of each of ``texts`` if any are given."""
     tables = Tables(spark, data_dir)
-    if texts:
-        reviews = spark.createDataFrame(list(enumerate(texts)), "review_id bigint, review_text string")
+    return tables.scorer(model, polarity).prepare(_texts_or_store(tables, texts, store)).drop("review_text", "summary")
+
+
+def check_saved_model(
+    spark: SparkSession, data_dir: str, texts: Sequence[str] = (), model: str | None = None
+) -> DataFrame:
+    """Class probabilities for the training reviews, or for ``texts``, beside the label that the stars give.
+
+    The deployed model is shown the lemmas of uncleaned text. A chosen ``model`` gets text as it was trained on it.
+    """
+    tables = Tables(spark, data_dir)
+    scorer = tables.scorer(model, polarity=False) if model else None
+    margins = (scorer.model if scorer else tables.serving_model()).margins()
+    reviews = _listed(spark, texts, "row_id") if texts else training_reviews(tables)
+    if scorer:
+        measured = scorer.measure(reviews, margins)
     else:
-        reviews = spread(tables.stored_reviews(store)).select("review_id", "review_text")
-    return tables.scorer(polarity=polarity).prepare(reviews).drop("review_text")
+        measured = Preparer(lemma_forms=tables.lemma_forms).add(reviews, tokenize(F.col("review_text")), margins)
+    expected, prediction = rating_class(F.col("overall")), argmax(F.col("margins"))
+    return measured.select(
+        "row_id", expected.alias("expected_label"), prediction.alias("prediction"), *class_verdict(F.col("margins"))
+    )
+
+
+def _standard_models(tables: Tables) -> dict[str, Scorer]:
+    """The deployed model, and a unigram and a naive Bayes model as they are trained, saved and reloaded now."""
+    folder = Folder.scratch(tables.spark, "models")
 
+    def train_bayes(path: str) -> DataFrame:
+        training = every_rated_review_once(tables)
+        fitted = training.fit(classifiers.naive_bayes())
+        save_model(fitted, Folder(tables.spark, path), tables.preparer)
+        return fitted.predict(training.examples.select("row_id", BIGRAMS.counts))
 
-def check_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deployed model's class probabilities for uncleaned text, beside the label that the stars give."""
+    jobs = {"unigram": partial(train_unigram_model, tables.spark, tables.data_dir), "naive_bayes": train_bayes}
+
+    def trained(name: str) -> Scorer:
+        predicted = jobs[name]((folder / name).path)
+        scorer = load_scorer(folder / name)
+        check_same_labels(scorer, training_reviews(tables), predicted)
+        return scorer
+
+    return {"serving": tables.scorer(polarity=False), **dict(zip(jobs, run_side_by_side(tables.spark, trained, jobs)))}
+
+
+def score_with_chosen_model(
+    spark: SparkSession, data_dir: str, models: Sequence[str] = (), texts: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
+    """The label and all class probabilities of each stored review, or each of ``texts``, under each of ``models``.
+
+    A model is given by its location, and prepares text as it was trained on it. Without ``models``, the deployed
+    one is set beside a unigram and a naive Bayes model that are first trained and saved.
+    """
     tables = Tables(spark, data_dir)
-    margins = tables.serving_model().margins()
-    preparer = Preparer(lemma_forms=tables.lemma_forms)
-    prediction, probabilities = argmax(F.col("margins")), class_probabilities(F.col("margins"))
-    return preparer.add(training_reviews(tables), tokenize(F.col("review_text")), margins).select(
-        "row_id",
-        rating_class(F.col("overall")).alias("expected_label"),
-        prediction.alias("prediction"),
-        class_name(prediction, CLASSES).alias("sentiment"),
-        *[probability.alias(f"p_{label}") for label, probability in zip(STORED_LABELS, probabilities)],
+    scorers = {path: tables.scorer(path, polarity=False) for path in models} or _standard_models(tables)
+    reviews = _texts_or_store(tables, texts, store)
+    measured = (
+        scorer.measure(reviews, scorer.model.margins()).select("review_id", F.lit(name).alias("model"), "margins")
+        for name, scorer in scorers.items()
     )
+    return union_all(measured).select("review_id", "model", *class_verdict(F.col("margins")))
+
+
+def merge_updates(updates: DataFrame, target: ReviewStore) -> None:
+    """Store, for each review, the last of the ``updates`` that was issued for it."""
+    stored_ids = target.read().select("review_id")
+    winners = target.set_scores(merging.latest_updates(updates.distinct()))
+    unmatched = winners.join(stored_ids, "review_id", "left_anti").agg(F.sum("updates_seen")).first()[0]
+    log.info("Updates that match no review: %d", unmatched or 0)
 
 
 def apply_score_updates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge the pending score updates into the store; for each review the last one issued wins."""
     tables = Tables(spark, data_dir)
     target = tables.started_store(store)
-    stored_ids = target.read().select("review_id")
-    winners = target.set_scores(merging.latest_updates(tables.read("score_updates").distinct()))
-    unmatched = winners.join(stored_ids, "review_id", "left_anti").agg(F.sum("updates_seen")).first()[0]
-    log.info("Updates that match no review: %d", unmatched or 0)
+    merge_updates(tables.read("score_updates"), target)
     return target.read().select("review_id", "asin", "review_text", *SCORE_COLUMNS, "update_id")
 
 
+def backfill(target: ReviewStore, scorer: Scorer) -> DataFrame:
+    """Store scores for the reviews that have text but none, and return those scores."""
+    reviews = target.read()
+    due = spread(merging.unscored(reviews).select("review_id", *scorer.text_columns), like=reviews)
+    return target.set_scores(scorer.score(due).select("review_id", *SCORE_COLUMNS))
+
+
 def backfill_unscored_reviews(
     spark: SparkSession, data_dir: str, store: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Score the stored reviews that a bulk load or a crash left unscored, and touch no other."""
     tables = Tables(spark, data_dir)
-    scorer = tables.scorer(model)
-    target = tables.started_store(store)
-    reviews = target.read()
-    due = spread(merging.unscored(reviews).select("review_id", "review_text"), like=reviews)
-    scores = target.set_scores(scorer.score(due).select("review_id", *SCORE_COLUMNS))
-    before = reviews.select("review_id", *SCORE_COLUMNS, F.lit(False).alias("backfilled"))
-    return merging.overwrite_scores(before, scores.withColumn("backfilled", F.lit(True)))
+    scorer, target = tables.scorer(model), tables.started_store(store)
+    before = target.read().select("review_id", *SCORE_COLUMNS, F.lit(False).alias("backfilled"))
+    return merging.overwrite_scores(before, backfill(target, scorer).withColumn("backfilled", F.lit(True)))
 
 
 def rescore_store_changes(
@@ -108,13 +185,6 @@ def rescore_store_changes(
     )
 
 
-def _check_same_predictions(fitted: SentimentModel, reloaded: SentimentModel, counted: DataFrame) -> None:
-    outcome = F.struct("predicted", "probability")
-    before = fitted.predict(counted).select(*counted.columns, outcome.alias("before"))
-    if differing := reloaded.predict(before).agg(F.count_if(F.col("before") != outcome)).first()[0]:
-        raise RuntimeError(f"The reloaded model predicts differently for {differing} training reviews")
-
-
 def retrain_and_score_store(
     spark: SparkSession, data_dir: str, store: str | None = None, model: str | None = None
 ) -> DataFrame:
@@ -122,18 +192,10 @@ def retrain_and_score_store(
     tables = Tables(spark, data_dir)
     rated = hashed_reviews(tables, BIGRAM_FEATURES).where(F.col("sentiment") != UNRATED)
     fitted = TrainingSet.balanced(rated, BIGRAM_FEATURES).fit(classifiers.logistic_regression())
-    reloaded = save_and_reload(spark, fitted, model)
-    _check_same_predictions(fitted, reloaded, rated)
+    folder = Folder.given_or_scratch(spark, model, "model")
+    save_model(fitted, folder, tables.preparer)
+    scorer = load_scorer(folder)
+    check_same_labels(scorer, training_reviews(tables), fitted.predict(rated))
 
     target, reviews = tables.store_to_change(store)
-    scores = guarded_scores(F.col("review_text"), F.lower("predicted"), F.col("probability"))
-    counted = training_lemmas(tables, BIGRAMS.term_counts(), reviews=spread(reviews))
-    scored = reloaded.predict(counted).withColumns(scores)
-    return target.replace(scored.select(*reviews.columns, "probability")).select("review_id", *scores)
-
-
-def compact_store(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
-    """Fold the store's inserts and score changes into one snapshot, and return its count of each label."""
-    target = Tables(spark, data_dir).existing_store(store)
-    target.compact()
-    return label_counts(target.read())
+    return target.replace(scorer.score(spread(reviews))).select("review_id", "predicted_sentiment", "probability")

@@ -8,7 +8,6 @@ when it has caught up and returns its result, unless ``every`` names an interval
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift.functions.dates import DAY, HOUR
 from starsift.operators.merging import SCORE_STATE
@@ -16,6 +15,7 @@ from starsift.operators.products import product_ranking
 from starsift.plans.ingest import review_lines
 from starsift.schema import REVIEW_COLUMNS, SCORE_COLUMNS
 from starsift.sources.folders import Folder
+from starsift.sources.store import ReviewStore
 from starsift.sources.tables import Tables
 from starsift.sources.topics import open_topic
 from starsift.streaming import monitors
@@ -23,7 +23,8 @@ from starsift.streaming.consumer import Consumer
 from starsift.streaming.updates import apply_update_stream
 
 
-def _messages(tables: Tables, topic: str | None, whole_backlog: bool = False) -> DataFrame:
+def message_stream(tables: Tables, topic: str | None, whole_backlog: bool = False) -> DataFrame:
+    """The messages of ``topic``, or of the archived one, from their start."""
     if topic:
         return open_topic(tables.spark, topic).stream(whole_backlog)
     return tables.stream("review_messages", whole_backlog)
@@ -36,13 +37,20 @@ def consume_score_store(
     model: str | None = None,
     output: str | None = None,
     every: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    """Store, score and log every streamed review, and set bad messages aside. Returns the store."""
+    """Store, score and log every streamed review, and set bad messages aside. Returns the stored messages.
+
+    The reviews go to a store under ``output``, or to ``store``, which other jobs may write to as well.
+    """
     tables = Tables(spark, data_dir)
-    scorer = tables.scorer(model)
-    consumer = Consumer(Folder.given_or_scratch(spark, output, "consumer"), scorer)
-    consumer.run(_messages(tables, topic), every)
-    return consumer.store.read().select(F.col("review_id").alias("message_id"), *REVIEW_COLUMNS, *SCORE_COLUMNS)
+    scorer, target = tables.scorer(model), ReviewStore(Folder(spark, store)) if store else None
+    if target and not output:
+        consumer = Consumer.of_store(target, scorer)
+    else:
+        consumer = Consumer(Folder.given_or_scratch(spark, output, "consumer"), scorer, target)
+    consumer.run(message_stream(tables, topic), every)
+    return consumer.store.read().dropna(subset="message_id").select("message_id", *REVIEW_COLUMNS, *SCORE_COLUMNS)
 
 
 def stream_quarantine(
@@ -54,7 +62,7 @@ def stream_quarantine(
 ) -> DataFrame:
     """Store the streamed reviews unscored, and return the messages that cannot be decoded or scored."""
     consumer = Consumer(Folder.given_or_scratch(spark, output, "consumer"))
-    consumer.run(_messages(Tables(spark, data_dir), topic), every)
+    consumer.run(message_stream(Tables(spark, data_dir), topic), every)
     return consumer.quarantine.read().drop("batch")
 
 
@@ -80,13 +88,14 @@ def stream_sentiment_totals(
     spark: SparkSession,
     data_dir: str,
     topic: str | None = None,
+    model: str | None = None,
     output: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Running totals of positive, negative and neutral reviews."""
     tables = Tables(spark, data_dir)
     folder = Folder.given_or_scratch(spark, output, "totals")
-    return monitors.running_totals(_messages(tables, topic), tables.scorer(polarity=False), folder, every)
+    return monitors.running_totals(message_stream(tables, topic), tables.scorer(model, polarity=False), folder, every)
 
 
 def stream_top_products(
@@ -99,52 +108,56 @@ def stream_top_products(
 ) -> DataFrame:
     """The most reviewed products so far."""
     folder = Folder.given_or_scratch(spark, output, "leaders")
-    return monitors.leading_products(_messages(Tables(spark, data_dir), topic), count, folder, every)
+    return monitors.leading_products(message_stream(Tables(spark, data_dir), topic), count, folder, every)
 
 
 def stream_latest_reviews(
     spark: SparkSession,
     data_dir: str,
     topic: str | None = None,
+    model: str | None = None,
     output: str | None = None,
     every: str | None = None,
     count: int = 10,
 ) -> DataFrame:
     """The newest reviews with their predicted sentiment."""
     tables = Tables(spark, data_dir)
+    scorer = tables.scorer(model, polarity=False)
     folder = Folder.given_or_scratch(spark, output, "latest")
-    return monitors.latest_reviews(_messages(tables, topic), tables.scorer(polarity=False), count, folder, every)
+    return monitors.latest_reviews(message_stream(tables, topic), scorer, count, folder, every)
 
 
 def stream_product_windows(
     spark: SparkSession,
     data_dir: str,
     topic: str | None = None,
+    model: str | None = None,
     output: str | None = None,
     every: str | None = None,
     slide_seconds: int = 6 * HOUR,
 ) -> DataFrame:
     """Sentiment counts per product over sliding 24-hour windows, taking in every late review."""
     tables = Tables(spark, data_dir)
-    scorer = tables.scorer(polarity=False)
+    scorer = tables.scorer(model, polarity=False)
     folder = Folder.given_or_scratch(spark, output, "windows")
-    return monitors.product_windows(_messages(tables, topic), scorer, DAY, slide_seconds, folder, every)
+    return monitors.product_windows(message_stream(tables, topic), scorer, DAY, slide_seconds, folder, every)
 
 
 def stream_daily_with_lateness(
     spark: SparkSession,
     data_dir: str,
     topic: str | None = None,
+    model: str | None = None,
     output: str | None = None,
     every: str | None = None,
     lateness_hours: int = 48,
 ) -> DataFrame:
     """Daily sentiment counts per product in bounded state, closing a day once it is far enough behind."""
     tables = Tables(spark, data_dir)
-    scorer = tables.scorer(polarity=False)
+    scorer = tables.scorer(model, polarity=False)
     folder = Folder.given_or_scratch(spark, output, "days")
-    # Cutting a backlog by files could let a later message close a day before an earlier one is read.
-    messages = _messages(tables, topic, whole_backlog=True)
+    # The monitor cuts a backlog by ids. Cutting it by files could close a day before an earlier message is read.
+    messages = message_stream(tables, topic, whole_backlog=True)
     return monitors.product_days(messages, scorer, lateness_hours * HOUR, folder, every)
 
 
@@ -160,7 +173,7 @@ def stream_model_accuracy(
     tables = Tables(spark, data_dir)
     scorer = tables.scorer(model, polarity=False)
     folder = Folder.given_or_scratch(spark, output, "accuracy")
-    return monitors.daily_accuracy(_messages(tables, topic), scorer, folder, every)
+    return monitors.daily_accuracy(message_stream(tables, topic), scorer, folder, every)
 
 
 def stream_score_updates(

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import date_parts
 from starsift.functions.text import clean_text
 from starsift.operators import preparation, spelling
-from starsift.operators.preparation import LEMMA_COUNT, LEMMAS, PROCESSED_TEXT, REMOVED, TEXT_STATS, Preparer
+from starsift.operators.preparation import LEMMA_COUNT, LEMMAS, PROCESSED_TEXT, TEXT_STATS
 from starsift.plans.common import training_lemmas, training_reviews, training_words
 from starsift.sources.tables import Tables
 
 
+def _without_stop_words(tables: Tables) -> DataFrame:
+    labelled = preparation.with_labels(training_reviews(tables))
+    return preparation.without_stop_words(labelled, clean_text(F.col("combined_text")), tables.stop_words)
+
+
 def label_reviews(spark: SparkSession, data_dir: str, separator: str = "") -> DataFrame:
     """Each review's training label, from its stars, and its body and summary as one text."""
     reviews = Tables(spark, data_dir).read("training_reviews")
@@ -29,7 +34,7 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned body without its stop words, and how many of them it had."""
     tables = Tables(spark, data_dir)
     cleaned = clean_text(F.col("review_text"))
-    reviews = Preparer(tables.stop_words).add(training_reviews(tables), cleaned, PROCESSED_TEXT, REMOVED)
+    reviews = preparation.without_stop_words(training_reviews(tables), cleaned, tables.stop_words)
     return reviews.select("row_id", "processed_text", "removed")
 
 
@@ -59,7 +64,7 @@ def review_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length and the word count of each prepared text."""
-    return training_words(Tables(spark, data_dir), TEXT_STATS).select("row_id", "review_len", "word_count")
+    return _without_stop_words(Tables(spark, data_dir)).select("row_id", "review_len", "word_count")
 
 
 def review_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +100,7 @@ def empty_lemma_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_reviews_by_class(spark: SparkSession, data_dir: str, sentiment: str | None = None) -> DataFrame:
     """The prepared rated reviews that lack no value: of all classes, or of the one named in ``sentiment``."""
-    prepared = training_words(Tables(spark, data_dir), PROCESSED_TEXT)
+    prepared = _without_stop_words(Tables(spark, data_dir))
     if sentiment:
         complete = preparation.complete_reviews_per_class(prepared)[sentiment]
     else:

@@ -43,6 +43,7 @@ TABLES = {
     "score_updates": f"update_id bigint, review_id bigint, {SCORES}",
     "csv_files": "file_id bigint, file_text string",
     "log_files": "log_id bigint, file_text string",
+    "annotated_reviews": "annotation_id bigint, words array<struct<token:string,word_class:string,lemma:string>>",
     "stop_words": "word string",
     "lemma_forms": "token string, lemma string",
     "polarity_words": "token string, score double",

@@ -54,4 +54,5 @@ def parse_csv_texts(files: DataFrame) -> DataFrame:
     records = files.select("file_id", found).where(F.col("position") > 0).hint("rebalance")
     fields = F.regexp_extract_all(F.concat(F.lit(","), F.rtrim("record", F.lit("\r"))), F.lit(f",({FIELD})"))
     parsed = records.select("file_id", F.transform(F.slice(fields, 1, len(REVIEW_FIELDS)), _unquoted).alias("fields"))
-    return parsed.select("file_id", *[_typed(F.get("fields", place), field) for place, field in enumerate(REVIEW_FIELDS)])
+    typed = [_typed(F.get("fields", place), field) for place, field in enumerate(REVIEW_FIELDS)]
+    return parsed.select("file_id", *typed)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starsift.functions.arrays import vector_indices, vector_values
 from starsift.functions.dates import iso_timestamp
+from starsift.functions.json_documents import with_members
 from starsift.schema import REVIEW_COLUMNS, REVIEW_FIELDS, SCORE_COLUMNS
 from starsift.sources.folders import Folder, Versions
+from starsift.sources.json_lines import with_review_fields
 
 SOURCE_NAMES = {
     **{field.column: field.source_name for field in REVIEW_FIELDS},
@@ -32,9 +36,38 @@ def read_json(spark: SparkSession, paths: list[str], schema: StructType | str) -
 
 
 def export_json(frame: DataFrame, folder: Folder) -> DataFrame:
-    """Replace the export in ``folder`` by ``frame`` as JSON lines, and return it as read back."""
-    path = Versions(folder).replace(lambda draft: write_json(frame, draft))
-    return read_json(folder.spark, [path], frame.schema)
+    """Replace the export in ``folder`` by ``frame`` as JSON lines, and return it as read back.
+
+    Where a column ``document`` holds a review as it arrived, its other fields are written too.
+    """
+    fields = frame.drop("document")
+    if "document" in frame.columns:
+        ours = _as_json(fields.columns, with_nulls=True)
+        path = _export_lines(frame, F.coalesce(with_members(F.col("document"), ours), ours), folder)
+    else:
+        path = Versions(folder).replace(lambda draft: write_json(frame, draft))
+    return read_json(folder.spark, [path], fields.schema)
+
+
+def export_documents(reviews: DataFrame, folder: Folder) -> DataFrame:
+    """Replace the export in ``folder`` by the ``reviews`` of :func:`for_export`, each just as it arrived.
+
+    Only its id, and its scores and timestamp if it has any, are set. Returns each ``document`` as read back, with
+    its ``export_id``.
+    """
+    added = ["export_id", *SCORE_COLUMNS, "iso_timestamp"]
+    line = F.coalesce(with_members(F.col("document"), _as_json(added)), _as_json([*REVIEW_COLUMNS, *added]))
+    lines = folder.spark.read.text(_export_lines(reviews, line, folder), lineSep="\n").toDF("document")
+    return with_review_fields(lines, "document", ["export_id"]).select("export_id", "document")
+
+
+def _as_json(columns: Sequence[str], with_nulls: bool = False) -> Column:
+    named = F.struct(*[F.col(name).alias(SOURCE_NAMES.get(name, name)) for name in columns])
+    return F.to_json(named, {"ignoreNullFields": str(not with_nulls)})
+
+
+def _export_lines(frame: DataFrame, line: Column, folder: Folder) -> str:
+    return Versions(folder).replace(frame.select(line).write.text)
 
 
 def export_csv(frame: DataFrame, folder: Folder) -> DataFrame:
@@ -43,13 +76,15 @@ def export_csv(frame: DataFrame, folder: Folder) -> DataFrame:
     return folder.spark.read.options(**CSV_DIALECT).csv(path, schema=frame.schema, mode="FAILFAST")
 
 
-def for_export(stored: DataFrame) -> DataFrame:
-    """Stored reviews with their id as text and their time in ISO form."""
+def for_export(stored: DataFrame, *more: Column) -> DataFrame:
+    """Stored reviews with their id as text, their time in ISO form, and their ``document`` if the store has it."""
     return stored.select(
         F.col("review_id").cast("string").alias("export_id"),
         *REVIEW_COLUMNS,
         *SCORE_COLUMNS,
         iso_timestamp(F.col("recorded_at"), F.col("unix_review_time")).alias("iso_timestamp"),
+        *{"document"}.intersection(stored.columns),
+        *more,
     )
 
 

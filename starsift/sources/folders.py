@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +47,7 @@ class Folder:
         try:
             yield folder
         finally:
-            folder._fs.delete(folder._handle(), True)
+            folder.remove()
 
     @classmethod
     def given_or_scratch(cls, spark: SparkSession, path: str | None, purpose: str) -> Folder:
@@ -63,6 +63,19 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._handle())
 
+    def remove(self) -> None:
+        """Delete a folder that the caller has made itself."""
+        self._fs.delete(self._handle(), True)
+
+    def write_text(self, text: str) -> None:
+        """Create a small file at this location."""
+        with closing(self._fs.create(self._handle(), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._handle())) as file:
+            return bytes(file.readAllBytes()).decode()
+
     def exists(self) -> bool:
         return self._fs.exists(self._handle())
 
@@ -81,7 +94,8 @@ class Folder:
             draft = self / f"_draft-{uuid.uuid4().hex}"
             write(draft.path)
             if target.exists() or not self._fs.rename(draft._handle(), target._handle()):
-                raise OSError(f"Could not publish {target.path}; is another job writing there?")
+                error = FileExistsError if target.exists() else OSError
+                raise error(f"Could not publish {target.path}; is another job writing there?")
         return target.path
 
     def numbers(self, prefix: str) -> list[int]:
@@ -148,9 +162,3 @@ class Batches:
         rows = self.read()
         values = [name for name in rows.columns if name not in (*key, "batch")]
         return rows.groupBy(*key).agg(*[F.max_by(name, "batch").alias(name) for name in values])
-
-
-def fingerprint(frame: DataFrame) -> str:
-    """A name for the content of ``frame``, whatever its row order. It tells a rerun from new input."""
-    rows, digest = frame.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()
-    return f"{rows}-{int(digest or 0) % 2**64:016x}"

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import evaluated_once
-from starsift.functions.json import parse_object, typed
+from starsift.functions.json import parse_object, single_line, typed
 from starsift.functions.json_documents import within_parser_limits
 from starsift.operators.joins import join_lookup
 from starsift.operators.ranking import number_rows
 from starsift.schema import REVIEW_COLUMNS, REVIEW_FIELDS, SCORE_FIELDS, ReviewField
 from starsift.session import materialize, spread
 
-GIVEN_ID = ReviewField("given_id", "_id", "bigint")
-FIELDS = {field.column: field for field in (*REVIEW_FIELDS, *SCORE_FIELDS, GIVEN_ID)}
+# A file may give a review its id as a number. An export writes the id as text.
+ID_FIELDS = (ReviewField("given_id", "_id", "bigint"), ReviewField("export_id", "_id", "string"))
+FIELDS = {field.column: field for field in (*REVIEW_FIELDS, *SCORE_FIELDS, *ID_FIELDS)}
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
@@ -35,6 +36,18 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("line_id", "file_id", "line_text")
 
 
+def of_new_files(lines: DataFrame, taken_in: DataFrame) -> DataFrame:
+    """The lines of the files that no row of ``taken_in`` names as its ``source_file``, each with that name.
+
+    The name is a fingerprint of the file's id and its lines, so other files have no bearing on it, and a file that
+    was changed counts as a new one.
+    """
+    digest = F.sum(F.xxhash64("file_id", "line_text").cast("decimal(38, 0)"))
+    files = lines.groupBy("file_id").agg(F.concat_ws(":", F.count("*"), digest).alias("source_file"))
+    new = materialize(files.join(taken_in.select("source_file").dropna().distinct(), "source_file", "left_anti"))
+    return spread(join_lookup(lines, new, "file_id", "inner", F.col("line_id")), like=lines)
+
+
 def with_review_fields(frame: DataFrame, text_column: str, columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
     """Decode each text into the typed review ``columns``, keeping every row.
 
@@ -49,6 +62,18 @@ def with_review_fields(frame: DataFrame, text_column: str, columns: Sequence[str
     return parsed.withColumns({"is_good": F.col("json").isNotNull(), **values})
 
 
+def untold_document(text_column: str, columns: Sequence[str]) -> Column:
+    """As ``document``, the JSON text of a review whose decoded ``columns`` might not tell all of it; else null.
+
+    They do not if it has unknown, null or wrongly typed fields, a number beyond a double, or half a surrogate pair.
+    """
+    text = F.col(text_column)
+    decoded = sum(F.col(name).isNotNull().cast("int") for name in columns)
+    is_exact = F.coalesce(F.abs("overall") < 2**53, F.lit(True)) & ~text.contains("\\ud") & ~text.contains("\\uD")
+    is_told = (F.size(F.json_object_keys(text)) == decoded) & is_exact
+    return F.when(is_told, None).otherwise(single_line(text)).alias("document")
+
+
 def decode_reviews(
     frame: DataFrame, text_column: str, columns: Sequence[str] = REVIEW_COLUMNS, strict: bool = False
 ) -> DataFrame:

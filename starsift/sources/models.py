@@ -1,50 +1,103 @@
-"""Saving and loading fitted models."""
+"""Saving and loading fitted models.
+
+A save is an MLlib pipeline from lemmas to class names. Its folder ``words`` holds the tables by which body and
+summary were turned into those lemmas, so that a scorer needs nothing else to treat text as training did.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import IDFModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
+from pyspark.ml.feature import IDFModel, NGram
 
 from starsift.functions.labels import CLASSES
 from starsift.operators.classifiers import SentimentModel
 from starsift.operators.features import BIGRAMS
-from starsift.operators.scoring import ModelNotFoundError, ServingModel
+from starsift.operators.preparation import Preparer
+from starsift.operators.scoring import ModelNotFoundError, Scorer, ServingModel
+from starsift.operators.word_classes import Tagger
+from starsift.operators.word_tables import WordTable
+from starsift.session import run_side_by_side
 from starsift.sources.folders import Folder, Versions
 
 
-def save_model(model: SentimentModel, folder: Folder) -> None:
-    """Save idf weights, classifier and class names as one MLlib pipeline, replacing an older save."""
-    Versions(folder).replace(model.pipeline.save)
+def save_model(model: SentimentModel, folder: Folder, preparer: Preparer, lexicon: WordTable | None = None) -> None:
+    """Save idf weights, classifier, class names, text preparation and any opinion lexicon, replacing an older save."""
+    tables = {
+        "stop_words": preparer.stop_words,
+        "lemma_forms": preparer.lemma_forms,
+        "tagged_words": preparer.tagger and preparer.tagger.words,
+        "endings": preparer.tagger and preparer.tagger.endings,
+        "lexicon": lexicon,
+    }
 
+    def write(path: str) -> None:
+        model.pipeline.save(path)
+        names = [name for name, table in tables.items() if table]
+        run_side_by_side(folder.spark, lambda name: tables[name].entries.write.parquet(f"{path}/words/{name}"), names)
 
-def load_model(folder: Folder) -> SentimentModel:
-    """The model last saved in ``folder``."""
+    Versions(folder).replace(write)
+
+
+def is_saved_model(folder: Folder) -> bool:
+    """Whether :func:`save_model` has written to ``folder``."""
     path = Versions(folder).current()
-    if path is None:
+    return path is not None and Folder(folder.spark, f"{path}/words").exists()
+
+
+def _current(folder: Folder) -> str:
+    if not is_saved_model(folder):
         raise ModelNotFoundError(f"There is no saved model at {folder.path}")
-    return SentimentModel(PipelineModel.load(path))
+    return Versions(folder).current()
+
+
+def load_model(folder: Folder) -> SentimentModel:
+    """The model last saved in ``folder``."""
+    return SentimentModel(PipelineModel.load(_current(folder)))
+
+
+def load_scorer(folder: Folder) -> Scorer:
+    """A scorer made of nothing but the last save in ``folder``."""
+    path = _current(folder)
+    names = Folder(folder.spark, f"{path}/words").names()
+    tables = {name: WordTable(folder.spark.read.parquet(f"{path}/words/{name}"), "word", "value") for name in names}
+    tagger = Tagger(tables["tagged_words"], tables["endings"]) if "endings" in tables else None
+    preparer = Preparer(tables.get("stop_words"), tables.get("lemma_forms"), tagger)
+    weights = for_serving(SentimentModel(PipelineModel.load(path)))
+    return Scorer(weights, preparer, reads_summary=True, lexicon=tables.get("lexicon"))
+
 
+def _serving_weights(idf: np.ndarray, classifier: Transformer, classes: Sequence[str], length: int) -> ServingModel:
+    if isinstance(classifier, LogisticRegressionModel):
+        learned = classifier.coefficientMatrix.toArray(), classifier.interceptVector.toArray()
+    elif isinstance(classifier, NaiveBayesModel):
+        learned = classifier.theta.toArray(), classifier.pi.toArray()
+    else:
+        raise ValueError(f"Only logistic and naive Bayes models can be served, not a {type(classifier).__name__}")
+    if learned[0].shape != (classifier.numClasses, len(idf)):
+        raise ValueError(f"A served model needs a weight for each class and each of its {len(idf)} buckets")
 
-def _serving_weights(idf: np.ndarray, classifier: LogisticRegressionModel, classes: Sequence[str]) -> ServingModel:
-    if not isinstance(classifier, LogisticRegressionModel) or classifier.numFeatures != BIGRAMS.buckets:
-        raise ValueError(f"Only a logistic model over {BIGRAMS.buckets} bigram buckets can be served")
-    if sorted(classes) != sorted(CLASSES) or classifier.numClasses != len(CLASSES):
-        raise ValueError(f"A served model must know the classes {CLASSES}")
-    order = [list(classes).index(name) for name in CLASSES]
-    weights, intercepts = classifier.coefficientMatrix.toArray(), classifier.interceptVector.toArray()
-    return ServingModel(idf, weights[order], intercepts[order])
+    weights, intercepts = np.zeros((len(CLASSES), len(idf))), np.full(len(CLASSES), -np.inf)
+    for name, own_weights, intercept in zip(classes, *learned):
+        weights[CLASSES.index(name)], intercepts[CLASSES.index(name)] = own_weights, intercept
+    # MLlib marks a lone class as certain by an infinite intercept.
+    if np.isposinf(intercepts).any():
+        intercepts = np.where(np.isposinf(intercepts), 0.0, -np.inf)
+    return ServingModel(idf, weights, intercepts, length)
 
 
 def for_serving(model: SentimentModel) -> ServingModel:
-    """The weights of a logistic model over bigrams, ready for a scorer."""
-    return _serving_weights(model.idf, model.classifier, model.classes)
+    """The weights of a logistic or naive Bayes model, ready for a scorer. A class it never saw cannot win."""
+    length = next((stage.getN() for stage in model.pipeline.stages if isinstance(stage, NGram)), 1)
+    return _serving_weights(model.idf, model.classifier, model.classes, length)
 
 
 def import_mllib_model(idf_path: str, classifier_path: str, classes: Sequence[str] = CLASSES) -> ServingModel:
     """A serving model from a separately saved MLlib ``IDFModel`` and ``LogisticRegressionModel``."""
     idf = IDFModel.load(idf_path).idf.toArray()
-    return _serving_weights(idf, LogisticRegressionModel.load(classifier_path), classes)
+    if len(idf) != BIGRAMS.buckets:
+        raise ValueError(f"Only a model over {BIGRAMS.buckets} bigram buckets can be imported")
+    return _serving_weights(idf, LogisticRegressionModel.load(classifier_path), classes, BIGRAMS.length)

@@ -2,128 +2,246 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-from typing import NamedTuple
+import time
+import uuid
+from collections.abc import Callable
+from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.operators.merging import SCORE_STATE, overwrite_scores
+from starsift.functions.dates import utc_date
+from starsift.operators.merging import SCORE_STATE
+from starsift.operators.ranking import number_rows
 from starsift.schema import SCORE_COLUMNS, SCORES, TABLES
 from starsift.sources.folders import Folder
+from starsift.sources.manifest import Manifest, ManifestLog, Part
 
-# Beside the review itself: which update set its scores, and which file line or consumer run brought it in.
+# Beside the review itself: its JSON document if the columns do not tell all of it, which update set its scores, and
+# which file line or message brought it in.
 UPDATE_TRAIL = "update_id bigint, updates_seen bigint"
-ORIGIN_TRAIL = "line_id bigint, given_id bigint, stored_in_run int"
-STORED_REVIEW = f"{TABLES['review_store']}, {UPDATE_TRAIL}, {ORIGIN_TRAIL}, written_in bigint"
+ORIGIN_TRAIL = "source_file string, line_id bigint, given_id bigint, message_id bigint, stored_in_run int"
+STORED_REVIEW = f"{TABLES['review_store']}, document string, {UPDATE_TRAIL}, {ORIGIN_TRAIL}, written_in bigint"
 SCORE_CHANGE = f"review_id bigint, {SCORES}, {UPDATE_TRAIL}, written_in bigint"
 
-# The kinds of write: all reviews, new reviews, those again with their scores, and changed scores alone.
-SNAPSHOT, INSERT, SCORED, CHANGE = "snapshot", "insert", "scored", "change"
+# Reviews are partitioned by month up to the end of 2099. All other times, and missing ones, share month 0.
+MONTH = "review_month"
+LAST_PARTITIONED_SECOND = 4_102_444_799
+# So many small parts of one level are folded into one of the next, which keeps the live ones logarithmic in number.
+PARTS_PER_FOLD = 8
+# Readers get this long to finish with a part that has been replaced.
+RETENTION_SECONDS = 3_600
+# Fresh ids mirror the gaps between their rows' keys, which needs no sort, unless that takes more ids per row.
+MAX_IDS_PER_ROW = 1_000
 
 
-class Part(NamedTuple):
-    """One write to the store, and the name of its folder."""
+def _month(seconds: Column) -> Column:
+    day = utc_date(seconds)
+    return F.when(seconds.between(0, LAST_PARTITIONED_SECOND), F.year(day) * 100 + F.month(day)).otherwise(0)
 
-    number: int
-    kind: str
-    label: str
 
-    @classmethod
-    def named(cls, name: str) -> Part:
-        number, kind, label = name.split("-", 2)
-        return cls(int(number), kind, label)
+def _overlaps(first: int, last: int) -> Column:
+    """Whether a partition may hold reviews from the second ``first`` to the second ``last``."""
+    inside = [min(max(second, 0), LAST_PARTITIONED_SECOND) for second in (first, last)]
+    months = F.col(MONTH).between(*[_month(F.lit(second)) for second in inside])
+    return months if inside == [first, last] else months | (F.col(MONTH) == 0)
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:09d}-{self.kind}-{self.label}"
+
+def origin() -> list[Column]:
+    """``origin`` and ``origin_id``: the file line or the message that a stored review came from, or its own id."""
+    kind = F.when(F.col("line_id").isNotNull(), "file").when(F.col("message_id").isNotNull(), "message")
+    number = F.coalesce("line_id", "message_id", "review_id")
+    return [kind.otherwise("store").alias("origin"), number.alias("origin_id")]
 
 
 class ReviewStore:
-    """Reviews keyed by ``review_id``, read as the last snapshot plus what was written since.
+    """Reviews keyed by ``review_id``. Consumers, a load and a compaction may all write at the same time.
 
-    A write holds only the rows concerned, however large the store. A write under a label that was used before
-    is skipped, which makes reruns and replayed batches harmless. Each returns its rows as they are stored.
+    A write holds only the rows concerned, however large the store, and returns them as they are stored. A stream
+    labels its writes ``writer:batch``, and one that repeats the last label of its writer is skipped.
     """
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
+        self._log = ManifestLog(folder / "_manifest")
+        self._claimed: list[Part] | None = None
+        # The parts written through this object, each with the time since when it is known to be retired.
+        self._own: dict[str, float | None] = {}
 
     def exists(self) -> bool:
-        return bool(self._list())
+        return bool(self.parts())
 
-    def replace(self, reviews: DataFrame) -> DataFrame:
-        """Make ``reviews`` the whole content. They may be derived from the old, which stays readable meanwhile."""
-        return self._write(reviews, SNAPSHOT)
+    def parts(self) -> list[Part]:
+        """The folders under ``parts`` that make up the store. The others are retired."""
+        return self._log.latest().parts
 
-    def insert(self, reviews: DataFrame, label: str) -> DataFrame:
-        """Add reviews whose ids are new."""
-        return self._write(reviews, INSERT, label)
+    def read(self, period: tuple[int, int] | None = None) -> DataFrame:
+        """The current content, which later writes do not change. Months outside a ``period`` may be left out."""
+        return self._content(self.parts(), period)
 
-    def has_inserted(self, label: str) -> bool:
-        return (INSERT, label) in self._written
+    def claim(self) -> DataFrame:
+        """The current content, to derive the next :meth:`replace` from. What is written meanwhile will be kept."""
 
-    def complete(self, scored: DataFrame, label: str) -> DataFrame:
-        """Put ``scored`` in the place of the same reviews as inserted under ``label``, so readers need no join."""
-        if (SCORED, label) in self._written or self._written[INSERT, label] in _live(list(self._written.values())):
-            return self._write(scored, SCORED, label)
-        # The store was compacted between the two writes.
-        self.set_scores(scored.select("review_id", *SCORE_COLUMNS), label)
-        return scored
+        def pin(manifest: Manifest) -> Manifest:
+            return replace(manifest, parts=[part._replace(level=None) for part in manifest.parts])
 
-    def set_scores(self, scores: DataFrame, label: str | None = None) -> DataFrame:
-        """Change the scores of the listed reviews, one row each.
+        self._claimed = self._log.commit(pin).parts
+        return self._content(self._claimed)
 
-        A row has no effect if its review is not stored, or has its scores from a higher ``update_id``.
-        """
-        return self._write(scores, CHANGE, label)
-
-    def read(self) -> DataFrame:
-        """The current content. Later writes do not change the returned frame."""
-        parts = _live(self._list())
-        reviews = self._read([part for part in parts if part.kind != CHANGE], STORED_REVIEW)
-        if changes := [part for part in parts if part.kind == CHANGE]:
-            scores = self._read(changes, SCORE_CHANGE)
-            was_stored = F.col("written_in") < F.col("new.written_in")
-            is_current = F.col("update_id").isNull() | (F.col("update_id") <= F.col("new.update_id"))
-            reviews = overwrite_scores(reviews, _winners(scores) if changes[1:] else scores, was_stored & is_current)
-        return reviews.drop("written_in")
+    def replace(self, reviews: DataFrame) -> DataFrame:
+        """Put ``reviews`` in the place of what was claimed, or else of all. The old content is readable meanwhile."""
+        old, self._claimed = self.parts() if self._claimed is None else self._claimed, None
+        snapshot = self._write(reviews.withColumn("written_in", F.lit(0).cast("bigint")), False, None)
+
+        def swap(manifest: Manifest) -> Manifest:
+            if not set(old) <= set(manifest.parts):
+                raise RuntimeError(f"Another job has rewritten the store at {self.folder.path}")
+            return replace(manifest.with_part(snapshot, old), stored_ids_checked=False)
+
+        self._log.commit(swap)
+        return self._read([snapshot], reviews.schema)
 
     def compact(self) -> None:
         """Fold everything into a new snapshot, so that reading needs no join and fewer files."""
-        self.replace(self.read())
-
-    def _list(self) -> list[Part]:
-        return [Part.named(name) for name in self.folder.names("[0-9]*-*-*")]
+        self.replace(self.claim())
+
+    def with_fresh_ids(self, reviews: DataFrame, key: str) -> DataFrame:
+        """Fill the null ``review_id`` values, in the order of a unique integer ``key``, with ids that nobody has."""
+        review_id, manifest = F.col("review_id"), self._log.latest()
+        taken = reviews.select("review_id", F.when(review_id.isNull(), F.col(key)).alias(key))
+        if manifest.parts and not manifest.stored_ids_checked:
+            taken = taken.unionByName(self.read().select("review_id"), allowMissingColumns=True)
+        # Foreign ids within the free range narrow it down to the gap that they leave around its middle.
+        is_below = review_id <= sum(manifest.free_ids) // 2
+        neighbours = (F.max(F.when(is_below, review_id)), F.min(F.when(~is_below, review_id)))
+        below, above, rows, lowest, highest = taken.agg(*neighbours, F.count(key), F.min(key), F.max(key)).first()
+        is_dense = not rows or highest - lowest < rows * MAX_IDS_PER_ROW
+        needed = highest - lowest + 1 if rows and is_dense else rows
+
+        def reserve(current: Manifest) -> Manifest:
+            first, last = current.free_ids
+            first, last = max(first, (below or 0) + 1), min(last, above - 1) if above else last
+            if first + needed > last:
+                raise RuntimeError(f"The store at {self.folder.path} has run out of ids")
+            return replace(current, free_ids=(first + needed, last), stored_ids_checked=True)
+
+        start = self._log.commit(reserve).free_ids[0] - needed
+        if is_dense:
+            return reviews.withColumn("review_id", F.coalesce(review_id, F.col(key) - (lowest or 0) + start))
+        counted = number_rows(reviews.where(review_id.isNull()), [key], "review_id")
+        return reviews.where(review_id.isNotNull()).unionByName(counted.withColumn("review_id", review_id + start - 1))
+
+    def insert(self, reviews: DataFrame, label: str | None = None) -> DataFrame:
+        """Add reviews whose ids are new."""
+        return self._append(reviews, False, label)
 
-    @cached_property
-    def _written(self) -> dict[tuple[str, str], Part]:
-        """The parts in order, listed once: a store has one writer at a time."""
-        return {(part.kind, part.label): part for part in self._list()}
+    def complete(self, scored: DataFrame, label: str) -> DataFrame:
+        """Put ``scored`` in the place of the same reviews as inserted under ``label``, so readers need no join."""
+        raw = self._written(label)
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> DataFrame:
-        number = max((part.number for part in self._written.values()), default=0) + 1
-        key = (kind, label or f"write-{number}")
-        if key not in self._written:
-            stamped = rows.withColumn("written_in", F.lit(number).cast("bigint"))
-            self.folder.publish(Part(number, *key).name, stamped.write.parquet)
-            self._written[key] = Part(number, *key)
-        return self._read([self._written[key]], rows.schema)
+        def swap(manifest: Manifest, part: Part) -> Manifest:
+            # If another job has taken the raw reviews over, only their scores are still to be stored.
+            return manifest.with_part(part._replace(holds_changes=raw not in manifest.parts), [raw])
 
-    def _read(self, parts: list[Part], schema: StructType | str) -> DataFrame:
-        paths = [f"{self.folder.path}/{part.name}" for part in parts]
-        return self.folder.spark.read.schema(schema).parquet(*paths)
+        return self._append(scored, False, f"scored-{label}", swap)
 
+    def set_scores(self, scores: DataFrame, label: str | None = None) -> DataFrame:
+        """Change the scores of the listed reviews, one row each.
 
-def _live(parts: list[Part]) -> list[Part]:
-    """The parts that nothing has taken the place of."""
-    start = max((index for index, part in enumerate(parts) if part.kind == SNAPSHOT), default=0)
-    completed = {part.label for part in parts if part.kind == SCORED}
-    return [part for part in parts[start:] if not (part.kind == INSERT and part.label in completed)]
+        A row has no effect if its review is not stored, or has already had this ``update_id`` or a higher one.
+        """
+        return self._append(scores, True, label)
+
+    def fold(self) -> None:
+        """Merge the small parts that streams leave, wherever enough of one size have piled up."""
+        for holds_changes, schema in ((False, STORED_REVIEW), (True, SCORE_CHANGE)):
+            level = 0
+            while len(old := self._of_level(holds_changes, level)) >= PARTS_PER_FOLD:
+                level += 1
+                new = self._write(self._read(old, schema).hint("rebalance"), holds_changes, level)
+                self._log.commit(lambda now: now.with_part(new, old) if set(old) <= set(now.parts) else now)
+        self._remove_own_retired_parts()
+
+    def _of_level(self, holds_changes: bool, level: int) -> list[Part]:
+        return [part for part in self.parts() if (part.holds_changes, part.level) == (holds_changes, level)]
+
+    def _remove_own_retired_parts(self) -> None:
+        manifest, now = self._log.latest(), time.monotonic()
+        in_use = {part.name for part in manifest.parts} | {part.name for _, part in manifest.last_writes.values()}
+        for name in self._own.keys() - in_use:
+            self._own[name] = self._own[name] or now
+            if now - self._own[name] >= RETENTION_SECONDS:
+                (self.folder / f"parts/{name}").remove()
+                del self._own[name]
+
+    def _written(self, label: str) -> Part | None:
+        last_label, part = self._log.latest().last_writes.get(label.partition(":")[0], (None, None))
+        return part if last_label == label else None
+
+    def _append(
+        self,
+        rows: DataFrame,
+        holds_changes: bool,
+        label: str | None,
+        add: Callable[[Manifest, Part], Manifest] = lambda manifest, part: manifest.with_part(part, []),
+    ) -> DataFrame:
+        def record(manifest: Manifest) -> Manifest:
+            latest = {label.partition(":")[0]: (label, part)} if label else {}
+            return replace(add(manifest, part), last_writes=manifest.last_writes | latest)
+
+        self._log.latest()
+        if not (part := label and self._written(label)):
+            stamped = rows.withColumn("written_in", F.lit(self._log.version + 1).cast("bigint"))
+            part = self._write(stamped, holds_changes, 0 if label else None)
+            self._log.commit(record)
+        return self._read([part], rows.schema)
+
+    def _write(self, rows: DataFrame, holds_changes: bool, level: int | None) -> Part:
+        # The few rows of a stream's latest batches are not worth a file per month.
+        part = Part(uuid.uuid4().hex, holds_changes, not holds_changes and level not in (0, 1), level)
+        writer = rows.write
+        if part.by_month:
+            written = F.col("unix_review_time") if "unix_review_time" in rows.columns else F.lit(-1)
+            writer = rows.withColumn(MONTH, _month(written)).write.partitionBy(MONTH)
+        writer.parquet(self._path(part))
+        self._own[part.name] = None
+        return part
+
+    def _path(self, part: Part) -> str:
+        return f"{self.folder.path}/parts/{part.name}"
+
+    def _read(self, parts: list[Part], schema: StructType | str, period: tuple[int, int] | None = None) -> DataFrame:
+        def scan(*chosen: Part) -> DataFrame:
+            rows = self.folder.spark.read.schema(schema).parquet(*map(self._path, chosen))
+            return (rows.where(_overlaps(*period)) if period and MONTH in rows.columns else rows).drop(MONTH)
+
+        scans = [scan(part) for part in parts if part.by_month]
+        if len(scans) < len(parts) or not parts:
+            scans.append(scan(*[part for part in parts if not part.by_month]))
+        return reduce(DataFrame.union, scans)
+
+    def _content(self, parts: list[Part], period: tuple[int, int] | None = None) -> DataFrame:
+        reviews = self._read([part for part in parts if not part.holds_changes], STORED_REVIEW, period)
+        if changes := [part for part in parts if part.holds_changes]:
+            reviews = _with_changes(reviews, _winners(self._read(changes, SCORE_CHANGE)))
+        return reviews.drop("written_in")
 
 
 def _winners(changes: DataFrame) -> DataFrame:
     """Of each review's changes, that from the highest update, or else that written last."""
     winner = F.max_by(F.struct(*SCORE_STATE, "written_in"), F.struct("update_id", "written_in"))
     return changes.groupBy("review_id").agg(winner.alias("winner")).select("review_id", "winner.*")
+
+
+def _with_changes(reviews: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply one change per review. An update that a review has already had only renews its count of updates."""
+    own, new = F.col("update_id"), F.col("new")
+    was_stored = F.col("written_in") < new["written_in"]
+    is_newer = was_stored & (own.isNull() | (own < new["update_id"]))
+    applies = dict.fromkeys([*SCORE_COLUMNS, "update_id"], is_newer)
+    applies["updates_seen"] = is_newer | (was_stored & (own == new["update_id"]))
+    packed = changes.select("review_id", F.struct(*SCORE_STATE, "written_in").alias("new"))
+    merged = {name: F.when(condition, new[name]).otherwise(F.col(name)) for name, condition in applies.items()}
+    return reviews.join(packed, "review_id", "left").withColumns(merged).drop("new")

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starsift.operators.preparation import Preparer
 from starsift.operators.scoring import ModelNotFoundError, Scorer, ServingModel
 from starsift.operators.word_tables import WordTable
 from starsift.schema import TABLES
 from starsift.session import spread
-from starsift.sources.folders import Folder
-from starsift.sources.models import for_serving, load_model
+from starsift.sources.folders import Folder, Versions
+from starsift.sources.models import is_saved_model, load_scorer
 from starsift.sources.store import ReviewStore
 
 # A backlog is worked off in micro-batches of about this much Parquet, so that a stop loses little.
 BATCH_BYTES_PER_CORE = 512 << 20
 
 
-def stream_parquet(location: Folder, schema: str, whole_backlog: bool = False) -> DataFrame:
+def stream_parquet(location: Folder, schema: StructType | str, whole_backlog: bool = False) -> DataFrame:
     """A Parquet file, or a folder of them and whatever is added to it, as a stream from its start.
 
     Files arrive in no particular order. With ``whole_backlog``, all that are waiting form one batch.
@@ -42,10 +44,10 @@ class Tables:
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
-        self._data_dir = str(data_dir).rstrip("/")
+        self.data_dir = str(data_dir).rstrip("/")
 
     def _path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
+        return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self._path(name))
@@ -65,20 +67,23 @@ class Tables:
             raise FileNotFoundError(f"There is no review store at {store}")
         return found
 
-    def stored_reviews(self, store: str | None = None) -> DataFrame:
-        """The reviews of the store at ``store``, or else the table ``review_store``."""
-        return self.existing_store(store).read() if store else self.read("review_store")
+    def stored_reviews(self, store: str | None = None, period: tuple[int, int] | None = None) -> DataFrame:
+        """The reviews of the store at ``store``, or else the table ``review_store``.
+
+        Of a store, only the months that overlap a ``period`` of epoch seconds are read.
+        """
+        return self.existing_store(store).read(period) if store else self.read("review_store")
 
     def store_to_change(self, store: str | None) -> tuple[ReviewStore, DataFrame]:
-        """The store at ``store`` or in a scratch folder, and its reviews: ``review_store`` while it is new."""
+        """The store at ``store`` or in a scratch folder, and the reviews to replace: at first ``review_store``."""
         target = ReviewStore(Folder.given_or_scratch(self.spark, store, "store"))
-        return target, target.read() if target.exists() else self.read("review_store")
+        return target, target.claim() if target.exists() else self.read("review_store")
 
     def started_store(self, store: str | None) -> ReviewStore:
         """The store at ``store`` or in a scratch folder, filled from ``review_store`` if it is new."""
-        target, reviews = self.store_to_change(store)
+        target = ReviewStore(Folder.given_or_scratch(self.spark, store, "store"))
         if not target.exists():
-            target.replace(reviews)
+            target.replace(self.read("review_store"))
         return target
 
     @cached_property
@@ -97,17 +102,28 @@ class Tables:
     def dictionary(self) -> WordTable:
         return WordTable(self.read("dictionary_words"), "word")
 
-    def serving_model(self) -> ServingModel:
-        path = self._path("serving_model")
-        if not Folder(self.spark, path).exists():
-            raise ModelNotFoundError(f"There is no saved model at {path}")
-        return ServingModel.from_table(self.read("serving_model"))
+    @property
+    def preparer(self) -> Preparer:
+        """How the training jobs prepare text, unless they learn a tagger."""
+        return Preparer(self.stop_words, self.lemma_forms)
+
+    def serving_model(self, path: str | None = None) -> ServingModel:
+        """The weights in the table ``serving_model``, or in one like it at ``path``."""
+        folder = Folder(self.spark, path or self._path("serving_model"))
+        if not folder.exists():
+            raise ModelNotFoundError(f"There is no saved model at {folder.path}")
+        table = self.spark.read.schema(TABLES["serving_model"]).parquet(Versions(folder).current() or folder.path)
+        return ServingModel.from_table(table)
 
     def scorer(self, model: str | None = None, polarity: bool = True) -> Scorer:
-        """A scorer for the table ``serving_model``, or for what a training job saved at ``model``.
+        """A scorer for what a training job saved at ``model``, or for a table of weights: at first ``serving_model``.
 
-        The latter was trained on lemmas, and so it is given lemmas.
+        A save brings its own text preparation. A table of weights is shown the words of the body.
         """
-        weights = for_serving(load_model(Folder(self.spark, model))) if model else self.serving_model()
-        preparer = Preparer(self.stop_words, self.lemma_forms if model else None)
-        return Scorer(weights, preparer, self.polarity_words if polarity else None)
+        if model and is_saved_model(Folder(self.spark, model)):
+            scorer = load_scorer(Folder(self.spark, model))
+        else:
+            scorer = Scorer(self.serving_model(model), Preparer(self.stop_words))
+        if not polarity:
+            return replace(scorer, lexicon=None)
+        return scorer if scorer.lexicon else replace(scorer, polarity_words=self.polarity_words)

@@ -5,6 +5,8 @@ Either way a consumer gets ``message_id``, ``received_at`` and ``payload``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from starsift.functions.json import single_line
 from starsift.operators.ranking import with_ids_after
 from starsift.schema import TABLES
 from starsift.session import spread
-from starsift.sources.folders import Folder, fingerprint
-from starsift.sources.json_lines import with_review_fields
+from starsift.sources.folders import Folder
+from starsift.sources.json_lines import of_new_files, with_review_fields
 from starsift.sources.tables import stream_parquet
 
 KAFKA_SCHEME = "kafka://"
@@ -23,10 +25,10 @@ PARTITION_BITS = 16
 MESSAGE = TABLES["review_messages"]
 
 
-def lines_as_messages(lines: DataFrame) -> DataFrame:
+def lines_as_messages(lines: DataFrame, *keep: str) -> DataFrame:
     """The ``payload`` for each good line, with its ``line_id``. Every field passes through as it is."""
-    good = with_review_fields(spread(lines), "line_text", columns=[]).where("is_good")
-    return good.select("line_id", single_line(F.col("line_text")).alias("payload"))
+    good = with_review_fields(lines, "line_text", columns=[]).where("is_good")
+    return good.select("line_id", single_line(F.col("line_text")).alias("payload"), *keep)
 
 
 class FolderTopic:
@@ -37,23 +39,18 @@ class FolderTopic:
         folder.create()
 
     def publish(self, lines: DataFrame) -> DataFrame:
-        """Append a message for each good line, and return those messages as read back.
-
-        Publishing the very same lines again adds nothing.
-        """
-
-        def write(path: str) -> None:
-            ids = self.read().select("message_id").unionByName(lines.select("line_id"), allowMissingColumns=True)
-            last_id, *line_range = ids.agg(F.max("message_id"), F.min("line_id"), F.max("line_id")).fillna(0).first()
-            messages = with_ids_after(lines_as_messages(lines), last_id, "line_id", line_range, "message_id")
-            messages.withColumn("received_at", zoneless_utc(F.current_timestamp())).write.parquet(path)
-
-        delivery = self.folder.publish(f"lines-{fingerprint(lines)}", write)
+        """Append a message for each good line of the files not published before, and return them as read back."""
+        published = self.read(f"{MESSAGE}, source_file string")
+        ids = published.select("message_id").unionByName(lines.select("line_id"), allowMissingColumns=True)
+        last_id, *line_range = ids.agg(F.max("message_id"), F.min("line_id"), F.max("line_id")).fillna(0).first()
+        messages = lines_as_messages(of_new_files(lines, published), "source_file")
+        messages = with_ids_after(messages, last_id, "line_id", line_range, "message_id")
+        stamped = messages.withColumn("received_at", zoneless_utc(F.current_timestamp()))
+        delivery = self.folder.publish(f"lines-{uuid.uuid4().hex}", stamped.write.parquet)
         return self.folder.spark.read.schema("line_id bigint, payload string").parquet(delivery)
 
-    def read(self) -> DataFrame:
-        reader = self.folder.spark.read.schema(MESSAGE).option("recursiveFileLookup", True)
-        return reader.parquet(self.folder.path)
+    def read(self, schema: str = MESSAGE) -> DataFrame:
+        return self.folder.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.folder.path)
 
     def stream(self, whole_backlog: bool = False) -> DataFrame:
         return stream_parquet(self.folder, MESSAGE, whole_backlog)
@@ -78,16 +75,16 @@ class KafkaTopic:
 
     def publish(self, lines: DataFrame) -> DataFrame:
         """Send a message for each good line, at least once, and return what was sent."""
-        messages = lines_as_messages(lines)
+        messages = lines_as_messages(spread(lines))
         values = messages.select(F.col("payload").alias("value"))
         values.write.format("kafka").options(**self._connection, topic=self.name).save()
         return messages
 
     def stream(self, whole_backlog: bool = False) -> DataFrame:
+        """The topic from its start. Offsets come in order, so even a ``whole_backlog`` is read in bounded batches."""
         reader = self.spark.readStream.format("kafka")
         reader = reader.options(**self._connection, subscribe=self.name, startingOffsets="earliest")
-        if not whole_backlog:
-            reader = reader.option("maxOffsetsPerTrigger", 1_000_000 * self.spark.sparkContext.defaultParallelism)
+        reader = reader.option("maxOffsetsPerTrigger", 1_000_000 * self.spark.sparkContext.defaultParallelism)
         return from_kafka_records(reader.load())
 
 

@@ -9,11 +9,11 @@ from starsift.operators.scoring import Scorer
 from starsift.schema import REVIEW_COLUMNS
 from starsift.session import cached
 from starsift.sources.folders import Batches, Folder
-from starsift.sources.json_lines import with_review_fields
+from starsift.sources.json_lines import untold_document, with_review_fields
 from starsift.sources.prediction_log import PredictionLog, entries_of_messages, omitted_ids
 from starsift.sources.store import ReviewStore
 from starsift.streaming.repeats import first_deliveries
-from starsift.streaming.runner import run_stream, runs_started
+from starsift.streaming.runner import run_stream, runs_started, stream_id
 
 QUARANTINED = "message_id bigint, reason string, payload string"
 BAD_JSON, NO_TEXT, EMPTY_TEXT = "bad_json", "no_text", "empty_text"
@@ -26,26 +26,28 @@ def _problem() -> Column:
 
 
 class Consumer:
-    """Keeps ``store``, ``quarantine`` and ``prediction_log`` in one folder, along with its progress.
+    """Keeps its progress, ``quarantine`` and ``prediction_log`` in one folder; ``store`` too, unless it is given one.
 
-    A review is stored under the id of its message before it is scored, so a failure in scoring loses
-    nothing. Every write is named after its batch; a restart skips those that were made and makes the
-    rest. Without a scorer, reviews are only stored.
+    A review is stored, under a fresh id and with that of its message, before it is scored, so a failure in
+    scoring loses nothing. Every write is named after its batch; a restart skips those that were made and makes
+    the rest. Without a scorer, reviews are only stored.
     """
 
-    def __init__(self, folder: Folder, scorer: Scorer | None = None) -> None:
+    def __init__(self, folder: Folder, scorer: Scorer | None = None, store: ReviewStore | None = None) -> None:
         self.folder = folder
         self.scorer = scorer
+        self.store = store or ReviewStore(folder / "store")
         self.quarantine = Batches(folder / "quarantine", QUARANTINED)
         self.log = PredictionLog(folder / "prediction_log")
 
-    @property
-    def store(self) -> ReviewStore:
-        return ReviewStore(self.folder / "store")
+    @classmethod
+    def of_store(cls, store: ReviewStore, scorer: Scorer | None = None) -> Consumer:
+        """The consumer whose progress lies with the store it writes to, so that no message is stored twice."""
+        return cls(store.folder / "consumer", scorer, store)
 
     def run(self, messages: DataFrame, every: str | None = None) -> None:
         """Consume the stream from where the last run stopped."""
-        store, this_run = self.store, F.lit(runs_started(self.folder) + 1).alias("stored_in_run")
+        new = {"review_id": F.lit(None).cast("bigint"), "stored_in_run": F.lit(runs_started(self.folder) + 1)}
         decoded = with_review_fields(first_deliveries(messages.select("message_id", "payload")), "payload")
         reason = F.col("reason")
         checked = decoded.withColumn("reason", _problem()).select(
@@ -53,17 +55,19 @@ class Consumer:
             "reason",
             F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
             *REVIEW_COLUMNS,
+            untold_document("payload", REVIEW_COLUMNS),
             omitted_ids(),
         )
 
         def consume(batch: DataFrame, number: int) -> None:
-            label = f"batch-{number}"
+            label = f"{stream_id(self.folder)}:{number}"
             with cached(batch):
-                reviews = batch.where(~reason.eqNullSafe(BAD_JSON)).drop("reason", "payload")
-                stored = store.insert(reviews.withColumnRenamed("message_id", "review_id").select("*", this_run), label)
+                reviews = batch.where(~reason.eqNullSafe(BAD_JSON)).drop("reason", "payload").withColumns(new)
+                stored = self.store.insert(self.store.with_fresh_ids(reviews, "message_id"), label)
                 self.quarantine.add(batch.where(reason.isNotNull()).select("message_id", "reason", "payload"), number)
             if self.scorer:
-                scored = store.complete(self.scorer.score(stored).drop("probability"), label)
-                self.log.append(entries_of_messages(scored, "review_id"), label)
+                scored = self.store.complete(self.scorer.score(stored).drop("probability"), label)
+                self.log.append(entries_of_messages(scored), f"batch-{number}")
+            self.store.fold()
 
         run_stream(checked, consume, self.folder, every=every)

@@ -2,7 +2,8 @@
 
 Each monitor brings the result in its folder up to date after every batch, resumes from there after a
 stop, and returns the result as it stands when the stream ends. Messages are decoded and scored where they
-are read; only ids and labels are shuffled.
+are read; only ids and labels are shuffled. Word tables that are too large to broadcast need a join, which a
+stream cannot do ahead of its state; then each batch is scored on its own and relayed.
 """
 
 from __future__ import annotations
@@ -21,9 +22,14 @@ from starsift.operators.ranking import top
 from starsift.operators.scoring import Scorer
 from starsift.sources.folders import Batches, Folder, Versions
 from starsift.sources.json_lines import decode_reviews
+from starsift.streaming.relay import run_relayed
 from starsift.streaming.repeats import first_deliveries, thin_repeats
-from starsift.streaming.runner import run_stream
+from starsift.streaming.runner import BatchWriter, run_stream
 
+Step = Callable[[DataFrame], DataFrame]
+
+COUNTS = "total_reviews bigint, positive bigint, negative bigint, neutral bigint"
+DAILY_ACCURACY = "received_date date, reviews bigint, correct bigint, accuracy double, weighted_f1 double"
 TOP_PRODUCTS = "place int, asin string, reviews bigint, first_message_id bigint"
 LATEST_REVIEWS = (
     "slot int, message_id bigint, asin string, reviewer_id string, review_text string, "
@@ -35,11 +41,25 @@ def _predictions(reviews: DataFrame, scorer: Scorer, *keep: Column | str) -> Dat
     return scorer.score(reviews).select("message_id", "predicted_sentiment", *keep)
 
 
-def _upsert(changes: DataFrame, key: list[str], folder: Folder, every: str | None) -> DataFrame:
-    """Maintain a table from the groups that each batch changes. A batch writes only those."""
-    table = Batches(folder / "result", changes.schema)
-    run_stream(changes, table.add, folder, "update", every)
-    return table.read_latest(*key)
+def _aggregate(
+    messages: DataFrame,
+    steps: tuple[Step, Step],
+    relayed: bool,
+    write: BatchWriter,
+    mode: str,
+    folder: Folder,
+    every: str | None,
+) -> None:
+    """Stream ``messages`` through two ``steps``, one that scores them and one that keeps state, into ``write``."""
+    predict, aggregate = steps
+    if not relayed:
+        run_stream(aggregate(predict(messages)), write, folder, mode, every)
+        return
+
+    def catch_up(predictions: DataFrame) -> None:
+        run_stream(aggregate(predictions), write, folder, mode)
+
+    run_relayed(messages, predict, catch_up, folder / "relay", every)
 
 
 def _revise(
@@ -62,10 +82,20 @@ def _revise(
 
 def running_totals(messages: DataFrame, scorer: Scorer, folder: Folder, every: str | None = None) -> DataFrame:
     """One row: all reviews so far, and how many were positive, negative and neutral."""
-    reviews = decode_reviews(messages, "payload", ["review_text"])
-    totals = sentiment_totals(first_deliveries(_predictions(reviews, scorer)))
-    published = _revise(totals, "complete", lambda _, batch: batch, totals.schema.toDDL(), folder, every)
-    return published.agg(*[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in totals.columns])
+
+    def predict(batch: DataFrame) -> DataFrame:
+        return _predictions(decode_reviews(batch, "payload", scorer.text_columns), scorer)
+
+    def count(predictions: DataFrame) -> DataFrame:
+        return sentiment_totals(first_deliveries(predictions))
+
+    def publish(totals: DataFrame, _: int) -> None:
+        table.replace(totals.write.parquet)
+
+    table = Versions(folder / "result")
+    _aggregate(messages, (predict, count), scorer.needs_joins, publish, "complete", folder, every)
+    published = table.read_table(COUNTS)
+    return published.agg(*[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in published.columns])
 
 
 def leading_products(messages: DataFrame, count: int, folder: Folder, every: str | None = None) -> DataFrame:
@@ -89,15 +119,15 @@ def latest_reviews(
     messages: DataFrame, scorer: Scorer, count: int, folder: Folder, every: str | None = None
 ) -> DataFrame:
     """The ``count`` reviews published last, newest first. Only they are scored, and no state is kept."""
-    fields = ["asin", "reviewer_id", "review_text", "unix_review_time"]
+    fields = ["asin", "reviewer_id", "unix_review_time", *scorer.text_columns]
 
     def with_newcomers(shown: DataFrame, batch: DataFrame) -> DataFrame:
         good_ids = decode_reviews(batch, "payload", columns=[]).distinct()
         newest_ids = [row.message_id for row in good_ids.orderBy(F.desc("message_id")).take(count)]
         newcomers = decode_reviews(batch.where(F.col("message_id").isin(newest_ids)).distinct(), "payload", fields)
-        contenders = newcomers.union(shown.select(*newcomers.columns)).distinct()
-        ranked = top(contenders, [F.desc("message_id")], count, "slot")
-        return scorer.score(ranked).select(*ranked.columns, "predicted_sentiment")
+        scored = scorer.score(newcomers).select(*shown.drop("slot").columns)
+        contenders = scored.union(shown.drop("slot")).dropDuplicates(["message_id"])
+        return top(contenders, [F.desc("message_id")], count, "slot")
 
     return _revise(messages.select("message_id", "payload"), "append", with_newcomers, LATEST_REVIEWS, folder, every)
 
@@ -110,16 +140,23 @@ def product_windows(
     No review is too late, so every window stays in state; :func:`product_days` is the bounded variant.
     """
     written = F.col("unix_review_time")
-    reviews = decode_reviews(messages, "payload", ["asin", "review_text", "unix_review_time"])
-    dated = _predictions(reviews.where(is_calendar_time(written)), scorer, "asin", written)
-    window = F.window(F.timestamp_seconds(written), f"{length} seconds", f"{slide} seconds")
-    changes = (
-        first_deliveries(dated)
-        .withColumn("window_start", F.unix_seconds(window["start"]))
-        .groupBy("asin", "window_start")
-        .agg(*sentiment_counts(F.col("predicted_sentiment")))
-    )
-    return _upsert(changes, ["asin", "window_start"], folder, every)
+
+    def predict(batch: DataFrame) -> DataFrame:
+        reviews = decode_reviews(batch, "payload", ["asin", "unix_review_time", *scorer.text_columns])
+        return _predictions(reviews.where(is_calendar_time(written)), scorer, "asin", written)
+
+    def count(predictions: DataFrame) -> DataFrame:
+        window = F.window(F.timestamp_seconds(written), f"{length} seconds", f"{slide} seconds")
+        return (
+            first_deliveries(predictions)
+            .withColumn("window_start", F.unix_seconds(window["start"]))
+            .groupBy("asin", "window_start")
+            .agg(*sentiment_counts(F.col("predicted_sentiment")))
+        )
+
+    table = Batches(folder / "result", f"asin string, window_start bigint, {COUNTS}")
+    _aggregate(messages, (predict, count), scorer.needs_joins, table.add, "update", folder, every)
+    return table.read_latest("asin", "window_start")
 
 
 def product_days(
@@ -128,29 +165,47 @@ def product_days(
     """Sentiment counts per product and UTC day, with state only for the last ``lateness`` seconds.
 
     A review that far behind the newest of an earlier batch is dropped. Reviews dated after their own
-    arrival are left out, since one of them could close every open day.
+    arrival are left out, since one of them could close every open day. A backlog is relayed in slices by
+    ``message_id``, so days close, and leave the state, while the stream catches up.
     """
     written = F.col("unix_review_time")
-    reviews = decode_reviews(messages, "payload", ["asin", "review_text", "unix_review_time"])
-    plausible = reviews.where(written.between(0, epoch_seconds(F.col("received_at"))))
-    # The watermark starts at the epoch and drops what is not after it; a millisecond keeps second 0 in.
-    event_time = F.timestamp_millis(written * 1000 + 1).alias("written_at")
-    counted = (
-        thin_repeats(_predictions(plausible, scorer, "asin", event_time), "message_id")
-        .withWatermark("written_at", f"{lateness} seconds")
-        .dropDuplicates(["message_id", "written_at"])
-        .groupBy("asin", F.window("written_at", f"{DAY} seconds").alias("review_date"))
-        .agg(*sentiment_counts(F.col("predicted_sentiment")))
-    )
-    changes = counted.withColumn("review_date", utc_date(F.unix_seconds(F.col("review_date.start"))))
-    return _upsert(changes, ["asin", "review_date"], folder, every)
+
+    def predict(batch: DataFrame) -> DataFrame:
+        reviews = decode_reviews(batch, "payload", ["asin", "unix_review_time", *scorer.text_columns])
+        plausible = reviews.where(written.between(0, epoch_seconds(F.col("received_at"))))
+        return _predictions(plausible, scorer, "asin", written)
+
+    def count(predictions: DataFrame) -> DataFrame:
+        # The watermark starts at the epoch and drops what is not after it; a millisecond keeps second 0 in.
+        return (
+            thin_repeats(predictions, "message_id")
+            .withColumn("written_at", F.timestamp_millis(written * 1000 + 1))
+            .withWatermark("written_at", f"{lateness} seconds")
+            .dropDuplicates(["message_id", "written_at"])
+            .groupBy("asin", F.window("written_at", f"{DAY} seconds").alias("review_date"))
+            .agg(*sentiment_counts(F.col("predicted_sentiment")))
+            .withColumn("review_date", utc_date(F.unix_seconds(F.col("review_date.start"))))
+        )
+
+    table = Batches(folder / "result", f"asin string, review_date date, {COUNTS}")
+    _aggregate(messages, (predict, count), True, table.add, "update", folder, every)
+    return table.read_latest("asin", "review_date")
 
 
 def daily_accuracy(messages: DataFrame, scorer: Scorer, folder: Folder, every: str | None = None) -> DataFrame:
     """Accuracy and weighted F1 of the model per day of arrival, on the reviews that carry a rating."""
-    rated = decode_reviews(messages, "payload", ["review_text", "overall"]).dropna(subset=["review_text", "overall"])
-    day = F.col("received_at").cast("date").alias("received_date")
-    judged = first_deliveries(_predictions(rated, scorer, day, rating_class(F.col("overall")).alias("actual")))
-    figures = metrics(judged, "actual", "predicted_sentiment", STORED_LABELS, by=["received_date"])
-    changes = figures.select("received_date", "reviews", "correct", "accuracy", "weighted_f1")
-    return _upsert(changes, ["received_date"], folder, every)
+
+    def predict(batch: DataFrame) -> DataFrame:
+        reviews = decode_reviews(batch, "payload", ["overall", *scorer.text_columns])
+        day = F.col("received_at").cast("date").alias("received_date")
+        actual = rating_class(F.col("overall")).alias("actual")
+        return _predictions(reviews.dropna(subset=["review_text", "overall"]), scorer, day, actual)
+
+    def measure(predictions: DataFrame) -> DataFrame:
+        judged = first_deliveries(predictions)
+        figures = metrics(judged, "actual", "predicted_sentiment", STORED_LABELS, by=["received_date"])
+        return figures.select("received_date", "reviews", "correct", "accuracy", "weighted_f1")
+
+    table = Batches(folder / "result", DAILY_ACCURACY)
+    _aggregate(messages, (predict, measure), scorer.needs_joins, table.add, "update", folder, every)
+    return table.read_latest("received_date")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import json
+from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.session import changed_settings
 from starsift.sources.folders import Folder
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -23,19 +24,16 @@ STATE_SETTINGS = {
 _STARTING = Lock()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the user left unset, for as long as a stream takes to copy them."""
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings for a stream that the user left unset."""
     # The number of state partitions is fixed at a stream's first start, so it should fit the cluster.
     defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+def stream_id(output: Folder) -> str:
+    """What tells the stream that was started on ``output`` from all others, across its restarts."""
+    return json.loads((output / "_progress/metadata").read_text())["id"]
 
 
 def runs_started(output: Folder) -> int:
@@ -70,7 +68,7 @@ def run_stream(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress.path)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _STARTING, _stream_defaults(stream.sparkSession):
+    with _STARTING, changed_settings(stream.sparkSession, _stream_defaults(stream.sparkSession)):
         query = writer.foreachBatch(write_batch).start()
     try:
         query.awaitTermination()

@@ -18,6 +18,7 @@ def apply_update_stream(updates: DataFrame, store: ReviewStore, every: str | Non
     """
 
     def merge(winners: DataFrame, number: int) -> None:
-        store.set_scores(winners, f"updates-{number}")
+        store.set_scores(winners, f"updates:{number}")
+        store.fold()
 
     run_stream(latest_updates(first_deliveries(updates, "update_id")), merge, store.folder, "update", every)

@@ -30,6 +30,16 @@ def distances(data_dir: str) -> dict[int, dict[int, float]]:
     return {key: dict(zip(vectors, np.linalg.norm(matrix - row, axis=1))) for key, row in zip(vectors, matrix)}
 
 
+def judged_by_stars(scored: list[dict]) -> list[dict]:
+    """For each rated review with text, the ``sentiment`` of its stars and the ``predicted`` one."""
+    rated = ((row["overall"], row["predicted_sentiment"]) for row in scored if row["review_text"])
+    return [
+        {"sentiment": CLASSES[(stars < 4) + (stars < 3)], "predicted": label.title()}
+        for stars, label in rated
+        if stars is not None and not np.isnan(stars)
+    ]
+
+
 def mean_recall(rows: list[dict]) -> float:
     """The share of each ``sentiment`` that is ``predicted`` rightly, averaged over the classes."""
     return fmean(fmean(row["predicted"] == name for row in rows if row["sentiment"] == name) for name in CLASSES)

@@ -46,6 +46,8 @@ def setting(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Generated tables with a few thousand reviews each."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the generated tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -19,13 +19,15 @@ ARROW_TYPES = {
     "double": pa.float64(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<struct<token:string,word_class:string,lemma:string>>": pa.list_(
+        pa.struct(dict.fromkeys(("token", "word_class", "lemma"), pa.string()))
+    ),
 }
 
 
 def arrow_table(name: str, rows: Iterable[dict | Sequence]) -> pa.Table:
     """Rows of the named input table. Columns that a row leaves out are null."""
-    fields = [column.split() for column in TABLES[name].split(", ")]
-    schema = pa.schema([(column, ARROW_TYPES[sql_type]) for column, sql_type in fields])
+    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in map(str.split, TABLES[name].split(", "))])
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, schema)
 
@@ -50,6 +52,18 @@ class SmallTables:
         pq.write_table(arrow_table(name, rows), f"{self.path}/{name}.parquet")
 
 
+class Topic:
+    """A folder topic that the test delivers files to."""
+
+    def __init__(self, folder: Path, table: str = "review_messages") -> None:
+        folder.mkdir()
+        self.path, self._table, self._deliveries = str(folder), table, 0
+
+    def deliver(self, rows: list) -> None:
+        self._deliveries += 1
+        pq.write_table(arrow_table(self._table, rows), f"{self.path}/{self._deliveries}.parquet")
+
+
 def write_files(folder: Path, texts: Mapping[str, str]) -> str:
     """Create a folder of text files by name, with their line ends untouched."""
     folder.mkdir()

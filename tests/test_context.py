@@ -1,23 +1,29 @@
-"""Lemmas and polarity that depend on context. The probing sentences are made up for the tests."""
+"""Lemmas and polarity that depend on context. The probing sentences and annotations are made up for the tests."""
 
 from __future__ import annotations
 
-from statistics import fmean
+import json
+from statistics import correlation, fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.functions.english import clause_tokens
-from starsift.plans import context
+from starsift.operators.preparation import LEMMAS, Preparer
+from starsift.operators.word_classes import Tagger
+from starsift.plans import context, scoring, streams
+from starsift.sources.tables import Tables
 from tests import corpus
-from tests.support import SmallTables, applied, keyed
+from tests.brute_force import judged_by_stars, mean_recall
+from tests.support import SmallTables, applied, keyed, read_rows
 
 # None of these has a rating, so none teaches anything about polarity.
 PROBES = [
-    "I saw the stand",
-    "The saw is plain",
-    "We tried these batteries. I stopped the boxes",
+    "We saw the stand",
+    "My saw is plain",
+    "We tried these batteries. I wasted the boxes",
     "I am building a stand",
-    "The building is plain",
+    "My building is plain",
     "The cable is bad",
     "The cable is slightly bad",
     "The cable isn't bad",
@@ -25,6 +31,19 @@ PROBES = [
     None,
     "42 !",
 ]
+ANNOTATED = [
+    "we/FUNC saw/VERB/see stand/NOUN",
+    "my/FUNC saw/NOUN plain/ADJ",
+    "am/AUX/be building/VERB/build stand/NOUN",
+    "my/FUNC building/NOUN plain/ADJ cable/NOUN bad/ADJ",
+    "we/FUNC tried/VERB/try these/FUNC boxes/NOUN/box",
+    "berries/NOUN/berry stories/NOUN/story ferries/NOUN/ferry tasted/VERB/taste pasted/VERB/paste basted/VERB/baste",
+]
+
+
+def _annotation(text: str) -> list[dict]:
+    parts = (word.split("/") for word in text.split())
+    return [{"token": token, "word_class": kind, "lemma": "".join(lemma) or token} for token, kind, *lemma in parts]
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +51,8 @@ def probed_dir(tmp_path_factory) -> str:
     tables = SmallTables(tmp_path_factory.mktemp("probed") / "tables")
     probes = [{"row_id": 10**6 + index, "review_text": text} for index, text in enumerate(PROBES)]
     tables.write("training_reviews", [*corpus.reviews(), *probes])
+    incomplete = [None, [], [None, {"token": "saw"}, {"word_class": "NOUN", "lemma": "x"}]]
+    tables.write("annotated_reviews", enumerate([*map(_annotation, ANNOTATED), *incomplete]))
     return tables.path
 
 
@@ -52,23 +73,31 @@ def test_base_forms_follow_the_word_class_in_context(spark, probed_dir):
     assert len(rows) == len(corpus.reviews()) + len(PROBES)
     assert all(len(row["tokens"]) == len(row["word_classes"]) == len(row["lemmas"]) for row in rows.values())
     expected = {
-        "I saw the stand": ["see", "stand"],
-        "The saw is plain": ["saw", "plain"],
-        "We tried these batteries. I stopped the boxes": ["we", "try", "these", "battery", "stop", "box"],
-        "I am building a stand": ["am", "build", "stand"],
-        "The building is plain": ["building", "plain"],
+        "We saw the stand": ["we", "see", "stand"],
+        "My saw is plain": ["my", "saw", "plain"],
+        "We tried these batteries. I wasted the boxes": ["we", "try", "these", "battery", "waste", "box"],
+        "I am building a stand": ["be", "build", "stand"],
+        "My building is plain": ["my", "building", "plain"],
         "42 !": [],
     }
     assert {text: _by_probe(rows, "lemmas")[text] for text in expected} == expected
 
 
+def test_held_out_annotations_get_their_lemmas(spark, sample_dir):
+    annotated, is_held_out = Tables(spark, sample_dir).read("annotated_reviews"), F.hash("words.token") % 5 == 0
+    preparer = Preparer(tagger=Tagger.learn(annotated.where(~is_held_out)))
+    rows = preparer.add(annotated.where(is_held_out).dropna(), F.col("words.token"), LEMMAS).collect()
+    pairs = [(word.lemma, lemma) for row in rows for word, lemma in zip(row.words, row.lemmas) if word.lemma]
+    assert fmean(theirs == ours for theirs, ours in pairs) > 0.985
+
+
 def test_polarity_weighs_degree_and_negation_and_holds_for_unrated_reviews(spark, probed_dir):
     rows = keyed(context.contextual_polarity(spark, probed_dir), "row_id")
     polarity = _by_probe(rows, "polarity")
 
     assert all(-1 <= row["polarity"] <= 1 for row in rows.values())
     assert polarity["The cable is bad"] < polarity["The cable is slightly bad"] < 0 < polarity["The cable isn't bad"]
-    assert polarity["No. The cable is bad"] == polarity["The cable is bad"]
+    assert [opinion["sense"] for opinion in _by_probe(rows, "opinions")["No. The cable is bad"]] == ["bad/ADJ"]
     assert polarity[None] == polarity["42 !"] == 0
     unrated = [row for row in corpus.reviews() if row["sentiment"] == "Unknown"]
     for name, sign in (("Positive", 1), ("Negative", -1)):
@@ -78,5 +107,27 @@ def test_polarity_weighs_degree_and_negation_and_holds_for_unrated_reviews(spark
 
 @pytest.mark.parametrize("job", [context.contextual_lemmas, context.contextual_polarity])
 def test_there_need_be_nothing_to_learn_from(spark, tables, job):
-    tables.write("training_reviews", [{"row_id": 1, "review_text": ""}])
-    assert job(spark, tables.path).collect()[0][-1] == []
+    tables.write("training_reviews", [{"row_id": 1, "review_text": ""}, {"row_id": 2, "review_text": "cables"}])
+    assert sorted(job(spark, tables.path).collect())[0][-1] == []
+
+
+def test_the_save_alone_scores_unseen_reviews_in_batch_and_on_a_stream(spark, sample_dir, tables, tmp_path):
+    model = str(tmp_path / "model")
+    scores = keyed(context.contextual_train_and_score(spark, sample_dir, model), "review_id")
+
+    stored = [row | scores[row["review_id"]] for row in read_rows(sample_dir, "review_store")]
+    assert mean_recall(judged_by_stars(stored)) > 0.58
+    rated = [row for row in stored if row["review_text"] and 1 <= (row["overall"] or 0) <= 5]
+    assert correlation([row["polarity"] for row in rated], [row["overall"] for row in rated]) > 0.68
+    for text, expected in ((None, [None] * 4), ("", [[], "unknown", None, 0.0])):
+        textless = [scores[row["review_id"]] for row in stored if row["review_text"] == text]
+        assert textless and all(list(row.values())[1:] == expected for row in textless)
+
+    # These tables have other word lists than training had.
+    tables.write("training_reviews", [{"row_id": row["review_id"], **row} for row in stored[:200]])
+    payloads = [json.dumps({"reviewText": row["review_text"], "summary": row["summary"]}) for row in stored[:200]]
+    tables.write("review_messages", [(row["review_id"], None, payload) for row, payload in zip(stored, payloads)])
+    for job in (scoring.score_reviews, streams.consume_score_store):
+        served = job(spark, tables.path, model=model)
+        found = {row[0]: (row.predicted_sentiment, row.polarity) for row in served.collect()}
+        assert found == {row["review_id"]: (row["predicted_sentiment"], row["polarity"]) for row in stored[:200]}

@@ -104,7 +104,7 @@ def test_of_repeated_names_the_last_counts(spark, tables):
     lines += ['{"asin": "A", "asin": {"a": 1, "a": 2}}', '{"asin": "A", "\\u0061sin": [1, {"a": 1, "a": 2}]}']
     tables.write("review_lines", [(index, 1, line) for index, line in enumerate(lines)])
     decoded = ingest.read_review_lines(spark, tables.path).select("line_id", "asin", "helpful")
-    assert sorted(decoded.collect()) == [(0, "B", None), (1, None, None), (2, "C", None), (3, None, None), (4, None, None)]
+    assert sorted(decoded.collect()) == [(key, asin, None) for key, asin in enumerate(["B", None, "C", None, None])]
 
 
 def test_strict_reading_fails_on_a_bad_line(spark, tables):

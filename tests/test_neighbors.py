@@ -92,7 +92,7 @@ def test_long_and_repetitive_reviews_get_all_their_true_neighbors(spark, tables)
 def test_copies_name_their_first_even_if_they_are_a_third_of_all_rows(spark, tables):
     texts = ["Great cable!", "", "bad strap"] * 5_000 + ["plain pedal"]
     tables.write("training_reviews", [{"row_id": key, "review_text": text} for key, text in enumerate(texts)])
-    expected = [(key, key, 1) if text in ("", "plain pedal") else (key, key % 3, 5_000) for key, text in enumerate(texts)]
+    expected = [(key, key % 3, 5_000) if text else (key, key, 1) for key, text in enumerate([*texts[:-1], ""])]
     assert sorted(jobs.first_review_copies(spark, tables.path).collect()) == expected
 
 

@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators.scoring import ModelNotFoundError
-from starsift.plans import scoring, streams
+from starsift.plans import reports, scoring, streams, upkeep
 from starsift.schema import SCORE_COLUMNS, SCORES
+from starsift.session import run_side_by_side
+from starsift.sources import store as store_module
 from starsift.sources.folders import Folder
+from starsift.sources.manifest import FRESH_IDS
 from starsift.sources.store import ReviewStore
 from starsift.sources.tables import Tables
 from tests.support import assert_same_rows, keyed, physical_plan, rows_of
@@ -46,7 +49,8 @@ def test_later_writes_win_and_repeated_labels_are_skipped(spark, store):
 def test_compacting_keeps_the_content_and_removes_the_join(spark, tables, store):
     store.replace(_reviews(spark, (1, "old"), (2, "old")))
     store.set_scores(_reviews(spark, (1, "new")))
-    assert sorted(scoring.compact_store(spark, tables.path, store.folder.path).collect()) == [("new", 1), ("old", 1)]
+    assert upkeep.compact_store(spark, tables.path, store.folder.path).count() == 2
+    assert _labels(store) == [(1, "new"), (2, "old")]
     assert "Join" not in physical_plan(store.read())
 
 
@@ -60,6 +64,70 @@ def test_completing_an_insert_stores_each_review_once(spark, store, compacted_be
         assert _labels(store) == [(1, "scored")]
 
 
+def test_writes_that_arrive_during_a_compaction_are_kept(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_FOLD", 2)
+    other = ReviewStore(store.folder)
+    other.insert(_reviews(spark, (1, "old"), (2, None)), "stream:0")
+    claimed = store.claim()
+
+    other.complete(_reviews(spark, (2, "scored")), "stream:0")
+    other.set_scores(_reviews(spark, (1, "changed")))
+    for batch in (3, 4):
+        other.insert(_reviews(spark, (batch, "new")), f"stream:{batch}")
+    other.fold()
+    store.replace(claimed)
+
+    assert _labels(store) == [(1, "changed"), (2, "scored"), (3, "new"), (4, "new")]
+
+
+def test_of_two_rewrites_at_once_the_second_fails(spark, store):
+    store.replace(_reviews(spark, (1, "old")))
+    claimed = store.claim()
+    ReviewStore(store.folder).compact()
+    with pytest.raises(RuntimeError, match="Another job"):
+        store.replace(claimed)
+    assert _labels(store) == [(1, "old")]
+
+
+def test_many_batches_leave_few_parts(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_FOLD", 3)
+    monkeypatch.setattr(store_module, "RETENTION_SECONDS", 0)
+    for batch in range(10):
+        store.insert(spark.range(batch, batch + 1, numPartitions=1).toDF("review_id"), f"stream:{batch}")
+        store.fold()
+    assert _labels(store) == [(batch, None) for batch in range(10)]
+    assert len(store.parts()) == len(list((tmp_path / "store" / "parts").iterdir())) == 2
+
+
+def test_writers_at_the_same_time_get_ids_that_nobody_has(spark, store):
+    taken = [FRESH_IDS[0] + 1, FRESH_IDS[1], 2**63 - 1]
+    store.replace(_reviews(spark, *[(key, None) for key in taken]))
+
+    def ids_for(keys: list[int]) -> list[int]:
+        rows = spark.createDataFrame([(key, None) for key in keys], "key long, review_id long")
+        return [row.review_id for row in sorted(ReviewStore(store.folder).with_fresh_ids(rows, "key").collect())]
+
+    given = run_side_by_side(spark, ids_for, [[5, 6, 9], [-(2**63), 0, 2**63 - 1]] * 2)
+    assert all(ids == sorted(ids) for ids in given)
+    assert len({key for ids in [taken, *given] for key in ids}) == 15
+
+
+@pytest.mark.parametrize("clock", [1_719_792_000, 5, 1_719_792_000_000])
+def test_a_period_reads_only_its_months(spark, awkward_dir, store, clock):
+    Tables(spark, awkward_dir).started_store(store.folder.path)
+    shift = reports.product_sentiment_shift(spark, awkward_dir, store.folder.path, clock)
+    assert "review_month" in physical_plan(shift).partition("PartitionFilters: [")[2].partition("]")[0]
+    assert_same_rows(shift, reports.product_sentiment_shift(spark, awkward_dir, clock=clock))
+
+
+def test_replayed_updates_leave_a_rescore_alone(spark, tables, store):
+    tables.write("review_store", [{"review_id": 1, "review_text": "great cable"}])
+    tables.write("score_updates", [(7, 1, "negative", -1.0)])
+    for job in (scoring.apply_score_updates, scoring.rescore_store_changes, scoring.apply_score_updates):
+        job(spark, tables.path, store.folder.path)
+    assert _labels(store) == [(1, "positive")]
+
+
 def test_a_failed_write_leaves_the_store_as_it_was(spark, store):
     store.replace(_reviews(spark, (1, "old"), (2, "old")))
     with pytest.raises(Exception, match="disk on fire"):

@@ -5,35 +5,25 @@ from __future__ import annotations
 import json
 import random
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starsift.functions.dates import DAY
+from starsift.operators.word_tables import WordTable
 from starsift.plans import ingest_sql, streams, streams_sql
 from starsift.schema import TABLES
 from starsift.sources import tables as table_sources
 from starsift.sources.folders import Folder
 from starsift.sources.prediction_log import PredictionLog
 from starsift.sources.store import ReviewStore
+from starsift.streaming import relay
 from starsift.streaming.consumer import Consumer
 from starsift.streaming.updates import apply_update_stream
 from tests.awkward import CLOCK
-from tests.support import arrow_table, assert_same_rows, read_rows, run_sql
-
-
-class Topic:
-    """A folder topic that the test delivers files to."""
-
-    def __init__(self, folder: Path, table: str = "review_messages") -> None:
-        folder.mkdir()
-        self.path, self._table, self._deliveries = str(folder), table, 0
-
-    def deliver(self, rows: list) -> None:
-        self._deliveries += 1
-        pq.write_table(arrow_table(self._table, rows), f"{self.path}/{self._deliveries}.parquet")
+from tests.support import Topic, assert_same_rows, read_rows, run_sql
 
 
 @pytest.fixture
@@ -122,6 +112,34 @@ def test_closed_days_drop_late_reviews_and_leave_no_state(spark, tables, topic,
     assert spark.read.format("statestore").load(f"{output}/_progress").count() == 2
 
 
+def test_days_close_while_a_backlog_is_worked_off_in_order(spark, tables, topic, output, monkeypatch):
+    monkeypatch.setattr(relay, "MESSAGES_PER_CORE", 10 / spark.sparkContext.defaultParallelism)
+    messages = [(day, datetime(2024, 9, 1), json.dumps({"unixReviewTime": CLOCK + day * DAY})) for day in range(30)]
+    topic.deliver(messages[15:])
+    topic.deliver(messages[:15])
+
+    days = streams.stream_daily_with_lateness(spark, tables.path, topic=topic.path, output=output)
+
+    assert [row.total_reviews for row in days.collect()] == [1] * 30
+    batches = [int(path.name) for path in Path(output, "_progress", "commits").glob("[0-9]*")]
+    state = spark.read.format("statestore")
+    assert max(state.load(f"{output}/_progress", batchId=batch).count() for batch in batches) < 15
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_sentiment_totals,
+        streams.stream_product_windows,
+        streams.stream_daily_with_lateness,
+        streams.stream_model_accuracy,
+    ],
+)
+def test_monitors_work_with_word_tables_too_large_to_broadcast(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(table_sources, "WordTable", partial(WordTable, max_words=1))
+    assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, getattr(streams_sql, job.__name__.upper())))
+
+
 def test_streamed_updates_win_by_id_and_not_by_arrival(spark, tmp_path):
     store = ReviewStore(Folder(spark, str(tmp_path / "store")))
     merged_before = [(1, "kept", None), (2, "kept", None), (3, "merged", 50)]

@@ -162,6 +162,11 @@ def test_word_tables_of_every_size_give_the_same_answers(spark, max_words):
     ]
 
 
+def test_repeats_do_not_make_a_word_table_too_large(spark):
+    repeated = WordTable(spark.createDataFrame([("the",)] * 9, "word string"), "word", max_words=1)
+    assert repeated.broadcast.value[0].to_pylist() == ["the"]
+
+
 def test_a_stream_says_when_a_word_table_is_too_large_for_it(spark, tables):
     folder = Tables(spark, tables.path)
     too_large = WordTable(folder.read("stop_words"), "word", max_words=1)

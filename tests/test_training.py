@@ -19,7 +19,7 @@ from starsift.operators.classifiers import TrainingSet
 from starsift.operators.evaluation import METRICS, metrics
 from starsift.operators.features import BIGRAM_FEATURES, BIGRAMS
 from starsift.operators.preparation import Preparer
-from starsift.operators.scoring import class_probabilities
+from starsift.operators.scoring import ModelNotFoundError, class_probabilities
 from starsift.plans import features, features_sql, holdout, scoring, training
 from starsift.sources.folders import Folder
 from starsift.sources.models import load_model
@@ -99,13 +99,45 @@ def test_a_model_trained_from_csv_can_be_served(spark, corpus_dir, tmp_path):
     source, model = str(tmp_path / "reviews.csv"), str(tmp_path / "model")
     pyarrow.csv.write_csv(arrow_table("training_reviews", corpus.reviews()).drop_columns("row_id"), source)
 
-    trained = training.train_sentiment_model(spark, corpus_dir, source, model)
-    assert [row.sentiment for row in sorted(trained.collect())] == list(RATED.values())
+    trained = sorted(training.train_sentiment_model(spark, corpus_dir, source, model).collect())
+    assert [row.sentiment for row in trained] == list(RATED.values())
 
     scores = keyed(scoring.score_reviews(spark, corpus_dir, model=model), "row_id")
     assert fmean(scores[key]["predicted_sentiment"] == label.lower() for key, label in RATED.items()) > 0.9
 
 
+@pytest.mark.parametrize("job", [training.train_sentiment_model, training.train_unigram_model])
+def test_a_served_model_reads_text_as_its_training_job_did(spark, tables, tmp_path, job):
+    # Only the summary tells the class.
+    rows = [row | {"review_text": "It came. ", "summary": row["review_text"]} for row in corpus.reviews(300)]
+    tables.write("training_reviews", rows)
+    trained = keyed(job(spark, tables.path, model=str(tmp_path / "model")), "row_id")
+    tables.write("stop_words", [("good",), ("love",)])
+
+    served = keyed(scoring.score_reviews(spark, tables.path, str(tmp_path / "model")), "row_id")
+
+    for key, row in trained.items():
+        assert served[key]["predicted_sentiment"] == row["predicted"].lower()
+        assert served[key]["probability"] == pytest.approx(row["probability"])
+
+
+@pytest.mark.parametrize("job", [training.fit_logistic_weights, training.fit_naive_bayes_weights])
+@pytest.mark.parametrize("stars", [[1.0], [1.0, 5.0]], ids=["one class", "two classes"])
+def test_sentences_are_scored_by_a_chosen_model_that_rules_out_unseen_classes(spark, tables, tmp_path, job, stars):
+    tables.write("training_reviews", [row for row in corpus.reviews(300) if row["overall"] in stars])
+    model, texts = str(tmp_path / "model"), ["I hate the strap, my strap broke", "I love the cable", ""]
+    job(spark, tables.path, model)
+
+    chosen = sorted(scoring.score_with_chosen_model(spark, tables.path, [model], texts).collect())
+
+    assert [row.sentiment for row in chosen[:2]] == ["Negative", corpus.CLASS_OF_STARS[stars[-1]]]
+    assert all(row.p_neutral == 0 and sum(row[3:]) == pytest.approx(1) for row in chosen)
+    checked = sorted(scoring.check_saved_model(spark, tables.path, texts, model).collect())
+    assert [row[3:] for row in checked] == [row[2:] for row in chosen]
+    with pytest.raises(ModelNotFoundError):
+        scoring.score_with_chosen_model(spark, tables.path, [f"{model}-missing"], texts)
+
+
 def test_training_needs_rated_reviews(spark, tables):
     tables.write("training_reviews", [{"row_id": 1, "review_text": "great cable"}])
     with pytest.raises(ValueError, match="no rated reviews"):

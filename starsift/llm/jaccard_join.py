@@ -10,13 +10,15 @@
    copies is thus connected by one comparison per member. Candidates that this leaves open are compared in
    tiles of bounded size, which return only as many links as it takes to connect them.
 
-No step lists the pairs within a group, and hot signatures are pre-aggregated or split over tasks.
+Hot signatures are pre-aggregated, or split over tasks by adaptive execution.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -171,6 +173,13 @@ def _allocate(postings: DataFrame, lengths: DataFrame, sets: DataFrame, partitio
     return allocated.where(F.size("probes") > 0)
 
 
+def _is_similar(threshold: Fraction) -> Column:
+    """Whether the sets ``shingles`` and ``theirs`` reach the threshold, in whole numbers."""
+    shared = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
+    total = F.size("shingles").cast("bigint") + F.size("theirs")
+    return shared * (threshold.numerator + threshold.denominator) >= total * threshold.numerator
+
+
 def _compare_with_pivots(allocated: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``set`` with its ``shingles``, its ``pivot``, and whether it is ``similar`` to that."""
     members = allocated.select(F.explode("lists").alias("list"), F.struct("central", "set").alias("rank"))
@@ -179,12 +188,9 @@ def _compare_with_pivots(allocated: DataFrame, sets: DataFrame, threshold: Fract
     itself = allocated.select("set", F.struct("central", "set").alias("rank"))
     pivots = reached.union(itself).groupBy("set").agg(F.max("rank")["set"].alias("pivot"))
 
-    centres = sets.select(F.col("set").alias("pivot"), F.col("shingles").alias("centre"))
+    centres = sets.select(F.col("set").alias("pivot"), F.col("shingles").alias("theirs"))
     pairs = pivots.join(sets, "set").join(centres, "pivot")
-    shared = F.size(F.array_intersect("shingles", "centre")).cast("bigint")
-    total = F.size("shingles").cast("bigint") + F.size("centre")
-    similar = shared * (threshold.numerator + threshold.denominator) >= total * threshold.numerator
-    return pairs.select("set", "shingles", "pivot", similar.alias("similar"))
+    return pairs.select("set", "shingles", "pivot", _is_similar(threshold).alias("similar"))
 
 
 def _group() -> Column:
@@ -192,12 +198,11 @@ def _group() -> Column:
     return F.col("pivot") * 2 + (~F.col("similar")).cast("int")
 
 
-def _open_group_pairs(allocated: DataFrame, compared: DataFrame) -> DataFrame:
-    """The groups ``left`` and ``right`` whose sets reach each other and are not yet known to be connected."""
-    grouped = allocated.join(compared.select("set", _group().alias("group")), "set")
+def _mutual_reaches(grouped: DataFrame) -> DataFrame:
+    """The groups ``left`` and ``right``, ascending or equal, that each probe a list with a set of the other."""
     probes = grouped.select(F.col("group").alias("source"), F.explode("probes").alias("list")).distinct()
     members = grouped.select(F.col("group").alias("target"), F.explode("lists").alias("list")).distinct()
-    reaches = probes.join(members, "list").where("source != target OR source % 2 = 1")
+    reaches = probes.join(members, "list")
     pairs = reaches.groupBy(F.least("source", "target").alias("left"), F.greatest("source", "target").alias("right"))
     mutual = F.bool_or(F.col("source") <= F.col("target")) & F.bool_or(F.col("source") >= F.col("target"))
     return pairs.agg(mutual.alias("mutual")).where("mutual").drop("mutual")
@@ -230,21 +235,26 @@ def _links(allocated: DataFrame, compared: DataFrame, threshold: Fraction, block
     needed = F.least(F.ceil(F.sum(F.size("shingles") + SET_OVERHEAD) / block), F.count("*"))
     blocks = staged(members.groupBy("group").agg(needed.alias("blocks")), folder)
     placed = members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
-    tiled = placed.join(_tiles(_open_group_pairs(allocated, compared), blocks), ["group", "block"])
+    # An even group is connected through its pivot already.
+    reaching = _mutual_reaches(allocated.join(members.select("set", "group"), "set"))
+    tiled = placed.join(_tiles(reaching.where("left < right OR left % 2 = 1"), blocks), ["group", "block"])
     tiles = tiled.select("tile", "sides", "node", "shingles").groupBy("tile")
     return tiles.applyInArrow(verify, "node long, other long").union(members.where("node != set").select("set", "node"))
 
 
-def find_near_duplicates(
-    documents: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD, block: int = BLOCK_SHINGLES
-) -> DataFrame:
-    """``key``, ``doc_id``, ``n_shingles``, ``component_id``, ``component_size`` and ``is_first`` of every row.
+class _Search(NamedTuple):
+    """The tables of a join up to its verification, and the ``folder`` that holds them."""
 
-    Documents are linked if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or
-    more; shingles are compared by 64-bit hashes. ``component_id`` is the least id that links lead to, or null if
-    all of those are null. ``is_first`` marks the document that has it, and among several the least key. A text of
-    fewer words is one shingle, and one without words is linked to nothing. Other columns are ignored.
-    """
+    entries: DataFrame
+    screened: DataFrame
+    sets: DataFrame
+    allocated: DataFrame
+    threshold: Fraction
+    folder: Folder
+
+
+@contextmanager
+def _search(documents: DataFrame, width: int, threshold: float) -> Iterator[_Search]:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must lie above 0 and up to 1, and width be at least 1")
     partitioning = Partitioning(Fraction(threshold).limit_denominator(10**6))
@@ -256,15 +266,56 @@ def find_near_duplicates(
         sets = staged(_sets(texts, screened, width), folder)
         postings = _postings(sets, partitioning)
         allocated = staged(_allocate(postings, staged(_list_lengths(postings), folder), sets, partitioning), folder)
-        compared = staged(_compare_with_pivots(allocated, sets, partitioning.threshold), folder)
-        links = staged(_links(allocated, compared, partitioning.threshold, block, folder), folder)
-        linked = screened.join(connected_components(links, folder).withColumnRenamed("node", "set"), "set", "left")
+        yield _Search(entries, screened, sets, allocated, partitioning.threshold, folder)
+
+
+def _with_first_of_class(entries: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each row with the ``class`` of its digest, or else one of its own, and its ``first`` row and ``members``."""
+    rows = entries.where(F.col("place") == 0).join(classes, "digest", "left")
+    rows = rows.select("key", "doc_id", "size", F.coalesce("class", "entry").alias("class"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
+    return join_totals(rows, rows.groupBy("class").agg(first, F.count("*").alias("members")), "class")
+
 
+def similar_pairs(
+    documents: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself: every link between distinct shingle sets, and which set each row has.
+
+    A set is named by ``class_key``, the key of its first row. Returns the links as ``class_key``, ``other_key`` and
+    ``jaccard``, once each, and the rows as ``key``, ``doc_id`` and ``class_key``. Copies add no link, but a group of
+    near copies has as many as it has pairs; :func:`find_near_duplicates` is linear even then.
+    """
+    with _search(documents, width, threshold) as search:
+        classes = _with_first_of_class(search.entries, search.screened.select("digest", F.col("set").alias("class")))
+        rows = staged(classes.select("key", "doc_id", "class", F.col("first.key").alias("class_key")))
+        names = rows.where("key = class_key").select(F.col("class").alias("set"), "class_key").distinct()
+        ours = search.sets.join(names, "set").select("set", "class_key", "shingles")
+
+        candidates = _mutual_reaches(search.allocated.withColumnRenamed("set", "group")).where("left < right")
+        theirs = ours.toDF("other", "other_key", "theirs")
+        pairs = candidates.toDF("set", "other").join(ours, "set").join(theirs, "other")
+        jaccard = F.size(F.array_intersect("shingles", "theirs")) / F.size(F.array_union("shingles", "theirs"))
+        links = pairs.where(_is_similar(search.threshold)).select("class_key", "other_key", jaccard.alias("jaccard"))
+        return staged(links), rows.drop("class")
+
+
+def find_near_duplicates(
+    documents: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD, block: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """``key``, ``doc_id``, ``n_shingles``, ``component_id``, ``component_size`` and ``is_first`` of every row.
+
+    Documents are linked if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or
+    more; shingles are compared by 64-bit hashes. ``component_id`` is the least id that links lead to, or null if
+    all of those are null. ``is_first`` marks the document that has it, and among several the least key. A text of
+    fewer words is one shingle, and one without words is linked to nothing. Other columns are ignored.
+    """
+    with _search(documents, width, threshold) as (entries, screened, sets, allocated, exact_threshold, folder):
+        compared = staged(_compare_with_pivots(allocated, sets, exact_threshold), folder)
+        links = staged(_links(allocated, compared, exact_threshold, block, folder), folder)
+        linked = screened.join(connected_components(links, folder).withColumnRenamed("node", "set"), "set", "left")
         classes = linked.select("digest", F.coalesce("component", "set").alias("class"))
-        rows = entries.where(F.col("place") == 0).join(classes, "digest", "left")
-        rows = rows.select("key", "doc_id", "size", F.coalesce("class", "entry").alias("class"))
-        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
-        result = join_totals(rows, rows.groupBy("class").agg(first, F.count("*").alias("members")), "class").select(
+        result = _with_first_of_class(entries, classes).select(
             "key",
             "doc_id",
             F.col("size").alias("n_shingles"),

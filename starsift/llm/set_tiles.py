@@ -19,15 +19,17 @@ SHINGLES_AT_ONCE = 4096
 
 def _overlaps(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many shingles each of the ``left`` sets shares with each of the ``right`` ones, other than itself."""
-    owners = pc.list_parent_indices(sets).to_numpy()
-    _, shingles, uses = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    shared = uses[shingles] > 1
-    owners, columns = owners[shared], (np.cumsum(uses > 1) - 1)[shingles[shared]]
+    shingles = sets.flatten().to_numpy()
+    by_shingle = np.argsort(shingles)
+    uses = np.unique(shingles, return_counts=True)[1]
+    # Only shingles with several uses get a column.
+    owners = pc.list_parent_indices(sets).to_numpy()[by_shingle[np.repeat(uses > 1, uses)]]
+    width = np.count_nonzero(uses > 1)
+    columns = np.repeat(np.arange(width), uses[uses > 1])
 
-    width = columns.max(initial=-1) + 1
     overlaps = np.zeros((len(left), len(right)), np.int64)
     for start in range(0, width, SHINGLES_AT_ONCE):
-        inside = (columns >= start) & (columns < start + SHINGLES_AT_ONCE)
+        inside = slice(*np.searchsorted(columns, [start, start + SHINGLES_AT_ONCE]))
         incidence = np.zeros((len(sets), min(SHINGLES_AT_ONCE, width - start)), np.float32)
         incidence[owners[inside], columns[inside] - start] = 1
         overlaps += (incidence[left] @ incidence[right].T).astype(np.int64)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from hypothesis import given
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from starsift.llm import jaccard_join, jobs, jobs_sql
 from starsift.llm.components import connected_components
-from starsift.llm.jaccard_join import drop_near_duplicates, find_near_duplicates
+from starsift.llm.jaccard_join import drop_near_duplicates, find_near_duplicates, similar_pairs
 from starsift.llm.segments import Partitioning
 from starsift.sources.folders import Folder
 from tests.llm import brute_force
@@ -46,6 +47,21 @@ def test_components_are_those_of_all_pairs(spark, width, threshold, block):
     assert all(found[doc_id]["n_shingles"] == len(brute_force.shingles(text, width)) for doc_id, text in texts.items())
 
 
+def test_the_join_loses_no_link_between_different_sets(spark):
+    texts = _borderline_texts()
+    sets = [frozenset(brute_force.shingles(text, 2)) for text in texts]
+    firsts = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
+    pairs = combinations(sorted(doc_id for doc_id in set(firsts) if sets[doc_id]), 2)
+    measured = ((one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other])) for one, other in pairs)
+
+    links, rows = (frame.collect() for frame in similar_pairs(documents(spark, enumerate(texts)), 2, 0.75))
+
+    ids = {row.key: row.doc_id for row in rows}
+    assert sorted((row.doc_id, ids[row.class_key]) for row in rows) == list(enumerate(firsts))
+    found = sorted((*sorted([ids[one], ids[other]]), jaccard) for one, other, jaccard in links)
+    assert found == [pair for pair in measured if pair[2] >= 0.75]
+
+
 @given(st.integers(1, 3_000), st.integers(0, 300), st.integers(0, 300), st.sampled_from(["0.3", "0.8", "0.9", "1"]))
 def test_similar_sets_meet_in_a_band_that_has_enough_segments(shared, ours, theirs, threshold):
     partitioning = Partitioning(Fraction(threshold))

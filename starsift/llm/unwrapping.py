@@ -184,6 +184,8 @@ def unwrap(text: bytes, budget: int) -> Iterator[tuple[Layer, bool]]:
                 continue
             seen.add(identity)
             if len(inner.data) > budget:
+                # Finding that out was work too, and a text may hold any number of bombs.
+                budget //= 2
                 yield inner, False
             else:
                 budget -= len(inner.data)

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -31,11 +32,11 @@ Job = Callable[..., DataFrame]
 AREAS = (ingest, text, context, sampling, features, neighbors, training, holdout, scoring, reports, streams, upkeep)
 
 
-def jobs() -> dict[str, Job]:
-    """Every public function of :mod:`starsift.plans` that starts from a session and a folder of tables."""
+def jobs(areas: Sequence[ModuleType] = AREAS) -> dict[str, Job]:
+    """Every public function of the modules ``areas`` that starts from a session and a folder of tables."""
     return {
         name: function
-        for area in AREAS
+        for area in areas
         for name, function in inspect.getmembers(area, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
@@ -53,11 +54,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(areas: Sequence[ModuleType] = AREAS) -> argparse.ArgumentParser:
     """A parser with a subcommand per job."""
     parser = argparse.ArgumentParser(prog="starsift", description="Sentiment analytics for product reviews.")
     subcommands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(areas).items():
         about = inspect.getdoc(job)
         area = inspect.getdoc(inspect.getmodule(job))
         subcommand = subcommands.add_parser(name, help=about.splitlines()[0], description=about, epilog=area)
@@ -70,9 +71,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, areas: Sequence[ModuleType] = AREAS) -> None:
     """Run one job. Cluster settings come from ``spark-submit`` or ``spark-defaults.conf``."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(areas).parse_args(arguments))
     job, destination, rows = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starsift").setLevel(logging.INFO)

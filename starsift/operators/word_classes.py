@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import array_literal, array_sum
 from starsift.operators.word_batches import WordBatch
 from starsift.operators.word_tables import WordTable
 from starsift.session import materialize, send_with_tasks
@@ -55,28 +56,26 @@ def _counts(annotated: DataFrame) -> DataFrame:
 def _word_entries(counts: DataFrame) -> DataFrame:
     """Per word and class: ``own`` uses, ``bases``, and the odds of the class ``after`` and ``ahead`` of it."""
     usual = dict(counts.where(F.col("role") == "own").groupBy("word_class").sum("count").collect())
-
-    def is_use(role: str, *classes: str) -> Column:
-        return (F.col("role") == role) & F.col("word_class").isin(*classes or WORD_CLASSES)
-
-    def uses(*kind: str) -> Column:
-        return F.sum(F.when(is_use(*kind), F.col("count")).otherwise(0.0))
-
-    def odds(role: str, name: str) -> Column:
-        share = usual.get(name, 1) / max(sum(usual.values()), 1)
-        return (uses(role, name) / share + INDIFFERENCE_WEIGHT) / (uses(role) + INDIFFERENCE_WEIGHT)
-
-    def base(*classes: str) -> Column:
-        return F.max_by("lemma", F.when(is_use("own", *classes), F.struct("count", "lemma")))
-
-    per_class = {
-        "own": lambda name: F.when(uses("own", name) >= uses("own") * MIN_OWN_SHARE, uses("own", name)).otherwise(0.0),
-        "after": lambda name: odds("after", name),
-        "ahead": lambda name: odds("ahead", name),
-        "bases": base,
-    }
-    entry = F.struct(*[F.array(*map(value, WORD_CLASSES)).alias(field) for field, value in per_class.items()])
-    return counts.groupBy("word").agg(entry.alias("entry"))
+    shares = array_literal([usual.get(name, 1) / max(sum(usual.values()), 1) for name in WORD_CLASSES], "double")
+    facts = F.struct(F.sum("count").alias("uses"), F.max_by("lemma", F.struct("count", "lemma")).alias("lemma"))
+    cells = counts.groupBy("word", F.concat("role", "word_class").alias("cell")).agg(facts.alias("facts"))
+    words = cells.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("cell", "facts"))).alias("cells"))
+
+    def per_class(role: str) -> Column:
+        names = array_literal([role + name for name in WORD_CLASSES], "string")
+        return F.transform(names, lambda name: F.try_element_at("cells", name))
+
+    def uses(role: str) -> Column:
+        return F.transform(per_class(role), lambda cell: F.coalesce(cell["uses"], F.lit(0.0)))
+
+    def odds(role: str) -> Column:
+        total = array_sum(uses(role)) + INDIFFERENCE_WEIGHT
+        return F.zip_with(uses(role), shares, lambda seen, share: (seen / share + INDIFFERENCE_WEIGHT) / total)
+
+    least = array_sum(uses("own")) * MIN_OWN_SHARE
+    own = F.transform(uses("own"), lambda seen: F.when(seen >= least, seen).otherwise(0.0))
+    fields = {"own": own, "after": odds("after"), "ahead": odds("ahead"), "bases": per_class("own")["lemma"]}
+    return words.select("word", F.struct(*[value.alias(name) for name, value in fields.items()]).alias("entry"))
 
 
 def _ending_rules(counts: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from functools import lru_cache
 
 import ahocorasick
 
+from starsift.llm.workers import Memo
 from starsift.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -28,16 +28,15 @@ class BacktrackingEncoder:
         self._scores = scores
         # Merging starts from single characters, listed or not, and never arrives at some of the listed pieces.
         pieces = {piece for piece in scores if self.merge(piece) == [piece]} | set("".join(scores))
-        self._next_shorter = {
-            piece: next((piece[:size] for size in range(len(piece) - 1, 0, -1) if piece[:size] in pieces), "")
-            for piece in pieces
-        }
-        # The automaton reports matches by their ends, so it reads backwards to report them by their starts.
-        self._automaton = ahocorasick.Automaton()
-        for piece in pieces:
-            self._automaton.add_word(piece[::-1], piece)
+        # The automaton reports matches by their ends, so it reads backwards to report them by their starts. With each
+        # comes every piece that starts there too, as a chain from the longest down.
+        self._automaton, chains = ahocorasick.Automaton(), {}
+        for piece in sorted(pieces, key=len):
+            shorter = next(filter(None, (chains.get(piece[:-cut]) for cut in range(1, len(piece)))), None)
+            chains[piece] = (piece, len(piece), shorter)
+            self._automaton.add_word(piece[::-1], chains[piece])
         self._automaton.make_automaton()
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(lambda left, right: self.merge(left + right) == [left, right])
+        self._compatible = Memo(lambda pair: self.merge("".join(pair)) == list(pair), 2 * REMEMBERED_PAIRS)
 
     def merge(self, text: str) -> list[str]:
         """The merges themselves, in quadratic time. Encoding applies them only to two pieces at once."""
@@ -56,23 +55,22 @@ class BacktrackingEncoder:
 
     def split(self, text: str) -> list[str]:
         """The same result as :meth:`merge`, in linear time."""
-        size, compatible, next_shorter = len(text), self._compatible, self._next_shorter.get
-        longest = list(text)
-        for from_end, piece in self._automaton.iter(text[::-1]):
-            if len(piece) > len(longest[~from_end]):
-                longest[~from_end] = piece
-
-        failed = bytearray(size // 8 + 1)
-        pieces, position, candidate = [], 0, longest[0] if text else ""
-        while position < size:
-            end = position + len(candidate)
-            if not candidate:
-                failed[position >> 3] |= 1 << (position & 7)
-                position -= len(pieces[-1])
-                candidate = next_shorter(pieces.pop(), "")
-            elif failed[end >> 3] >> (end & 7) & 1 or pieces and not compatible(pieces[-1], candidate):
-                candidate = next_shorter(candidate, "")
-            else:
-                pieces.append(candidate)
-                position, candidate = end, longest[end] if end < size else ""
+        # Of the matches at one place the longest is reported first, so it is the last to be entered here.
+        longest, compatible = dict(list(self._automaton.iter(text[::-1]))[::-1]), self._compatible
+        # Positions count the characters that are left.
+        left, failed = len(text), bytearray(len(text) // 8 + 1)
+        pieces, alternatives = [], []
+        while left:
+            candidates = longest.get(left - 1) or (text[-left], 1, None)
+            while True:
+                while candidates is None:
+                    failed[left >> 3] |= 1 << (left & 7)
+                    left, candidates = left + len(pieces.pop()), alternatives.pop()
+                piece, size, candidates = candidates
+                rest = left - size
+                if not failed[rest >> 3] >> (rest & 7) & 1 and (not pieces or compatible[pieces[-1], piece]):
+                    break
+            pieces.append(piece)
+            alternatives.append(candidates)
+            left = rest
         return pieces

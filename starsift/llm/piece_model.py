@@ -77,6 +77,7 @@ class PieceModel:
             "removes spaces": normalizer.get(_SQUEEZE_SPACES, True),
             "does not mark spaces before words": trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, 1),
             "has user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
+            "lacks byte pieces for other characters": kinds.count(BYTE) != 256,
         }
         if reasons := [reason for reason, applies in unsupported.items() if applies]:
             raise ValueError(f"Cannot encode with {path}: it {' and '.join(reasons)}")

@@ -8,25 +8,25 @@ Each text is handled where it is read; nothing is shuffled.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.backtracking import BacktrackingEncoder
 from starsift.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from starsift.llm.staging import text_or_empty
-from starsift.llm.workers import offsets_of, once_per_worker, text_slices
+from starsift.llm.workers import Memo, offsets_of, once_per_worker, text_slices
 from starsift.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-REMEMBERED_STRETCHES = 1 << 18
-LONGEST_REMEMBERED_BYTES = 64
+REMEMBERED_BYTES = 4 << 20
 
+_ID = np.dtype("<i4")
+_ROUND_TRIP = pa.struct({"packed": pa.binary(), "decoded": pa.string()})
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -34,17 +34,20 @@ def _byte_piece(value: int) -> str:
     return f"<0x{value:02X}>"
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    return np.fromiter(ids, _ID).tobytes()
+
+
 class Encoder:
     """Texts to ids."""
 
     def __init__(self, model: PieceModel, add_begin_and_end: bool = True) -> None:
         self._dummy_prefix = model.dummy_prefix
         self._begin, self._end = (model.begin_ids, model.end_ids) if add_begin_and_end else ([], [])
-        self._ids, self._byte_ids = model.ids_of_kind(NORMAL), model.ids_of_kind(BYTE)
-        if len(self._byte_ids) != 256:
-            raise ValueError("The model has no byte pieces, so it cannot encode every text")
-        self._splitter = BacktrackingEncoder({piece: model.scores[index] for piece, index in self._ids.items()})
-        self._remembered = lru_cache(REMEMBERED_STRETCHES)(self._encode_stretch)
+        ids, self._byte_ids = model.ids_of_kind(NORMAL), model.ids_of_kind(BYTE)
+        self._ids = {piece: _packed([index]) for piece, index in ids.items()}
+        self._splitter = BacktrackingEncoder({piece: model.scores[index] for piece, index in ids.items()})
+        self._remembered = Memo(self._encode_stretch, REMEMBERED_BYTES)
 
         self._may_cut = np.ones((256, 256), bool)
         self._may_cut[:, 0x80:0xC0] = False
@@ -52,14 +55,12 @@ class Encoder:
             for before, after in zip(piece, piece[1:]):
                 self._may_cut[before, after] = False
 
-    def _encode_stretch(self, stretch: bytes) -> tuple[int, ...]:
-        ids = []
-        for piece in self._splitter.split(stretch.decode()):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            else:
-                ids += [self._byte_ids[_byte_piece(value)] for value in piece.encode()]
-        return tuple(ids)
+    def _as_bytes(self, character: str) -> bytes:
+        return _packed(self._byte_ids[_byte_piece(value)] for value in character.encode())
+
+    def _encode_stretch(self, stretch: bytes) -> bytes:
+        pieces = self._splitter.split(stretch.decode())
+        return b"".join([self._ids.get(piece) or self._as_bytes(piece) for piece in pieces])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -74,12 +75,10 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
-        distinct = [
-            self._remembered(stretch) if len(stretch) <= LONGEST_REMEMBERED_BYTES else self._encode_stretch(stretch)
-            for stretch in stretches.dictionary.to_pylist()
-        ]
-        encoded = pa.array(distinct, pa.list_(pa.int32())).take(stretches.indices)
-        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_starts)]
+        distinct = list(map(self._remembered.__getitem__, stretches.dictionary.to_numpy(zero_copy_only=False)))
+        _, starts, packed = pa.array(distinct, pa.large_binary()).take(stretches.indices).buffers()
+        bounds = np.frombuffer(starts, np.int64)[np.searchsorted(cuts, text_starts)] // _ID.itemsize
+        ids = np.frombuffer(packed, _ID, bounds[-1])
         for marks, places in ((self._begin, slice(None, -1)), (self._end, slice(1, None))):
             for mark in marks:
                 ids, bounds = np.insert(ids, bounds[places], mark), bounds + np.arange(len(bounds))
@@ -123,8 +122,8 @@ def encode_documents(documents: DataFrame, model: PieceModel, add_begin_and_end:
     encoder = once_per_worker(documents.sparkSession, lambda: Encoder(model, add_begin_and_end))
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([encoder().encode(part) for part in text_slices(texts)])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (encoder().encode(part) for texts in batches for part in text_slices(texts))
 
     return documents.withColumn("ids", encode(text_or_empty()))
 
@@ -142,14 +141,19 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
-def pack_ids(encoded: DataFrame) -> DataFrame:
-    """Add ``packed``: the ``ids`` as little-endian unsigned 32-bit integers, as training loaders map them."""
+def round_trip(documents: DataFrame, model: PieceModel) -> DataFrame:
+    """Encode and decode in one step, to audit what a model loses of each text.
+
+    Adds the ids ``packed`` as little-endian 32-bit integers, as training loaders map them, and their ``decoded`` text.
+    """
+    codec = once_per_worker(documents.sparkSession, lambda: (Encoder(model), Decoder(model)))
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        data = lists.flatten().to_numpy().astype("<u4")
-        bounds = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()) * data.itemsize
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
+    @F.arrow_udf("packed binary, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in (part for texts in batches for part in text_slices(texts)):
+            encoder, decoder = codec()
+            rows = (ids.values.to_numpy() for ids in encoder.encode(part))
+            yield pa.array([(ids.tobytes(), decoder.decode(ids)) for ids in rows], _ROUND_TRIP)
 
-    return encoded.withColumn("packed", pack("ids"))
+    result = there_and_back(text_or_empty())
+    return documents.withColumns({name: result[name] for name in _ROUND_TRIP.names})

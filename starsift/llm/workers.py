@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sized
 from typing import TypeVar
 
 import numpy as np
@@ -48,3 +48,19 @@ def once_per_worker(spark: SparkSession, build: Callable[[], Value]) -> Callable
         return shelf.value["value"]
 
     return get
+
+
+class Memo(dict):
+    """The results of ``compute`` by its argument. It starts afresh when its keys are ``limit`` items long in all."""
+
+    def __init__(self, compute: Callable[[Sized], object], limit: int) -> None:
+        super().__init__()
+        self._compute, self._limit, self._used = compute, limit, 0
+
+    def __missing__(self, key: Sized) -> object:
+        self._used += len(key)
+        if self._used > self._limit:
+            self.clear()
+            self._used = len(key)
+        self[key] = value = self._compute(key)
+        return value

@@ -7,13 +7,12 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions import display
 from starsift.functions.labels import sentiment_counts
-from starsift.operators.products import named_product_counts
-from starsift.operators.ranking import number_rows, slice_rows, top
+from starsift.operators.ranking import number_rows, slice_rows
 from starsift.session import run_side_by_side
 
 # The positions that the dashboard can sort by, and the column behind each.
@@ -39,8 +38,9 @@ def label_counts(reviews: DataFrame) -> DataFrame:
 
 def overview(reviews: DataFrame, first: int) -> DataFrame:
     """The store's size, its label counts and its ``first`` reviews, as three sections of one table."""
-    total = reviews.agg(F.lit("total").alias("section"), F.count("*").alias("reviews"))
-    labels = label_counts(reviews).withColumn("section", F.lit("sentiment"))
+    counted = label_counts(reviews)
+    total = counted.agg(F.lit("total").alias("section"), F.coalesce(F.sum("reviews"), F.lit(0)).alias("reviews"))
+    labels = counted.withColumn("section", F.lit("sentiment"))
     oldest = reviews.select("review_id", "predicted_sentiment", "review_text").orderBy("review_id").limit(first)
     samples = oldest.withColumns({"section": F.lit("first"), "reviews": F.lit(1)})
     sections = total.unionByName(labels, allowMissingColumns=True).unionByName(samples, allowMissingColumns=True)
@@ -49,16 +49,28 @@ def overview(reviews: DataFrame, first: int) -> DataFrame:
 
 def live_summary(reviews: DataFrame, products: int) -> DataFrame:
     """Sentiment totals, and the most reviewed named products with ties going to the one seen first."""
-    shown = {"positive": "positive", "negative": "negative", "neutral": "neutral", "total": "total_reviews"}
-    lines = F.create_map(*[part for name, column in shown.items() for part in (F.lit(name), F.col(column))])
-    totals = (
-        sentiment_totals(reviews, ignore_case=True)
-        .select(F.posexplode(lines).alias("position", "name", "reviews"))
-        .select(F.lit("sentiment").alias("section"), (F.col("position") + 1).alias("place"), "name", "reviews")
+    names = ["positive", "negative", "neutral", "total"]
+
+    def line(section: str, name: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), name.alias("name"))
+
+    # Each review counts under its label, the total and its product, so the store is read once.
+    label = F.when(F.lower("predicted_sentiment").isin(names[:-1]), F.lower("predicted_sentiment"))
+    lines = F.array(line("sentiment", label), line("sentiment", F.lit("total")), line("product", F.col("asin")))
+    counts = (F.count("*").alias("reviews"), F.min("review_id").alias("first_seen"))
+    counted = reviews.select("review_id", F.inline(lines)).where("name != ''").groupBy("section", "name").agg(*counts)
+    is_product = F.col("section") == "product"
+    shown = counted.orderBy(is_product, F.desc("reviews"), "first_seen").limit(len(names) + products)
+
+    zeros = reviews.sparkSession.range(1, numPartitions=1).select(F.lit("sentiment"), F.explode(F.lit(names)), F.lit(0))
+    complete = shown.union(zeros.withColumn("first_seen", F.lit(0))).coalesce(1).groupBy("section", "name")
+    order = F.when(is_product, -F.col("reviews")).otherwise(F.array_position(F.lit(names), F.col("name")))
+    place = F.row_number().over(Window.partitionBy("section").orderBy(order, "first_seen"))
+    return (
+        complete.agg(F.max("reviews").alias("reviews"), F.max("first_seen").alias("first_seen"))
+        .select("section", place.alias("place"), "name", "reviews")
+        .where(~is_product | (F.col("place") <= products))
     )
-    counted = named_product_counts(reviews, "review_id", "first_seen")
-    leaders = top(counted, [F.desc("reviews"), "first_seen"], products)
-    return totals.union(leaders.select(F.lit("product"), "place", "asin", "reviews"))
 
 
 def history_page(reviews: DataFrame, page: int, per_page: int) -> DataFrame:

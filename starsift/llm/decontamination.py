@@ -85,7 +85,8 @@ def find_contamination(
     An item (``item_id``, ``text``) of fewer words has to occur whole, and one without words matches nothing.
     Returns ``key``, ``doc_id``, ``n_words``, ``n_hit``, the sorted ``item_ids``, the hit ``spans`` as ranges of
     word positions, and ``contaminated``. Rows equal in id and text give one result row. An item without an id
-    contaminates but is not listed. Other columns are ignored.
+    contaminates but is not listed. A null text has no words, and a long one is searched whole. Other columns are
+    ignored. No documents give no rows, and no items no hits.
 
     Texts are never shuffled. If the benchmark's fingerprints measure too large to broadcast, the documents'
     fingerprints are, with the common ones salted.

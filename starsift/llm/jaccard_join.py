@@ -308,7 +308,8 @@ def find_near_duplicates(
     Documents are linked if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or
     more; shingles are compared by 64-bit hashes. ``component_id`` is the least id that links lead to, or null if
     all of those are null. ``is_first`` marks the document that has it, and among several the least key. A text of
-    fewer words is one shingle, and one without words is linked to nothing. Other columns are ignored.
+    fewer words is one shingle, and one without words is linked to nothing, as is a null one. Long texts count whole.
+    Repeated rows each get a result row. Other columns are ignored, and no documents give no rows.
     """
     with _search(documents, width, threshold) as (entries, screened, sets, allocated, exact_threshold, folder):
         compared = staged(_compare_with_pivots(allocated, sets, exact_threshold), folder)
@@ -327,7 +328,10 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """One row of each group of linked documents, unchanged: that with the least id. Texts without words all stay."""
+    """One row of each group of linked documents, unchanged: that with the least id.
+
+    A null id loses to any other. Of rows equal in id and text one stays, but texts without words all stay.
+    """
     key = document_key("text")
     grouped = find_near_duplicates(documents, width, threshold).where(F.col("component_size") > 1)
     verdicts = staged(grouped.groupBy("key", "is_first").count().where("NOT is_first OR count > 1"))

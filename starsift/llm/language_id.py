@@ -123,7 +123,7 @@ class LanguageModel:
         ``best_lang`` compresses the text best; the most common among equals. ``margin`` is the share it saves
         over the runner-up, and for ``confidence`` each byte saved doubles the odds. ``language`` is ``und`` if
         the margin is below ``min_margin``. Both are ``und``, with zeros, if the text has no letter or the model
-        no language.
+        no language. Every row stays, repeated or not, with its other columns; those of the four names are replaced.
         """
         dictionaries = self.dictionaries
         judge = once_per_worker(documents.sparkSession, lambda: _Judge(dictionaries))

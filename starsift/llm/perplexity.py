@@ -197,7 +197,9 @@ def classify_quality(
     ``tolerance`` times a ``quantile`` of the language's perplexities, so a clean corpus loses next to nothing.
     The quantile counts copies once, and leaves out trusted texts, which the model finds easier than it should.
     A text without words is rejected. A language without trusted text, or without any other, has no limit.
-    Columns other than ``doc_id``, ``text`` and ``lang`` are ignored.
+    Long texts are scored whole, a perplexity at the limit is kept, and a null id is never trusted. Repeated rows
+    each get a result row. Columns other than ``doc_id``, ``text`` and ``lang`` are ignored, and no documents give
+    no rows.
     """
     trusted_ids = staged(trusted_ids.select("doc_id").distinct())
     model = NgramModel.train(matching(documents, F.col("doc_id"), trusted_ids, "left_semi"), order)

@@ -76,7 +76,8 @@ def find_secrets(documents: DataFrame, decoded_bytes: int = DECODED_BYTES) -> Da
     """Add ``secrets``: each one's ``kind``, its span in code points, and the ``encodings`` it was found under.
 
     The span of an assignment is its value. That of an encoded secret covers the characters that encode it.
-    Spans may overlap. A null or empty text has no secrets.
+    Spans may overlap. A null or empty text has no secrets, and a long one is scanned whole. Every row stays,
+    repeated or not, with its other columns; an input column ``secrets`` is replaced.
     """
 
     @F.arrow_udf(SECRETS)
@@ -89,7 +90,10 @@ def find_secrets(documents: DataFrame, decoded_bytes: int = DECODED_BYTES) -> Da
 def redact_secrets(
     documents: DataFrame, placeholder: str = PLACEHOLDER, decoded_bytes: int = DECODED_BYTES
 ) -> DataFrame:
-    """Replace each secret in ``text``, or each run of overlapping ones, by ``placeholder``. Null stays null."""
+    """Replace each secret in ``text``, or each run of overlapping ones, by ``placeholder``.
+
+    Null stays null. All rows, repeated or not, and all other columns stay as they are.
+    """
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:

@@ -45,6 +45,8 @@ def assign_shards(
     Records with equal keys share a shard and get a slot each. ``tie_breakers`` name columns that order them,
     and spread them over tasks if there are many. No task sorts a whole shard: slots are counted within small
     pieces of the hash range, and shifted by the sizes of the pieces before. ``records`` is read twice.
+    A null key is a key like any other. Input columns named ``shard`` or ``slot`` are replaced, and all others
+    stay. No records give no rows.
     """
     order = [key, *tie_breakers]
     piece_bits = max((MAX_PIECES // max(len(weights), 1)).bit_length() - 1, 1)

@@ -118,7 +118,10 @@ class Decoder:
 
 
 def encode_documents(documents: DataFrame, model: PieceModel, add_begin_and_end: bool = True) -> DataFrame:
-    """Add the ``ids`` of each whole text. A null or empty text has only the begin and end ids."""
+    """Add the ``ids`` of each whole text. A null or empty text has only the begin and end ids.
+
+    Every row stays, repeated or not, with its other columns; an input column ``ids`` is replaced.
+    """
     encoder = once_per_worker(documents.sparkSession, lambda: Encoder(model, add_begin_and_end))
 
     @F.arrow_udf("array<int>")

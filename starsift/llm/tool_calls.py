@@ -94,7 +94,7 @@ def format_conversations(
     Calls come after those they depend on, and results right after their calls, wherever they were logged. Nothing
     is dropped for being wrong; it is listed in ``problems``. Of calls with one id, the first gets the results.
     Repeated rows count once, turns with one number are ordered by a hash of their content, and a null turn comes
-    first. Null ids form one conversation.
+    first. Null ids form one conversation, a null text is empty, and no turns give no rows.
     """
     for schema in tools.values():
         check_schema(schema)

@@ -174,6 +174,7 @@ class ToxicityModel:
         """Add the ``score`` of each whole text, from 0 to 1, and the ``term`` that raised it most.
 
         Only ``text`` is read. A null or empty one scores like any other that holds no term, and ``term`` is null.
+        Every row stays, repeated or not, with its other columns; input columns of the two names are replaced.
         """
         costs, terms, chances, background = self.costs, self.terms, self.chances, self.background
         tools = once_per_worker(documents.sparkSession, lambda: (Restorer(costs).restore, _cue_finder(terms)))

@@ -1,6 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
-Every stage works on all that the one before it kept. All but the last return the columns they were given.
+Every stage works on all that the one before it kept. All but the last return the columns they were given,
+extra ones included. Verdicts go by a row's id and text together, so null or repeated ids affect no other row. Null
+and empty texts go in the first stage, and repeated rows in the second. No text is ever cut, and an empty table
+passes through.
 """
 
 from __future__ import annotations

@@ -46,7 +46,8 @@ _PART = f"(?:{_LETTER}|{_SIGN})"
 # Marks that emphasize a word or end a sentence are no part of it.
 _TOKEN = re.compile(rf"(?![*|]|!!){_PART}+(?<![!*|])")
 _DISGUISE = re.compile(rf"{_SIGN}{_LETTER}|{_LETTER}{_SIGN}|({_LETTER})\1\1|(?:({_LETTER})\2){{3}}")
-_SPACED = re.compile(rf"(?<![\w@$])[\w@$](?:[{re.escape(SEPARATORS)}][\w@$!](?![\w@$])){{2,}}")
+_ALONE = r"(?![^\W_]|[@$])"
+_SPACED = re.compile(rf"(?<![\w@$])[\w@$](?:[{re.escape(SEPARATORS)}][\w@$!]{_ALONE}){{2,}}")
 
 
 def _symbol(character: str) -> int:

@@ -64,6 +64,7 @@ class Layer:
     encoding: str = ""
     parent: Layer | None = None
     origin: Callable[[int, int], Span] | None = None
+    is_cut_short: bool = False
 
     def trace(self, start: int, end: int) -> tuple[Span, list[str]]:
         """The bytes of the text that a span of this layer came from, and the encodings from the outside in."""
@@ -155,7 +156,8 @@ def _compressed_layers(layer: Layer, limit: int) -> Iterator[Layer]:
             data = _DECOMPRESSORS[magic[0]](memoryview(layer.data)[magic.start() :], limit)
         except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
             continue
-        yield Layer(data, "compressed", layer, lambda *_, stream=(magic.start(), len(layer.data)): stream)
+        stream = (magic.start(), len(layer.data))
+        yield Layer(data, "compressed", layer, lambda *_, span=stream: span, len(data) == limit)
 
 
 def _inner_layers(layer: Layer, limit: int) -> Iterator[Layer]:
@@ -172,20 +174,20 @@ def unwrap(text: bytes, budget: int) -> Iterator[tuple[Layer, bool]]:
     layers together may hold ``budget`` bytes, which bounds what a compression bomb costs. A layer is paired
     with False if it was left unopened for that reason.
     """
-    worklist, seen = deque([Layer(text)]), set()
+    worklist, seen, largest = deque([Layer(text)]), set(), budget
     while worklist:
         layer = worklist.popleft()
         yield layer, True
-        for inner in _inner_layers(layer, budget + 1):
+        for inner in _inner_layers(layer, min(largest, budget) + 1):
             if not inner.data:
                 continue
             identity = (inner.trace(0, len(inner.data))[0], hashlib.sha256(inner.data).digest())
             if identity in seen:
                 continue
             seen.add(identity)
-            if len(inner.data) > budget:
+            if inner.is_cut_short or len(inner.data) > budget:
                 # Finding that out was work too, and a text may hold any number of bombs.
-                budget //= 2
+                largest //= 2
                 yield inner, False
             else:
                 budget -= len(inner.data)

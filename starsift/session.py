@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -49,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 
     A cluster has to name it in ``spark.checkpoint.dir``. Only a local session may leave it unset, and
-    then gets a temporary folder.
+    then gets a temporary folder for as long as its process lasts.
     """
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
@@ -58,6 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="starsift-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

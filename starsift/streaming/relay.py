@@ -34,17 +34,22 @@ def run_relayed(
 ) -> None:
     """Write what ``prepare`` makes of each slice of ``messages``, and let ``catch_up`` stream it before the next.
 
-    A slice is named after its last id, so a run that is stopped within a long backlog resumes after that.
+    A slice is named after its last id, so a run that is stopped within a long backlog resumes after that. A run
+    removes each slice that it wrote once the next has been streamed.
     """
-    slices = folder / "slices"
+    slices, written = folder / "slices", []
 
     def relay(batch: DataFrame, number: int) -> None:
         done = [int(name.partition("_")[2]) for name in slices.names(f"{number}_*")]
         rest = batch.where(F.col("message_id") > max(done)) if done else batch
+        # If all slices were written before a stop, the last may still have to be streamed.
         for end in _slice_ends(rest) or done[:1]:
             prepared = prepare(rest.where(F.col("message_id") <= end))
-            slices.publish(f"{number}_{end}", prepared.write.parquet)
+            if end not in done:
+                written.append(Folder(folder.spark, slices.publish(f"{number}_{end}", prepared.write.parquet)))
             catch_up(stream_parquet(slices, prepared.schema, whole_backlog=True))
+            if len(written) > 1:
+                written.pop(0).remove()
             rest = batch.where(F.col("message_id") > end)
 
     run_stream(messages, relay, folder, every=every)

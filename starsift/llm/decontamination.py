@@ -21,6 +21,8 @@ from starsift.operators.joins import MAX_BROADCAST_BYTES, join_lookup
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPAN_WORDS = 10
 GRAM_WORDS = 5
+# The bitmap of the benchmark's fingerprints has at most this many rows of 64 bits, whatever the benchmark's size.
+BITMAP_ROWS = 1 << 21
 
 
 def _words() -> Column:
@@ -60,6 +62,15 @@ def _fingerprints(texts: DataFrame, gram: int) -> DataFrame:
     return windows.where(first | moved).withColumns(found).drop("words", "hashes", "start")
 
 
+def _plausible(fingerprints: DataFrame, items: DataFrame) -> DataFrame:
+    """The first row of each text, and the fingerprints that a bitmap of those of the ``items`` does not rule out."""
+    row = F.pmod(F.shiftright("fingerprint", 6), F.lit(BITMAP_ROWS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("fingerprint", F.lit(64)).cast("int"))
+    bitmap = items.groupBy(row.alias("row")).agg(F.bit_or(bit).alias("bits"))
+    marked = fingerprints.withColumn("row", row).join(F.broadcast(bitmap), "row", "left")
+    return marked.where(F.col("first") | (F.col("bits").bitwiseAND(bit) != 0)).drop("row", "bits")
+
+
 def _agreement(ours: str, theirs: str, limit: int) -> Column:
     """How many leading words two lists of at most ``limit`` words have in common."""
     same = [F.coalesce(F.get(ours, index) == F.get(theirs, index), F.lit(False)) for index in range(limit)]
@@ -88,8 +99,8 @@ def find_contamination(
     contaminates but is not listed. A null text has no words, and a long one is searched whole. Other columns are
     ignored. No documents give no rows, and no items no hits.
 
-    Texts are never shuffled. If the benchmark's fingerprints measure too large to broadcast, the documents'
-    fingerprints are, with the common ones salted.
+    Texts are never shuffled. If the benchmark's fingerprints measure too large to broadcast, the few fingerprints
+    of the documents that pass a bitmap of them are shuffled instead, with the common ones salted.
     """
     if not 1 <= gram <= span:
         raise ValueError("gram must lie between 1 and span")
@@ -102,9 +113,8 @@ def find_contamination(
 
     texts = documents.select(document_key("text").alias("key"), "doc_id", _words().alias("words"))
     texts = texts.withColumn("n_words", F.size("words")).withColumn("span", F.explode_outer(F.lit(lengths)))
-    pairs = join_lookup(
-        _fingerprints(texts, gram), items.drop("span"), "fingerprint", "left", F.col("key"), max_broadcast_bytes
-    ).where(F.col("first") | F.col("item_onward").isNotNull())
+    plausible = _plausible(_fingerprints(texts, gram), items)
+    pairs = join_lookup(plausible, items.drop("span"), "fingerprint", "left", F.col("key"), max_broadcast_bytes)
 
     start = F.col("position") - _agreement("before", "item_before", span - gram)
     end = F.col("position") + _agreement("onward", "item_onward", span)

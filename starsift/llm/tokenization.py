@@ -26,7 +26,6 @@ send_with_tasks(__name__)
 REMEMBERED_BYTES = 4 << 20
 
 _ID = np.dtype("<i4")
-_ROUND_TRIP = pa.struct({"packed": pa.binary(), "decoded": pa.string()})
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -144,19 +143,21 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
-def round_trip(documents: DataFrame, model: PieceModel) -> DataFrame:
-    """Encode and decode in one step, to audit what a model loses of each text.
+def round_trip(documents: DataFrame, model: PieceModel, packed: bool = False) -> DataFrame:
+    """Add ``ids`` and ``decoded`` in one step, which shows what a model loses of each text.
 
-    Adds the ids ``packed`` as little-endian 32-bit integers, as training loaders map them, and their ``decoded`` text.
+    If ``packed``, the ids are a string of little-endian 32-bit integers, as training loaders map them.
     """
     codec = once_per_worker(documents.sparkSession, lambda: (Encoder(model), Decoder(model)))
 
-    @F.arrow_udf("packed binary, decoded string")
+    @F.arrow_udf(f"ids {'binary' if packed else 'array<int>'}, decoded string")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in (part for texts in batches for part in text_slices(texts)):
-            encoder, decoder = codec()
-            rows = (ids.values.to_numpy() for ids in encoder.encode(part))
-            yield pa.array([(ids.tobytes(), decoder.decode(ids)) for ids in rows], _ROUND_TRIP)
+        encoder, decoder = codec()
+        for lists in (encoder.encode(part) for texts in batches for part in text_slices(texts)):
+            rows = [ids.values.to_numpy() for ids in lists]
+            ids = pa.array([row.tobytes() for row in rows], pa.binary()) if packed else lists
+            decoded = pa.array(map(decoder.decode, rows), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     result = there_and_back(text_or_empty())
-    return documents.withColumns({name: result[name] for name in _ROUND_TRIP.names})
+    return documents.withColumns({"ids": result["ids"], "decoded": result["decoded"]})

@@ -45,8 +45,9 @@ def test_each_stage_takes_effect_although_its_tasks_die_midway(spark, tmp_path):
     decoded = {row.doc_id: row.decoded for row in decode_documents(docs, PieceModel.load()).collect()}
     assert decoded == clean | {105: f"{prose(400, seed=105)} token=[REDACTED]"}
     assert all(row.n_chars == len(row.text) for row in before.collect())
+    assert docs.where("NOT lossless").isEmpty()
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, _write_tables(tmp_path, range(0)))
-    assert encoded.columns == ["doc_id", "lang", "source", "n_tokens", "ids"] and encoded.isEmpty()
+    assert encoded.columns == ["doc_id", "lang", "source", "n_tokens", "ids", "lossless"] and encoded.isEmpty()

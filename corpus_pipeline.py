@@ -19,7 +19,7 @@ from starsift.llm.piece_model import PieceModel
 from starsift.llm.secret_scan import redact_secrets
 from starsift.llm.staging import staged
 from starsift.llm.tables import read_table
-from starsift.llm.tokenization import encode_documents
+from starsift.llm.tokenization import round_trip
 from starsift.session import spread
 
 
@@ -44,9 +44,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ``ids`` of each document between begin and end ids, with their number, its language and its source."""
-    encoded = encode_documents(spread(docs), PieceModel.load())
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
+    """The ``ids`` of each document between begin and end ids, and whether decoding them is ``lossless``."""
+    encoded = round_trip(spread(docs), PieceModel.load())
+    lossless = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless")
+    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids", lossless)
 
 
 STAGES = [

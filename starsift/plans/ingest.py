@@ -23,6 +23,9 @@ from starsift.sources.store import ReviewStore, origin
 from starsift.sources.tables import Tables
 from starsift.sources.topics import open_topic
 
+# A smaller load is not worth a file per month and task.
+LARGE_LOAD_LINES = 1_000_000
+
 
 def _csv_reviews(tables: Tables, source: str | None) -> DataFrame:
     if source:
@@ -97,7 +100,8 @@ def load_lines(lines: DataFrame, target: ReviewStore, keep_scores: bool = False)
         broken = files.where("NOT ok").select("source_file")
         accepted = join_lookup(checked, broken, "source_file", "left_anti", F.col("line_id")).drop("is_good")
         numbered = target.with_fresh_ids(accepted.withColumn("review_id", F.col("given_id")), "line_id")
-        inserted = target.insert(merging.new_reviews(numbered, stored)).count()
+        inserted = target.insert(merging.new_reviews(numbered, stored), is_large=offered > LARGE_LOAD_LINES).count()
+        target.fold()
     log.info("Inserted %d lines, skipped %d, refused %d", inserted, offered - inserted, refused)
 
 

@@ -33,8 +33,9 @@ LAST_PARTITIONED_SECOND = 4_102_444_799
 PARTS_PER_FOLD = 8
 # Readers get this long to finish with a part that has been replaced.
 RETENTION_SECONDS = 3_600
-# Fresh ids mirror the gaps between their rows' keys, which needs no sort, unless that takes more ids per row.
-MAX_IDS_PER_ROW = 1_000
+# Fresh ids mirror the gaps between their rows' keys, which needs no sort, unless that takes both more ids per row
+# and a greater share of the free ones than this.
+MAX_IDS_PER_ROW, MAX_SHARE_OF_IDS = 1_000, 1e-6
 
 
 def _month(seconds: Column) -> Column:
@@ -117,7 +118,8 @@ class ReviewStore:
         is_below = review_id <= sum(manifest.free_ids) // 2
         neighbours = (F.max(F.when(is_below, review_id)), F.min(F.when(~is_below, review_id)))
         below, above, rows, lowest, highest = taken.agg(*neighbours, F.count(key), F.min(key), F.max(key)).first()
-        is_dense = not rows or highest - lowest < rows * MAX_IDS_PER_ROW
+        affordable = max(rows * MAX_IDS_PER_ROW, (manifest.free_ids[1] - manifest.free_ids[0]) * MAX_SHARE_OF_IDS)
+        is_dense = not rows or highest - lowest < affordable
         needed = highest - lowest + 1 if rows and is_dense else rows
 
         def reserve(current: Manifest) -> Manifest:
@@ -133,9 +135,9 @@ class ReviewStore:
         counted = number_rows(reviews.where(review_id.isNull()), [key], "review_id")
         return reviews.where(review_id.isNotNull()).unionByName(counted.withColumn("review_id", review_id + start - 1))
 
-    def insert(self, reviews: DataFrame, label: str | None = None) -> DataFrame:
-        """Add reviews whose ids are new."""
-        return self._append(reviews, False, label)
+    def insert(self, reviews: DataFrame, label: str | None = None, is_large: bool = False) -> DataFrame:
+        """Add reviews whose ids are new. Few are left to be folded later, and many are partitioned at once."""
+        return self._append(reviews, False, label, None if is_large else 0)
 
     def complete(self, scored: DataFrame, label: str) -> DataFrame:
         """Put ``scored`` in the place of the same reviews as inserted under ``label``, so readers need no join."""
@@ -145,17 +147,17 @@ class ReviewStore:
             # If another job has taken the raw reviews over, only their scores are still to be stored.
             return manifest.with_part(part._replace(holds_changes=raw not in manifest.parts), [raw])
 
-        return self._append(scored, False, f"scored-{label}", swap)
+        return self._append(scored, False, f"scored-{label}", 0, swap)
 
     def set_scores(self, scores: DataFrame, label: str | None = None) -> DataFrame:
         """Change the scores of the listed reviews, one row each.
 
         A row has no effect if its review is not stored, or has already had this ``update_id`` or a higher one.
         """
-        return self._append(scores, True, label)
+        return self._append(scores, True, label, 0 if label else None)
 
     def fold(self) -> None:
-        """Merge the small parts that streams leave, wherever enough of one size have piled up."""
+        """Merge the small parts that streams and small loads leave, wherever enough of one size have piled up."""
         for holds_changes, schema in ((False, STORED_REVIEW), (True, SCORE_CHANGE)):
             level = 0
             while len(old := self._of_level(holds_changes, level)) >= PARTS_PER_FOLD:
@@ -185,6 +187,7 @@ class ReviewStore:
         rows: DataFrame,
         holds_changes: bool,
         label: str | None,
+        level: int | None,
         add: Callable[[Manifest, Part], Manifest] = lambda manifest, part: manifest.with_part(part, []),
     ) -> DataFrame:
         def record(manifest: Manifest) -> Manifest:
@@ -194,7 +197,7 @@ class ReviewStore:
         self._log.latest()
         if not (part := label and self._written(label)):
             stamped = rows.withColumn("written_in", F.lit(self._log.version + 1).cast("bigint"))
-            part = self._write(stamped, holds_changes, 0 if label else None)
+            part = self._write(stamped, holds_changes, level)
             self._log.commit(record)
         return self._read([part], rows.schema)
 

@@ -181,7 +181,7 @@ def _is_similar(threshold: Fraction) -> Column:
 
 
 def _compare_with_pivots(allocated: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``set`` with its ``shingles``, its ``pivot``, and whether it is ``similar`` to that."""
+    """Each ``set`` with its ``shingles``, their ``size``, its ``pivot``, and whether it is ``similar`` to that."""
     members = allocated.select(F.explode("lists").alias("list"), F.struct("central", "set").alias("rank"))
     leaders = members.groupBy("list").agg(F.max("rank").alias("rank"))
     reached = join_totals(allocated.select("set", F.explode("probes").alias("list")), leaders, "list").drop("list")
@@ -189,8 +189,8 @@ def _compare_with_pivots(allocated: DataFrame, sets: DataFrame, threshold: Fract
     pivots = reached.union(itself).groupBy("set").agg(F.max("rank")["set"].alias("pivot"))
 
     centres = sets.select(F.col("set").alias("pivot"), F.col("shingles").alias("theirs"))
-    pairs = pivots.join(sets, "set").join(centres, "pivot")
-    return pairs.select("set", "shingles", "pivot", _is_similar(threshold).alias("similar"))
+    pairs, size = pivots.join(sets, "set").join(centres, "pivot"), F.size("shingles").alias("size")
+    return pairs.select("set", "shingles", size, "pivot", _is_similar(threshold).alias("similar"))
 
 
 def _group() -> Column:
@@ -208,20 +208,43 @@ def _mutual_reaches(grouped: DataFrame) -> DataFrame:
     return pairs.agg(mutual.alias("mutual")).where("mutual").drop("mutual")
 
 
-def _tiles(group_pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each ``tile`` with the one or two blocks, by ``group`` and ``block``, that make up its ``sides``."""
-    for side in ("left", "right"):
-        counts = blocks.select(F.col("group").alias(side), "blocks")
-        numbers = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        group_pairs = group_pairs.join(counts, side).withColumn(f"{side}_block", numbers).drop("blocks")
-    left, right = (
-        F.struct(F.col(side).alias("group"), F.col(f"{side}_block").alias("block")) for side in ("left", "right")
-    )
-    sides = F.when(left == right, F.array(left.withField("sides", F.lit(LEFT | RIGHT)))).otherwise(
-        F.array(left.withField("sides", F.lit(LEFT)), right.withField("sides", F.lit(RIGHT)))
+def _lay_out(members: DataFrame, group_pairs: DataFrame, block: int) -> DataFrame:
+    """For each ``group`` that has to be compared: its ``pool``, and there its ``first`` block and how many ``blocks``.
+
+    A large group is a pool of its own. Small ones are pooled by the largest group they reach, so that the many
+    groups of one cloud of near copies make a few tiles, and not one for every two of them.
+    """
+    weight = F.sum(F.col("size") + SET_OVERHEAD).alias("weight")
+    sizes = members.groupBy("group").agg(weight, F.count("*").alias("sets"))
+    ends = F.array("left", "right")
+    reached = group_pairs.withColumn("source", F.explode(ends)).select("source", F.explode(ends).alias("group"))
+    largest = join_totals(reached, sizes, "group").groupBy("source").agg(F.max(F.struct("weight", "group"))["group"])
+
+    is_small = F.col("weight") <= block / 2
+    pool = F.when(is_small, F.bitwise_not("largest")).otherwise(F.col("group"))
+    pooled = sizes.join(largest.toDF("group", "largest"), "group").withColumn("pool", pool)
+    pools = pooled.groupBy("pool").agg(F.ceil(F.sum("weight") / block).alias("blocks"))
+    return join_totals(pooled, pools, "pool").select(
+        "group",
+        "pool",
+        F.when(is_small, F.pmod(F.xxhash64("group"), "blocks")).otherwise(0).alias("first"),
+        F.when(is_small, 1).otherwise(F.least("blocks", "sets")).alias("blocks"),
     )
-    tile = F.concat_ws(":", "left", "left_block", "right", "right_block")
-    return group_pairs.where(left <= right).select(tile.alias("tile"), F.inline(sides))
+
+
+def _block(number: Column) -> Column:
+    return F.struct("pool", (F.col("first") + number).alias("number"))
+
+
+def _tiles(group_pairs: DataFrame, layout: DataFrame) -> DataFrame:
+    """Each ``tile`` with the one or two values of ``block`` that make up its ``sides``."""
+    for side in ("left", "right"):
+        spread = group_pairs.join(layout.withColumnRenamed("group", side), side)
+        numbered = spread.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        group_pairs = numbered.withColumn(side, _block(F.col("number"))).select("left", "right").distinct()
+    tiles = group_pairs.select(F.sort_array(F.array_distinct(F.array("left", "right"))).alias("tile")).distinct()
+    sides = F.when(F.size("tile") == 1, LEFT | RIGHT).when(F.col("place") == 0, LEFT).otherwise(RIGHT)
+    return tiles.select("tile", F.posexplode("tile").alias("place", "block")).withColumn("sides", sides)
 
 
 def _links(allocated: DataFrame, compared: DataFrame, threshold: Fraction, block: int, folder: Folder) -> DataFrame:
@@ -231,13 +254,13 @@ def _links(allocated: DataFrame, compared: DataFrame, threshold: Fraction, block
         return spanning_links(tile, threshold)
 
     node = F.when(F.col("similar"), F.col("pivot")).otherwise(F.col("set"))
-    members = compared.select("set", "shingles", _group().alias("group"), node.alias("node"))
-    needed = F.least(F.ceil(F.sum(F.size("shingles") + SET_OVERHEAD) / block), F.count("*"))
-    blocks = staged(members.groupBy("group").agg(needed.alias("blocks")), folder)
-    placed = members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
+    members = compared.select("set", "shingles", "size", _group().alias("group"), node.alias("node"))
     # An even group is connected through its pivot already.
     reaching = _mutual_reaches(allocated.join(members.select("set", "group"), "set"))
-    tiled = placed.join(_tiles(reaching.where("left < right OR left % 2 = 1"), blocks), ["group", "block"])
+    group_pairs = staged(reaching.where("left < right OR left % 2 = 1"), folder)
+    layout = staged(_lay_out(members, group_pairs, block), folder)
+    placed = members.join(layout, "group").withColumn("block", _block(F.pmod(F.xxhash64("set"), "blocks")))
+    tiled = placed.join(_tiles(group_pairs, layout), "block")
     tiles = tiled.select("tile", "sides", "node", "shingles").groupBy("tile")
     return tiles.applyInArrow(verify, "node long, other long").union(members.where("node != set").select("set", "node"))
 

@@ -7,6 +7,7 @@ estimated from all hosts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -77,25 +78,34 @@ def domain_of(address: Column) -> Column:
     return F.nullif(F.regexp_replace(host, r"^www\.|\.$", ""), F.lit(""))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every run of three words with its position, sorted so that equal runs are neighbours."""
+def _window_words(words: Column, start: Column) -> list[Column]:
+    return [F.get(words, start + step if step else start) for step in range(REPEAT_WINDOW)]
 
-    def window(word: Column, index: Column) -> Column:
-        rest = [F.get(words, index + step) for step in range(1, REPEAT_WINDOW)]
-        return F.struct(F.concat_ws(" ", word, *rest).alias("words"), index.alias("position"))
 
-    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))), window))
+def _recurring(ordered: Column, same: Callable[[Column, Column], Column]) -> Column:
+    """The elements of a sorted array that are the ``same`` as one of their neighbours."""
+    return F.filter(ordered, lambda own, at: same(own, F.get(ordered, at - 1)) | same(own, F.get(ordered, at + 1)))
 
 
-def _repeated_words(windows: Column) -> Column:
-    def recurs(window: Column, index: Column) -> Column:
-        previous, following = F.get(windows, index - 1), F.get(windows, index + 1)
-        return (previous["words"] == window["words"]) | (following["words"] == window["words"])
+def _hashed_windows(words: Column) -> Column:
+    """For each word, a hash of the window that it starts and then its position, as one number. Sorted."""
+    return F.sort_array(F.transform(words, lambda _, start: F.hash(*_window_words(words, start)) * 2**32 + start))
+
+
+def _suspect_windows(words: Column, hashed: Column) -> Column:
+    """The windows whose hash recurs, sorted by their words. Sorting all windows so takes much longer."""
 
-    def positions(window: Column) -> Column:
-        return F.sequence(window["position"], window["position"] + REPEAT_WINDOW - 1)
+    def window(number: Column) -> Column:
+        start = F.pmod(number, F.lit(2**32)).cast("int")
+        return F.struct(F.concat_ws(" ", *_window_words(words, start)).alias("words"), start.alias("start"))
 
-    return F.size(F.array_distinct(F.flatten(F.transform(F.filter(windows, recurs), positions))))
+    suspects = _recurring(hashed, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    return F.sort_array(F.transform(suspects, window))
+
+
+def _repeated_words(windows: Column) -> Column:
+    starts = _recurring(windows, lambda one, other: one["words"] == other["words"])["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + REPEAT_WINDOW - 1)))))
 
 
 def text_signals(documents: DataFrame, host: str = "source") -> DataFrame:
@@ -107,7 +117,8 @@ def text_signals(documents: DataFrame, host: str = "source") -> DataFrame:
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     texts = documents.select("doc_id", domain_of(F.col(host)).alias("host"), text_or_empty().alias("text"))
     texts = texts.withColumn("words", evaluated_once(F.regexp_extract_all(text, F.lit(WORD), 0)))
-    texts = texts.withColumn("windows", evaluated_once(_sorted_windows(words)))
+    texts = texts.withColumn("hashed", evaluated_once(_hashed_windows(words)))
+    texts = texts.withColumn("windows", evaluated_once(_suspect_windows(words, F.col("hashed"))))
     texts = texts.withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
     signals = {
         "n_words": F.size(words),
@@ -134,7 +145,8 @@ def apply_quality_rules(
 
     The column ``host`` holds URLs or host names. A document is kept if it fails no rule and its host is not
     blocked. One without a host is judged by the rules alone, and one without text is too short. Repeated rows
-    each count towards their host. Other columns are ignored.
+    each get a result row and count towards their host, whatever their id. Long texts are measured whole. Other
+    columns are ignored, and no documents give no rows.
     """
     judged = staged(text_signals(documents, host)).withColumn("failed_rules", rules.failures())
     hosts = judge_hosts(judged, rules.max_host_failure_rate)

@@ -60,11 +60,9 @@ def _grams(texts: Iterable[bytes], order: int) -> np.ndarray:
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
-            parts = text_slices(batch["text"].filter(pc.equal(batch["lang"], language)))
-            counted = [pc.value_counts(_grams(map(symbols, part.to_pylist()), order)) for part in parts]
-            counts = pa.Table.from_struct_array(pa.chunked_array(counted)).group_by("values", use_threads=False)
-            for sums in counts.aggregate([("counts", "sum")]).to_batches():
-                yield pa.record_batch([pa.repeat(language, len(sums)), sums["values"], sums["counts_sum"]], _COUNTS)
+            for texts in text_slices(batch["text"].filter(pc.equal(batch["lang"], language))):
+                counted = pc.value_counts(_grams(map(symbols, texts.to_pylist()), order))
+                yield pa.record_batch([pa.repeat(language, len(counted)), *counted.flatten()], _COUNTS)
 
 
 def _block_grams(block: pa.Table, order: int) -> Iterator[tuple[slice, np.ndarray]]:

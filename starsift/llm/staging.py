@@ -11,8 +11,12 @@ from starsift.operators.joins import join_lookup
 from starsift.session import changed_settings
 from starsift.sources.folders import Folder
 
-# Once a table is written nothing needs the shuffles that led to it, so they need not wait for garbage collection.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STAGING = {
+    # Once a table is written nothing needs the shuffles that led to it, so they need not wait for garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python are held several times over, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def staged(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
@@ -23,7 +27,7 @@ def staged(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = ((folder or Folder.scratch(spark, "corpus")) / uuid.uuid4().hex).path
-    with changed_settings(spark, _FREE_SHUFFLE_FILES):
+    with changed_settings(spark, _WHILE_STAGING):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -49,7 +49,8 @@ _SKETCH = pa.struct({"size": pa.int64(), "digest": pa.binary(), "bands": pa.list
 SKETCH = "size long, digest binary, bands array<struct<band: int, distance: int, signatures: array<long>>>"
 _POSTING = pa.schema({"entry": pa.int64(), "segment": pa.int64(), "signature": pa.int64(), "whole": pa.bool_()})
 POSTING = "entry long, segment long, signature long, whole boolean"
-POSTINGS_PER_BATCH = 1 << 17
+# Every shingle becomes a few rows of the index, so the tasks that build it get far less than a usual input split.
+SHINGLES_PER_TASK, SHINGLES_PER_BATCH = 1 << 18, 1 << 15
 
 
 def _entries(documents: DataFrame, width: int, partitioning: Partitioning) -> DataFrame:
@@ -91,7 +92,8 @@ def _sets(documents: DataFrame, screened: DataFrame, width: int) -> DataFrame:
         return pa.array([shingle_set(text.as_py(), width) for text in texts], pa.list_(pa.int64()))
 
     chosen = join_lookup(documents, screened.select("key", "set", "bands"), "key", "inner", F.col("key"))
-    return chosen.dropDuplicates(["set"]).select("set", "bands", shingles("text").alias("shingles"))
+    sets = chosen.dropDuplicates(["set"]).select("set", "bands", shingles("text").alias("shingles"))
+    return sets.withColumn("size", F.size("shingles"))
 
 
 def _postings(sets: DataFrame, partitioning: Partitioning) -> DataFrame:
@@ -110,7 +112,7 @@ def _postings(sets: DataFrame, partitioning: Partitioning) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["shingles"].value_lengths().to_numpy()
-            for part in (batch[rows] for rows in slices(sizes, POSTINGS_PER_BATCH)):
+            for part in (batch[rows] for rows in slices(sizes, SHINGLES_PER_BATCH)):
                 postings = [
                     postings_of(band["entry"], band["band"], shingles.values.to_numpy())
                     for bands, shingles in zip(part["bands"].to_pylist(), part["shingles"])
@@ -118,7 +120,8 @@ def _postings(sets: DataFrame, partitioning: Partitioning) -> DataFrame:
                 ]
                 yield pa.record_batch([np.concatenate(column) for column in zip(*postings)], schema=_POSTING)
 
-    return sets.select("bands", "shingles").mapInArrow(index, POSTING)
+    tasks = (sets.agg(F.sum("size")).first()[0] or 0) // SHINGLES_PER_TASK + 1
+    return sets.select("bands", "shingles").repartition(tasks).mapInArrow(index, POSTING)
 
 
 def _list_lengths(postings: DataFrame) -> DataFrame:
@@ -189,8 +192,8 @@ def _compare_with_pivots(allocated: DataFrame, sets: DataFrame, threshold: Fract
     pivots = reached.union(itself).groupBy("set").agg(F.max("rank")["set"].alias("pivot"))
 
     centres = sets.select(F.col("set").alias("pivot"), F.col("shingles").alias("theirs"))
-    pairs, size = pivots.join(sets, "set").join(centres, "pivot"), F.size("shingles").alias("size")
-    return pairs.select("set", "shingles", size, "pivot", _is_similar(threshold).alias("similar"))
+    pairs = pivots.join(sets, "set").join(centres, "pivot")
+    return pairs.select("set", "shingles", "size", "pivot", _is_similar(threshold).alias("similar"))
 
 
 def _group() -> Column:
@@ -307,7 +310,7 @@ def similar_pairs(
 
     A set is named by ``class_key``, the key of its first row. Returns the links as ``class_key``, ``other_key`` and
     ``jaccard``, once each, and the rows as ``key``, ``doc_id`` and ``class_key``. Copies add no link, but a group of
-    near copies has as many as it has pairs; :func:`find_near_duplicates` is linear even then.
+    near copies has as many as it has pairs; :func:`find_near_duplicates` does without them.
     """
     with _search(documents, width, threshold) as search:
         classes = _with_first_of_class(search.entries, search.screened.select("digest", F.col("set").alias("class")))

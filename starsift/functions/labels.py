@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +43,14 @@ def class_number(name: Column, names: Sequence[str]) -> Column:
     return (F.array_position(array_literal(names, "string"), name) - 1).cast("int")
 
 
+def in_lower_case(label: Column) -> Column:
+    """The label with A to Z in lower case, which is enough to compare it with a class name.
+
+    ``lower`` would first build Spark's Unicode case tables, and that takes longer than a dashboard may.
+    """
+    return F.when(label.isin(*STORED_LABELS), label).otherwise(F.translate(label, ascii_uppercase, ascii_lowercase))
+
+
 def sentiment_counts(label: Column) -> list[Column]:
     """The aggregates ``total_reviews``, ``positive``, ``negative`` and ``neutral``.
 

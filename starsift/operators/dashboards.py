@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import display
-from starsift.functions.labels import sentiment_counts
+from starsift.functions.labels import in_lower_case, sentiment_counts
 from starsift.operators.ranking import number_rows, slice_rows
 from starsift.session import run_side_by_side
 
@@ -28,7 +28,7 @@ SORT_ORDERS = {
 def sentiment_totals(reviews: DataFrame, ignore_case: bool = False) -> DataFrame:
     """One row of sentiment counts over all reviews."""
     label = F.col("predicted_sentiment")
-    return reviews.agg(*sentiment_counts(F.lower(label) if ignore_case else label))
+    return reviews.agg(*sentiment_counts(in_lower_case(label) if ignore_case else label))
 
 
 def label_counts(reviews: DataFrame) -> DataFrame:
@@ -48,29 +48,29 @@ def overview(reviews: DataFrame, first: int) -> DataFrame:
 
 
 def live_summary(reviews: DataFrame, products: int) -> DataFrame:
-    """Sentiment totals, and the most reviewed named products with ties going to the one seen first."""
-    names = ["positive", "negative", "neutral", "total"]
-
-    def line(section: str, name: Column) -> Column:
-        return F.struct(F.lit(section).alias("section"), name.alias("name"))
-
-    # Each review counts under its label, the total and its product, so the store is read once.
-    label = F.when(F.lower("predicted_sentiment").isin(names[:-1]), F.lower("predicted_sentiment"))
-    lines = F.array(line("sentiment", label), line("sentiment", F.lit("total")), line("product", F.col("asin")))
-    counts = (F.count("*").alias("reviews"), F.min("review_id").alias("first_seen"))
-    counted = reviews.select("review_id", F.inline(lines)).where("name != ''").groupBy("section", "name").agg(*counts)
-    is_product = F.col("section") == "product"
-    shown = counted.orderBy(is_product, F.desc("reviews"), "first_seen").limit(len(names) + products)
-
-    zeros = reviews.sparkSession.range(1, numPartitions=1).select(F.lit("sentiment"), F.explode(F.lit(names)), F.lit(0))
-    complete = shown.union(zeros.withColumn("first_seen", F.lit(0))).coalesce(1).groupBy("section", "name")
-    order = F.when(is_product, -F.col("reviews")).otherwise(F.array_position(F.lit(names), F.col("name")))
-    place = F.row_number().over(Window.partitionBy("section").orderBy(order, "first_seen"))
-    return (
-        complete.agg(F.max("reviews").alias("reviews"), F.max("first_seen").alias("first_seen"))
-        .select("section", place.alias("place"), "name", "reviews")
-        .where(~is_product | (F.col("place") <= products))
-    )
+    """Sentiment totals, and the most reviewed named products with ties going to the one seen first.
+
+    A rollup counts each product and the whole store in one scan. Only its leading rows are laid out.
+    """
+    totals = {"positive": "positive", "negative": "negative", "neutral": "neutral", "total": "total_reviews"}
+
+    def line(section: str, place: Column | int, name: Column | str, count: Column) -> Column:
+        fields = {"section": section, "place": place, "name": name, "reviews": count}
+        return F.struct(*[F.lit(value).alias(field) for field, value in fields.items()])
+
+    counts = (*sentiment_counts(in_lower_case(F.col("predicted_sentiment"))), F.min("review_id").alias("first_seen"))
+    counted = reviews.rollup("asin").agg((F.grouping("asin") == 0).alias("is_product"), *counts)
+    order = ("is_product", -F.col("total_reviews"), "first_seen")
+    shown = counted.where("NOT is_product OR asin != ''").orderBy(*order).limit(1 + products)
+
+    ranked = F.sort_array(F.collect_list(F.when(F.col("is_product"), F.struct(*order, "asin", "total_reviews"))))
+    leaders = F.transform(ranked, lambda row, index: line("product", index + 1, row["asin"], row["total_reviews"]))
+    # No product has more reviews of any kind than the whole store.
+    sentiments = [
+        line("sentiment", place, name, F.coalesce(F.max(column), F.lit(0)))
+        for place, (name, column) in enumerate(totals.items(), start=1)
+    ]
+    return shown.agg(F.concat(F.array(*sentiments), leaders).alias("lines")).select(F.inline("lines"))
 
 
 def history_page(reviews: DataFrame, page: int, per_page: int) -> DataFrame:

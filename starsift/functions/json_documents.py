@@ -30,13 +30,15 @@ _VALUE = {"string", "scalar", "{", "["}
 _MAY_FOLLOW = {"{": {"name", "}"}, "[": _VALUE | {"]"}, "name": {":"}, ":": _VALUE}
 
 
-def members(text: str) -> dict[str, str] | None:
-    """The text of each member by its name, of repeats the last; None unless ``text`` is one strict JSON object."""
-    found, closers, expected = {}, [], {"{"}
+def _children(text: str, opener: str) -> dict[str | int, str] | None:
+    """The text of each value by its name or index; None unless ``text`` is one strict JSON value from ``opener``."""
+    found, closers, expected = {}, [], {opener}
     for token in _TOKEN.finditer(text):
         kind = "name" if token.lastgroup == "string" and "name" in expected else token.lastgroup or token[0]
         if kind not in expected:
             return None
+        if kind in _VALUE and len(closers) == 1:
+            start = token.start()
         if kind in ("{", "["):
             closers.append("}" if kind == "{" else "]")
         elif kind in ("}", "]"):
@@ -45,16 +47,21 @@ def members(text: str) -> dict[str, str] | None:
         if kind in _MAY_FOLLOW:
             expected = _MAY_FOLLOW[kind]
             if kind == "name" and len(closers) == 1:
-                name = token
+                name = json.loads(token[0])
         elif kind == ",":
             expected = {"name"} if closers[-1] == "}" else _VALUE
         else:
             expected = {",", closers[-1]} if closers else set()
             if len(closers) == 1:
-                found[json.loads(name[0])] = text[name.end() : token.end()].lstrip(_SPACE + ":")
+                found[name if opener == "{" else len(found)] = text[start : token.end()]
     return None if expected else found
 
 
+def members(text: str) -> dict[str, str] | None:
+    """The text of each member by its name, of repeats the last; None unless ``text`` is one strict JSON object."""
+    return _children(text, "{")
+
+
 def _object(values: Mapping[str, str]) -> str:
     return "{" + ",".join(f"{json.dumps(name)}:{value}" for name, value in values.items()) + "}"
 
@@ -72,6 +79,20 @@ def _flattened(text: str) -> str:
     return "" if found is None else _object({short_name(name): flat_value(value) for name, value in found.items()})
 
 
+def _flattened_array(text: str) -> str:
+    elements = _children(text, "[")
+    objects = [_flattened(element) for element in (elements or {}).values()]
+    return "" if elements is None or not all(objects) else f"[{','.join(objects)}]"
+
+
+def _may_exceed_limits(text: Column) -> Column:
+    return (F.octet_length(text) > SAFE_DEPTH) & (
+        (F.octet_length(text) > SAFE_NAME_LENGTH)
+        | text.rlike(f"(?<![0-9])[0-9]{{{SAFE_DIGITS}}}")
+        | (F.regexp_count(text, F.lit(r"[\[{]")) > SAFE_DEPTH)
+    )
+
+
 def _per_row(function: Callable[..., object], sql_type: str, arrow_type: pa.DataType, *columns: Column) -> Column:
     """``function`` of the columns, wherever the first is not null."""
 
@@ -90,14 +111,15 @@ def within_parser_limits(text: Column, names: Iterable[str] = ()) -> Column:
     Besides at its limits, it stumbles over a name repeated inside one of the members ``names``. Only such rare
     texts are sent to Python.
     """
-    is_extreme = (F.octet_length(text) > SAFE_DEPTH) & (
-        (F.octet_length(text) > SAFE_NAME_LENGTH)
-        | text.rlike(f"(?<![0-9])[0-9]{{{SAFE_DIGITS}}}")
-        | (F.regexp_count(text, F.lit(r"[\[{]")) > SAFE_DEPTH)
-    )
     wanted = "|".join([*(f'"{re.escape(name)}' for name in names), r"\\u00\w+"])
     nests_in_wanted = text.rlike(r"\A[^{]*+\{[^{]*+\{") & text.rlike(rf'(?:{wanted})"\s*:\s*(?:\{{|\[[\d\s,]*+[^\]])')
-    return F.coalesce(_per_row(_flattened, "string", pa.string(), F.when(is_extreme | nests_in_wanted, text)), text)
+    is_rare = _may_exceed_limits(text) | nests_in_wanted
+    return F.coalesce(_per_row(_flattened, "string", pa.string(), F.when(is_rare, text)), text)
+
+
+def array_within_parser_limits(refused: Column) -> Column:
+    """An equally valid array of flat objects for a text that the parser ``refused``; null if it nears no limit."""
+    return _per_row(_flattened_array, "string", pa.string(), F.when(_may_exceed_limits(refused), refused))
 
 
 def with_members(document: Column, changes: Column) -> Column:

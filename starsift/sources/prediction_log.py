@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import evaluated_once
 from starsift.functions.display import NOT_AVAILABLE
 from starsift.functions.json import parse_object_array, typed
+from starsift.functions.json_documents import array_within_parser_limits
 from starsift.schema import SCORE_FIELDS, TABLES
 from starsift.sources.exports import read_json, write_json
 from starsift.sources.folders import Folder
@@ -29,9 +31,15 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def entries_of_files(files: DataFrame) -> DataFrame:
-    """The entries of logs that are one JSON array each. A damaged file gives none at all."""
-    objects = parse_object_array(F.col("file_text"), [field.source_name for field in ENTRY_FIELDS])
-    return files.select("log_id", F.posexplode(objects).alias("position", "entry")).select(
+    """The entries of logs that are one JSON array each. A damaged file gives none at all.
+
+    A file that Spark's parser may have refused only for its own limits is flattened and tried again.
+    """
+    text, names = F.col("file_text"), [field.source_name for field in ENTRY_FIELDS]
+    parsed = files.withColumn("objects", evaluated_once(parse_object_array(text, names)))
+    parsed = parsed.withColumn("flattened", array_within_parser_limits(F.when(F.col("objects").isNull(), text)))
+    objects = F.coalesce("objects", parse_object_array(F.col("flattened"), names))
+    return parsed.select("log_id", F.posexplode(objects).alias("position", "entry")).select(
         F.lit("log").alias("origin"),
         F.col("log_id").alias("origin_id"),
         (F.col("position") + 1).alias("entry_no"),

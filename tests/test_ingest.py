@@ -205,6 +205,16 @@ def test_the_log_is_read_from_files_and_never_repeats_an_entry(spark, awkward_di
     assert_same_rows(extended.drop("origin_id"), ingest.extend_prediction_log(spark, awkward_dir).drop("origin_id"))
 
 
+def test_logs_beyond_the_limits_of_the_parser_are_judged_as_strictly(spark, tables):
+    extremes = ['"x": ' + "9" * 1_001, f'"x": {"[" * 5_000}{"]" * 5_000}', f'"{"x" * 50_001}": 1']
+    starts = [f'[{{"asin": "A"}}, {{{member}, "asin": "B", "polarity": 0.5}}' for member in extremes]
+    logs = [start + end for end in ("]", "", ",]", ", 1]", "] []") for start in starts]
+    tables.write("log_files", list(enumerate(logs)))
+
+    entries = ingest.extend_prediction_log(spark, tables.path).select("origin_id", "entry_no", "asin", "polarity")
+    assert sorted(entries.collect()) == [(log, *entry) for log in range(3) for entry in ((1, "A", None), (2, "B", 0.5))]
+
+
 def test_an_export_loads_into_another_store_with_its_scores(spark, tables, tmp_path):
     reviews = [
         {"review_id": 7, "review_text": 'two\n"lines"', "predicted_sentiment": "negative", "polarity": -0.5},

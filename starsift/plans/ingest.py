@@ -87,7 +87,7 @@ def publish_review_lines(
 
 def load_lines(lines: DataFrame, target: ReviewStore, keep_scores: bool = False) -> None:
     """Insert the reviews of the files that have no bad line and were not loaded before, in one write."""
-    stored = target.read()
+    stored = target.start_load()
     fields = [*REVIEW_COLUMNS, *(SCORE_COLUMNS if keep_scores else ()), "given_id"]
     decoded = json_lines.with_review_fields(json_lines.of_new_files(lines, stored), "line_text", fields)
     document = json_lines.untold_document("line_text", fields)
@@ -100,7 +100,8 @@ def load_lines(lines: DataFrame, target: ReviewStore, keep_scores: bool = False)
         broken = files.where("NOT ok").select("source_file")
         accepted = join_lookup(checked, broken, "source_file", "left_anti", F.col("line_id")).drop("is_good")
         numbered = target.with_fresh_ids(accepted.withColumn("review_id", F.col("given_id")), "line_id")
-        inserted = target.insert(merging.new_reviews(numbered, stored), is_large=offered > LARGE_LOAD_LINES).count()
+        new = merging.new_reviews(numbered, stored)
+        inserted = target.finish_load(new, is_large=offered > LARGE_LOAD_LINES).count()
         target.fold()
     log.info("Inserted %d lines, skipped %d, refused %d", inserted, offered - inserted, refused)
 
@@ -117,6 +118,7 @@ def bulk_load_store(
     A file with a bad line is refused as a whole, and ids that are already stored are skipped. So are files that
     were loaded before, so the job can be run again after a stop, or whenever files are added to ``source``.
     Reviews arrive unscored, unless ``keep_scores`` takes over the scores in the export of another store.
+    Of two loads that overlap in time, the later to finish fails without adding anything.
     """
     tables = Tables(spark, data_dir)
     target = tables.started_store(store)

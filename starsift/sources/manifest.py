@@ -26,19 +26,20 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Manifest:
-    """The live ``parts``, each writer's last label and part, and the range of ids that is yet to be handed out."""
+    """The live ``parts``, each writer's last label and part, the ids still free, and the ``loads`` so far."""
 
     parts: list[Part] = field(default_factory=list)
     last_writes: dict[str, tuple[str, Part]] = field(default_factory=dict)
     free_ids: tuple[int, int] = FRESH_IDS
     stored_ids_checked: bool = False
+    loads: int = 0
 
     @classmethod
     def from_json(cls, text: str) -> Manifest:
         saved = json.loads(text)
         last_writes = {writer: (label, Part(*part)) for writer, (label, part) in saved["last_writes"].items()}
         parts = [Part(*part) for part in saved["parts"]]
-        return cls(parts, last_writes, tuple(saved["free_ids"]), saved["stored_ids_checked"])
+        return cls(parts, last_writes, tuple(saved["free_ids"]), saved["stored_ids_checked"], saved.get("loads", 0))
 
     def with_part(self, part: Part, instead_of: list[Part]) -> Manifest:
         return replace(self, parts=[*(kept for kept in self.parts if kept not in instead_of), part])

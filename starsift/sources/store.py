@@ -68,6 +68,7 @@ class ReviewStore:
         self.folder = folder
         self._log = ManifestLog(folder / "_manifest")
         self._claimed: list[Part] | None = None
+        self._loads_at_start: int | None = None
         # The parts written through this object, each with the time since when it is known to be retired.
         self._own: dict[str, float | None] = {}
 
@@ -135,9 +136,28 @@ class ReviewStore:
         counted = number_rows(reviews.where(review_id.isNull()), [key], "review_id")
         return reviews.where(review_id.isNotNull()).unionByName(counted.withColumn("review_id", review_id + start - 1))
 
-    def insert(self, reviews: DataFrame, label: str | None = None, is_large: bool = False) -> DataFrame:
-        """Add reviews whose ids are new. Few are left to be folded later, and many are partitioned at once."""
-        return self._append(reviews, False, label, None if is_large else 0)
+    def insert(self, reviews: DataFrame, label: str | None = None) -> DataFrame:
+        """Add a batch of reviews whose ids are new, to be folded later."""
+        return self._append(reviews, False, label, 0)
+
+    def start_load(self) -> DataFrame:
+        """The current content, to tell which files and ids are new for the next :meth:`finish_load`."""
+        manifest = self._log.latest()
+        self._loads_at_start = manifest.loads
+        return self._content(manifest.parts)
+
+    def finish_load(self, reviews: DataFrame, is_large: bool = False) -> DataFrame:
+        """Add the reviews of a load. Few are left to be folded later, and many are partitioned at once.
+
+        If another load has finished since this one started, they may no longer be new, so it fails and adds nothing.
+        """
+
+        def add(manifest: Manifest, part: Part) -> Manifest:
+            if manifest.loads != self._loads_at_start:
+                raise RuntimeError(f"Another load has changed the store at {self.folder.path}; run this one again")
+            return replace(manifest.with_part(part, []), loads=manifest.loads + 1)
+
+        return self._append(reviews, False, None, None if is_large else 0, add)
 
     def complete(self, scored: DataFrame, label: str) -> DataFrame:
         """Put ``scored`` in the place of the same reviews as inserted under ``label``, so readers need no join."""

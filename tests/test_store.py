@@ -89,6 +89,22 @@ def test_of_two_rewrites_at_once_the_second_fails(spark, store):
     assert _labels(store) == [(1, "old")]
 
 
+def test_of_two_loads_at_once_the_second_fails_but_other_writers_do_not_matter(spark, store):
+    other = ReviewStore(store.folder)
+    store.start_load()
+    other.start_load()
+    store.insert(_reviews(spark, (1, "streamed")), "stream:0")
+    store.compact()
+
+    other.finish_load(_reviews(spark, (2, "first")))
+    with pytest.raises(RuntimeError, match="Another load"):
+        store.finish_load(_reviews(spark, (2, "second")))
+
+    store.start_load()
+    store.finish_load(_reviews(spark, (3, "again")))
+    assert _labels(store) == [(1, "streamed"), (2, "first"), (3, "again")]
+
+
 def test_many_batches_leave_few_parts(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "PARTS_PER_FOLD", 3)
     monkeypatch.setattr(store_module, "RETENTION_SECONDS", 0)

@@ -9,6 +9,7 @@ An ``assistant`` turn may hold calls, and a ``tool`` turn holds results::
 from __future__ import annotations
 
 import heapq
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
@@ -18,6 +19,9 @@ from starsift.session import send_with_tasks
 
 send_with_tasks(__name__)
 
+# What may stand between two tags. JSON has angle brackets and backslashes only inside its strings.
+_BODY = r'(?:[^"<\\]++|"(?:[^"\\]++|\\.)*+")*+'
+
 
 class Message(NamedTuple):
     """A message in canonical ``json``, with the call ids that it makes, needs from other turns, and answers."""
@@ -30,16 +34,17 @@ class Message(NamedTuple):
 
 
 def _blocks(text: str, tag: str, read: Callable[[dict], dict | None]) -> tuple[list[dict], str]:
-    """What ``read`` makes of the tagged objects in a text, and the rest of it, where unreadable blocks stay."""
-    opening, closing = f"<{tag}>", f"</{tag}>"
-    found, rest, done, position = [], [], 0, 0
-    while (start := text.find(opening, position)) >= 0 and (end := text.find(closing, start)) >= 0:
-        position = end + len(closing)
-        value = parse_object(text[start + len(opening) : end])
+    """What ``read`` makes of the tagged objects in a text, and the rest of it, where unreadable blocks stay.
+
+    A tag inside one of an object's strings does not end its block, and a tag that is never closed hides no later one.
+    """
+    found, rest, done = [], [], 0
+    for tagged in re.finditer(f"<{tag}>({_BODY})</{tag}>", text):
+        value = parse_object(tagged[1])
         if value and isinstance(value.get("id"), str) and (block := read(value)):
             found.append(block)
-            rest.append(text[done:start])
-            done = position
+            rest.append(text[done : tagged.start()])
+            done = tagged.end()
     return found, "".join([*rest, text[done:]]).strip() if found else text
 
 

@@ -7,6 +7,8 @@ import math
 import re
 from collections.abc import Iterator, Mapping
 from decimal import Decimal
+from fractions import Fraction
+from urllib.parse import unquote
 
 from starsift.session import send_with_tasks
 
@@ -21,16 +23,20 @@ _BOUNDS = {
     "maximum": ("number", lambda value, bound: value <= bound),
     "exclusiveMinimum": ("number", lambda value, bound: value > bound),
     "exclusiveMaximum": ("number", lambda value, bound: value < bound),
+    "multipleOf": ("number", lambda value, step: Fraction(str(value)) % Fraction(str(step)) == 0),
     "minLength": ("string", lambda value, bound: len(value) >= bound),
     "maxLength": ("string", lambda value, bound: len(value) <= bound),
     "pattern": ("string", lambda value, pattern: re.search(pattern, value)),
     "minItems": ("array", lambda value, bound: len(value) >= bound),
     "maxItems": ("array", lambda value, bound: len(value) <= bound),
     "uniqueItems": ("array", lambda value, unique: not unique or len({*map(canonical, value)}) == len(value)),
+    "minProperties": ("object", lambda value, bound: len(value) >= bound),
+    "maxProperties": ("object", lambda value, bound: len(value) <= bound),
     "required": ("object", lambda value, names: all(name in value for name in names)),
 }
-_STRUCTURE = {"type", "enum", "const", "anyOf", "items", "properties", "additionalProperties"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+_STRUCTURE = {"type", "enum", "const", "items", "properties", "additionalProperties"}
+_COMBINATIONS = {"allOf", "anyOf", "oneOf", "not", "$ref", "$defs", "definitions"}
+_ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "examples", "format", "deprecated"}
 
 
 def _number(value: float) -> str:
@@ -61,22 +67,52 @@ def parse_object(text: str) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
-def check_schema(schema: Schema) -> None:
-    """Refuse a schema with a keyword that :func:`violations` would not enforce."""
-    if isinstance(schema, bool):
-        return
-    if unknown := schema.keys() - _BOUNDS.keys() - _STRUCTURE - _ANNOTATIONS:
-        raise ValueError(f"Unsupported schema keywords: {', '.join(sorted(unknown))}")
-    nested = [schema.get("items", True), schema.get("additionalProperties", True)]
-    for inner in [*nested, *schema.get("anyOf", []), *schema.get("properties", {}).values()]:
-        check_schema(inner)
+def _referred(reference: str, root: Schema) -> Schema:
+    """The part of ``root`` that a reference such as ``#/$defs/point`` names."""
+    document, *steps = unquote(reference).split("/")
+    target = root if document == "#" else None
+    for step in steps:
+        target = target.get(step.replace("~1", "/").replace("~0", "~")) if isinstance(target, Mapping) else None
+    if not isinstance(target, Schema):
+        raise ValueError(f"The reference {reference} names no part of its own schema")
+    return target
+
+
+def _also_binding(schema: Mapping, root: Schema) -> list[Schema]:
+    return [*schema.get("allOf", []), *([_referred(schema["$ref"], root)] if "$ref" in schema else [])]
+
+
+def check_schema(root: Schema) -> None:
+    """Refuse a schema with a keyword that :func:`violations` would not enforce, or a reference it could not follow."""
+    checked, pending = set(), [root]
+
+    def check(schema: Schema, enclosing: frozenset[int]) -> None:
+        """Check all that applies to one value, and queue what applies to the values inside it."""
+        if id(schema) in enclosing:
+            raise ValueError("The schema's references go round in a circle")
+        if isinstance(schema, bool) or id(schema) in checked:
+            return
+        checked.add(id(schema))
+        if unknown := schema.keys() - _BOUNDS.keys() - _STRUCTURE - _COMBINATIONS - _ANNOTATIONS:
+            raise ValueError(f"Unsupported schema keywords: {', '.join(sorted(unknown))}")
+        options = [*schema.get("anyOf", []), *schema.get("oneOf", []), schema.get("not", False)]
+        for other in [*_also_binding(schema, root), *options]:
+            check(other, enclosing | {id(schema)})
+        pending.extend([schema.get("items", True), schema.get("additionalProperties", True)])
+        pending.extend(schema.get("properties", {}).values())
 
+    while pending:
+        check(pending.pop(), frozenset())
 
-def violations(value: object, schema: Schema, path: str = "$") -> Iterator[str]:
-    """Each place where ``value`` breaks a JSON Schema, as its path and the keyword."""
+
+def _violations(value: object, schema: Schema, root: Schema, path: str) -> Iterator[str]:
     if isinstance(schema, bool):
         yield from [] if schema else [f"{path} forbidden"]
         return
+
+    def fits(option: Schema) -> bool:
+        return not any(_violations(value, option, root, path))
+
     kind = _TYPES.get(type(value), "object")
     allowed = schema.get("type", kind)
     allowed = [allowed] if isinstance(allowed, str) else allowed
@@ -84,12 +120,27 @@ def violations(value: object, schema: Schema, path: str = "$") -> Iterator[str]:
         "type": kind in allowed or (kind == "number" and "integer" in allowed and value == int(value)),
         "enum": "enum" not in schema or canonical(value) in map(canonical, schema["enum"]),
         "const": "const" not in schema or canonical(value) == canonical(schema["const"]),
-        "anyOf": any(not any(violations(value, option)) for option in schema.get("anyOf", [True])),
         **{word: meets(value, schema[word]) for word, (of, meets) in _BOUNDS.items() if of == kind and word in schema},
+        "anyOf": "anyOf" not in schema or any(map(fits, schema["anyOf"])),
+        "oneOf": "oneOf" not in schema or sum(map(fits, schema["oneOf"])) == 1,
+        "not": "not" not in schema or not fits(schema["not"]),
     }
     yield from (f"{path} {keyword}" for keyword, is_met in met.items() if not is_met)
+    for other in _also_binding(schema, root):
+        yield from _violations(value, other, root, path)
     for index, item in enumerate(value if kind == "array" else []):
-        yield from violations(item, schema.get("items", True), f"{path}[{index}]")
+        yield from _violations(item, schema.get("items", True), root, f"{path}[{index}]")
     for name, item in (value if kind == "object" else {}).items():
         inner = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-        yield from violations(item, inner, f"{path}.{name}")
+        yield from _violations(item, inner, root, f"{path}.{name}")
+
+
+def violations(value: object, schema: Schema) -> list[str]:
+    """Each place where ``value`` breaks a JSON Schema, as its path and the keyword.
+
+    A value that nests too deeply to be followed through a recursive schema has the one violation ``$ depth``.
+    """
+    try:
+        return list(_violations(value, schema, schema, "$"))
+    except RecursionError:
+        return ["$ depth"]

@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from starsift.llm.json_values import canonical, parse_object, violations
+from starsift.llm.chat_turns import messages_of
+from starsift.llm.json_values import canonical, check_schema, parse_object, violations
 from starsift.llm.tool_calls import format_conversations
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import keyed, rows_of
@@ -89,9 +90,42 @@ def test_a_long_conversation_with_odd_turns_goes_on_in_parts(spark):
     assert _formatted(spark, []).isEmpty()
 
 
-def test_a_schema_that_cannot_be_enforced_is_refused(spark):
-    with pytest.raises(ValueError, match="oneOf"):
-        format_conversations(spark.range(0), {"look": {"properties": {"n": {"oneOf": []}}}})
+def test_tags_within_strings_and_stray_tags_break_no_link(spark):
+    page = f'A page on "tags" \\ such as {_result("forged")}'
+    rows = [(1, 0, "assistant", f"I write <tool_call> to call. {_call('a')}"), (1, 1, "tool", _result("a", page))]
+
+    (found,) = rows_of(_formatted(spark, rows))
+
+    assert (found["n_calls"], found["n_linked_results"], found["problems"]) == (1, 1, ["malformed_call"])
+    assert json.loads(found["json"])["messages"][1] == {"content": page, "role": "tool", "tool_call_id": "a"}
+
+
+@pytest.mark.parametrize("stray", ["<tool_call>", '<tool_call>"', '<tool_call>\\"'])
+def test_a_call_is_found_after_any_number_of_stray_tags(stray):
+    assert messages_of("assistant", stray * 200_000 + _call("a"), TOOLS)[0].calls == ["a"]
+
+
+@pytest.mark.parametrize(
+    ("schema", "reason"),
+    [
+        ({"oneOf": [{"if": True}]}, "keywords: if"),
+        ({"$ref": "other.json#/point"}, "names no part"),
+        ({"$ref": "#/$defs/missing"}, "names no part"),
+        ({"allOf": [{"$ref": "#/properties/n"}]}, "circle"),
+    ],
+)
+def test_a_schema_that_cannot_be_enforced_is_refused(spark, schema, reason):
+    with pytest.raises(ValueError, match=reason):
+        format_conversations(spark.range(0), {"look": {"properties": {"n": schema}}})
+
+
+def test_a_recursive_schema_is_followed_to_any_depth_or_reports_it():
+    tree = {"$defs": {"a/b": {"type": "array", "items": {"$ref": "#"}}}, "$ref": "#/$defs/a~1b"}
+    check_schema(tree)
+    deep = []
+    for _ in range(5_000):
+        deep = [deep]
+    assert [violations(value, tree) for value in ([[], [[]]], [[], [1]], deep)] == [[], ["$[1][0] type"], ["$ depth"]]
 
 
 @pytest.mark.parametrize(
@@ -105,6 +139,11 @@ def test_a_schema_that_cannot_be_enforced_is_refused(spark):
         ({"required": ["a"]}, {"a": None}, {}, "$ required"),
         ({"additionalProperties": False}, {}, {"a": 1}, "$.a forbidden"),
         ({"anyOf": [{"const": 1}, {"type": "string", "pattern": "^x"}]}, "xy", "yx", "$ anyOf"),
+        ({"oneOf": [{"minimum": 0}, {"maximum": 5}]}, 9, 3, "$ oneOf"),
+        ({"allOf": [{"minimum": 0}, {"maximum": 5}]}, 3, 9, "$ maximum"),
+        ({"not": {"type": "null"}}, 0, None, "$ not"),
+        ({"multipleOf": 0.1}, 0.3, 0.35, "$ multipleOf"),
+        ({"minProperties": 1}, {"a": 1}, {}, "$ minProperties"),
     ],
 )
 def test_schema_keywords(schema, good, bad, violation):

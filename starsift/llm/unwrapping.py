@@ -14,6 +14,7 @@ from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import zstandard
 
@@ -46,9 +47,24 @@ def _inflate(data: memoryview, limit: int) -> bytes:
     return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, limit)
 
 
-# The first bytes of gzip, zlib at its four levels, bzip2, xz and Zstandard, and how to read up to a limit.
+def _inflate_bare(data: memoryview, limit: int) -> bytes:
+    """Deflate without a header, as in sign-on links. Only that it ends where the data does tells it from noise."""
+    inflater = zlib.decompressobj(-zlib.MAX_WBITS)
+    inflated = inflater.decompress(data, limit)
+    return inflated if len(inflated) == limit or (inflater.eof and not inflater.unused_data) else b""
+
+
+def _unzip(data: memoryview, limit: int) -> bytes:
+    """A deflated member of a ZIP archive. Its header has 30 bytes, and then a name and extras of stated lengths."""
+    skipped = 30 + int.from_bytes(data[26:28], "little") + int.from_bytes(data[28:30], "little")
+    is_deflated = int.from_bytes(data[8:10], "little") == zlib.DEFLATED
+    return zlib.decompressobj(-zlib.MAX_WBITS).decompress(data[skipped:], limit) if is_deflated else b""
+
+
+# The first bytes of gzip, zlib at its four levels, ZIP, bzip2, xz and Zstandard, and how to read up to a limit.
 _DECOMPRESSORS: dict[bytes, Callable[[memoryview, int], bytes]] = {
     **dict.fromkeys([b"\x1f\x8b\x08", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"], _inflate),
+    b"PK\x03\x04": _unzip,
     b"BZh": lambda data, limit: bz2.BZ2Decompressor().decompress(data, limit),
     b"\xfd7zXZ\x00": lambda data, limit: lzma.LZMADecompressor(memlimit=1 << 27).decompress(data, limit),
     b"\x28\xb5\x2f\xfd": lambda data, limit: zstandard.ZstdDecompressor().stream_reader(data).read(limit),
@@ -151,12 +167,13 @@ def _base64_layers(layer: Layer) -> Iterator[Layer]:
 
 def _compressed_layers(layer: Layer, limit: int) -> Iterator[Layer]:
     """Each compressed stream. Any of its bytes may bear on any decoded byte, so a span maps to all of them."""
-    for magic in _MAGIC.finditer(layer.data):
+    marked = ((magic.start(), _DECOMPRESSORS[magic[0]]) for magic in _MAGIC.finditer(layer.data))
+    for start, decompress in chain([(0, _inflate_bare)], marked):
         try:
-            data = _DECOMPRESSORS[magic[0]](memoryview(layer.data)[magic.start() :], limit)
+            data = decompress(memoryview(layer.data)[start:], limit)
         except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
             continue
-        stream = (magic.start(), len(layer.data))
+        stream = (start, len(layer.data))
         yield Layer(data, "compressed", layer, lambda *_, span=stream: span, len(data) == limit)
 
 

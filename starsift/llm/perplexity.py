@@ -126,8 +126,19 @@ def _key() -> Column:
     return document_key(_language(), "text")
 
 
-def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
-    """The compressed symbols of each document, in blocks of one language: small enough, and one per core at least."""
+def _once_each(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``texts`` with one row for each of the ``repeated`` keys. The other rows are not shuffled."""
+    single, copies = (matching(texts, F.col("key"), repeated.select("key"), how) for how in ("left_anti", "left_semi"))
+    return single.union(copies.distinct())
+
+
+def _with_repeats(scored: DataFrame, texts: DataFrame) -> DataFrame:
+    """The one ``scored`` row of each key, as often as ``texts`` has that key."""
+    return join_lookup(texts.select("key"), staged(scored), "key", "inner", F.spark_partition_id())
+
+
+def _blocks(texts: DataFrame, keys: DataFrame, block_bytes: int) -> DataFrame:
+    """The compressed symbols of each text, in blocks of one language: small enough, and one per core at least."""
 
     @F.arrow_udf("n_symbols long, symbols binary")
     def pack(texts: pa.Array) -> pa.Array:
@@ -135,8 +146,7 @@ def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
         packed = [(len(data), compress(data)) for data in (symbols(text.as_py()) for text in texts)]
         return pa.array(packed, pa.struct({"n_symbols": pa.int64(), "symbols": pa.binary()}))
 
-    texts = documents.select(_key().alias("key"), "doc_id", _language(), _text_bytes())
-    sizes = staged(texts.groupBy("lang").agg(F.sum(F.octet_length("text") + F.octet_length("key")).alias("bytes")))
+    sizes = staged(keys.groupBy("lang").agg(F.sum("bytes").alias("bytes")))
     bytes_per_core = (sizes.agg(F.sum("bytes")).first()[0] or 1) / texts.sparkSession.sparkContext.defaultParallelism
     counts = sizes.select("lang", F.ceil(F.col("bytes") / min(block_bytes, bytes_per_core)).alias("blocks"))
 
@@ -165,7 +175,8 @@ class NgramModel:
     def perplexities(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """``key``, ``doc_id``, ``lang``, ``n_symbols`` and the ``perplexity`` per symbol of every whole text.
 
-        The perplexity is null for a text without words, and for a language that the model has not seen.
+        The perplexity is null for a text without words, and for a language that the model has not seen. Rows equal
+        in id, language and text would all fall into one block, so they are scored once and share the result.
         """
         order = self.order
 
@@ -175,11 +186,18 @@ class NgramModel:
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
             return _score_block(block, answers, order)
 
-        blocks = _blocks(documents, block_bytes)
+        texts = documents.select(_key().alias("key"), "doc_id", _language(), _text_bytes())
+        size = (F.octet_length("text") + F.octet_length("key")).alias("bytes")
+        keys = staged(texts.groupBy("key", "lang", size).count())
+        repeated = keys.where(F.col("count") > 1)
+        has_repeats = not repeated.isEmpty()
+
+        blocks = _blocks(_once_each(texts, repeated) if has_repeats else texts, keys, block_bytes)
         requests = blocks.groupBy("lang", "block").applyInArrow(request, "context long, lang string, block long")
         answers = requests.join(self.contexts.hint("merge"), ["context", "lang"]).groupBy("lang", "block")
         schema = blocks.drop("block", "symbols").withColumn("perplexity", F.lit(None).cast("double")).schema
-        return blocks.groupBy("lang", "block").cogroup(answers).applyInArrow(score, schema)
+        scored = blocks.groupBy("lang", "block").cogroup(answers).applyInArrow(score, schema)
+        return _with_repeats(scored, texts) if has_repeats else scored
 
 
 def classify_quality(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from statistics import fmean
 
 import pytest
 
-from starsift.llm import jobs
+from starsift.llm import jobs, perplexity
 from starsift.llm.perplexity import NgramModel, drop_low_quality, symbols
 from tests.llm.brute_force import KneserNey
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -32,6 +33,24 @@ def test_perplexities_equal_the_textbooks_however_blocks_are_cut(spark, order):
     assert "ReusedExchange" in physical_plan(scored), "The texts should be shuffled only once"
 
 
+def test_rows_that_nothing_tells_apart_fill_no_block(spark, monkeypatch):
+    score_block = perplexity._score_block
+
+    def score_small_block(block, *rest):
+        assert block.num_rows <= 21
+        return score_block(block, *rest)
+
+    monkeypatch.setattr(perplexity, "_score_block", score_small_block)
+    rows = [(doc_id, prose(40, doc_id), "aa") for doc_id in range(20)]
+    model = NgramModel.train(documents(spark, rows[1:]))
+
+    scored = model.perplexities(documents(spark, [*rows, *[(None, *rows[0][1:])] * 3_000])).collect()
+
+    assert Counter(row.doc_id for row in scored) == {None: 3_000, **dict.fromkeys(range(20), 1)}
+    (shared,) = {row.perplexity for row in scored if row.doc_id in (None, 0)}
+    assert shared > 1
+
+
 @pytest.mark.parametrize("context", [b" the", b"zzzz", b"z th", b"\xfe" * 4])
 def test_the_textbook_model_is_a_distribution(context):
     model = KneserNey([symbols(prose(500, seed=1).encode())], order=5)

@@ -18,20 +18,24 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.llm.families import one_per_family
 from starsift.llm.kneser_ney import MAX_ORDER, estimate
 from starsift.llm.staging import document_key, matching, staged, text_or_empty
 from starsift.llm.workers import SLICE_BYTES, offsets_of, slices, text_slices
 from starsift.operators.joins import join_lookup
 from starsift.session import send_with_tasks
+from starsift.sources.folders import Folder
 
 send_with_tasks(__name__)
 
 ORDER = 5
 BLOCK_BYTES = 32 << 20
 NO_LANGUAGE = "und"
-# A document is rejected if its perplexity exceeds this quantile of its language by more than this factor.
+# A document is rejected if its perplexity exceeds this quantile of its language's trusted texts by more than this factor.
 QUANTILE = 0.5
 TOLERANCE = 1.6
+# A model finds its own texts too easy, so each fold of the trusted ones is measured by a model of the other folds.
+FOLDS = 5
 
 # Bytes that UTF-8 never uses stand for the start of a text, and for a word that repeats the one before. The
 # model could not see such a repeat otherwise, since it looks back less than a word.
@@ -126,6 +130,18 @@ def _key() -> Column:
     return document_key(_language(), "text")
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(_key().alias("key"), "doc_id", _language(), _text_bytes())
+
+
+def _gram_counts(documents: DataFrame, order: int) -> DataFrame:
+    if not 2 <= order <= MAX_ORDER:
+        raise ValueError(f"order must lie between 2 and {MAX_ORDER}")
+    texts = documents.select(_language(), _text_bytes())
+    counts = texts.mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram long, count long")
+    return counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+
+
 def _once_each(texts: DataFrame, repeated: DataFrame) -> DataFrame:
     """``texts`` with one row for each of the ``repeated`` keys. The other rows are not shuffled."""
     single, copies = (matching(texts, F.col("key"), repeated.select("key"), how) for how in ("left_anti", "left_semi"))
@@ -166,11 +182,7 @@ class NgramModel:
     @classmethod
     def train(cls, trusted: DataFrame, order: int = ORDER) -> NgramModel:
         """One model for each ``lang``, from all its ``text``. A null language is the language ``und``."""
-        if not 2 <= order <= MAX_ORDER:
-            raise ValueError(f"order must lie between 2 and {MAX_ORDER}")
-        texts = trusted.select(_language(), _text_bytes())
-        counts = texts.mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram long, count long")
-        return cls(estimate(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")), order), order)
+        return cls(estimate(_gram_counts(trusted, order), order), order)
 
     def perplexities(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """``key``, ``doc_id``, ``lang``, ``n_symbols`` and the ``perplexity`` per symbol of every whole text.
@@ -186,7 +198,7 @@ class NgramModel:
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
             return _score_block(block, answers, order)
 
-        texts = documents.select(_key().alias("key"), "doc_id", _language(), _text_bytes())
+        texts = _texts(documents)
         size = (F.octet_length("text") + F.octet_length("key")).alias("bytes")
         keys = staged(texts.groupBy("key", "lang", size).count())
         repeated = keys.where(F.col("count") > 1)
@@ -200,6 +212,35 @@ class NgramModel:
         return _with_repeats(scored, texts) if has_repeats else scored
 
 
+def _cross_validated(texts: DataFrame, order: int) -> tuple[NgramModel, DataFrame]:
+    """The model of all ``texts``, and the ``lang`` and ``perplexity`` of each under a model without its fold.
+
+    All models are estimated in one pass, as languages named ``fold:lang``. Fold ``FOLDS`` leaves nothing out.
+    """
+    fold, language = (F.split("lang", ":", 2)[place] for place in (0, 1))
+    folded = texts.select(
+        "doc_id",
+        F.concat_ws(":", F.pmod(F.hash("key"), F.lit(FOLDS)), "lang").alias("lang"),
+        F.col("text").cast("string"),
+    )
+    others = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS)), fold.cast("int"))
+    shared = _gram_counts(folded, order).withColumn("without", F.explode(others))
+    counts = shared.groupBy(F.concat_ws(":", "without", language).alias("lang"), "gram")
+    contexts = estimate(counts.agg(F.sum("count").alias("count")), order)
+
+    is_whole = F.col("lang").startswith(f"{FOLDS}:")
+    measured = NgramModel(contexts.where(~is_whole), order).perplexities(folded)
+    whole = NgramModel(contexts.where(is_whole).withColumn("lang", language), order)
+    return whole, measured.select(language.alias("lang"), "perplexity")
+
+
+def _limits(votes: DataFrame, quantile: float, tolerance: float) -> DataFrame:
+    """The ``limit`` of each ``lang``, which is null if none of its ``votes`` has a ``perplexity``."""
+    # Rounded, the values form a small histogram, from which the quantile is exact and repeatable.
+    limit = tolerance * F.exp(F.percentile(F.round(F.log("perplexity"), 3), quantile))
+    return staged(votes.groupBy("lang").agg(limit.alias("limit")))
+
+
 def classify_quality(
     documents: DataFrame,
     trusted_ids: DataFrame,
@@ -210,22 +251,29 @@ def classify_quality(
     """The perplexities of all documents under a model of those whose ``doc_id`` is in ``trusted_ids``.
 
     Adds whether each is ``trusted``, the ``limit`` of its language, and whether it is ``kept``. The limit is
-    ``tolerance`` times a ``quantile`` of the language's perplexities, so a clean corpus loses next to nothing.
-    The quantile counts copies once, and leaves out trusted texts, which the model finds easier than it should.
-    A text without words is rejected. A language without trusted text, or without any other, has no limit.
+    ``tolerance`` times a ``quantile`` of the cross-validated perplexities of the language's trusted texts, so a clean
+    corpus loses next to nothing and other documents cannot move it. Only where the trusted texts all lie in one fold
+    does the quantile come from the others. A family of near copies counts once, in the model and in the quantile.
+    A text without words is rejected. A language without trusted text, or with no text to measure on, has no limit.
     Long texts are scored whole, a perplexity at the limit is kept, and a null id is never trusted. Repeated rows
     each get a result row. Columns other than ``doc_id``, ``text`` and ``lang`` are ignored, and no documents give
     no rows.
     """
     trusted_ids = staged(trusted_ids.select("doc_id").distinct())
-    model = NgramModel.train(matching(documents, F.col("doc_id"), trusted_ids, "left_semi"), order)
+    with Folder.temporary(documents.sparkSession, "families") as folder:
+        trusted = matching(documents, F.col("doc_id"), trusted_ids, "left_semi")
+        model, votes = _cross_validated(one_per_family(_texts(trusted), folder), order)
+        limits = _limits(votes, quantile, tolerance)
+        unmeasured = limits.where(F.col("limit").isNull()).select("lang")
+        if not unmeasured.isEmpty():
+            untrusted = matching(documents, F.col("doc_id"), trusted_ids, "left_anti")
+            others = one_per_family(_texts(matching(untrusted, _language(), unmeasured, "left_semi")), folder)
+            votes = model.perplexities(others.withColumn("text", F.col("text").cast("string")))
+            limits = limits.dropna().union(_limits(votes, quantile, tolerance))
+
     scored = model.perplexities(documents).join(trusted_ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
     scored = staged(scored.fillna({"trusted": False}))
 
-    unseen = scored.groupBy("lang", "perplexity").agg(F.bool_or("trusted").alias("trusted")).where("NOT trusted")
-    # Rounded, the values form a small histogram, from which the quantile is exact and repeatable.
-    limit = tolerance * F.exp(F.percentile(F.round(F.log("perplexity"), 3), quantile))
-    limits = staged(unseen.groupBy("lang").agg(limit.alias("limit")))
     kept = (F.col("n_symbols") > 0) & F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
     judged = join_lookup(scored, limits, "lang", "left", F.col("key"))
     return judged.select("key", "doc_id", "lang", "n_symbols", "perplexity", "trusted", "limit", kept.alias("kept"))

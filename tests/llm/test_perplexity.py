@@ -8,9 +8,9 @@ from statistics import fmean
 import pytest
 
 from starsift.llm import jobs, perplexity
-from starsift.llm.perplexity import NgramModel, drop_low_quality, symbols
+from starsift.llm.perplexity import NgramModel, classify_quality, drop_low_quality, symbols
 from tests.llm.brute_force import KneserNey
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, keyed, physical_plan, read_rows
 
 
@@ -70,6 +70,25 @@ def test_junk_goes_and_clean_rows_stay_as_they_are(spark):
     assert_same_rows(kept, with_clashing_columns(documents(spark, clean)))
 
 
+def test_near_copies_that_outnumber_their_language_move_no_verdict(spark):
+    # The junk and the floods are made up for the test. Each flood meets the same texts, as a language of its own.
+    texts = [*(prose(120, seed) for seed in range(100)), "$$$ ".join(prose(120, 600).split())]
+    clean, junk = ([edited(text, 2, seed) for seed in range(600)] for text in (prose(120, 700), texts[100]))
+    floods = {"calm": [], "clean": [*enumerate(clean, 1_000)], "junk": [*enumerate(junk, 2_000)]}
+    rows = [(*row, lang) for lang, flood in floods.items() for row in [*enumerate(texts), *flood]]
+    rows += [(*row, "one:book") for row in [(0, " ".join(texts[:60])), *enumerate(texts[60:], 60), *floods["junk"]]]
+    trusted_ids = spark.range(60).union(spark.range(1_000, 1_240)).toDF("doc_id")
+
+    judged = {(row.lang, row.doc_id): row for row in classify_quality(documents(spark, rows), trusted_ids).collect()}
+
+    assert len(judged) == len(rows)
+    for lang in (*floods, "one:book"):
+        assert [judged[lang, doc_id].kept for doc_id in range(60, 101)] == [True] * 40 + [False]
+        for figure in ("limit", "perplexity"):
+            assert judged[lang, 99][figure] == pytest.approx(judged["calm", 99][figure], rel=0.02)
+    assert not any(row.kept for row in judged.values() if row.doc_id >= 2_000)
+
+
 def test_the_job_tells_good_from_bad_among_documents_it_was_not_trained_on(spark, sample_dir):
     judged = keyed(jobs.perplexity_quality(spark, sample_dir), "doc_id")
     unseen = [label for label in read_rows(sample_dir, "labels") if not judged[label["doc_id"]]["trusted"]]

@@ -2,7 +2,8 @@
 
 This is a noisy channel. Every character of a suspect stretch may stand for several things, each at a cost, which
 makes a lattice. Viterbi's algorithm finds the reading that is cheapest together with its cost under a character
-model of the corpus. Text without any sign of disguise has just one reading, and is left as it is.
+model of the corpus. Doubled letters and gaps between fragments are as common in plain text, so these are undone
+only where the model clearly prefers that. Text without any sign of disguise is left as it is.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ SEPARATORS = " .-_*"
 # Costs in nats: of a sign that stands for a letter, a sign that means itself, a separator that was put inside a
 # word, and a character that only repeats the one before.
 LEET_COST, SIGN_COST, SPACING_COST, REPEAT_COST = 1.0, 5.0, 0.3, 1.0
+# The cost of taking something for a disguise that plain text has too: a doubled letter, or a gap between fragments.
+DOUBT_COST = 6.0
 REMEMBERED_WORDS = 1 << 17
 
 _LETTER, _SIGN = r"[^\W\d_]", f"[{re.escape(''.join(LEETSPEAK))}]"
@@ -46,8 +49,10 @@ _PART = f"(?:{_LETTER}|{_SIGN})"
 # Marks that emphasize a word or end a sentence are no part of it.
 _TOKEN = re.compile(rf"(?![*|]|!!){_PART}+(?<![!*|])")
 _DISGUISE = re.compile(rf"{_SIGN}{_LETTER}|{_LETTER}{_SIGN}|({_LETTER})\1\1|(?:({_LETTER})\2){{3}}")
+_SUSPECT = re.compile(rf"{_SIGN}{_LETTER}|{_LETTER}{_SIGN}|({_LETTER})\1")
 _ALONE = r"(?![^\W_]|[@$])"
-_SPACED = re.compile(rf"(?<![\w@$])[\w@$](?:[{re.escape(SEPARATORS)}][\w@$!]{_ALONE}){{2,}}")
+_SPACED = re.compile(rf"(?<![\w@$])[\w@$](?:[{re.escape(SEPARATORS)}]+[\w@$!]{_ALONE}){{2,}}")
+_GAP = re.compile(rf"(?<={_LETTER})[{re.escape(SEPARATORS)}]+(?={_LETTER})")
 
 
 def _symbol(character: str) -> int:
@@ -56,10 +61,15 @@ def _symbol(character: str) -> int:
     return _FIRST_SHARED + ord(character) % (SYMBOLS - _FIRST_SHARED)
 
 
-def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _symbol_table() -> np.ndarray:
+    """The symbol of every code point."""
     table = (_FIRST_SHARED + np.arange(0x110000) % (SYMBOLS - _FIRST_SHARED)).astype(np.uint8)
     table[:128] = [_symbol(chr(point)) for point in range(128)]
-    counts = np.zeros(CELLS, np.int64)
+    return table
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table, counts = _symbol_table(), np.zeros(CELLS, np.int64)
     for texts in (part for batch in batches for part in text_slices(batch["text"])):
         joined = " ".join([" " * ORDER, *texts.to_pylist(), ""]).lower()
         symbols = table.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
@@ -101,11 +111,41 @@ def _readings(character: str, before: str) -> Iterator[tuple[str, float]]:
         yield "", REPEAT_COST
 
 
+class _Gaps:
+    """Weighs both readings of all gaps in a text at once. They differ only in the three symbols on either side."""
+
+    def __init__(self, costs: np.ndarray) -> None:
+        self._costs, self._symbols = costs, _symbol_table()
+        triples = np.arange(CONTEXTS)
+        self._unbroken = (triples >> SYMBOL_BITS) % SYMBOLS > 0
+        self._contexts = np.where(self._unbroken, triples, triples % SYMBOLS)
+        self._ending, self._starting = costs[triples << SYMBOL_BITS], self._following(0, triples)
+
+    def _following(self, contexts: np.ndarray | int, heads: np.ndarray) -> np.ndarray:
+        """The cost of the first three symbols of fragments, or up to their edge, after these contexts."""
+        both, costs = contexts * CONTEXTS + heads, self._costs
+        first, second = costs[both >> 2 * SYMBOL_BITS], costs[both >> SYMBOL_BITS & CELLS - 1]
+        return first + second + costs[both & CELLS - 1] * self._unbroken[heads]
+
+    def inside_words(self, text: str) -> list[int]:
+        """Where the gaps start without which the text reads clearly better, and better than random symbols."""
+        symbols = self._symbols.take(np.frombuffer(f"   {text}   ".encode("utf-32-le"), np.uint32)).astype(np.int16)
+        triples = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
+        is_letter = symbols > 0
+        edges = (is_letter[2:-1] != is_letter[3:]).nonzero()[0]
+        ends, starts = edges[1:-1:2], edges[2::2]
+        contexts, heads = self._contexts.take(triples[ends]), triples[3:][starts].astype(np.int64)
+        apart, joined = self._ending[contexts] + self._starting[heads], self._following(contexts, heads)
+        return ends[joined < np.minimum(apart - (SPACING_COST + DOUBT_COST), math.log(CONTEXTS))].tolist()
+
+
 class Restorer:
     """Restores texts under the ``costs`` of :func:`train_character_model`."""
 
     def __init__(self, costs: np.ndarray) -> None:
         self._costs = memoryview(costs)
+        self._gaps = _Gaps(costs)
+        self._restore_token = lru_cache(REMEMBERED_WORDS)(self._read_token)
         self._restore_word = lru_cache(REMEMBERED_WORDS)(self._restore_tokens)
         self._arcs = lru_cache(REMEMBERED_WORDS)(
             lambda *observed: [(text, text and _symbol(text), cost) for text, cost in _readings(*observed)]
@@ -113,6 +153,9 @@ class Restorer:
 
     def decode(self, observed: str) -> str:
         """The cheapest reading of a stretch."""
+        return self._cheapest(observed)[0]
+
+    def _cheapest(self, observed: str) -> tuple[str, float]:
         # For each context, the cheapest path that ends in it: its cost, and its readings as a linked list.
         paths, costs = {0: (0.0, None)}, self._costs
         for character, before in zip(observed, " " + observed):
@@ -126,18 +169,39 @@ class Restorer:
                         longer[context] = (cost + channel_cost, (reading, path))
             paths = longer
 
-        readings, (_, path) = [], paths[min(paths, key=lambda end: paths[end][0] + costs[end << SYMBOL_BITS])]
+        last = min(paths, key=lambda end: paths[end][0] + costs[end << SYMBOL_BITS])
+        readings, (cost, path) = [], paths[last]
         while path:
             reading, path = path
             readings.append(reading)
-        return "".join(reversed(readings))
+        return "".join(reversed(readings)), cost + costs[last << SYMBOL_BITS]
+
+    def _cost_as_written(self, token: str) -> float:
+        total, context = 0.0, 0
+        for symbol in map(_symbol, token + " "):
+            cell = context << SYMBOL_BITS | symbol
+            total, context = total + self._costs[cell], cell % CONTEXTS if symbol else 0
+        return total
+
+    def _read_token(self, token: str) -> str:
+        reading, cost = self._cheapest(token)
+        if reading == token or _DISGUISE.search(token):
+            return reading
+        return reading if cost + DOUBT_COST < self._cost_as_written(token) else token
 
     def _restore_tokens(self, word: str) -> str:
-        if not _DISGUISE.search(word):
+        if not _SUSPECT.search(word):
             return word
-        return _TOKEN.sub(lambda token: self.decode(token[0]) if _DISGUISE.search(token[0]) else token[0], word)
+        return _TOKEN.sub(lambda token: self._restore_token(token[0]) if _SUSPECT.search(token[0]) else token[0], word)
+
+    def _join_fragments(self, text: str) -> str:
+        # A closed gap gives its neighbours more context, so they are weighed again.
+        while gaps := [gap.span() for start in self._gaps.inside_words(text) if (gap := _GAP.match(text, start))]:
+            starts, ends = zip(*gaps)
+            text = "".join(text[first:last] for first, last in zip((0, *ends), (*starts, None)))
+        return text
 
     def restore(self, text: str) -> str:
-        """The text in lower case, with spaced-out letters and then disguised words decoded."""
+        """The text in lower case, with spaced-out letters, disguised words and then words in fragments restored."""
         joined = _SPACED.sub(lambda run: self.decode(run[0]) if any(map(str.isalpha, run[0])) else run[0], text.lower())
-        return " ".join(map(self._restore_word, joined.split(" ")))
+        return self._join_fragments(" ".join(map(self._restore_word, joined.split(" "))))

@@ -43,6 +43,27 @@ def test_disguised_words_are_restored_and_plain_text_is_not_touched(model):
     assert restorer.restore(plain) == plain
 
 
+def test_doubled_letters_wide_gaps_and_fragments_hide_no_insult(spark, model):
+    disguises = {
+        "idiot": ["iidiot", "i  d  i  o  t", "i - d - i - o - t", "id iot", "idio t", "id-iot", "1d i0t"],
+        "idiot.": ["i. d. i. o. t."],
+        "loser": ["lloserr", "lo ser"],
+        "stupid": ["stuupid", "stu pid", "st up id"],
+        "worthless": ["wworthless", "wort hless"],
+    }
+    expected = {f"The {form}, ing": f"the {word}, ing" for word, forms in disguises.items() for form in forms}
+
+    rows = model.score(model.restore(documents(spark, enumerate(expected)))).collect()
+
+    assert {row.text: row.restored for row in rows} == expected
+    assert all(row.score >= 0.7 for row in rows)
+
+
+def test_a_rare_but_right_doubled_letter_stays(spark, sample_dir):
+    restorer = Restorer(deobfuscation.train_character_model(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+    assert restorer.restore("stuupid and worthless") == "stupid and worthless"
+
+
 @pytest.mark.parametrize("observed", ["1d10t", "l 0 s", "$$1111", "a*6-6"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, observed):
     def cost(path: tuple) -> float:

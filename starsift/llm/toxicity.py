@@ -90,7 +90,8 @@ def _examples(documents: DataFrame, labels: DataFrame, costs: np.ndarray, count:
 
     @F.arrow_udf("long")
     def least_shingle(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(text.as_py(), NEAR_COPY_WORDS).min(initial=0) for text in texts], pa.int64())
+        sets = (shingle_set(text.as_py(), NEAR_COPY_WORDS) for text in texts)
+        return pa.array([shingles.min(initial=np.iinfo(np.int64).max) for shingles in sets], pa.int64())
 
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label")).dropna()
     sample = known.orderBy(F.xxhash64("doc_id"), "label").limit(count)

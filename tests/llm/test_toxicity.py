@@ -8,7 +8,7 @@ from statistics import fmean
 
 import pytest
 
-from starsift.llm import deobfuscation, jobs
+from starsift.llm import deobfuscation, jobs, toxicity
 from starsift.llm.deobfuscation import Restorer
 from starsift.llm.toxicity import ToxicityModel
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -90,6 +90,12 @@ def test_one_disguised_insult_marks_a_text_of_any_length(spark, model):
     assert all(0 <= row.score <= 1 for row in rows) and "idiot".startswith(rows[0].term)
 
 
+def test_unrelated_short_texts_are_all_learned_from_and_their_copies_once(spark, model):
+    texts = [f"comment number {number}" for number in range(200)] * 2 + ["", None]
+    labels = spark.createDataFrame([(doc_id, 1) for doc_id in range(len(texts))], LABELS)
+    assert toxicity._examples(documents(spark, enumerate(texts)), labels, model.costs, len(texts)).count() == 201
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]], ids=["no labels", "one class"])
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     corpus = documents(spark, [(0, "idiot"), (1, None)] if labels else [])

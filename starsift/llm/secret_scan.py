@@ -42,16 +42,17 @@ _SECRETS = pa.list_(
 Secret = tuple[str, int, int, list[str]]
 
 
-def _matches(data: bytes) -> Iterator[tuple[str, int, int]]:
+def _matches(data: bytes, with_names: bool) -> Iterator[tuple[str, int, int]]:
+    group = 0 if with_names else 1
     for kind, (pattern, shortest) in PATTERNS.items():
-        yield from ((kind, *match.span(1)) for match in pattern.finditer(data) if len(match[1]) >= shortest)
+        yield from ((kind, *match.span(group)) for match in pattern.finditer(data) if len(match[1]) >= shortest)
 
 
-def secrets_in(text: str, decoded_bytes: int = DECODED_BYTES) -> list[Secret]:
+def secrets_in(text: str, decoded_bytes: int = DECODED_BYTES, with_names: bool = False) -> list[Secret]:
     """The kind, start, end and encodings of each secret, in code points, ordered by start, kind and end."""
     data, found = text.encode(), {}
     for layer, opened in unwrap(data, decoded_bytes + EXPANSION * len(data)):
-        for kind, start, end in _matches(layer.data) if opened else [(UNSCANNED, 0, len(layer.data))]:
+        for kind, start, end in _matches(layer.data, with_names) if opened else [(UNSCANNED, 0, len(layer.data))]:
             (start, end), encodings = layer.trace(start, end)
             found.setdefault((start, KINDS.index(kind), end), encodings)
     if not found:
@@ -72,17 +73,19 @@ def _redacted(text: str, placeholder: str, decoded_bytes: int) -> str:
     return "".join([*parts, text[done:]])
 
 
-def find_secrets(documents: DataFrame, decoded_bytes: int = DECODED_BYTES) -> DataFrame:
+def find_secrets(documents: DataFrame, decoded_bytes: int = DECODED_BYTES, with_names: bool = False) -> DataFrame:
     """Add ``secrets``: each one's ``kind``, its span in code points, and the ``encodings`` it was found under.
 
-    The span of an assignment is its value. That of an encoded secret covers the characters that encode it.
+    The span of an assignment is its value, or ``with_names`` all from its name to the end of its value. That of an
+    encoded secret covers the characters that encode it.
+
     Spans may overlap. A null or empty text has no secrets, and a long one is scanned whole. Every row stays,
     repeated or not, with its other columns; an input column ``secrets`` is replaced.
     """
 
     @F.arrow_udf(SECRETS)
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([secrets_in(text.as_py(), decoded_bytes) for text in texts], _SECRETS)
+        return pa.array([secrets_in(text.as_py(), decoded_bytes, with_names) for text in texts], _SECRETS)
 
     return documents.withColumn("secrets", scan(text_or_empty()))
 

@@ -31,3 +31,11 @@ def reviews(count: int = 900, seed: int = 1) -> list[dict]:
         {"row_id": 7 * index - 50, "sentiment": CLASS_OF_STARS.get(row["overall"], "Unknown"), **row}
         for index, row in enumerate([*rows, *rows[:20], *odd])
     ]
+
+
+def long_reviews(count: int, words: int) -> list[dict]:
+    """Reviews of random words, each of which hits many buckets. A quarter have no rating."""
+    chance = random.Random(1)
+    texts = [" ".join("".join(chance.choices("bcdfgklmnp", k=4)) for _ in range(words)) for _ in range(count)]
+    ratings = (*PHRASES, None)
+    return [{"row_id": key, "review_text": text, "overall": ratings[key % 4]} for key, text in enumerate(texts)]

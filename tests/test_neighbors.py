@@ -117,6 +117,13 @@ def test_a_search_writes_no_more_than_a_few_copies_of_its_vectors(spark):
     assert 0 < scratch_bytes(spark, lambda: neighbors.nearest(queries, candidates, "vector").collect()) < 3 * one_copy
 
 
+def test_rated_reviews_are_not_written_once_per_term(spark, tables, setting):
+    setting("spark.sql.shuffle.partitions", "64")
+    tables.write("training_reviews", corpus.long_reviews(600, words=100))
+    one_copy = 12 * 600 * 100
+    assert 0 < scratch_bytes(spark, lambda: jobs.nearest_rated_reviews(spark, tables.path).collect()) < 8 * one_copy
+
+
 def test_copies_name_their_first_even_if_they_are_a_third_of_all_rows(spark, tables):
     texts = ["Great cable!", "", "bad strap"] * 5_000 + ["plain pedal"]
     tables.write("training_reviews", [{"row_id": key, "review_text": text} for key, text in enumerate(texts)])

@@ -27,7 +27,7 @@ from starsift.sources.tables import Tables
 from tests import corpus
 from tests.brute_force import bigram_vectors, excess_over_optimum, mean_recall
 from tests.corpus import CLASSES
-from tests.support import arrow_table, keyed, rows_of, run_sql
+from tests.support import arrow_table, keyed, rows_of, run_sql, scratch_bytes
 
 RATED = {row["row_id"]: row["sentiment"] for row in corpus.reviews() if row["sentiment"] != "Unknown"}
 
@@ -270,3 +270,12 @@ def test_exported_splits_hold_every_copy_with_its_vector_and_no_text(spark, corp
         assert list(record) == ["row_id", "class_index", "polarity", "review_len", "word_count", "tfidf", "split_name"]
         vector = record["tfidf"]
         assert dict(zip(vector["indices"], vector["values"])) == pytest.approx(vectors[record["row_id"]])
+
+
+def test_the_neighbor_contender_does_not_write_its_examples_once_per_term(spark, tables, setting):
+    setting("spark.sql.shuffle.partitions", "64")
+    tables.write("training_reviews", corpus.long_reviews(600, words=100))
+    counted = features.hashed_reviews(Tables(spark, tables.path), BIGRAM_FEATURES)
+    examples = training.every_rated_review_once(Tables(spark, tables.path))
+    contend, one_copy = selection.voted_by_neighbors(CLASSES), 12 * 600 * 100
+    assert 0 < scratch_bytes(spark, lambda: contend(examples, counted.where("row_id < 60"))[0].collect()) < 8 * one_copy

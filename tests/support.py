@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from pathlib import Path
 
@@ -151,7 +152,7 @@ def dying_once(frame: DataFrame) -> DataFrame:
 
 
 def scratch_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The size of the shuffle files and checkpoints that ``action`` leaves behind."""
+    """The size of the shuffle files and checkpoints that ``action`` writes, even if Spark soon removes them."""
 
     def sizes() -> dict[Path, int]:
         found = {}
@@ -163,6 +164,10 @@ def scratch_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
                         found[path] = path.stat().st_size
         return found
 
-    before = sizes()
-    action()
-    return sum(size for path, size in sizes().items() if path not in before)
+    before, written = sizes(), {}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while wait([running], timeout=0.2).not_done:
+            written |= {path: size for path, size in sizes().items() if path.suffix == ".data"}
+        running.result()
+    return sum(size for path, size in (written | sizes()).items() if path not in before)

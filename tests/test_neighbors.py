@@ -144,6 +144,13 @@ def test_validation_reviews_take_the_median_class_of_their_neighbors(spark, corp
     assert _share_of_true_neighbors(found, train, corpus_dir) == 1
 
 
+def test_voting_reviews_are_not_written_once_per_term(spark, tables, setting):
+    setting("spark.sql.shuffle.partitions", "64")
+    tables.write("training_reviews", corpus.long_reviews(600, words=100))
+    one_copy = 12 * 600 * 100
+    assert 0 < scratch_bytes(spark, lambda: jobs.knn_holdout(spark, tables.path).collect()) < 8 * one_copy
+
+
 @pytest.mark.parametrize("job", [jobs.similar_review_pairs, jobs.nearest_rated_reviews])
 def test_a_lone_review_has_no_partner(spark, tables, job):
     tables.write("training_reviews", [{"row_id": 1, "review_text": "great cable"}])

@@ -111,6 +111,40 @@ def test_many_blocks_give_exactly_the_nearest_with_ties_by_id(spark, monkeypatch
     assert sorted(found.select("row_id", "neighbors.neighbor_id").collect()) == list(enumerate(expected))
 
 
+@pytest.mark.parametrize("passes_per_value", [1, 1_000])
+@pytest.mark.parametrize("is_counted", [True, False])
+def test_screening_loses_no_neighbor(spark, monkeypatch, passes_per_value, is_counted):
+    limits = {"FOLDED_SLOTS": 64, "STEP_QUERIES": 7, "STEP_CANDIDATES": 3, "STEP_CELLS": 2_000}
+    for name, limit in (limits | {"PASSES_PER_VALUE": passes_per_value}).items():
+        monkeypatch.setattr(block_search, name, limit)
+    # Made-up families of vectors, from empty to long, whose members each keep most of the same buckets.
+    chance = np.random.default_rng(3)
+    families = chance.random((60, 200)) < np.outer(np.linspace(0, 0.4, 60) ** 2, np.linspace(1.9, 0.1, 200))
+    hits = families[chance.integers(60, size=700)] & (chance.random((700, 200)) < 0.8)
+    sizes = chance.geometric(0.8, hits.shape) if is_counted else chance.lognormal(size=hits.shape)
+    matrix = hits * sizes * np.linspace(0.5, 6, 200)
+    rows = spark.createDataFrame(list(enumerate(map(Vectors.dense, matrix))), ["row_id", "vector"])
+    away = {key: ((matrix[:600] - matrix[key]) ** 2).sum(axis=1).round(9) for key in range(600, 700)}
+
+    found = neighbors.nearest(rows.where("row_id >= 600"), rows.where("row_id < 600"), "vector", max_distance=1e4)
+
+    expected = {key: row.argsort(kind="stable")[:5].tolist() for key, row in away.items()}
+    assert dict(found.select("row_id", "neighbors.neighbor_id").collect()) == expected
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_the_first_copies_of_a_vector_are_its_neighbors_once_each(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(neighbors, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    common, twice, lone = map(Vectors.dense, ([1.0, 0.0], [0.0, 8.0], [0.0, 9.0]))
+    offered = [*((key, common) for key in range(40, 2, -1)), (1, twice), (1, twice), (2, lone)]
+    asked = [(1, common), (2, common), (3, twice)]
+    queries, candidates = (spark.createDataFrame(rows, ["row_id", "vector"]) for rows in (asked, offered))
+
+    found = neighbors.nearest(queries, candidates, "vector", count=3).select("row_id", "neighbors.neighbor_id")
+
+    assert sorted(found.collect()) == [(1, [3, 4, 5]), (2, [3, 4, 5]), (3, [1, 2, 3])]
+
+
 def test_a_search_writes_no_more_than_a_few_copies_of_its_vectors(spark):
     (asked, queries), (offered, candidates) = (_random_vectors(spark, rows, 0.4, rows) for rows in (300, 2_000))
     one_copy = 12 * (np.count_nonzero(asked) + np.count_nonzero(offered))
@@ -151,6 +185,12 @@ def test_voting_reviews_are_not_written_once_per_term(spark, tables, setting):
     assert 0 < scratch_bytes(spark, lambda: jobs.knn_holdout(spark, tables.path).collect()) < 8 * one_copy
 
 
+def test_the_whole_vote_writes_less_than_one_copy_of_its_vectors(spark, tables):
+    tables.write("training_reviews", corpus.long_reviews(3_000, words=200))
+    one_copy = 12 * 3_000 * 200
+    assert 0 < scratch_bytes(spark, lambda: jobs.knn_holdout(spark, tables.path).collect()) < one_copy
+
+
 @pytest.mark.parametrize("job", [jobs.similar_review_pairs, jobs.nearest_rated_reviews])
 def test_a_lone_review_has_no_partner(spark, tables, job):
     tables.write("training_reviews", [{"row_id": 1, "review_text": "great cable"}])

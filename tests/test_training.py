@@ -279,3 +279,11 @@ def test_the_neighbor_contender_does_not_write_its_examples_once_per_term(spark,
     examples = training.every_rated_review_once(Tables(spark, tables.path))
     contend, one_copy = selection.voted_by_neighbors(CLASSES), 12 * 600 * 100
     assert 0 < scratch_bytes(spark, lambda: contend(examples, counted.where("row_id < 60"))[0].collect()) < 8 * one_copy
+
+
+def test_the_neighbor_contender_writes_less_than_half_a_copy_of_its_examples(spark, tables):
+    tables.write("training_reviews", corpus.long_reviews(3_000, words=200))
+    counted = features.hashed_reviews(Tables(spark, tables.path), BIGRAM_FEATURES)
+    examples = training.every_rated_review_once(Tables(spark, tables.path))
+    contend, asked, one_copy = selection.voted_by_neighbors(CLASSES), counted.where("row_id < 300"), 12 * 3_000 * 200
+    assert 0 < scratch_bytes(spark, lambda: contend(examples, asked)[0].collect()) < one_copy / 2

@@ -145,6 +145,20 @@ def test_the_first_copies_of_a_vector_are_its_neighbors_once_each(spark, monkeyp
     assert sorted(found.collect()) == [(1, [3, 4, 5]), (2, [3, 4, 5]), (3, [1, 2, 3])]
 
 
+def test_a_query_is_not_answered_anew_by_every_block(spark, monkeypatch):
+    monkeypatch.setattr(block_search, "BLOCK_VALUES", 4)
+    monkeypatch.setattr(block_search, "QUERY_FILL", 0.5)
+    # Made-up vectors of one value. The first candidate is the closest and the heaviest, so light ones rule out none.
+    buckets, many = F.array(F.lit(0)).alias("buckets"), 4 * spark.sparkContext.defaultParallelism
+    queries = spark.range(many, numPartitions=many).select("id", buckets, F.array(F.col("id") + 100.0).alias("values"))
+    values = F.array(F.when(F.col("id") % 2 == 0, 100.0 - F.col("id")).otherwise(1.0)).alias("values")
+    candidates = spark.range(40, numPartitions=2).select(F.col("id").alias("neighbor_id"), buckets, values)
+
+    pairs = block_search.close_candidates(queries, candidates, 1, 1e4)
+
+    assert sorted(pairs.collect()) == [(key, 0, key) for key in range(many)]
+
+
 def test_a_search_writes_no_more_than_a_few_copies_of_its_vectors(spark):
     (asked, queries), (offered, candidates) = (_random_vectors(spark, rows, 0.4, rows) for rows in (300, 2_000))
     one_copy = 12 * (np.count_nonzero(asked) + np.count_nonzero(offered))

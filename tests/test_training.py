@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
+import time
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -16,11 +18,13 @@ from pyspark.ml.feature import IDF
 
 from starsift.operators import classifiers, selection
 from starsift.operators.classifiers import TrainingSet
+from starsift.operators.compact import compacted
 from starsift.operators.evaluation import METRICS, metrics
 from starsift.operators.features import BIGRAM_FEATURES, BIGRAMS
 from starsift.operators.preparation import Preparer
 from starsift.operators.scoring import ModelNotFoundError, class_probabilities
 from starsift.plans import features, features_sql, holdout, scoring, training
+from starsift.session import materialize
 from starsift.sources.folders import Folder
 from starsift.sources.models import load_model
 from starsift.sources.tables import Tables
@@ -287,3 +291,54 @@ def test_the_neighbor_contender_writes_less_than_half_a_copy_of_its_examples(spa
     examples = training.every_rated_review_once(Tables(spark, tables.path))
     contend, asked, one_copy = selection.voted_by_neighbors(CLASSES), counted.where("row_id < 300"), 12 * 3_000 * 200
     assert 0 < scratch_bytes(spark, lambda: contend(examples, asked)[0].collect()) < one_copy / 2
+
+
+def test_a_comparison_keeps_its_term_counts_compact_and_only_while_it_runs(spark, tables, tmp_path, monkeypatch):
+    tables.write("training_reviews", corpus.long_reviews(3_000, words=200))
+    shared, held = Path(spark.conf.get("spark.checkpoint.dir")), {}
+    before = set(shared.rglob("part-*"))
+
+    def contend(examples, rows):
+        held.update({path: path.stat().st_size for path in set(shared.rglob("part-*")) - before})
+        return rows.withColumn("predicted", rows.sentiment), None
+
+    monkeypatch.setattr(selection, "standard_contenders", lambda *_: {"Observer": contend})
+    training.compare_sentiment_models(spark, tables.path, output=str(tmp_path / "models"))
+
+    assert 0 < sum(held.values()) < 2 * 3_000 * 200
+    assert not any(path.exists() for path in held)
+
+
+def test_the_shuffles_of_a_fit_are_gone_while_the_next_model_runs(spark, corpus_dir):
+    examples = training.every_rated_review_once(Tables(spark, corpus_dir))
+    rows = spark.sql("SELECT 'Neutral' AS sentiment, 'Neutral' AS predicted, 1 AS copies")
+    local, written, left = Path(spark.conf.get("spark.local.dir")), set(), []
+
+    def fit(examples, rows):
+        before = set(local.rglob("shuffle_*.data"))
+        model = examples.fit(classifiers.decision_tree())
+        written.update(set(local.rglob("shuffle_*.data")) - before)
+        return rows, model
+
+    def observe(examples, rows):
+        deadline = time.monotonic() + 20
+        while any(path.exists() for path in written) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        left.extend(path for path in written if path.exists())
+        return rows, None
+
+    ranking, _ = selection.compare(examples, rows, "copies", {"Tree": fit, "Observer": observe})
+
+    assert [row.error for row in ranking.collect()] == [None, None]
+    assert written and not left
+
+
+def test_a_forest_is_the_same_whether_or_not_its_examples_are_compacted(spark, corpus_dir, tmp_path):
+    rated = features.hashed_reviews(Tables(spark, corpus_dir), BIGRAM_FEATURES).where("sentiment != 'Unknown'")
+    rows = materialize(rated.selectExpr("*", "1 AS copies").repartition(7, rated.row_id % 5))
+
+    def trees(counted) -> list[str]:
+        forest = TrainingSet(counted, BIGRAM_FEATURES, "copies").fit(classifiers.random_forest(), max_examples=500)
+        return forest.classifier.toDebugString.splitlines()[1:]
+
+    assert trees(compacted(rows, str(tmp_path / "counts"))) == trees(rows)
